@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check CSV exports without loading them."""
-    return validate_exports(spark, args.exports, f"{args.output}/files.parquet", f"{args.output}/quarantine.parquet")
+    return validate_exports(spark, args.exports, args.output)
 
 
 def _prepare(spark: SparkSession, args: Namespace) -> DataFrame:

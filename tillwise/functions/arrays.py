@@ -1,15 +1,22 @@
-"""Conversions between the Arrow columns that Spark hands to a task and NumPy arrays."""
+"""Array helpers for tasks, and conversions from and to the Arrow columns that Spark hands them."""
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 ArrowRows = pa.RecordBatch | pa.Table
 
 
+def extended(rows: DataFrame, columns: str) -> StructType:
+    """The schema of ``rows`` followed by the columns that a task appends."""
+    return StructType(rows.schema.fields + StructType.fromDDL(columns).fields)
+
+
 def to_vector(column: ArrowColumn) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
@@ -44,3 +51,16 @@ def first_per_group(groups: np.ndarray, order: list[np.ndarray], limit: int = 1)
     positions = np.lexsort([*reversed(order), groups])
     ordered = groups[positions]
     return positions[np.arange(len(ordered)) - np.searchsorted(ordered, ordered) < limit]
+
+
+def positions_by_value(values: np.ndarray, count: int) -> list[np.ndarray]:
+    """For each whole number below ``count``, the positions at which it occurs."""
+    return np.split(np.argsort(values, kind="stable"), np.cumsum(np.bincount(values, minlength=count))[:-1])
+
+
+def scrambled(keys: np.ndarray, seed: int = 0) -> np.ndarray:
+    """32 random-looking bits for each whole number (SplitMix64). A retried task gets the same ones."""
+    bits = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed)
+    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+    return (bits >> 32).astype(np.uint32)

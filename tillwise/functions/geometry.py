@@ -4,8 +4,13 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# Distance matrices are produced in pieces of this many entries, which stay in the processor's cache.
-_BLOCK_ENTRIES = 2**16
+# Distance matrices are produced in pieces of this side squared, which stay in the processor's cache.
+_BLOCK_SIDE = 256
+
+
+def runs(count: int, length: int = _BLOCK_SIDE) -> list[slice]:
+    """Consecutive slices that cover ``count`` rows."""
+    return [slice(start, min(start + length, count)) for start in range(0, count, length)]
 
 
 def squared_gaps(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -29,19 +34,28 @@ class Screen:
         self._lifted = np.vstack([-2 * shifted.T, np.ones(len(points)), norms])
 
     def blocks(self, queries: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """For consecutive runs of queries, lower bounds on their squared distances to all points."""
-        shifted = queries - self._center
-        norms = np.einsum("ij,ij->i", shifted, shifted) * (1 - self._error)
-        lifted = np.column_stack([shifted, norms, np.ones(len(queries))])
-        step = max(8, _BLOCK_ENTRIES // len(self.points))
-        for start in range(0, len(queries), step):
-            run = slice(start, min(start + step, len(queries)))
-            yield run, lifted[run] @ self._lifted
-
-    def distances(self, queries: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """Like ``blocks``, but unsquared: accurate enough to be summed, and exactly 0 for equal points."""
-        for run, block in self.blocks(queries):
-            yield run, np.sqrt(np.clip(block, 0, np.inf, out=block), out=block)
+        """For consecutive runs of queries, lower bounds on their squared distances to all points.
+
+        All blocks share one buffer, so each is valid only until the next is asked for.
+        """
+        lifted, step = self._lift(queries), max(8, _BLOCK_SIDE**2 // len(self.points))
+        buffer = np.empty((min(step, len(queries)), len(self.points)))
+        for run in runs(len(queries), step):
+            yield run, np.matmul(lifted[run], self._lifted, out=buffer[: run.stop - run.start])
+
+    def distances(self, queries: np.ndarray, upper_half: bool = False) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """Square pieces of the unsquared distance matrix, or only those from its diagonal upward.
+
+        The values are accurate enough to be summed, and exactly 0 for equal points. Pieces share one buffer.
+        """
+        lifted, buffer = self._lift(queries), np.empty(_BLOCK_SIDE**2)
+        for columns in runs(len(self.points)):
+            points = np.ascontiguousarray(self._lifted[:, columns])
+            for rows in runs(columns.stop if upper_half else len(queries)):
+                piece = buffer[: (rows.stop - rows.start) * points.shape[1]].reshape(-1, points.shape[1])
+                if np.matmul(lifted[rows], points, out=piece).min() < 0:
+                    np.clip(piece, 0, np.inf, out=piece)
+                yield rows, columns, np.sqrt(piece, out=piece)
 
     def slack(self, queries: np.ndarray, squared: np.ndarray | float) -> np.ndarray:
         """Per query, by how much a lower bound of about ``squared`` may fall short of the true value."""
@@ -58,6 +72,11 @@ class Screen:
                 inside[rows, columns] = np.sqrt(squared_gaps(queries[run][rows], self.points[columns])) <= radius
             yield run, inside
 
+    def _lift(self, queries: np.ndarray) -> np.ndarray:
+        shifted = queries - self._center
+        norms = np.einsum("ij,ij->i", shifted, shifted) * (1 - self._error)
+        return np.column_stack([shifted, norms, np.ones(len(queries))])
+
 
 def true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows and columns of the true cells; several times faster than ``np.nonzero`` on a sparse matrix."""

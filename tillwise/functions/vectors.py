@@ -6,14 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _doubles(values: Sequence[float]) -> str:
-    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
-
-
 def distances_to(centers: Sequence[Sequence[float]]) -> Column:
     """The array of Euclidean distances from the point to each of the centers."""
-    squares = " + ".join(f"pow(point[{axis}] - center[{axis}], 2)" for axis in range(len(centers[0])))
-    return F.expr(f"transform(array({', '.join(map(_doubles, centers))}), center -> sqrt({squares}))")
+    squares = [[f"pow(point[{axis}] - ({float(at)!r}D), 2)" for axis, at in enumerate(center)] for center in centers]
+    return F.array(*[F.expr(f"sqrt({' + '.join(terms)})") for terms in squares])
 
 
 def place_of_min(values: str) -> Column:
@@ -26,6 +22,6 @@ def dot(weights: Sequence[float]) -> Column:
     return F.expr(" + ".join(f"point[{axis}] * {float(weight)!r}D" for axis, weight in enumerate(weights)))
 
 
-def grid_cell(dimensions: int, width: str) -> Column:
-    """The point's cell in a grid whose cell width is given as a SQL expression."""
-    return F.expr(f"array({', '.join(f'floor(point[{axis}] / {width})' for axis in range(dimensions))})")
+def grid_cell(dimensions: int, width: float) -> Column:
+    """The point's cell in a grid of cubes, as an array of whole numbers."""
+    return F.expr(f"array({', '.join(f'floor(point[{axis}] / {width!r}D)' for axis in range(dimensions))})")

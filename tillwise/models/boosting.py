@@ -1,12 +1,14 @@
 """Gradient-boosted regression trees with few cluster-wide synchronizations.
 
 Textbook boosting waits for all executors once per tree level, 800 times for 200 stages of depth 4. Here the
-trees of a *batch* of stages choose their splits side by side, each on its own resample of the residuals at the
-start of the batch. Their leaf values are then fitted one stage after another, exactly and on all rows.
+rows are dealt out among the trees of a *batch* of stages, as in stochastic boosting (Friedman, 2002), and these
+choose their splits side by side from the residuals at the start of the batch. Their leaf values are then fitted
+one stage after another, exactly and on all rows.
 """
 
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import defaults
-from tillwise.functions.arrays import to_lists, to_matrix, to_vector
+from tillwise.functions.arrays import scrambled, to_lists, to_matrix, to_vector
 from tillwise.models.holdout import Examples, as_predictions, by_own_fit
 from tillwise.models.trees import MAX_SUBTREE_ROWS, Binning, Trees, grow_trees
 from tillwise.operators.points import Shards
@@ -25,6 +27,9 @@ DEPTH = 4
 LEARNING_RATE = 0.1
 BATCH_STAGES = 20
 
+# Rows are divided among more of a batch's trees only while each still gets this many to choose splits from.
+_HAND_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -54,8 +59,11 @@ class BoostedTrees:
         for done in range(0, stages, batch_stages):
             if batches:
                 shards = replace(shards, rows=checkpoint(_subtract(shards.rows, binning, batches[-1])))
-            fits = np.repeat(examples.fits, min(batch_stages, stages - done))
-            grown = grow_trees(shards, examples.train.count, binning, _residuals, fits, depth, random, max_subtree_rows)
+            seeds = random.integers(2**63, size=min(batch_stages, stages - done))
+            hands = min(len(seeds), max(2, examples.train.count // _HAND_ROWS))
+            fits, hand_rows = np.repeat(examples.fits, len(seeds)), examples.train.count // hands
+            deal = partial(_is_in_hand, seeds, hands)
+            grown = grow_trees(shards, hand_rows, binning, _residuals, deal, fits, depth, max_subtree_rows)
             batches.append(_fit_leaves(shards, binning, grown, learning_rate))
         return cls(binning, np.array(baselines), Trees(*map(np.concatenate, zip(*map(astuple, batches)))))
 
@@ -67,6 +75,12 @@ class BoostedTrees:
         return as_predictions(rows, by_own_fit(predict).alias("prediction"))
 
 
+def _is_in_hand(seeds: np.ndarray, hands: int, ids: np.ndarray, tree: int) -> np.ndarray:
+    """Every ``hands`` consecutive stages of a batch divide all rows among themselves."""
+    deal, hand = divmod(tree % len(seeds), hands)
+    return scrambled(ids, seeds[deal]) % hands == hand
+
+
 def _residuals(chunk: pa.Table, fit: int) -> np.ndarray:
     return to_matrix(chunk["residuals"])[:, fit]
 

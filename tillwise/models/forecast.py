@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise import defaults
 from tillwise.models.holdout import FULL, SPEND_TARGET, Holdout
 from tillwise.models.linear import LinearFits, LinearModel, Moments, fit_ridge
-from tillwise.operators.features import customer_features, returning_customers, rolling_customers
+from tillwise.operators.features import feature_columns, returning_from_totals, rolling_customers, totals_by_cutoff
 from tillwise.operators.scaling import Scaler
 from tillwise.operators.segments import SegmentCenters
 from tillwise.runtime import checkpoint, run_together, small_table
@@ -40,11 +40,9 @@ def backtest(
 
 def forecast_spend(sales: DataFrame, cutoff: date = defaults.CUTOFF) -> DataFrame:
     """Train at the cutoff, then predict every customer's log spend, given a return, from all purchases so far."""
-    training, current = run_together(
-        sales.sparkSession,
-        lambda: checkpoint(returning_customers(sales, cutoff)),
-        lambda: checkpoint(customer_features(sales, cutoff=None)),
-    )
+    totals = checkpoint(totals_by_cutoff(sales, {cutoff: date.max, date.max: date.max}))
+    training = returning_from_totals(totals.where(F.col("cutoff") == cutoff))
+    current = totals.where(F.col("cutoff") != cutoff).select("customer_id", *feature_columns())
     scaler = Scaler.fit(training, PURCHASE_FEATURES)
     if scaler.rows == 0:
         return training.selectExpr("customer_id", "true AS in_training", "0D AS predicted_log_spend")

@@ -1,13 +1,15 @@
 """Random forest regression: the mean of deep trees, each grown on a resample with all features open."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import defaults
-from tillwise.functions.arrays import to_vector
+from tillwise.functions.arrays import scrambled, to_vector
 from tillwise.models.holdout import FULL, Examples, as_predictions, by_own_fit
 from tillwise.models.trees import MAX_SUBTREE_ROWS, Binning, Trees, grow_trees
 from tillwise.runtime import small_table
@@ -15,6 +17,9 @@ from tillwise.runtime import small_table
 TREES = 200
 DEPTH = 10
 
+# Poisson(1) probabilities of at most 0, 1, 2, ... copies: how often a large resample draws one row.
+_COPIES_AT_MOST = np.cumsum([1 / (math.e * math.factorial(copies)) for copies in range(8)])
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -31,17 +36,17 @@ class Forest:
         max_subtree_rows: int = MAX_SUBTREE_ROWS,
     ) -> "Forest":
         binning = Binning.fit(examples.shards.rows, examples.train.dimensions)
-        grown = grow_trees(
-            examples.shards,
-            examples.train.count,
-            binning,
-            lambda chunk, _: to_vector(chunk["label"]),
-            np.repeat(examples.fits, trees),
-            depth,
-            np.random.default_rng(seed),
-            max_subtree_rows,
-        )
-        return cls(binning, grown)
+        seeds = np.random.default_rng(seed).integers(2**63, size=trees)
+
+        def labels(chunk: pa.Table, _: int) -> np.ndarray:
+            return to_vector(chunk["label"])
+
+        def resample(ids: np.ndarray, tree: int) -> np.ndarray:
+            bits = scrambled(ids, seeds[tree % trees])
+            return sum((bits > np.uint32(share * 2**32)).view(np.uint8) for share in _COPIES_AT_MOST)
+
+        fits, rows = np.repeat(examples.fits, trees), examples.train.count
+        return cls(binning, grow_trees(examples.shards, rows, binning, labels, resample, fits, depth, max_subtree_rows))
 
     def predictions(self, rows: DataFrame) -> DataFrame:
         def predict(points: np.ndarray, fit: int) -> np.ndarray:

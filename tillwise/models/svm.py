@@ -22,14 +22,15 @@ from tillwise.operators.sampling import sample_by_key
 from tillwise.runtime import checkpoint
 
 COST = 1.0
-LANDMARKS = 320
+LANDMARKS = 256
 MAX_STEPS = 50
 
 # Half the width of the hinge's rounded knee. The first step takes it so wide that it solves least squares.
 _KNEE = 0.25
 _FIRST_KNEE = 1.0
-_CONVERGED = 1e-5
-_BLOCK_ROWS = 2048
+_FIRST_DAMPING = 0.3
+_CONVERGED = 5e-4
+_BLOCK_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -52,25 +53,15 @@ class KernelSvm:
 
         # The squared norm of the decision function; the small ridge keeps near-equal landmarks solvable.
         penalty = (np.pad(_kernel(anchors, anchors, gamma), (0, 1)) + 1e-6 * np.eye(len(anchors) + 1)) / cost
-        best, trial = np.zeros((2, len(fits), len(penalty)))
-        best_losses, open_fits = np.full(len(fits), np.inf), list(range(len(fits)))
-        for step in range(MAX_STEPS):
-            knee = _KNEE if step else _FIRST_KNEE
-            totals = _hinge_totals(shards, anchors, gamma, trial[open_fits], fits[open_fits], knee)
-            for fit, (hinge, slope, curvature) in zip(list(open_fits), totals):
-                loss = hinge + trial[fit] @ penalty @ trial[fit] / 2
-                if loss > best_losses[fit]:
-                    trial[fit] = best[fit] + (trial[fit] - best[fit]) / 4
-                    continue
-                gradient = slope + penalty @ trial[fit]
-                move = np.linalg.solve(curvature + penalty, gradient)
-                best[fit], best_losses[fit] = trial[fit], loss if step else np.inf
-                trial[fit] -= move
-                if step and gradient @ move <= _CONVERGED * loss:
-                    open_fits.remove(fit)
-            if not open_fits:
+        at_zero = _hinge_totals(shards, anchors, gamma, np.zeros((len(fits), len(penalty))), fits, _FIRST_KNEE)
+        searches = [_NewtonSearch(penalty, slope, curvature) for _, slope, curvature in at_zero]
+        for _ in range(MAX_STEPS):
+            if not (going := [place for place, search in enumerate(searches) if not search.has_converged]):
                 break
-        return cls(anchors, gamma, best)
+            trials = np.array([searches[place].trial for place in going])
+            for place, totals in zip(going, _hinge_totals(shards, anchors, gamma, trials, fits[going], _KNEE)):
+                searches[place].advance(*totals)
+        return cls(anchors, gamma, np.array([search.best for search in searches]))
 
     def predictions(self, rows: DataFrame) -> DataFrame:
         """Each row's decision value, ``margin``, and its ``prediction``: 1 if the margin is above 0."""
@@ -94,6 +85,30 @@ def calibrated(predictions: DataFrame) -> DataFrame:
     return saved.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
+class _NewtonSearch:
+    """One fit's way to its minimum.
+
+    Where customers are sparse, few lie on the knee and a plain Newton step overshoots. Steps are therefore damped
+    with a share of the least-squares curvature, which shrinks after a success and grows after a failure.
+    """
+
+    def __init__(self, penalty: np.ndarray, slope_at_zero: np.ndarray, curvature_at_zero: np.ndarray):
+        self._penalty, self._brake, self._damping, self._loss = penalty, curvature_at_zero, _FIRST_DAMPING, np.inf
+        self.best = self.trial = -np.linalg.solve(curvature_at_zero + penalty, slope_at_zero)
+        self.has_converged = False
+
+    def advance(self, hinge: float, slope: np.ndarray, curvature: np.ndarray) -> None:
+        """Take in the hinge totals at ``trial``, and choose the next trial."""
+        loss = hinge + self.trial @ self._penalty @ self.trial / 2
+        if loss <= self._loss:
+            self.best, self._loss, self._damping = self.trial, loss, self._damping / 2
+            self._gradient, self._hessian = slope + self._penalty @ self.best, curvature + self._penalty
+        else:
+            self._damping *= 4
+        move = np.linalg.solve(self._hessian + self._damping * self._brake, self._gradient)
+        self.trial, self.has_converged = self.best - move, self._gradient @ move <= _CONVERGED * self._loss
+
+
 def _kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
     return np.exp(-gamma * squared_gaps(points[:, None], landmarks[None]))
 

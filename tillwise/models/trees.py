@@ -5,7 +5,6 @@ Once a node is small, its rows are shuffled to one task, which finishes the subt
 than a bounded number of rows, and a whole forest takes as many jobs as its large nodes have levels.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -14,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import in_chunks, to_matrix, to_vector
+from tillwise.functions.arrays import in_chunks, positions_by_value, to_matrix, to_vector
 from tillwise.operators.points import MAX_SHARD_ROWS, Shards
 from tillwise.runtime import task_count
 
@@ -28,10 +27,8 @@ _SPLIT = np.dtype(
     [("node", "i4"), ("feature", "i2"), ("cut", "u1"), ("gain", "f8"), ("means", "f8", 2), ("sizes", "f8", 2)]
 )
 
-# Poisson(1) probabilities of at most 0, 1, 2, ... copies: how often a large resample draws one row.
-_COPIES_AT_MOST = np.cumsum([1 / (math.e * math.factorial(copies)) for copies in range(8)])
-
 Targets = Callable[[pa.Table, int], np.ndarray]
+Copies = Callable[[np.ndarray, int], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -88,14 +85,15 @@ def grow_trees(
     rows: int,
     binning: Binning,
     targets: Targets,
+    copies: Copies,
     fits: np.ndarray,
     depth: int,
-    random: np.random.Generator,
     max_subtree_rows: int = MAX_SUBTREE_ROWS,
 ) -> Trees:
-    """One tree per entry of ``fits``, each on its own bootstrap resample of the rows that its fit may see.
+    """One tree per entry of ``fits``, grown on the rows that its fit may see.
 
-    ``targets(chunk, fit)`` gives the values to predict. A tree whose resample is empty has NaN values.
+    ``targets(chunk, fit)`` gives the values to predict, and ``copies(ids, tree)`` how often each row counts for a
+    tree, which is about ``rows`` times in all. A tree without any rows has NaN values.
     """
     if not 1 <= depth <= MAX_DEPTH:
         raise ValueError(f"The depth of a tree must lie between 1 and {MAX_DEPTH}.")
@@ -103,13 +101,12 @@ def grow_trees(
     means = np.full((count, 2 * width), np.nan)
     structure = np.zeros((count, width), np.int16), np.full((count, width), BINS, np.uint8)
     trees = Trees(fits, *structure, np.zeros((0, width)), np.zeros((count, len(binning.edges))))
-    seeds = random.integers(2**63, size=count, dtype=np.uint64)
 
     # For each tree, its open nodes at the present level and whether each is small.
     frontier = {tree: {1: rows <= max_subtree_rows} for tree in range(count)}
     for level in range(depth):
         tasks = task_count(shards.rows.sparkSession, rows * len(frontier), 10_000, _TASK_ROWS)
-        step = _Level(trees, seeds, binning, targets, frontier, level)
+        step = _Level(trees, binning, targets, copies, frontier, level)
         messages = shards.rows.mapInArrow(step.report, _MESSAGES).repartition(tasks, "tree", "node")
         decided = messages.groupBy("tree", "node").applyInArrow(step.decide, _MESSAGES).toArrow()
         frontier = {}
@@ -134,9 +131,9 @@ class _Level:
     """The two sides of one job: what shards report about the open nodes, and how each node is decided."""
 
     trees: Trees
-    seeds: np.ndarray
     binning: Binning
     targets: Targets
+    copies: Copies
     frontier: dict[int, dict[int, bool]]
     level: int
 
@@ -147,14 +144,16 @@ class _Level:
     def report(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, MAX_SHARD_ROWS):
             bins, folds = self.binning.apply(to_matrix(chunk["point"])), to_vector(chunk["fold"])
-            ids, records = to_vector(chunk["id"]).astype(np.uint64), np.empty(chunk.num_rows, self._record)
+            ids, records = to_vector(chunk["id"]), np.empty(chunk.num_rows, self._record)
             records["bins"], loaded = bins, None
             for tree, nodes in sorted(self.frontier.items()):
                 if loaded != (fit := self.trees.fits[tree]):
                     records["target"], loaded = self.targets(chunk, fit), fit
-                records["copies"] = copies = _resample_copies(ids, self.seeds[tree]) * (folds != fit)
-                reached = self.trees.nodes(tree, bins, self.level).astype(np.uint16) * (copies > 0)
-                parts = [(records.take(np.flatnonzero(reached == node)), small) for node, small in nodes.items()]
+                records["copies"] = copies = self.copies(ids, tree) * (folds != fit)
+                drawn = np.flatnonzero(copies > 0)
+                reached = self.trees.nodes(tree, bins.take(drawn, axis=0), self.level).astype(np.uint16)
+                members = positions_by_value(reached, 2 << self.level)
+                parts = [(records.take(drawn[members[node]]), small) for node, small in nodes.items()]
                 payloads = [(part if small else _Rows(part).histograms(1)).tobytes() for part, small in parts]
                 yield pa.record_batch({"tree": [tree] * len(nodes), "node": list(nodes), "payload": payloads})
 
@@ -164,7 +163,7 @@ class _Level:
             tree, node = messages["tree"][0].as_py(), messages["node"][0].as_py()
             # Sorted, so that the order in which the shards' messages arrive cannot change any sum.
             payload = b"".join(sorted(messages["payload"].to_pylist()))
-            random = np.random.default_rng([self.seeds[tree], node])
+            random = np.random.default_rng([tree, node])
             if self.frontier[tree][node]:
                 splits = _Rows(np.frombuffer(payload, self._record)).grow(node, self.trees.depth - self.level, random)
             else:
@@ -187,7 +186,8 @@ class _Rows:
         found = np.empty((2, len(self.bins), BINS * nodes))
         for feature, bins in enumerate(self.bins):
             cells = np.multiply(bins, nodes, dtype=np.intp) + self.slots
-            found[:, feature] = [np.bincount(cells, amounts, BINS * nodes) for amounts in (self.sizes, self.sums)]
+            found[0, feature] = np.bincount(cells, self.sizes, BINS * nodes)
+            found[1, feature] = np.bincount(cells, self.sums, BINS * nodes)
         return found.reshape(2, len(self.bins), BINS, nodes)
 
     def grow(self, root: int, levels: int, random: np.random.Generator) -> np.ndarray:
@@ -212,7 +212,9 @@ def _best_splits(nodes: np.ndarray, histograms: np.ndarray, random: np.random.Ge
     left_sizes, left_sums = histograms
     size, total, slots = left_sizes[0, -1], left_sums[0, -1], np.arange(len(nodes))
     mean = total / np.maximum(size, 1)
-    merits = (left_sums - left_sizes * mean) ** 2 / np.maximum(left_sizes * (size - left_sizes), 1)
+    merits = np.empty_like(left_sums)
+    for merit, sizes, sums in zip(merits, left_sizes, left_sums):
+        np.divide(np.square(sums - sizes * mean), np.clip(sizes * (size - sizes), 1, np.inf), out=merit)
     # In small nodes many features split equally well; the jitter keeps the first from taking all the credit.
     feature = np.argmax(merits.max(axis=1) * random.uniform(1, 1 + 1e-9, (len(merits), len(nodes))), axis=0)
     cut = merits[feature, :, slots].argmax(axis=1)
@@ -227,12 +229,3 @@ def _best_splits(nodes: np.ndarray, histograms: np.ndarray, random: np.random.Ge
     splits["sizes"] = sizes = np.column_stack([left_size, size - left_size])
     splits["means"] = np.column_stack([left_sum, total - left_sum]) / np.where(sizes > 0, sizes, np.nan)
     return splits
-
-
-def _resample_copies(ids: np.ndarray, seed: np.uint64) -> np.ndarray:
-    """How often a resample draws each row. It is a hash of the id (SplitMix64), so a retried task agrees."""
-    bits = ids * np.uint64(0x9E3779B97F4A7C15) + seed
-    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    uniform = (bits >> 32).astype(np.uint32)
-    return sum((uniform > np.uint32(share * 2**32)).view(np.uint8) for share in _COPIES_AT_MOST)

@@ -7,6 +7,7 @@ pre-aggregates, so an invoice of any length costs eight bytes.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,12 +94,12 @@ class Assortment:
 
     def bit(self) -> Column:
         """The one-product set of a line's stock code."""
-        place = F.array_position(self._code_array(), F.col("stock_code")).cast("int") - 1
+        place = F.array_position(self._code_array, F.col("stock_code")).cast("int") - 1
         return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
     def names(self, products: str) -> Column:
         """The codes in a set column, ascending."""
-        return F.filter(self._code_array(), lambda _, place: F.bit_get(products, place) == 1)
+        return F.filter(self._code_array, lambda _, place: F.bit_get(products, place) == 1)
 
     def flags(self, products: str) -> Column:
         """A set column as a list with a 0 or 1 for each product."""
@@ -110,6 +111,7 @@ class Assortment:
         bits = F.expr(f"array({', '.join(f'{1 << place}L' for place in range(len(self.codes)))})")
         return rows.withColumn(name, F.explode(bits.cast("array<bigint>"))).where(f"({products}) & {name} != 0")
 
+    @cached_property
     def _code_array(self) -> Column:
         return F.lit(list(self.codes)).cast("array<string>")
 

@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise import defaults
-from tillwise.functions.arrays import to_matrix, to_vector
+from tillwise.functions.arrays import extended, to_matrix, to_vector
 from tillwise.functions.geometry import Screen, true_cells
 from tillwise.functions.vectors import grid_cell
 from tillwise.operators.components import connected_components
 from tillwise.operators.neighbors import SEARCH_TILE_ROWS, NeighborSearch
 from tillwise.operators.ordering import number_rows
 from tillwise.operators.points import Points
-from tillwise.operators.tiling import Tiling, extended, spread_tiles, visit_tiles
+from tillwise.operators.tiling import Tiling, spread_tiles, visit_tiles
 from tillwise.runtime import broadcast_if_small, checkpoint, checkpoint_counted
 from tillwise.schemas import NOISE
 
@@ -93,7 +93,7 @@ def snapped_dbscan(
     customers fill, not on their number. Snapping changes no distance by more than half the slack.
     """
     width = radius * slack / 2 / points.dimensions**0.5
-    center = F.transform(grid_cell(points.dimensions, f"{width!r}D"), lambda cell: (cell + 0.5) * width)
+    center = F.transform(grid_cell(points.dimensions, width), lambda cell: (cell + 0.5) * width)
     snapped = Points(points.rows.withColumn("point", center), points.count, points.dimensions)
     return dbscan(snapped, radius * (1 + slack / 2), min_points).drop("is_core")
 
@@ -121,7 +121,7 @@ def _patches(cores: DataFrame, radius: float) -> DataFrame:
 
 def _cell_links(cores: DataFrame, radius: float, dimensions: int) -> DataFrame:
     width = radius / dimensions**0.5 * (1 - 1e-9)
-    visits = cores.select(grid_cell(dimensions, f"{width!r}D").alias("cell"), "patch").distinct()
+    visits = cores.select(grid_cell(dimensions, width).alias("cell"), "patch").distinct()
     hubs = visits.groupBy("cell").agg(F.min("patch").alias("hub"))
     return visits.join(hubs, "cell").where("patch != hub").select("patch", "hub").distinct()
 

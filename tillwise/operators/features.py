@@ -6,7 +6,7 @@ key (customer, value), so a customer with a third of all lines is spread over th
 """
 
 import calendar
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -42,16 +42,16 @@ def line_totals(counted: Column | None = None) -> list[Column]:
 
 
 def purchase_keys(sales: DataFrame, *carried: Column | str) -> DataFrame:
-    """The (customer_id, kind, value) of each line's invoice and product, which features count once each."""
-    keys = F.expr("stack(2, 'invoice', invoice, 'product', stock_code) AS (kind, value)")
+    """The (customer_id, is_invoice, value) of each line's invoice and product, which features count once each."""
+    keys = F.expr("stack(2, true, invoice, false, stock_code) AS (is_invoice, value)")
     return sales.select("customer_id", keys, *carried).where(F.col("value").isNotNull())
 
 
 def key_totals() -> list[Column]:
     """Aggregates for the two distinct counts, over purchase keys that are already distinct."""
     return [
-        F.count_if(F.col("kind") == "invoice").alias("frequency"),
-        F.count_if(F.col("kind") == "product").alias("unique_products"),
+        F.count_if(F.col("is_invoice")).alias("frequency"),
+        F.count_if(~F.col("is_invoice")).alias("unique_products"),
     ]
 
 
@@ -164,39 +164,40 @@ def label_by_estimated_median(spend: DataFrame) -> DataFrame:
     return saved.withColumns({"threshold": F.lit(threshold).cast("double"), "high_value": _exceeds(threshold)})
 
 
-def rolling_customers(
-    sales: DataFrame, cutoffs: Sequence[date] = defaults.BACKTEST_CUTOFFS, months: int = defaults.BACKTEST_MONTHS
-) -> DataFrame:
-    """``returning_customers`` at each ``cutoff``, with a target that spans ``months`` months.
+def totals_by_cutoff(sales: DataFrame, future_ends: Mapping[date, date]) -> DataFrame:
+    """Each customer's totals at each ``cutoff``, with the ``future_spent`` up to that cutoff's end date.
 
-    Lines are totalled once per period between consecutive boundaries, each invoice and product in the period
-    of its first purchase. Only those totals, not the lines, are repeated for the cutoffs.
+    Lines are totalled once per period between consecutive dates, each invoice and product in the period of its
+    first purchase. Only those totals, not the lines, are repeated for the cutoffs.
     """
-    ends = {cutoff: _add_months(cutoff, months) for cutoff in cutoffs}
-    bounds = sorted({*ends, *ends.values()})
-    period = sum((~is_before(bound)).cast("int") for bound in bounds)
-    lines = sales.where(is_before(bounds[-1])).withColumn("period", period)
+    bounds = sorted({*future_ends, *future_ends.values()})
+    lines = sales.where(is_before(bounds[-1])).withColumn("period", sum((~is_before(b)).cast("int") for b in bounds))
     first_purchases = (
-        purchase_keys(lines.where(is_before(max(cutoffs))), "period")
-        .groupBy("customer_id", "kind", "value")
+        purchase_keys(lines.where(is_before(max(future_ends))), "period")
+        .groupBy("customer_id", "is_invoice", "value")
         .agg(F.min("period").alias("period"))
     )
-    facts = lines.unionByName(first_purchases, allowMissingColumns=True)
-    totals = facts.groupBy("customer_id", "period").agg(*line_totals(), *key_totals())
+    keys = ["customer_id", "period"]
+    sums, counts = lines.groupBy(*keys).agg(*line_totals()), first_purchases.groupBy(*keys).agg(*key_totals())
+    totals = sums.unionByName(counts, allowMissingColumns=True).repartition("customer_id")
 
-    windows = [
-        F.struct(F.lit(day).alias("cutoff"), F.lit(bounds.index(day)).alias("last_past"), F.lit(bounds.index(end)).alias("last"))
-        for day, end in ends.items()
-    ]
-    past = F.col("period") <= F.col("last_past")
-    parts = totals.select("*", F.inline(F.array(*windows))).where("period <= last").select(
+    windows = [f"DATE '{day}', {bounds.index(day)}, {bounds.index(end)}" for day, end in future_ends.items()]
+    repeated = totals.selectExpr("*", f"stack({len(windows)}, {', '.join(windows)}) AS (cutoff, last_past, last_future)")
+    parts = repeated.where("period <= last_future").selectExpr(
         "cutoff",
         "customer_id",
-        F.when(~past, F.col("total_spent")).alias("future_spent"),
-        *[F.when(past, F.col(name)).alias(name) for name in totals.columns[2:]],
+        "IF(period > last_past, total_spent, NULL) AS future_spent",
+        *[f"IF(period <= last_past, {name}, NULL) AS {name}" for name in totals.columns if name not in keys],
     )
-    keys = ("cutoff", "customer_id")
-    return returning_from_totals(merge_totals(parts, keys), keys)
+    return merge_totals(parts, ["customer_id", "cutoff"])
+
+
+def rolling_customers(
+    sales: DataFrame, cutoffs: Sequence[date] = defaults.BACKTEST_CUTOFFS, months: int = defaults.BACKTEST_MONTHS
+) -> DataFrame:
+    """``returning_customers`` at each ``cutoff``, with a target that spans ``months`` months."""
+    totals = totals_by_cutoff(sales, {cutoff: _add_months(cutoff, months) for cutoff in cutoffs})
+    return returning_from_totals(totals, ["cutoff", "customer_id"])
 
 
 def rolling_matrices(

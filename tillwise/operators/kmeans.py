@@ -4,7 +4,7 @@ MLlib fits one start at a time, which makes a sweep thousands of jobs long. Here
 bounded grid summary of all points, and then all of them share each Lloyd pass over the full table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import defaults
-from tillwise.functions.arrays import to_matrix
+from tillwise.functions.arrays import extended, to_lists, to_matrix
 from tillwise.functions.geometry import squared_gaps
 from tillwise.functions.vectors import distances_to, place_of_min
 from tillwise.operators.points import GridSummary, Points, Shards
@@ -24,7 +24,11 @@ MAX_PASSES = 300
 SUMMARY_CELLS = 4096
 
 # A start has settled once a pass moves no more than this share of the points to another cluster.
-_SETTLED_SHARE = 0.002
+_SETTLED_SHARE = 0.003
+
+# Starts have already converged on the summary, so one that trails the best inertia by this share is let go.
+_HOPELESS_LAG = 0.005
+
 _SWEEP = "k int, inertia double, silhouette double, centers array<array<double>>"
 
 
@@ -49,7 +53,7 @@ def kmeans(
     if points.count == 0:
         return points.rows.selectExpr("id", "0 AS cluster", "0D AS distance")
     shards = points.sharded()
-    summary = GridSummary.of(shards.rows, points.dimensions, SUMMARY_CELLS)
+    summary = GridSummary.of(shards, points.dimensions, SUMMARY_CELLS)
     (best,) = _best_starts(shards, summary, [min(k, len(summary.cells))], starts, seed)
     labelled = shards.rows.withColumn("gaps", distances_to(best.centers)).withColumn("cluster", place_of_min("gaps"))
     return labelled.select("id", "cluster", distances_to(best.means)[F.col("cluster")].alias("distance"))
@@ -66,22 +70,22 @@ def kmeans_sweep(
     if points.count == 0:
         return small_table(spark, [], _SWEEP)
     shards = points.sharded()
-    summary = GridSummary.of(shards.rows, points.dimensions, SUMMARY_CELLS)
+    summary = GridSummary.of(shards, points.dimensions, SUMMARY_CELLS)
     ks = [k for k in ks if k < len(summary.cells)]
     if not ks:
         return small_table(spark, [], _SWEEP)
 
     centers = [start.means for start in _best_starts(shards, summary, ks, starts, seed)]
-    gaps = {f"gaps_{k}": distances_to(found) for k, found in zip(ks, centers)}
-    labelled = checkpoint(
-        shards.rows.withColumns(gaps).select(
-            "id",
-            "point",
-            F.array(*map(place_of_min, gaps)).alias("labels"),
-            *[(F.array_min(name) ** 2).alias(name) for name in gaps],
-        )
-    )
-    inertias = labelled.agg(*map(F.sum, gaps)).first()
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = to_matrix(batch["point"])
+            labels = np.array([_nearest(at, found) for found in centers], np.int32)
+            errors = np.array([squared_gaps(at, found[own]) for found, own in zip(centers, labels)])
+            yield batch.append_column("labels", to_lists(labels.T)).append_column("errors", to_lists(errors.T))
+
+    labelled = checkpoint(shards.rows.mapInArrow(assign, extended(shards.rows, "labels array<int>, errors array<double>")))
+    inertias = labelled.selectExpr(*[f"sum(errors[{place}])" for place in range(len(ks))]).first()
     scores = Silhouettes(Points(labelled, points.count, points.dimensions)).estimated(seed=seed).collect()
     silhouettes = [row.silhouette for row in sorted(scores)]
     return small_table(spark, zip(ks, inertias, silhouettes, [found.tolist() for found in centers]), _SWEEP)
@@ -94,12 +98,12 @@ def _best_starts(shards: Shards, summary: GridSummary, ks: Sequence[int], starts
     moving = runs
     for step in range(MAX_PASSES):
         moving = _lloyd_pass(shards, moving, is_first=step == 0)
+        worst_first = sorted(runs, key=lambda run: (run.has_empty_cluster, run.inertia), reverse=True)
+        best = {len(run.centers): run for run in worst_first}
+        moving = [run for run in moving if run.inertia <= best[len(run.centers)].inertia * (1 + _HOPELESS_LAG)]
         if not moving:
             break
-    return [
-        min((run for run in runs if len(run.centers) == k), key=lambda run: (run.has_empty_cluster, run.inertia))
-        for k in ks
-    ]
+    return [best[k] for k in ks]
 
 
 def _lloyd_pass(shards: Shards, runs: list[_Start], is_first: bool) -> list[_Start]:
@@ -119,7 +123,7 @@ def _lloyd_pass(shards: Shards, runs: list[_Start], is_first: bool) -> list[_Sta
     for run, totals in zip(runs, np.split(shards.total(cluster_totals), np.cumsum([len(r.means) for r in runs]))):
         (moved, sizes, squares), sums = totals.T[:3], totals[:, 3:]
         run.centers, run.means = run.means, _means(sums, sizes, run.means)
-        run.inertia = squares.sum() - (sums * run.means).sum()
+        run.inertia = max(0.0, squares.sum() - (sums * run.means).sum())
         run.has_empty_cluster = not sizes.all()
         if is_first or moved.sum() > _SETTLED_SHARE * sizes.sum():
             moving.append(run)

@@ -60,11 +60,12 @@ def kmedoids(
 def _first_medoids(sample: pa.Table, stands_for: float, k: int) -> pa.Table:
     """A starting point from the sample alone: add medoids greedily, then improve each in turn."""
     at, weights = to_matrix(sample["point"]), np.maximum(to_vector(sample["weight"]), stands_for)
-    distances = np.vstack([block for _, block in Screen(at).distances(at)])
-    chosen = []
+    screen, chosen = Screen(at), []
     for _ in range(4 * k):
         others = chosen[1:] if len(chosen) == min(k, len(at)) else chosen
-        costs = np.minimum(distances, distances[others].min(axis=0, initial=np.inf)) @ weights
+        fallbacks, costs = distance_matrix(at, at[others]).min(axis=1, initial=np.inf), np.zeros(len(at))
+        for rows, columns, distances in screen.distances(at):
+            costs[rows] += np.minimum(distances, fallbacks[columns], out=distances) @ weights[columns]
         costs[others] = np.inf
         chosen = [*others, int(np.argmin(costs))]
     return sample.take(chosen)
@@ -97,18 +98,18 @@ def _price_swaps(shards: Shards, medoids: np.ndarray, candidates: np.ndarray, he
     """The total distance, indexed by head start, by the medoid that leaves and by the candidate that enters."""
 
     def price(chunk: pa.Table) -> np.ndarray:
-        at, weights, screen = to_matrix(chunk["point"]), to_vector(chunk["weight"]).astype(float), Screen(candidates)
+        at, weights = to_matrix(chunk["point"]), to_vector(chunk["weight"]).astype(float)
         to_medoids = np.column_stack([distance_matrix(at, medoids), np.full(len(at), np.inf)])
         owner, fallbacks = to_medoids.argmin(axis=1), np.sort(to_medoids, axis=1)[:, :2]
         # What each cluster's members pay if their own medoid stays, and if it leaves.
         paid = np.zeros((2, len(head_starts), len(medoids), len(candidates)))
-        for cluster in range(len(medoids)):
-            members = np.flatnonzero(owner == cluster)
-            for run, distances in screen.distances(at[members]):
-                rows = members[run]
-                for case, step in np.ndindex(paid.shape[:2]):
-                    capped = np.minimum(distances, fallbacks[rows, case, None] + head_starts[step])
-                    paid[case, step, cluster] += weights[rows] @ capped
+        for cluster in np.unique(owner):
+            members = owner == cluster
+            caps, shares = (fallbacks[members].T[:, None] + head_starts[:, None]).copy(), weights[members]
+            for rows, columns, distances in Screen(at[members]).distances(candidates):
+                capped = np.empty_like(distances)
+                for case in np.ndindex(paid.shape[:2]):
+                    paid[case][cluster, rows] += np.minimum(distances, caps[case][columns], out=capped) @ shares[columns]
         stays, leaves = paid
         return stays.sum(axis=1, keepdims=True) - stays + leaves - head_starts[:, None, None] * weights.sum()
 

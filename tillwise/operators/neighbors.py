@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tillwise import defaults
-from tillwise.functions.arrays import first_per_group, to_matrix, to_vector
+from tillwise.functions.arrays import extended, first_per_group, to_matrix, to_vector
 from tillwise.functions.geometry import Screen, squared_gaps, true_cells
 from tillwise.operators.ordering import number_rows, top_ranked
 from tillwise.operators.points import Points
-from tillwise.operators.tiling import MAX_VISITORS, Tiling, extended, spread_tiles, visit_tiles
+from tillwise.operators.tiling import MAX_VISITORS, Tiling, spread_tiles, visit_tiles
 from tillwise.runtime import checkpoint, small_table
 
 SEARCH_TILE_ROWS = 2048
@@ -46,8 +46,10 @@ class NeighborSearch:
     def join(self, queries: Points, data: Points) -> DataFrame:
         """The query's columns, the neighbor's as ``neighbor_<name>``, ``distance`` and ``rank``; no points."""
         # Of equal points only the k lowest ids can ever be chosen, so the other copies need not be searched.
-        twins = ["point", self.apart] if self.apart else ["point"]
-        eligible = data.saved(top_ranked(data.rows, ["id"], self.k, by=twins).drop("rank"))
+        # Leading with a hash lets the sort compare numbers instead of arrays.
+        twins = ["hash", "point", *([self.apart] if self.apart else [])]
+        hashed = data.rows.withColumn("hash", F.xxhash64("point"))
+        eligible = data.saved(top_ranked(hashed, ["id"], self.k, by=twins).drop("hash", "rank"))
         if eligible.count == 0:
             nothing = small_table(data.rows.sparkSession, [], self._schema(queries.rows, data.rows))
             return nothing.withColumn("rank", F.lit(1))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import defaults
-from tillwise.functions.arrays import in_chunks, to_vector
+from tillwise.functions.arrays import in_chunks, positions_by_value, to_vector
 from tillwise.functions.exact import as_fraction, ratio_at_least
 from tillwise.operators.rules import exact_lift, rule_measures
 from tillwise.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint, checkpoint_counted, task_count
@@ -93,7 +93,7 @@ def _co_occurrences(items: pa.ChunkedArray, codes: pa.Array) -> Iterator[tuple[i
     basket = np.repeat(np.arange(len(lengths)), lengths)
     products = np.sort(basket * len(codes) + to_vector(pc.index_in(pc.list_flatten(items), codes))) % len(codes)
     later = np.cumsum(lengths)[basket] - np.arange(len(products)) - 1
-    for product, places in enumerate(_positions_by_value(products, len(codes))):
+    for product, places in enumerate(positions_by_value(products, len(codes))):
         spans = later[places]
         followers = np.repeat(places + 1 - (np.cumsum(spans) - spans), spans) + np.arange(spans.sum())
         yield product, np.bincount(products[followers], minlength=len(codes))
@@ -102,8 +102,4 @@ def _co_occurrences(items: pa.ChunkedArray, codes: pa.Array) -> Iterator[tuple[i
 def _partner_lists(pairs: pa.Table, codes: pa.Array) -> list[np.ndarray]:
     known = pa.table({side: pc.index_in(pairs[side], codes) for side in _SIDES}).drop_null()
     first, second = (to_vector(known[side]) for side in _SIDES)
-    return [second[places] for places in _positions_by_value(first, len(codes))]
-
-
-def _positions_by_value(values: np.ndarray, count: int) -> list[np.ndarray]:
-    return np.split(np.argsort(values, kind="stable"), np.cumsum(np.bincount(values, minlength=count))[:-1])
+    return [second[places] for places in positions_by_value(first, len(codes))]

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import in_chunks, to_lists, to_matrix, to_vector
+from tillwise.functions.arrays import in_chunks, scrambled, to_lists, to_matrix, to_vector
 from tillwise.functions.vectors import grid_cell
 from tillwise.operators.scaling import Scaler
 from tillwise.runtime import checkpoint, checkpoint_counted, task_count
@@ -108,14 +108,23 @@ class GridSummary:
     weights: np.ndarray
 
     @classmethod
-    def of(cls, rows: DataFrame, dimensions: int, max_cells: int) -> "GridSummary":
-        """Summarize non-empty ``rows`` on the finest grid with about ``max_cells`` occupied cells or fewer."""
-        widths = F.explode(F.lit([2.0**exponent for exponent in _WIDTH_EXPONENTS])).alias("width")
-        occupied = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(grid_cell(dimensions, "width"))))
-        sizes = rows.select("point", widths).groupBy("width").agg(occupied).collect()
-        width = min(width for width, cells in sizes if cells <= max(max_cells, 2**dimensions))
-
-        cell = F.xxhash64(grid_cell(dimensions, f"{width!r}D")).alias("cell")
+    def of(cls, shards: Shards, dimensions: int, max_cells: int) -> "GridSummary":
+        """Summarize non-empty shards on the finest grid with about ``max_cells`` occupied cells or fewer."""
+        cell = F.xxhash64(grid_cell(dimensions, _finest_width(shards, dimensions, max_cells))).alias("cell")
         mean = F.expr(f"array({', '.join(f'avg(point[{axis}])' for axis in range(dimensions))})")
-        found = rows.groupBy(cell).agg(mean.alias("mean"), F.count("*").alias("weight")).toArrow().sort_by("cell")
+        found = shards.rows.groupBy(cell).agg(mean.alias("mean"), F.count("*").alias("weight")).toArrow().sort_by("cell")
         return cls(cell, to_vector(found["cell"]), to_matrix(found["mean"]), to_vector(found["weight"]))
+
+
+def _finest_width(shards: Shards, dimensions: int, max_cells: int) -> float:
+    """Size up all grids in one pass: ``max_cells`` cells, hashed into as many slots, leave 1/e of them empty."""
+    widths = 2.0 ** np.array(_WIDTH_EXPONENTS)
+    mixers = np.random.default_rng(0).integers(2**62, size=dimensions) * 2 + 1
+
+    def hits(chunk: pa.Table) -> np.ndarray:
+        at = to_matrix(chunk["point"])
+        cells = (scrambled(np.floor(at / width).astype(np.int64) @ mixers) for width in widths)
+        return np.array([np.bincount(hashes % max_cells, minlength=max_cells) for hashes in cells])
+
+    is_coarse_enough = (shards.total(hits) == 0).mean(axis=1) >= 1 / np.e
+    return float(widths[is_coarse_enough].min(initial=widths[-1]))

@@ -12,7 +12,7 @@ from tillwise.functions.vectors import distances_to, place_of_min
 from tillwise.operators.scaling import Scaler
 from tillwise.schemas import NOISE, SEGMENT_FEATURES, SEGMENT_LABELS
 
-MAX_SEGMENTS = 10_000
+MAX_SEGMENTS = 1000
 
 COMPARED_METHODS = ("kmeans", "dbscan", "hier")
 COMPARED_FEATURES = ("frequency", "total_spent")

@@ -163,11 +163,6 @@ class Tiling:
                 pending.append((np.tile(rows, 2), np.concatenate([2 * nodes, 2 * nodes + 1])))
 
 
-def extended(rows: DataFrame, columns: str) -> StructType:
-    """The schema of ``rows`` followed by more columns."""
-    return StructType(rows.schema.fields + StructType.fromDDL(columns).fields)
-
-
 def spread_tiles(rows: DataFrame, tiles: int, count: int) -> DataFrame:
     """Deal the tiles of ``count`` rows evenly to tasks. Their work is far greater than their bytes suggest."""
     return rows.repartitionById(min(tiles, task_count(rows.sparkSession, count, 1, _TASK_ROWS)), "tile")

@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise import defaults
-from tillwise.functions.arrays import first_per_group, to_lists, to_matrix, to_vector
+from tillwise.functions.arrays import extended, first_per_group, to_lists, to_matrix, to_vector
 from tillwise.functions.geometry import Screen, squared_gaps, true_cells
 from tillwise.operators.components import connected_components, lowest_linked
 from tillwise.operators.ordering import number_rows
 from tillwise.operators.points import GridSummary, Points
-from tillwise.operators.tiling import Tiling, extended, spread_tiles, tiling_sample
+from tillwise.operators.tiling import Tiling, spread_tiles, tiling_sample
 from tillwise.runtime import checkpoint, checkpoint_counted, small_table
 
 TILE_ROWS = 8192
@@ -118,11 +118,11 @@ class WardTree:
 
 
 def nested_segments(points: Points, ks: Sequence[int] = (2, 3, 4), max_cells: int = SUMMARY_CELLS) -> DataFrame:
-    """Approximate Ward cuts, ``cluster_<k>`` from 1, in three scans: the leaves are the cells of a grid summary."""
+    """Approximate Ward cuts, ``cluster_<k>`` from 1, at linear cost: the leaves are the cells of a grid summary."""
     names = [f"cluster_{k}" for k in ks]
     if points.count == 0:
         return points.rows.select("id", *[F.lit(1).alias(name) for name in names])
-    summary = GridSummary.of(points.rows, points.dimensions, max_cells)
+    summary = GridSummary.of(points.sharded(), points.dimensions, max_cells)
     count = len(summary.cells)
     outcome = _merge_mutual(np.arange(count), summary.weights, summary.means, count, lambda at, _: np.inf)
     merges = outcome.drop_null().sort_by([("cost", "descending")])

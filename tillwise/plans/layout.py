@@ -15,12 +15,8 @@ class Layout:
     root: str
 
     @property
-    def typed_lines(self) -> str:
-        return f"{self.root}/typed_lines.parquet"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine.parquet"
+    def ingested(self) -> str:
+        return f"{self.root}/ingested"
 
     @property
     def clean_lines(self) -> str:

@@ -33,7 +33,7 @@ class MatrixStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._cutoff_path = spark, f"{folder}/cutoff.txt"
         self._line_ids = VersionedTable(spark, f"{folder}/line_ids", "line_id bigint")
-        self._keys = VersionedTable(spark, f"{folder}/purchase_keys", "customer_id bigint, kind string, value string")
+        self._keys = VersionedTable(spark, f"{folder}/purchase_keys", "customer_id bigint, is_invoice boolean, value string")
         self._totals = KeyedTable(VersionedTable(spark, f"{folder}/totals", _TOTALS), ("customer_id",))
         self._matrix = VersionedTable(spark, f"{folder}/matrix", CUSTOMER_MATRIX)
 

@@ -8,9 +8,12 @@ from tillwise.sources.files import exists
 # Text may hold line breaks, so a file cannot be split among readers; this keeps each one task-sized.
 ROWS_PER_FILE = 1_000_000
 
+# Quotes inside a quoted field are doubled, and no other character is special.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _DIALECT = {
+    **QUOTING,
     "header": True,
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

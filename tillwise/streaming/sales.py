@@ -58,14 +58,14 @@ class CountryRevenueStream(StreamJob):
 
     @property
     def quarantine(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.output}/quarantine", "file string, reason string, text string")
+        return VersionedTable(self.spark, f"{self.output}/quarantine", "file string, status string, text string")
 
     @property
     def _totals(self) -> VersionedTable:
         return VersionedTable(self.spark, self.table_folder, "country string, line_count bigint, revenue double")
 
     def _save(self, lines: DataFrame, batch: int) -> None:
-        with cached(parse_exports(lines)) as parsed:
+        with cached(parse_exports(lines).drop("stock_code", "description", "invoice_date")) as parsed:
             self.quarantine.write(rejected_records(parsed), batch)
             parts = country_revenue(clean_sales(accepted_lines(parsed))).unionByName(self._totals.latest(before=batch))
             sums = [F.sum(name).alias(name) for name in ("line_count", "revenue")]
