@@ -92,7 +92,7 @@ def _fit_scorer(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    job = _STREAMS[args.command.removeprefix("stream-")](spark, args.inbox, args.output, args.files_per_batch, args.interval)
+    job = args.job(spark, args.inbox, args.output, args.files_per_batch, args.interval)
     if isinstance(job, ProductPairsStream):
         query = job.start(Assortment.most_popular(clean_sales(read_input(spark, args.ledger, INVOICE_LINES))))
     elif isinstance(job, CustomerScoresStream):
@@ -145,6 +145,7 @@ def _parser() -> ArgumentParser:
     side_inputs = {ProductPairsStream: ["ledger"], CustomerScoresStream: ["scorer"]}
     for name, job in _STREAMS.items():
         stream = add(f"stream-{name}", _stream, *side_inputs.get(job, []), "inbox", summary=job.__doc__.splitlines()[0])
+        stream.set_defaults(job=job)
         stream.add_argument("--files-per-batch", type=int, default=job.files_per_batch)
         stream.add_argument("--interval", help="keep running at this pace, such as '1 minute'; else stop when done")
     return parser

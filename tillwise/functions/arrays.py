@@ -1,6 +1,6 @@
 """Array helpers for tasks, and conversions from and to the Arrow columns that Spark hands them."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,19 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def with_columns(rows: ArrowRows, **columns: np.ndarray) -> ArrowRows:
+    """Replace or append columns; a matrix becomes a column of lists."""
+    changed = {name: to_lists(values) if values.ndim == 2 else values for name, values in columns.items()}
+    return type(rows).from_pydict(dict(zip(rows.column_names, rows.columns)) | changed)
+
+
+def each_batch(
+    transform: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turn a function of one batch into the function of a whole partition that ``mapInArrow`` takes."""
+    return lambda batches: (result for batch in batches for result in transform(batch))
+
+
 def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """Gather a task's batches into non-empty tables of about ``rows`` rows."""
     held, count = [], 0
@@ -46,6 +59,11 @@ def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
+def runs(count: int, length: int) -> list[slice]:
+    """Consecutive slices of up to ``length`` rows that cover ``count`` rows."""
+    return [slice(start, min(start + length, count)) for start in range(0, count, length)]
+
+
 def first_per_group(groups: np.ndarray, order: list[np.ndarray], limit: int = 1) -> np.ndarray:
     """Positions of the first ``limit`` entries of each group, sorted by group and then by the ``order`` keys."""
     positions = np.lexsort([*reversed(order), groups])

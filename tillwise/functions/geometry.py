@@ -4,13 +4,10 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# Distance matrices are produced in pieces of this side squared, which stay in the processor's cache.
-_BLOCK_SIDE = 256
-
+from tillwise.functions.arrays import runs
 
-def runs(count: int, length: int = _BLOCK_SIDE) -> list[slice]:
-    """Consecutive slices that cover ``count`` rows."""
-    return [slice(start, min(start + length, count)) for start in range(0, count, length)]
+# Distance matrices are produced in pieces of this side squared, which stay in the processor's cache.
+PIECE_SIDE = 256
 
 
 def squared_gaps(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -38,7 +35,7 @@ class Screen:
 
         All blocks share one buffer, so each is valid only until the next is asked for.
         """
-        lifted, step = self._lift(queries), max(8, _BLOCK_SIDE**2 // len(self.points))
+        lifted, step = self._lift(queries), max(8, PIECE_SIDE**2 // len(self.points))
         buffer = np.empty((min(step, len(queries)), len(self.points)))
         for run in runs(len(queries), step):
             yield run, np.matmul(lifted[run], self._lifted, out=buffer[: run.stop - run.start])
@@ -48,10 +45,10 @@ class Screen:
 
         The values are accurate enough to be summed, and exactly 0 for equal points. Pieces share one buffer.
         """
-        lifted, buffer = self._lift(queries), np.empty(_BLOCK_SIDE**2)
-        for columns in runs(len(self.points)):
+        lifted, buffer = self._lift(queries), np.empty(PIECE_SIDE**2)
+        for columns in runs(len(self.points), PIECE_SIDE):
             points = np.ascontiguousarray(self._lifted[:, columns])
-            for rows in runs(columns.stop if upper_half else len(queries)):
+            for rows in runs(columns.stop if upper_half else len(queries), PIECE_SIDE):
                 piece = buffer[: (rows.stop - rows.start) * points.shape[1]].reshape(-1, points.shape[1])
                 if np.matmul(lifted[rows], points, out=piece).min() < 0:
                     np.clip(piece, 0, np.inf, out=piece)

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import defaults
-from tillwise.functions.arrays import scrambled, to_lists, to_matrix, to_vector
+from tillwise.functions.arrays import each_batch, scrambled, to_matrix, to_vector, with_columns
 from tillwise.models.holdout import Examples, as_predictions, by_own_fit
-from tillwise.models.trees import MAX_SUBTREE_ROWS, Binning, Trees, grow_trees
+from tillwise.models.trees import MAX_SUBTREE_ROWS, Binning, TreeGrower, Trees
 from tillwise.operators.points import Shards
 from tillwise.runtime import checkpoint
 
@@ -61,16 +61,14 @@ class BoostedTrees:
                 shards = replace(shards, rows=checkpoint(_subtract(shards.rows, binning, batches[-1])))
             seeds = random.integers(2**63, size=min(batch_stages, stages - done))
             hands = min(len(seeds), max(2, examples.train.count // _HAND_ROWS))
-            fits, hand_rows = np.repeat(examples.fits, len(seeds)), examples.train.count // hands
-            deal = partial(_is_in_hand, seeds, hands)
-            grown = grow_trees(shards, hand_rows, binning, _residuals, deal, fits, depth, max_subtree_rows)
+            grower = TreeGrower(binning, _residuals, partial(_is_in_hand, seeds, hands), depth, max_subtree_rows)
+            grown = grower.grow(shards, np.repeat(examples.fits, len(seeds)), examples.train.count // hands)
             batches.append(_fit_leaves(shards, binning, grown, learning_rate))
         return cls(binning, np.array(baselines), Trees(*map(np.concatenate, zip(*map(astuple, batches)))))
 
     def predictions(self, rows: DataFrame) -> DataFrame:
         def predict(points: np.ndarray, fit: int) -> np.ndarray:
-            members = np.flatnonzero(self.trees.fits == fit)
-            return self.baselines[fit] + self.trees.total(members, self.binning.apply(points))
+            return self.baselines[fit] + self.trees.total(self.trees.of_fit(fit), self.binning.apply(points))
 
         return as_predictions(rows, by_own_fit(predict).alias("prediction"))
 
@@ -91,16 +89,17 @@ def _fit_leaves(shards: Shards, binning: Binning, batch: Trees, learning_rate: f
     What an earlier stage takes from a leaf depends only on how many rows the two trees' leaves share, so one pass
     that counts these overlaps serves the whole batch.
     """
-    fits, width = list(dict.fromkeys(batch.fits)), batch.values.shape[1]
+    fits, width = list(dict.fromkeys(batch.fits)), batch.width
     leaves_per_fit = batch.values.size // len(fits)
 
     def overlaps(chunk: pa.Table) -> np.ndarray:
         """Per fit and leaf: the rows shared with each leaf up to its own stage and, last, its residual sum."""
-        bins, found = binning.apply(to_matrix(chunk["point"])), np.zeros((len(fits), leaves_per_fit, leaves_per_fit + 1))
+        bins = binning.apply(to_matrix(chunk["point"]))
+        found = np.zeros((len(fits), leaves_per_fit, leaves_per_fit + 1))
         for counts, fit in zip(found, fits):
             seen = to_vector(chunk["fold"]) != fit
             seen_bins, residuals = bins[seen], _residuals(chunk, fit)[seen]
-            leaves = [batch.leaves(tree, seen_bins) for tree in np.flatnonzero(batch.fits == fit)]
+            leaves = [batch.leaves(tree, seen_bins) for tree in batch.of_fit(fit)]
             for stage, own in enumerate(leaves):
                 shared = [np.bincount(own * width + other, minlength=width**2) for other in leaves[: stage + 1]]
                 block = counts[stage * width : (stage + 1) * width]
@@ -116,11 +115,10 @@ def _fit_leaves(shards: Shards, binning: Binning, batch: Trees, learning_rate: f
 
 
 def _subtract(rows: DataFrame, binning: Binning, batch: Trees) -> DataFrame:
-    def update(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            bins, residuals = binning.apply(to_matrix(part["point"])), to_matrix(part["residuals"]).copy()
-            for fit in np.unique(batch.fits):
-                residuals[:, fit] -= batch.total(np.flatnonzero(batch.fits == fit), bins)
-            yield part.drop_columns("residuals").append_column("residuals", to_lists(residuals))
-
-    return rows.mapInArrow(update, "id bigint, point array<double>, fold int, residuals array<double>")
+    def update(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        bins, residuals = binning.apply(to_matrix(part["point"])), to_matrix(part["residuals"]).copy()
+        for fit in np.unique(batch.fits):
+            residuals[:, fit] -= batch.total(batch.of_fit(fit), bins)
+        yield with_columns(part, residuals=residuals)
+
+    return rows.mapInArrow(each_batch(update), rows.schema)

@@ -35,7 +35,8 @@ def backtest(
             train, test = moments[earlier], moments[later]
             model = fit_ridge(train, standardize=True)
             rows.append((later, train.rows, test.rows, test.mean_squared_error(model) ** 0.5, test.r2(model)))
-    return small_table(sales.sparkSession, rows, "cutoff date, train_rows bigint, test_rows bigint, rmse double, r2 double")
+    schema = "cutoff date, train_rows bigint, test_rows bigint, rmse double, r2 double"
+    return small_table(sales.sparkSession, rows, schema)
 
 
 def forecast_spend(sales: DataFrame, cutoff: date = defaults.CUTOFF) -> DataFrame:

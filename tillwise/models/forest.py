@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise import defaults
 from tillwise.functions.arrays import scrambled, to_vector
 from tillwise.models.holdout import FULL, Examples, as_predictions, by_own_fit
-from tillwise.models.trees import MAX_SUBTREE_ROWS, Binning, Trees, grow_trees
+from tillwise.models.trees import MAX_SUBTREE_ROWS, Binning, TreeGrower, Trees
 from tillwise.runtime import small_table
 
 TREES = 200
@@ -45,8 +45,8 @@ class Forest:
             bits = scrambled(ids, seeds[tree % trees])
             return sum((bits > np.uint32(share * 2**32)).view(np.uint8) for share in _COPIES_AT_MOST)
 
-        fits, rows = np.repeat(examples.fits, trees), examples.train.count
-        return cls(binning, grow_trees(examples.shards, rows, binning, labels, resample, fits, depth, max_subtree_rows))
+        grower = TreeGrower(binning, labels, resample, depth, max_subtree_rows)
+        return cls(binning, grower.grow(examples.shards, np.repeat(examples.fits, trees), examples.train.count))
 
     def predictions(self, rows: DataFrame) -> DataFrame:
         def predict(points: np.ndarray, fit: int) -> np.ndarray:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillwise.models.holdout import FULL, Examples, as_predictions
 from tillwise.operators.neighbors import NeighborSearch
-from tillwise.operators.points import Points
 
 VOTERS = 5
 
@@ -16,9 +15,8 @@ def knn_predictions(examples: Examples, rows: DataFrame, voters: int = VOTERS) -
     Voters never come from a row's own fold, so one search serves the test rows and all folds.
     """
     train = examples.train
-    electorate = Points(examples.shards.rows, train.count, train.dimensions) if examples.folds and train.count else train
     search = NeighborSearch(voters, apart="fold" if examples.folds else None)
-    votes = search.join(train.saved(rows), electorate)
+    votes = search.join(train.saved(rows), train)
     if train.count == 1:
         # A lone training customer has no voters, and so no majority.
         votes = votes.unionByName(rows.where(F.col("fold") != FULL), allowMissingColumns=True)

@@ -95,8 +95,8 @@ def _train_pass(
     """For each fit, the validation accuracy of its state and its state after one more pass."""
 
     def train(chunk: pa.Table) -> np.ndarray:
-        points, labels, held_back = to_matrix(chunk["point"]), to_vector(chunk["label"]), to_vector(chunk["is_held_back"])
-        outcomes = []
+        points, labels = to_matrix(chunk["point"]), to_vector(chunk["label"])
+        held_back, outcomes = to_vector(chunk["is_held_back"]), []
         for state, fit in zip(states.copy(), fits):
             seen = to_vector(chunk["fold"]) != fit
             log_odds = _activations(_layers(sizes, state[0]), points[seen & held_back])[-1][:, 0]

@@ -49,7 +49,8 @@ class KernelSvm:
         shards, fits = examples.shards, examples.fits
         variance = shards.rows.select(F.explode("point").alias("value")).agg(F.var_pop("value")).first()[0]
         gamma = 1 / (examples.train.dimensions * variance) if variance else 1.0
-        anchors = np.unique(to_matrix(sample_by_key(shards.rows, "id", landmarks, seed).toArrow()["point"]), axis=0)
+        drawn = sample_by_key(shards.rows, "id", landmarks, examples.train.count, seed)
+        anchors = np.unique(to_matrix(drawn.toArrow()["point"]), axis=0)
 
         # The squared norm of the decision function; the small ridge keeps near-equal landmarks solvable.
         penalty = (np.pad(_kernel(anchors, anchors, gamma), (0, 1)) + 1e-6 * np.eye(len(anchors) + 1)) / cost

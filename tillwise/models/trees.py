@@ -6,29 +6,28 @@ than a bounded number of rows, and a whole forest takes as many jobs as its larg
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import in_chunks, positions_by_value, to_matrix, to_vector
+from tillwise.functions.splitting import BINS, SPLIT, NodeRows, best_splits, row_type
 from tillwise.operators.points import MAX_SHARD_ROWS, Shards
 from tillwise.runtime import task_count
 
-BINS = 64
 MAX_DEPTH = 14
 MAX_SUBTREE_ROWS = 100_000
 
-_TASK_ROWS = 20_000_000
+_MIN_TASK_ROWS = 10_000
+_MAX_TASK_ROWS = 20_000_000
 _MESSAGES = "tree bigint, node bigint, payload binary"
-_SPLIT = np.dtype(
-    [("node", "i4"), ("feature", "i2"), ("cut", "u1"), ("gain", "f8"), ("means", "f8", 2), ("sizes", "f8", 2)]
-)
 
-Targets = Callable[[pa.Table, int], np.ndarray]
-Copies = Callable[[np.ndarray, int], np.ndarray]
+# For each tree, the number of rows in each of its open nodes.
+Frontier = dict[int, dict[int, int]]
 
 
 @dataclass(frozen=True)
@@ -39,19 +38,21 @@ class Binning:
 
     @classmethod
     def fit(cls, rows: DataFrame, dimensions: int) -> "Binning":
-        shares = f"array({', '.join(f'{edge / BINS}D' for edge in range(1, BINS))})"
-        sketches = [F.expr(f"percentile_approx(point[{axis}], {shares}, {16 * BINS})") for axis in range(dimensions)]
-        return cls(np.array(rows.agg(*sketches).first()))
+        shares = ", ".join(f"{edge / BINS}D" for edge in range(1, BINS))
+        sketches = [f"percentile_approx(point[{axis}], array({shares}), {16 * BINS})" for axis in range(dimensions)]
+        return cls(np.array(rows.selectExpr(*sketches).first()))
 
     def apply(self, points: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.searchsorted(*feature) for feature in zip(self.edges, points.T)]).astype(np.uint8)
+        columns = [np.searchsorted(edges, values) for edges, values in zip(self.edges, points.T)]
+        return np.column_stack(columns).astype(np.uint8)
 
 
 @dataclass(frozen=True)
 class Trees:
     """Complete binary trees, one per array row. A node that does not split sends every row to the left.
 
-    ``fits`` says to which fit each tree belongs, and ``gains`` by how much each feature lowers its error.
+    The root is node 1, and node ``n`` has the children ``2n`` and ``2n + 1``. ``values`` are the leaves'
+    predictions, ``fits`` says to which fit a tree belongs, and ``gains`` by how much each feature lowers its error.
     """
 
     fits: np.ndarray
@@ -60,172 +61,130 @@ class Trees:
     values: np.ndarray
     gains: np.ndarray
 
+    @property
+    def width(self) -> int:
+        """The number of leaves of each tree."""
+        return self.cuts.shape[1]
+
     @property
     def depth(self) -> int:
-        return self.values.shape[1].bit_length() - 1
+        return self.width.bit_length() - 1
+
+    def of_fit(self, fit: int) -> np.ndarray:
+        return np.flatnonzero(self.fits == fit)
 
     def nodes(self, tree: int, bins: np.ndarray, level: int) -> np.ndarray:
-        """The node that each row has reached at a level. The root is 1, and n has the children 2n and 2n + 1."""
-        features, cuts, flat = self.features[tree], self.cuts[tree], bins.ravel()
-        nodes, starts = np.ones(len(bins), np.intp), np.arange(len(bins)) * bins.shape[1]
+        """The node that each row has reached at a level."""
+        features, cuts = self.features[tree], self.cuts[tree]
+        nodes = np.ones(len(bins), np.intp)
+        row_starts = np.arange(len(bins)) * bins.shape[1]
         for _ in range(level):
-            nodes = 2 * nodes + (flat.take(starts + features.take(nodes)) > cuts.take(nodes))
+            nodes = 2 * nodes + (bins.take(row_starts + features.take(nodes)) > cuts.take(nodes))
         return nodes
 
     def leaves(self, tree: int, bins: np.ndarray) -> np.ndarray:
-        return self.nodes(tree, bins, self.depth) - self.values.shape[1]
+        return self.nodes(tree, bins, self.depth) - self.width
 
     def total(self, members: np.ndarray, bins: np.ndarray) -> np.ndarray:
         """The summed predictions of some of the trees."""
         return sum((self.values[tree].take(self.leaves(tree, bins)) for tree in members), np.zeros(len(bins)))
 
 
-def grow_trees(
-    shards: Shards,
-    rows: int,
-    binning: Binning,
-    targets: Targets,
-    copies: Copies,
-    fits: np.ndarray,
-    depth: int,
-    max_subtree_rows: int = MAX_SUBTREE_ROWS,
-) -> Trees:
-    """One tree per entry of ``fits``, grown on the rows that its fit may see.
-
-    ``targets(chunk, fit)`` gives the values to predict, and ``copies(ids, tree)`` how often each row counts for a
-    tree, which is about ``rows`` times in all. A tree without any rows has NaN values.
-    """
-    if not 1 <= depth <= MAX_DEPTH:
-        raise ValueError(f"The depth of a tree must lie between 1 and {MAX_DEPTH}.")
-    count, width = len(fits), 2**depth
-    means = np.full((count, 2 * width), np.nan)
-    structure = np.zeros((count, width), np.int16), np.full((count, width), BINS, np.uint8)
-    trees = Trees(fits, *structure, np.zeros((0, width)), np.zeros((count, len(binning.edges))))
-
-    # For each tree, its open nodes at the present level and whether each is small.
-    frontier = {tree: {1: rows <= max_subtree_rows} for tree in range(count)}
-    for level in range(depth):
-        tasks = task_count(shards.rows.sparkSession, rows * len(frontier), 10_000, _TASK_ROWS)
-        step = _Level(trees, binning, targets, copies, frontier, level)
-        messages = shards.rows.mapInArrow(step.report, _MESSAGES).repartition(tasks, "tree", "node")
-        decided = messages.groupBy("tree", "node").applyInArrow(step.decide, _MESSAGES).toArrow()
-        frontier = {}
-        for tree, node, payload in zip(*decided.to_pydict().values()):
-            splits = np.frombuffer(payload, _SPLIT)
-            trees.features[tree, splits["node"]], trees.cuts[tree, splits["node"]] = splits["feature"], splits["cut"]
-            means[tree].reshape(width, 2)[splits["node"]] = splits["means"]
-            np.add.at(trees.gains[tree], splits["feature"], splits["gain"])
-            if not step.frontier[tree][node] and splits["gain"][0]:
-                children = zip((2 * node, 2 * node + 1), splits["sizes"][0] <= max_subtree_rows)
-                frontier.setdefault(tree, {}).update(children)
-        if not frontier:
-            break
-
-    for node in range(2, width):
-        means[:, 2 * node] = np.where(np.isnan(means[:, 2 * node]), means[:, node], means[:, 2 * node])
-    return Trees(fits, *structure, means[:, width:].copy(), trees.gains)
-
-
 @dataclass(frozen=True)
-class _Level:
-    """The two sides of one job: what shards report about the open nodes, and how each node is decided."""
-
-    trees: Trees
-    binning: Binning
-    targets: Targets
-    copies: Copies
-    frontier: dict[int, dict[int, bool]]
-    level: int
+class TreeGrower:
+    """What a set of trees predicts, and from which rows.
 
-    @property
-    def _record(self) -> np.dtype:
-        return np.dtype([("bins", "u1", (len(self.binning.edges),)), ("copies", "u1"), ("target", "f8")])
-
-    def report(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, MAX_SHARD_ROWS):
-            bins, folds = self.binning.apply(to_matrix(chunk["point"])), to_vector(chunk["fold"])
-            ids, records = to_vector(chunk["id"]), np.empty(chunk.num_rows, self._record)
-            records["bins"], loaded = bins, None
-            for tree, nodes in sorted(self.frontier.items()):
-                if loaded != (fit := self.trees.fits[tree]):
-                    records["target"], loaded = self.targets(chunk, fit), fit
-                records["copies"] = copies = self.copies(ids, tree) * (folds != fit)
-                drawn = np.flatnonzero(copies > 0)
-                reached = self.trees.nodes(tree, bins.take(drawn, axis=0), self.level).astype(np.uint16)
-                members = positions_by_value(reached, 2 << self.level)
-                parts = [(records.take(drawn[members[node]]), small) for node, small in nodes.items()]
-                payloads = [(part if small else _Rows(part).histograms(1)).tobytes() for part, small in parts]
-                yield pa.record_batch({"tree": [tree] * len(nodes), "node": list(nodes), "payload": payloads})
+    ``targets(chunk, fit)`` gives the values to predict, and ``copies(ids, tree)`` how often each row counts.
+    """
 
-    @property
-    def decide(self) -> Callable[[pa.Table], pa.Table]:
-        def decide_node(messages: pa.Table) -> pa.Table:
+    binning: Binning
+    targets: Callable[[pa.Table, int], np.ndarray]
+    copies: Callable[[np.ndarray, int], np.ndarray]
+    depth: int
+    max_subtree_rows: int = MAX_SUBTREE_ROWS
+
+    def grow(self, shards: Shards, fits: np.ndarray, root_rows: int) -> Trees:
+        """One tree per entry of ``fits``, each from about ``root_rows`` of the rows that its fit may see.
+
+        A tree without any rows has NaN values.
+        """
+        if not 1 <= self.depth <= MAX_DEPTH:
+            raise ValueError(f"The depth of a tree must lie between 1 and {MAX_DEPTH}.")
+        count, width = len(fits), 2**self.depth
+        trees = Trees(
+            fits,
+            features=np.zeros((count, width), np.int16),
+            cuts=np.full((count, width), BINS, np.uint8),
+            values=np.empty((count, 0)),
+            gains=np.zeros((count, len(self.binning.edges))),
+        )
+        means = np.full((count, 2 * width), np.nan)
+
+        frontier = {tree: {1: root_rows} for tree in range(count)}
+        for level in range(self.depth):
+            opened = {}
+            for tree, node, splits in self._split_frontier(shards, trees, frontier, level):
+                trees.features[tree, splits["node"]] = splits["feature"]
+                trees.cuts[tree, splits["node"]] = splits["cut"]
+                means[tree, 2 * splits["node"][:, None] + [0, 1]] = splits["means"]
+                np.add.at(trees.gains[tree], splits["feature"], splits["gain"])
+                if frontier[tree][node] > self.max_subtree_rows and splits["gain"][0] > 0:
+                    opened.setdefault(tree, {}).update(zip((2 * node, 2 * node + 1), splits["sizes"][0].tolist()))
+            if not (frontier := opened):
+                break
+
+        for node in range(2, width):
+            means[:, 2 * node] = np.where(np.isnan(means[:, 2 * node]), means[:, node], means[:, 2 * node])
+        return replace(trees, values=means[:, width:].copy())
+
+    def _split_frontier(
+        self, shards: Shards, trees: Trees, frontier: Frontier, level: int
+    ) -> Iterator[tuple[int, int, np.ndarray]]:
+        """One job. For each open node: its split if it is large, or all the splits of its subtree."""
+
+        def decide(messages: pa.Table) -> pa.Table:
             tree, node = messages["tree"][0].as_py(), messages["node"][0].as_py()
             # Sorted, so that the order in which the shards' messages arrive cannot change any sum.
             payload = b"".join(sorted(messages["payload"].to_pylist()))
-            random = np.random.default_rng([tree, node])
-            if self.frontier[tree][node]:
-                splits = _Rows(np.frombuffer(payload, self._record)).grow(node, self.trees.depth - self.level, random)
+            features, random = len(self.binning.edges), np.random.default_rng([tree, node])
+            if frontier[tree][node] > self.max_subtree_rows:
+                histograms = np.frombuffer(payload).reshape(-1, 2, features, BINS, 1)
+                splits = best_splits(np.array([node]), histograms.sum(axis=0), random)
             else:
-                merged = np.frombuffer(payload).reshape(-1, 2, len(self.binning.edges), BINS, 1).sum(axis=0)
-                splits = _best_splits(np.array([node]), merged, random)
+                splits = NodeRows(np.frombuffer(payload, row_type(features))).grow(node, self.depth - level, random)
             return pa.table({"tree": [tree], "node": [node], "payload": [splits.tobytes()]})
 
-        return decide_node
-
-
-class _Rows:
-    """The resampled rows under one node, and the slot of the open descendant in which each now lies."""
-
-    def __init__(self, records: np.ndarray):
-        self.bins, self.sizes = np.ascontiguousarray(records["bins"].T), records["copies"].astype(float)
-        self.sums, self.slots = self.sizes * records["target"], np.zeros(len(records), np.intp)
-
-    def histograms(self, nodes: int) -> np.ndarray:
-        """Sizes and target sums, by feature, bin and slot."""
-        found = np.empty((2, len(self.bins), BINS * nodes))
-        for feature, bins in enumerate(self.bins):
-            cells = np.multiply(bins, nodes, dtype=np.intp) + self.slots
-            found[0, feature] = np.bincount(cells, self.sizes, BINS * nodes)
-            found[1, feature] = np.bincount(cells, self.sums, BINS * nodes)
-        return found.reshape(2, len(self.bins), BINS, nodes)
-
-    def grow(self, root: int, levels: int, random: np.random.Generator) -> np.ndarray:
-        nodes, splits = np.array([root]), []
-        while len(nodes) and len(splits) < levels:
-            splits.append(found := _best_splits(nodes, self.histograms(len(nodes)), random))
-            is_split = found["gain"] > 0
-            if not is_split.all():
-                going_on = np.flatnonzero(is_split.take(self.slots))
-                self.bins = self.bins.take(going_on, axis=1)
-                self.sizes, self.sums, self.slots = self.sizes[going_on], self.sums[going_on], self.slots[going_on]
-            tested = self.bins[found["feature"].take(self.slots), np.arange(len(self.slots))]
-            self.slots = (2 * np.cumsum(is_split) - 2).take(self.slots) + (tested > found["cut"].take(self.slots))
-            nodes = (2 * nodes[is_split, None] + [0, 1]).ravel()
-        return np.concatenate(splits)
-
-
-def _best_splits(nodes: np.ndarray, histograms: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """For each node, the cut that lowers the squared error most; a gain of 0 means that none does."""
-    for cut in range(1, BINS):
-        histograms[:, :, cut] += histograms[:, :, cut - 1]
-    left_sizes, left_sums = histograms
-    size, total, slots = left_sizes[0, -1], left_sums[0, -1], np.arange(len(nodes))
-    mean = total / np.maximum(size, 1)
-    merits = np.empty_like(left_sums)
-    for merit, sizes, sums in zip(merits, left_sizes, left_sums):
-        np.divide(np.square(sums - sizes * mean), np.clip(sizes * (size - sizes), 1, np.inf), out=merit)
-    # In small nodes many features split equally well; the jitter keeps the first from taking all the credit.
-    feature = np.argmax(merits.max(axis=1) * random.uniform(1, 1 + 1e-9, (len(merits), len(nodes))), axis=0)
-    cut = merits[feature, :, slots].argmax(axis=1)
-    merit = merits[feature, cut, slots]
-    is_split = merit > (1e-10 * mean) ** 2 + 1e-24
-    is_split &= (left_sizes[feature, cut, slots] > 0) & (left_sizes[feature, cut, slots] < size)
-    cut[~is_split] = BINS - 1
-
-    splits = np.empty(len(nodes), _SPLIT)
-    splits["node"], splits["feature"], splits["cut"], splits["gain"] = nodes, feature, cut, merit * size * is_split
-    left_size, left_sum = histograms[:, feature, cut, slots]
-    splits["sizes"] = sizes = np.column_stack([left_size, size - left_size])
-    splits["means"] = np.column_stack([left_sum, total - left_sum]) / np.where(sizes > 0, sizes, np.nan)
-    return splits
+        load = sum(min(rows, self.max_subtree_rows) for nodes in frontier.values() for rows in nodes.values())
+        decided = (
+            shards.rows.mapInArrow(partial(self._report, trees, frontier, level), _MESSAGES)
+            .repartition(task_count(shards.rows.sparkSession, load, _MIN_TASK_ROWS, _MAX_TASK_ROWS), "tree", "node")
+            .groupBy("tree", "node")
+            .applyInArrow(decide, _MESSAGES)
+        )
+        for tree, node, payload in sorted(decided.collect()):
+            yield tree, node, np.frombuffer(payload, SPLIT)
+
+    def _report(
+        self, trees: Trees, frontier: Frontier, level: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """A shard's message to each open node: a histogram for a large one, the rows themselves for a small one."""
+        for chunk in in_chunks(batches, MAX_SHARD_ROWS):
+            ids, folds = to_vector(chunk["id"]), to_vector(chunk["fold"])
+            bins = self.binning.apply(to_matrix(chunk["point"]))
+            records = np.empty(len(ids), row_type(bins.shape[1]))
+            records["bins"] = bins
+            for fit, own_trees in groupby(frontier, key=trees.fits.item):
+                records["target"] = self.targets(chunk, fit)
+                for tree in own_trees:
+                    records["copies"] = copies = self.copies(ids, tree) * (folds != fit)
+                    drawn = np.flatnonzero(copies > 0)
+                    reached = trees.nodes(tree, bins.take(drawn, axis=0), level).astype(np.uint16)
+                    members = positions_by_value(reached, 2 << level)
+                    payloads = [
+                        self._payload(records.take(drawn[members[node]]), rows) for node, rows in frontier[tree].items()
+                    ]
+                    nodes = list(frontier[tree])
+                    yield pa.record_batch({"tree": [tree] * len(nodes), "node": nodes, "payload": payloads})
+
+    def _payload(self, records: np.ndarray, node_rows: int) -> bytes:
+        return (NodeRows(records).histograms(1) if node_rows > self.max_subtree_rows else records).tobytes()

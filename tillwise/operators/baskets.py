@@ -118,8 +118,8 @@ class Assortment:
 
 def basket_matrix(sales: DataFrame, assortment: Assortment) -> DataFrame:
     """Each basket as its list of codes (``items``) and as a row of the 0/1 table (``flags``)."""
-    baskets = assortment.baskets(sales)
-    return baskets.select("invoice", assortment.names("basket").alias("items"), assortment.flags("basket").alias("flags"))
+    items, flags = assortment.names("basket").alias("items"), assortment.flags("basket").alias("flags")
+    return assortment.baskets(sales).select("invoice", items, flags)
 
 
 def _with_product(sales: DataFrame) -> DataFrame:

@@ -9,15 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import defaults
-from tillwise.functions.arrays import to_lists, to_vector
+from tillwise.functions.arrays import runs, to_lists, to_vector
 from tillwise.operators.metrics import CLASSIFICATION, REGRESSION, accuracy, held_out_rows, r2, r_squared
 from tillwise.runtime import task_count
 
-BLOCK_ROWS = 250_000
+BLOCK_ROWS = 1_000_000
 
 _MIN_BLOCK_ROWS = 1000
 _DRAWS_AT_ONCE = 2**18
-_RESAMPLE_SUMS = "model string, resample bigint, n bigint, error double, y double, yy double, low double, high double"
+_QUOTAS = "model string, block int, shift double, seed bigint, draws array<bigint>"
+_SUMS = "model string, resample bigint, n bigint, error double, labels double, squares double, low double, high double"
 
 
 def r2_intervals(
@@ -35,21 +36,13 @@ def r2_intervals(
     tested = held_out_rows(log, REGRESSION).select("model", "customer_id", "label", "prediction")
     blocks = task_count(log.sparkSession, tested.count(), _MIN_BLOCK_ROWS, block_rows)
     dealt = tested.withColumn("block", F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).cast("int"))
-    sizes = dealt.groupBy("model", "block").agg(F.count("*").alias("n"), F.min("label").alias("shift"), _model_seed(seed))
-
-    def allot(model: pa.Table) -> pa.Table:
-        model = model.sort_by("block")
-        counts, random = to_vector(model["n"]), np.random.default_rng(model["seed"][0].as_py())
-        draws = random.multinomial(counts.sum(), counts / counts.sum(), resamples)
-        shared = {"shift": np.repeat(model["shift"][0].as_py(), len(counts)), "seed": random.integers(2**62, size=len(counts))}
-        return pa.table({"model": model["model"], "block": model["block"], **shared, "draws": to_lists(draws.T)})
-
-    quotas = sizes.groupBy("model").applyInArrow(allot, "model string, block int, shift double, seed bigint, draws array<bigint>")
-    rows, quotas = (side.repartitionById(blocks, "block").groupBy("model", "block") for side in (dealt, quotas))
-    spread = F.sum("yy") - F.sum("y") ** 2 / F.sum("n")
+    rows = dealt.repartitionById(blocks, "block").groupBy("model", "block")
+    quotas = _quotas(dealt, resamples, seed).repartitionById(blocks, "block").groupBy("model", "block")
+
+    spread = F.sum("squares") - F.sum("labels") ** 2 / F.sum("n")
     scores = (
         rows.cogroup(quotas)
-        .applyInArrow(_resample_block, _RESAMPLE_SUMS)
+        .applyInArrow(_resample_block, _SUMS)
         .groupBy("model", "resample")
         .agg(r_squared(F.sum("error"), spread, F.min("low") < F.max("high")).alias("score"))
     )
@@ -69,31 +62,69 @@ def accuracy_intervals(
     """
 
     def resample(rows: pa.Array, shares: pa.Array, seeds: pa.Array) -> pa.Array:
-        models = zip(*map(to_vector, (rows, shares, seeds)))
+        models = zip(rows.to_pylist(), shares.to_pylist(), seeds.to_pylist())
         return pa.array([np.random.default_rng(own).binomial(n, share, resamples) / n for n, share, own in models])
 
-    observed = held_out_rows(log, CLASSIFICATION).groupBy("model").agg(
-        F.count("*").alias("test_rows"), accuracy().alias("accuracy"), _model_seed(seed)
+    return (
+        held_out_rows(log, CLASSIFICATION)
+        .groupBy("model")
+        .agg(F.count("*").alias("test_rows"), accuracy().alias("accuracy"), _model_seed(seed))
+        .withColumn("score", F.explode(F.arrow_udf(resample, "array<double>")("test_rows", "accuracy", "seed")))
+        .groupBy("model", "test_rows", "accuracy")
+        .agg(*_interval(confidence))
+    )
+
+
+def _quotas(dealt: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """Per model and block: how many rows each resample draws from it, a seed, and one label of the model."""
+
+    def allot(blocks: pa.Table) -> pa.Table:
+        blocks = blocks.sort_by("block")
+        sizes, random = to_vector(blocks["rows"]), np.random.default_rng(blocks["seed"][0].as_py())
+        return pa.table(
+            {
+                "model": blocks["model"],
+                "block": blocks["block"],
+                "shift": pa.repeat(blocks["label"][0], len(sizes)),
+                "seed": random.integers(2**62, size=len(sizes)),
+                "draws": to_lists(random.multinomial(sizes.sum(), sizes / sizes.sum(), resamples).T),
+            }
+        )
+
+    return (
+        dealt.groupBy("model", "block")
+        .agg(F.count("*").alias("rows"), F.min("label").alias("label"), _model_seed(seed))
+        .groupBy("model")
+        .applyInArrow(allot, _QUOTAS)
     )
-    scores = F.explode(F.arrow_udf(resample, "array<double>")("test_rows", "accuracy", "seed"))
-    return observed.withColumn("score", scores).groupBy("model", "test_rows", "accuracy").agg(*_interval(confidence))
 
 
-def _resample_block(rows: pa.Table, quota: pa.Table) -> pa.Table:
-    (plan,), rows = quota.to_pylist(), rows.sort_by("customer_id")
-    labels, draws = to_vector(rows["label"]), np.array(plan["draws"])
-    errors = (to_vector(rows["prediction"]) - labels) ** 2
+def _resample_block(rows: pa.Table, quotas: pa.Table) -> pa.Table:
+    """Draw a block's share of every resample, and return the sums from which R2 follows."""
+    (quota,) = quotas.to_pylist()
+    draws, random = np.array(quota["draws"]), np.random.default_rng(quota["seed"])
+    rows = rows.sort_by("customer_id")
+    errors = (to_vector(rows["prediction"]) - to_vector(rows["label"])) ** 2
     # Measuring labels from a value that all blocks share keeps their sum of squares from losing digits.
-    labels, random = labels - plan["shift"], np.random.default_rng(plan["seed"])
-    active, step, parts = np.flatnonzero(draws), max(1, _DRAWS_AT_ONCE // len(labels)), []
-    for start in range(0, len(active), step):
-        resamples = active[start : start + step]
-        counts = draws[resamples]
-        drawn, starts = random.integers(len(labels), size=counts.sum()), np.cumsum(counts) - counts
-        y = labels[drawn]
-        sums = {name: np.add.reduceat(v, starts) for name, v in {"error": errors[drawn], "y": y, "yy": y * y}.items()}
-        ends = {"low": np.minimum.reduceat(y, starts), "high": np.maximum.reduceat(y, starts)}
-        parts.append(pa.table({"model": [plan["model"]] * len(counts), "resample": resamples, "n": counts} | sums | ends))
+    labels = to_vector(rows["label"]) - quota["shift"]
+
+    parts, drawing = [], np.flatnonzero(draws)
+    for run in runs(len(drawing), max(1, _DRAWS_AT_ONCE // len(labels))):
+        counts = draws[drawing[run]]
+        starts = np.cumsum(counts) - counts
+        picks = random.integers(len(labels), size=counts.sum())
+        picked = labels[picks]
+        sums = {
+            "model": [quota["model"]] * len(counts),
+            "resample": drawing[run],
+            "n": counts,
+            "error": np.add.reduceat(errors[picks], starts),
+            "labels": np.add.reduceat(picked, starts),
+            "squares": np.add.reduceat(picked**2, starts),
+            "low": np.minimum.reduceat(picked, starts),
+            "high": np.maximum.reduceat(picked, starts),
+        }
+        parts.append(pa.table(sums))
     return pa.concat_tables(parts) if parts else pa.table({})
 
 

@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     contractions = []
     while count > max_task_edges:
         # Both ends of an edge learn of whichever of the two comes first in this step's random order.
-        first = F.least(*[F.struct(F.xxhash64(F.lit(len(contractions)), end), F.col(end).alias("node")) for end in "ab"])
+        step = F.lit(len(contractions))
+        first = F.least(*[F.struct(F.xxhash64(step, end), F.col(end).alias("node")) for end in "ab"])
         offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
         merged_into = write_through(offers.groupBy("node").agg(F.min("first")["node"].alias("component")))
         contractions.append(merged_into)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise import defaults
-from tillwise.functions.arrays import extended, to_matrix, to_vector
+from tillwise.functions.arrays import each_batch, extended, to_matrix, to_vector, with_columns
 from tillwise.functions.geometry import Screen, true_cells
 from tillwise.functions.vectors import grid_cell
 from tillwise.operators.components import connected_components
@@ -57,16 +57,8 @@ def dbscan(
     )
     sparse = broadcast_if_small(sparse, sparse_count)
 
-    cores = _patches(spread_tiles(tiled.join(sparse, "id", "left_anti"), tiling.size, distinct.count), radius)
-    if tiling.size >= _MIN_TILES_FOR_CELLS:
-        cores = checkpoint(_renamed(cores, connected_components(_cell_links(cores, radius, points.dimensions))))
-    links = _tile_links(cores, tiling, radius, distinct.count)
-    patches = connected_components(links.union(cores.select("patch", "patch")).distinct())
-    patches, patch_count = checkpoint_counted(patches.toDF("patch", "component"))
-
-    numbers = number_rows(patches.where("patch = component").select("component"), ["component"], "number")
-    clusters = patches.join(numbers, "component").selectExpr("patch", "int(number - 1) AS cluster")
-    labelled = cores.join(broadcast_if_small(checkpoint(clusters), patch_count), "patch")
+    cores = spread_tiles(tiled.join(sparse, "id", "left_anti"), tiling.size, distinct.count)
+    labelled = _label_cores(cores, tiling, radius, distinct.count)
     borders = (
         labelled.selectExpr("id AS neighbor_id", "cluster")
         .join(sparse, "neighbor_id")
@@ -77,8 +69,7 @@ def dbscan(
     by_point = labelled.selectExpr("point", "cluster", "true AS is_core").union(
         borders.selectExpr("point", "cluster", "false")
     )
-    found = points.rows.join(by_point, "point", "left")
-    return found.select("id", "cluster", "is_core").fillna({"cluster": NOISE, "is_core": False})
+    return points.share(by_point, distinct).fillna({"cluster": NOISE, "is_core": False})
 
 
 def snapped_dbscan(
@@ -98,6 +89,18 @@ def snapped_dbscan(
     return dbscan(snapped, radius * (1 + slack / 2), min_points).drop("is_core")
 
 
+def _label_cores(cores: DataFrame, tiling: Tiling, radius: float, count: int) -> DataFrame:
+    """Add the ``cluster`` number to at most ``count`` core points."""
+    cores = _patches(cores, radius)
+    if tiling.size >= _MIN_TILES_FOR_CELLS:
+        cores = checkpoint(_renamed(cores, connected_components(_cell_links(cores, radius, len(tiling.axes)))))
+    links = _tile_links(cores, tiling, radius, count).union(cores.select("patch", "patch")).distinct()
+    patches, patch_count = checkpoint_counted(connected_components(links).toDF("patch", "component"))
+    numbers = number_rows(patches.where("patch = component").select("component"), ["component"], "number")
+    clusters = patches.join(numbers, "component").selectExpr("patch", "int(number - 1) AS cluster")
+    return cores.join(broadcast_if_small(checkpoint(clusters), patch_count), "patch")
+
+
 def _patches(cores: DataFrame, radius: float) -> DataFrame:
     """Add ``patch``: the lowest id to which a point is connected inside its own tile."""
 
@@ -113,13 +116,14 @@ def _patches(cores: DataFrame, radius: float) -> DataFrame:
                 patch[unreached[reached]] = patch[start]
                 frontier = np.concatenate([frontier[:-_FRONTIER_ROWS], unreached[reached]])
                 unreached = unreached[~reached]
-        return tile.append_column("patch", [patch])
+        return with_columns(tile, patch=patch)
 
     rows = cores.select("id", "point", "tile")
     return checkpoint(rows.groupBy("tile").applyInArrow(flood, extended(rows, "patch bigint")))
 
 
 def _cell_links(cores: DataFrame, radius: float, dimensions: int) -> DataFrame:
+    """Pairs of patches with points in the same cell, within which all points are neighbors."""
     width = radius / dimensions**0.5 * (1 - 1e-9)
     visits = cores.select(grid_cell(dimensions, width).alias("cell"), "patch").distinct()
     hubs = visits.groupBy("cell").agg(F.min("patch").alias("hub"))
@@ -141,17 +145,15 @@ def _tile_links(cores: DataFrame, tiling: Tiling, radius: float, count: int) ->
     place = tiling.roll_up(to_vector(leaders["tile"]), np.arange(1, leaders.num_rows + 1), np.maximum, 0)
     top_size, top_patch = (np.append(0, to_vector(leaders[name]))[place] for name in ("size", "patch"))
 
-    def set_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size, patch, home = (to_vector(batch[name]) for name in ("size", "patch", "tile"))
+    def set_out(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        size, patch = to_vector(batch["size"]), to_vector(batch["patch"])
 
-            def holds_heavier(rows: np.ndarray, nodes: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-                ties = (top_size[nodes] == size[rows]) & (top_patch[nodes] > patch[rows])
-                return (gaps <= radius) & ((top_size[nodes] > size[rows]) | ties)
+        def holds_heavier(rows: np.ndarray, nodes: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+            wins_tie = (top_size[nodes] == size[rows]) & (top_patch[nodes] > patch[rows])
+            return (gaps <= radius) & ((top_size[nodes] > size[rows]) | wins_tie)
 
-            for rows, tiles, _ in tiling.reach(to_matrix(batch["point"]), holds_heavier):
-                away = tiles != home[rows]
-                yield batch.drop_columns("tile").take(rows[away]).append_column("tile", pa.array(tiles[away]))
+        for rows, tiles, _ in tiling.reach(to_matrix(batch["point"]), holds_heavier, skip=to_vector(batch["tile"])):
+            yield with_columns(batch.take(rows), tile=tiles)
 
     def touch(guests: pa.Table, hosts: pa.Table) -> pa.Table:
         hosts = hosts.sort_by("patch")
@@ -162,4 +164,5 @@ def _tile_links(cores: DataFrame, tiling: Tiling, radius: float, count: int) ->
             links.append((own[run][rows], theirs[columns]))
         return pa.table(list(map(np.concatenate, zip(*links))), ["a", "b"]).group_by(["a", "b"]).aggregate([])
 
-    return visit_tiles(sized.mapInArrow(set_out, sized.schema), cores, touch, "a bigint, b bigint", tiling, count)
+    visitors = sized.mapInArrow(each_batch(set_out), sized.schema)
+    return visit_tiles(visitors, cores, touch, "a bigint, b bigint", tiling, count)

@@ -121,8 +121,8 @@ def returning_customers(sales: DataFrame, cutoff: date = defaults.CUTOFF) -> Dat
 
 def returning_from_totals(totals: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
     """The rows of ``returning_customers``, from totals."""
-    returning = totals.where("lines > 0 AND future_spent IS NOT NULL")
-    return returning.select(*keys, *feature_columns(), "future_spent", F.log1p("future_spent").alias("log_future_spent"))
+    targets = ["future_spent", F.log1p("future_spent").alias("log_future_spent")]
+    return totals.where("lines > 0 AND future_spent IS NOT NULL").select(*keys, *feature_columns(), *targets)
 
 
 def label_high_value(customers: DataFrame) -> DataFrame:
@@ -182,8 +182,9 @@ def totals_by_cutoff(sales: DataFrame, future_ends: Mapping[date, date]) -> Data
     totals = sums.unionByName(counts, allowMissingColumns=True).repartition("customer_id")
 
     windows = [f"DATE '{day}', {bounds.index(day)}, {bounds.index(end)}" for day, end in future_ends.items()]
-    repeated = totals.selectExpr("*", f"stack({len(windows)}, {', '.join(windows)}) AS (cutoff, last_past, last_future)")
-    parts = repeated.where("period <= last_future").selectExpr(
+    each_cutoff = f"stack({len(windows)}, {', '.join(windows)}) AS (cutoff, last_past, last_future)"
+    repeated = totals.selectExpr("*", each_cutoff).where("period <= last_future")
+    parts = repeated.selectExpr(
         "cutoff",
         "customer_id",
         "IF(period > last_past, total_spent, NULL) AS future_spent",

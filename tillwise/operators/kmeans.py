@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import defaults
-from tillwise.functions.arrays import extended, to_lists, to_matrix
+from tillwise.functions.arrays import each_batch, extended, to_matrix, with_columns
 from tillwise.functions.geometry import squared_gaps
 from tillwise.functions.vectors import distances_to, place_of_min
 from tillwise.operators.points import GridSummary, Points, Shards
@@ -77,14 +77,14 @@ def kmeans_sweep(
 
     centers = [start.means for start in _best_starts(shards, summary, ks, starts, seed)]
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = to_matrix(batch["point"])
-            labels = np.array([_nearest(at, found) for found in centers], np.int32)
-            errors = np.array([squared_gaps(at, found[own]) for found, own in zip(centers, labels)])
-            yield batch.append_column("labels", to_lists(labels.T)).append_column("errors", to_lists(errors.T))
+    def assign(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        at = to_matrix(batch["point"])
+        labels = np.array([_nearest(at, found) for found in centers], np.int32)
+        errors = np.array([squared_gaps(at, found[own]) for found, own in zip(centers, labels)])
+        yield with_columns(batch, labels=labels.T, errors=errors.T)
 
-    labelled = checkpoint(shards.rows.mapInArrow(assign, extended(shards.rows, "labels array<int>, errors array<double>")))
+    schema = extended(shards.rows, "labels array<int>, errors array<double>")
+    labelled = checkpoint(shards.rows.mapInArrow(each_batch(assign), schema))
     inertias = labelled.selectExpr(*[f"sum(errors[{place}])" for place in range(len(ks))]).first()
     scores = Silhouettes(Points(labelled, points.count, points.dimensions)).estimated(seed=seed).collect()
     silhouettes = [row.silhouette for row in sorted(scores)]

@@ -17,8 +17,8 @@ from tillwise.functions.arrays import to_matrix, to_vector
 from tillwise.functions.geometry import Screen, distance_matrix
 from tillwise.functions.vectors import distances_to, place_of_min
 from tillwise.operators.points import Points, Shards
-from tillwise.operators.sampling import draw, sample_by_key
-from tillwise.runtime import checkpoint
+from tillwise.operators.sampling import draw, sample_by_key, shortlist_share
+from tillwise.runtime import checkpoint_counted
 
 TOLERANCE = 0.01
 BATCH_CANDIDATES = 1536
@@ -42,7 +42,8 @@ def kmedoids(
     if distinct.count == 0:
         return points.rows.selectExpr("id", "0 AS cluster", "id AS medoid_id", "0D AS distance")
     shards = distinct.sharded()
-    sample = shards.rows.orderBy(draw("id", seed=seed) / F.col("weight")).limit(max(batch, k)).toArrow()
+    ticket, size = draw("id", seed=seed) / F.col("weight"), max(batch, k)
+    sample = shards.rows.where(ticket < shortlist_share(size, distinct.count)).orderBy(ticket).limit(size).toArrow()
     medoids = _first_medoids(sample, points.count / sample.num_rows, k)
     if distinct.count > k:
         medoids = _swap_until_proven(shards, medoids, sample, points.count, tolerance, seed)
@@ -89,8 +90,8 @@ def _swap_until_proven(
             centers, undecided = to_matrix(medoids["point"]), shards.rows
         else:
             radii = _safe_radii(costs.min(axis=1) - present * (1 - tolerance), head_starts, weight)
-            undecided = checkpoint(_outside_balls(undecided, at[1:], radii))
-            candidates = sample_by_key(undecided, "id", batch, seed).toArrow().cast(medoids.schema)
+            undecided, count = checkpoint_counted(_outside_balls(undecided, at[1:], radii))
+            candidates = sample_by_key(undecided, "id", batch, count, seed).toArrow().cast(medoids.schema)
     return medoids
 
 
@@ -109,7 +110,8 @@ def _price_swaps(shards: Shards, medoids: np.ndarray, candidates: np.ndarray, he
             for rows, columns, distances in Screen(at[members]).distances(candidates):
                 capped = np.empty_like(distances)
                 for case in np.ndindex(paid.shape[:2]):
-                    paid[case][cluster, rows] += np.minimum(distances, caps[case][columns], out=capped) @ shares[columns]
+                    np.minimum(distances, caps[case][columns], out=capped)
+                    paid[case][cluster, rows] += capped @ shares[columns]
         stays, leaves = paid
         return stays.sum(axis=1, keepdims=True) - stays + leaves - head_starts[:, None, None] * weights.sum()
 

@@ -1,7 +1,7 @@
 """Nearest neighbors and neighbor counts, exact and without comparing all pairs."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tillwise import defaults
-from tillwise.functions.arrays import extended, first_per_group, to_matrix, to_vector
+from tillwise.functions.arrays import each_batch, extended, first_per_group, to_matrix, to_vector, with_columns
 from tillwise.functions.geometry import Screen, squared_gaps, true_cells
 from tillwise.operators.ordering import number_rows, top_ranked
 from tillwise.operators.points import Points
 from tillwise.operators.tiling import MAX_VISITORS, Tiling, spread_tiles, visit_tiles
-from tillwise.runtime import checkpoint, small_table
+from tillwise.runtime import checkpoint, parallelism, small_table
 
 SEARCH_TILE_ROWS = 2048
 COUNT_TILE_ROWS = 8192
@@ -23,6 +23,8 @@ COUNT_TILE_ROWS = 8192
 # The share of the search radius within which an approximate search still looks into other tiles.
 APPROXIMATE_REACH = 0.4
 
+_CROWDED_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class NeighborSearch:
@@ -54,19 +56,24 @@ class NeighborSearch:
             nothing = small_table(data.rows.sparkSession, [], self._schema(queries.rows, data.rows))
             return nothing.withColumn("rank", F.lit(1))
         tiling = Tiling.of(eligible, self.tile_rows)
-        return self.join_tiled(tiling.with_tile(queries.rows), tiling.with_tile(eligible.rows), tiling, queries.count)
+        search = self
+        if eligible.count < (1 - _CROWDED_SHARE) * data.count:
+            # Copies in the data foretell copies among the queries, which would all visit the same tile.
+            fair_share = max(self.tile_rows, queries.count // parallelism(data.rows.sparkSession))
+            search = replace(self, max_visitors=min(self.max_visitors, fair_share))
+        return search.join_tiled(tiling.with_tile(queries.rows), tiling.with_tile(eligible.rows), tiling, queries.count)
 
     def join_tiled(self, queries: DataFrame, residents: DataFrame, tiling: Tiling, count: int) -> DataFrame:
         """``join`` for ``count`` queries and for data without crowds of copies, both with their ``tile``."""
 
         def set_out(guests: pa.Table, hosts: pa.Table) -> pa.Table:
             bounds = np.minimum(self._bounds(guests, hosts), self.radius)
-            visits = tiling.reach(to_matrix(guests["point"]), lambda rows, _, gaps: gaps <= bounds[rows] * self.reach)
+            reach = bounds * self.reach
+            visits = tiling.reach(to_matrix(guests["point"]), lambda rows, _, gaps: gaps <= reach[rows])
             rows, tiles, _ = map(np.concatenate, zip(*visits))
-            routed = guests.drop_columns("tile").take(rows)
-            return routed.append_column("tile", [tiles]).append_column("bound", [bounds[rows]])
+            return with_columns(guests.take(rows), tile=tiles, bound=bounds[rows])
 
-        routed_schema = extended(queries.drop("tile"), "tile int, bound double")
+        routed_schema = extended(queries, "bound double")
         visitors = visit_tiles(queries, residents, set_out, routed_schema, tiling, count, self.max_visitors)
         schema = self._schema(queries, residents)
         found = visit_tiles(visitors, residents, self._closest, schema, tiling, count, self.max_visitors)
@@ -138,27 +145,6 @@ def radius_counts(
     residents = checkpoint(spread_tiles(loose.with_tile(distinct.rows), loose.size, distinct.count))
     tiling, box_weights = loose.tightened(residents)
 
-    def set_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at, home = to_matrix(batch["point"]), to_vector(batch["tile"])
-            enclosed = np.zeros(len(at), np.int64)
-
-            def on_rim(rows: np.ndarray, nodes: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-                # A point always visits its own tile, and that visit carries the weight it has enclosed.
-                homeward = (home[rows] + tiling.size) >> (tiling.size.bit_length() - int(nodes[0]).bit_length())
-                whole = (nodes != homeward) & (tiling.farthest(at[rows], nodes) <= radius)
-                np.add.at(enclosed, rows[whole], box_weights[nodes[whole]])
-                return (gaps <= radius) & ~whole
-
-            def visits(rows: np.ndarray, tiles: np.ndarray, carried: np.ndarray) -> pa.RecordBatch:
-                routed = batch.drop_columns("tile").take(rows)
-                return routed.append_column("tile", pa.array(tiles)).append_column("enclosed", pa.array(carried))
-
-            for rows, tiles, _ in tiling.reach(at, on_rim):
-                away = tiles != home[rows]
-                yield visits(rows[away], tiles[away], np.zeros(away.sum(), np.int64))
-            yield visits(np.arange(len(at)), home, enclosed)
-
     def count(guests: pa.Table, hosts: pa.Table) -> pa.Table:
         copies, found = to_vector(hosts["weight"]) - 1, to_vector(guests["enclosed"]).copy()
         repeated = np.flatnonzero(copies)
@@ -167,8 +153,33 @@ def radius_counts(
             found[run] += inside[:, repeated] @ copies[repeated]
         return pa.table({"id": guests["id"], "neighbors": found})
 
-    travellers = residents.select("id", "point", "tile")
-    visitors = travellers.mapInArrow(set_out, extended(travellers, "enclosed bigint"))
-    partial = visit_tiles(visitors, residents, count, "id bigint, neighbors bigint", tiling, distinct.count, max_visitors)
-    totals = partial.groupBy("id").agg(F.sum("neighbors").alias("neighbors")).join(distinct.rows, "id")
-    return points.rows.join(totals.select("point", "neighbors"), "point").select("id", "neighbors")
+    visitors = _rim_visits(residents.select("id", "point", "tile"), tiling, box_weights, radius)
+    schema = "id bigint, neighbors bigint"
+    totals = (
+        visit_tiles(visitors, residents, count, schema, tiling, distinct.count, max_visitors)
+        .groupBy("id")
+        .agg(F.sum("neighbors").alias("neighbors"))
+    )
+    return points.share(totals.join(distinct.rows, "id").select("point", "neighbors"), distinct)
+
+
+def _rim_visits(residents: DataFrame, tiling: Tiling, box_weights: np.ndarray, radius: float) -> DataFrame:
+    """Each point's visits to the tiles that its ball cuts.
+
+    It always visits its own tile, and that visit carries the weight of all the boxes ``enclosed`` by the ball.
+    """
+
+    def visits_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        at, home = to_matrix(batch["point"]), to_vector(batch["tile"])
+        enclosed = np.zeros(len(at), np.int64)
+
+        def is_on_rim(rows: np.ndarray, nodes: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+            whole = (tiling.farthest(at[rows], nodes) <= radius) & ~tiling.covers(nodes, home[rows])
+            np.add.at(enclosed, rows[whole], box_weights[nodes[whole]])
+            return (gaps <= radius) & ~whole
+
+        for rows, tiles, _ in tiling.reach(at, is_on_rim, skip=home):
+            yield with_columns(batch.take(rows), tile=tiles, enclosed=np.zeros_like(rows))
+        yield with_columns(batch, enclosed=enclosed)
+
+    return residents.mapInArrow(each_batch(visits_of), extended(residents, "enclosed bigint"))

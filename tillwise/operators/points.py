@@ -21,6 +21,10 @@ from tillwise.schemas import SEGMENT_FEATURES
 MIN_SHARD_ROWS = 256
 MAX_SHARD_ROWS = 1_000_000
 
+# A point is crowded if it has more copies than this, and than a thousandth of all rows.
+CROWD_ROWS = 20_000
+_MAX_CROWDS = 1000
+
 # Partial results are added up in groups of this many until no more than that are left to fetch.
 _FAN_IN = 32
 
@@ -57,8 +61,24 @@ class Points:
         groups = self.rows.groupBy("point", *also_by)
         return self.saved(groups.agg(F.min("id").alias("id"), F.count("*").alias("weight")))
 
+    def share(self, by_point: DataFrame, distinct: "Points", crowd_rows: int = CROWD_ROWS) -> DataFrame:
+        """Give each ``id`` the other columns of its ``point`` in ``by_point``, or nulls if it has no row there.
+
+        The join is salted for the few ``distinct`` points with more copies than one task should get.
+        """
+        customers, keys = self.rows.select("id", "point"), ["point"]
+        limit = max(crowd_rows, self.count // _MAX_CROWDS)
+        crowds = distinct.rows.where(F.col("weight") > limit).select(F.xxhash64("point"), "weight")
+        if self.count > limit and (sizes := dict(crowds.collect())):
+            salts = F.when(F.xxhash64("point").isin(*sizes), max(sizes.values()) // limit + 1).otherwise(1)
+            customers = customers.withColumn("salt", F.pmod(F.hash("id"), salts))
+            by_point = by_point.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            keys.append("salt")
+        return customers.join(by_point, keys, "left").drop(*keys)
+
     def sharded(self) -> "Shards":
-        return Shards.deal(self.rows, self.count)
+        tasks = task_count(self.rows.sparkSession, self.count, MIN_SHARD_ROWS, MAX_SHARD_ROWS)
+        return Shards(checkpoint(self.rows.repartition(tasks, "id").sortWithinPartitions("id")), tasks)
 
 
 @dataclass(frozen=True)
@@ -68,11 +88,6 @@ class Shards:
     rows: DataFrame
     tasks: int
 
-    @classmethod
-    def deal(cls, rows: DataFrame, count: int) -> "Shards":
-        tasks = task_count(rows.sparkSession, count, MIN_SHARD_ROWS, MAX_SHARD_ROWS)
-        return cls(checkpoint(rows.repartition(tasks, "id").sortWithinPartitions("id")), tasks)
-
     def total(self, statistics: Callable[[pa.Table], np.ndarray], fan_in: int = _FAN_IN) -> np.ndarray:
         """One pass: the sum, over all chunks of rows, of an array whose shape does not depend on the rows."""
         schema = "shape array<bigint>, values array<double>"
@@ -112,7 +127,8 @@ class GridSummary:
         """Summarize non-empty shards on the finest grid with about ``max_cells`` occupied cells or fewer."""
         cell = F.xxhash64(grid_cell(dimensions, _finest_width(shards, dimensions, max_cells))).alias("cell")
         mean = F.expr(f"array({', '.join(f'avg(point[{axis}])' for axis in range(dimensions))})")
-        found = shards.rows.groupBy(cell).agg(mean.alias("mean"), F.count("*").alias("weight")).toArrow().sort_by("cell")
+        cells = shards.rows.groupBy(cell).agg(mean.alias("mean"), F.count("*").alias("weight"))
+        found = cells.toArrow().sort_by("cell")
         return cls(cell, to_vector(found["cell"]), to_matrix(found["mean"]), to_vector(found["weight"]))
 
 

@@ -10,16 +10,19 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import defaults
-from tillwise.functions.exact import ratio_at_least, ratio_sort_key, wide_product
+from tillwise.functions.exact import as_fraction, ratio_at_least, ratio_sort_key, wide_product
 from tillwise.functions.lines import is_before
 from tillwise.operators.baskets import Assortment
 from tillwise.operators.ordering import top_ranked
 from tillwise.runtime import broadcast_if_small, checkpoint, checkpoint_counted, run_together
 
+_SIDES = ("antecedent", "consequent")
+_MEASURES = ("support", "confidence", "lift")
+
 _SUBSETS = """
     aggregate(
         filter(sequence(0, 62), place -> bit_get(itemset, place) = 1),
@@ -64,33 +67,17 @@ class Itemsets:
     ) -> "Itemsets":
         """Find the sets held by at least ``min_support`` of the baskets, in each group of ``min_baskets``."""
         distinct = checkpoint(_merge_equal(baskets, by))
-        holdings = assortment.each_product(distinct, "basket", "product")
-
-        def frequent(extensions: DataFrame) -> tuple[DataFrame, int]:
-            # A set can only be extended by a product that also extends its stem to a frequent set.
-            siblings = Window.partitionBy(*by, "stem").orderBy("product").rowsBetween(1, Window.unboundedFollowing)
-            kept = extensions.where(ratio_at_least(F.col("baskets"), F.col("all_baskets"), min_support))
-            grown = kept.withColumns({"itemset": F.expr("stem | product"), "open": F.bit_or("product").over(siblings)})
-            return checkpoint_counted(grown.drop("stem"), F.col("open").isNotNull())
-
-        # Product 0 is the empty set, which every basket holds.
-        singles = (
-            holdings.unionByName(distinct.withColumn("product", F.lit(0)))
-            .groupBy(*by, "product")
-            .agg(F.sum("weight").alias("baskets"))
-            .withColumn("stem", F.expr("product - product"))
-            .withColumn("all_baskets", F.max("baskets").over(Window.partitionBy(*by, "stem")))
-        )
-        level, growing = frequent(singles.where((F.col("product") != 0) & (F.col("all_baskets") >= min_baskets)))
-        levels = [level]
-        while growing:
-            stems = level.where("open IS NOT NULL").withColumnRenamed("itemset", "stem").drop("baskets")
-            holders = holdings.join(broadcast_if_small(stems, growing), [*by, "product"]).where("basket & stem = stem")
-            extended = assortment.each_product(holders.drop("product"), "basket & open", "product")
-            level, growing = frequent(
-                extended.groupBy(*by, "stem", "product", "all_baskets").agg(F.sum("weight").alias("baskets"))
-            )
+        # The first stem is the empty set, which every basket holds and every product may extend.
+        holders = distinct.selectExpr(*by, "0L AS stem", "basket AS extensions", "weight", "0L AS all_baskets")
+        levels = []
+        while True:
+            extended = _frequent_extensions(holders, by, len(assortment.codes), min_support, min_baskets)
+            level, growing = checkpoint_counted(extended, F.col("open") != 0)
             levels.append(level)
+            if not growing:
+                break
+            stems = broadcast_if_small(level.where("open != 0").withColumnRenamed("itemset", "stem"), growing)
+            holders = _holders(distinct, stems, "stem", assortment, by).selectExpr("*", "basket & open AS extensions")
         counts = reduce(DataFrame.unionByName, levels).select(*by, "itemset", "baskets", "all_baskets")
         return cls(assortment, counts, tuple(by))
 
@@ -106,7 +93,7 @@ class Itemsets:
             .where("antecedent NOT IN (0, itemset)")
             .withColumn("consequent", F.expr("itemset ^ antecedent"))
         )
-        for side in ("antecedent", "consequent"):
+        for side in _SIDES:
             sides = self.counts.selectExpr(*self.by, f"itemset AS {side}", f"baskets AS {side}_baskets")
             splits = splits.join(sides, [*self.by, side])
         return splits.where(ratio_at_least(*exact_lift(), min_lift))
@@ -114,7 +101,7 @@ class Itemsets:
     def rules(self, min_lift: float = defaults.MIN_LIFT) -> DataFrame:
         """The rules as lists of codes, with support, confidence and lift. Confidence has no floor."""
         rules = self.rule_counts(min_lift).withColumns(self.named_sides() | rule_measures())
-        return rules.select(*self.by, "antecedent", "consequent", "baskets", "support", "confidence", "lift")
+        return rules.select(*self.by, *_SIDES, "baskets", *_MEASURES)
 
     def sizes(self, min_lift: float = defaults.MIN_LIFT) -> DataFrame:
         """One row with the numbers of itemsets and of rules."""
@@ -129,12 +116,13 @@ class Itemsets:
         return top_ranked(rules, [F.desc("strength"), "antecedent", "consequent", *self.by], limit).select(
             "rank",
             *self.by,
-            *["antecedent", "consequent", "support", "confidence", "lift"],
+            *_SIDES,
+            *_MEASURES,
             *[F.lit(count).cast("long").alias(name) for name, count in sizes.items()],
         )
 
     def named_sides(self) -> dict[str, Column]:
-        return {side: self.assortment.names(side) for side in ("antecedent", "consequent")}
+        return {side: self.assortment.names(side) for side in _SIDES}
 
 
 def mine_top_products(
@@ -187,9 +175,8 @@ def rule_stability(
     measured = rules.withColumn("all_baskets", F.lit(future_baskets)).withColumns(
         itemsets.named_sides() | rule_measures("future_") | {"future_baskets": F.col("baskets")}
     )
-    return measured.select(
-        "antecedent", "consequent", "history_support", "history_lift", "future_baskets", *rule_measures("future_")
-    )
+    future_columns = [f"future_{name}" for name in ("baskets", *_MEASURES)]
+    return measured.select(*_SIDES, "history_support", "history_lift", *future_columns)
 
 
 def suggest_products(baskets: DataFrame, itemsets: Itemsets, min_lift: float = defaults.MIN_LIFT) -> DataFrame:
@@ -211,6 +198,37 @@ def suggest_products(baskets: DataFrame, itemsets: Itemsets, min_lift: float = d
     return chosen.select(*itemsets.by, "invoice", assortment.names("product")[0].alias("stock_code"), "best.lift")
 
 
+def _frequent_extensions(
+    holders: DataFrame, by: Sequence[str], products: int, min_support: float, min_baskets: int
+) -> DataFrame:
+    """Each frequent ``itemset`` that adds one of its holders' ``extensions`` to a ``stem``.
+
+    A stem keeps one counter per product, so the pairs within a basket never become rows. ``open`` holds the later
+    products that are frequent with the same stem; no other can extend the itemset to a frequent one.
+    """
+    counters = ", ".join(f"sum(weight * bit_get(extensions, {place}))" for place in range(products))
+    tallies = holders.groupBy(*by, "stem").agg(
+        F.expr(f"array({counters})").cast("array<bigint>").alias("tally"),
+        F.greatest(F.max("all_baskets"), F.sum("weight")).alias("all_baskets"),
+    )
+    support = as_fraction(min_support)
+    is_frequent = f"baskets > 0 AND baskets * {support.denominator}BD >= all_baskets * {support.numerator}BD"
+    bits = f"transform(tally, (baskets, place) -> IF({is_frequent}, shiftleft(1L, place), 0L))"
+    return (
+        tallies.where(F.col("all_baskets") >= min_baskets)
+        .withColumn("frequent", F.expr(f"aggregate({bits}, 0L, (members, bit) -> members | bit)"))
+        .selectExpr("*", "posexplode(tally) AS (place, baskets)")
+        .where(is_frequent)
+        .selectExpr(
+            *by,
+            "stem | shiftleft(1L, place) AS itemset",
+            "frequent & shiftleft(-2L, place) AS open",
+            "baskets",
+            "all_baskets",
+        )
+    )
+
+
 def _merge_equal(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return baskets.groupBy(*by, "basket").agg(F.count("*").alias("weight"))
 

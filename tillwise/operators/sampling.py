@@ -11,9 +11,18 @@ def draw(*keys: Column | str, seed: int = defaults.SEED) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12) + 0.5) / 2.0**52
 
 
-def sample_by_key(rows: DataFrame, key: str, size: int, seed: int = defaults.SEED) -> DataFrame:
-    """``size`` rows, or all if there are fewer, of a table in which ``key`` is unique. Needs no shuffle."""
-    return rows.orderBy(draw(key, seed=seed), key).limit(size)
+def sample_by_key(rows: DataFrame, key: str, size: int, count: int, seed: int = defaults.SEED) -> DataFrame:
+    """``size`` of a table's ``count`` rows, or all if there are fewer. ``key`` must be unique."""
+    ticket = draw(key, seed=seed)
+    return rows.where(ticket < shortlist_share(size, count)).orderBy(ticket, key).limit(size)
+
+
+def shortlist_share(size: int, count: int) -> float:
+    """A share of ``count`` random tickets that holds at least ``size``, except with a chance below 1e-40.
+
+    Filtering by it first keeps thousands of tasks from each sending their own ``size`` best rows.
+    """
+    return (2 * size + 200) / max(1, count)
 
 
 def sample_rows(rows: DataFrame, size: int, seed: int = defaults.SEED) -> DataFrame:
@@ -31,8 +40,15 @@ def sample_rows(rows: DataFrame, size: int, seed: int = defaults.SEED) -> DataFr
         uniform = draw(copy_no.cast("long"), *columns, *[F.isnull(name) for name in columns], seed=seed)
         return -F.log1p(-uniform) / (copies - copy_no)
 
-    distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    contenders = distinct.withColumn("_time", wait(F.lit(0))).orderBy("_time", *columns).limit(size)
+    share = shortlist_share(size, rows.count())
+    contenders = (
+        rows.groupBy(*columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_time", wait(F.lit(0)))
+        .where(-F.expm1(-F.col("_time")) <= share)
+        .orderBy("_time", *columns)
+        .limit(size)
+    )
     expanded = contenders.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1)))
     timed = expanded.withColumn("_time", F.sum(wait(copy)).over(Window.partitionBy(*columns).orderBy(copy)))
     return timed.orderBy("_time", *columns).limit(size).select(*columns)

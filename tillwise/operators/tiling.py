@@ -99,11 +99,12 @@ class Tiling:
     def tightened(self, residents: DataFrame) -> tuple["Tiling", np.ndarray]:
         """The tiling with its boxes shrunk onto weighted residents, and the weight under each node."""
         turned = [dot(axis) for axis in self.axes.T]
-        found = residents.groupBy("tile").agg(
+        boxes = residents.groupBy("tile").agg(
             F.array(*map(F.min, turned)).alias("low"),
             F.array(*map(F.max, turned)).alias("high"),
             F.sum("weight").alias("weight"),
-        ).toArrow()
+        )
+        found = boxes.toArrow()
         tiles = to_vector(found["tile"])
         low = self.roll_up(tiles, to_matrix(found["low"]), np.minimum, np.inf)
         high = self.roll_up(tiles, to_matrix(found["high"]), np.maximum, -np.inf)
@@ -141,10 +142,17 @@ class Tiling:
         corner = np.maximum(np.abs(turned - self.low[nodes]), np.abs(self.high[nodes] - turned))
         return np.linalg.norm(corner, axis=1) + _margin(turned)
 
-    def reach(self, points: np.ndarray, admit: Admit) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def covers(self, nodes: np.ndarray, tiles: np.ndarray) -> np.ndarray:
+        """Whether each tile lies under its node. The nodes must all be on one level."""
+        return (tiles + self.size) >> (self.size.bit_length() - int(nodes[0]).bit_length()) == nodes
+
+    def reach(
+        self, points: np.ndarray, admit: Admit, skip: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The (row, tile, gap) of all visits, where a gap is a lower bound on the distance to a box.
 
-        ``admit(rows, nodes, gaps)`` says which points go on into which nodes.
+        ``admit(rows, nodes, gaps)`` says which points go on into which nodes. ``skip`` holds, per point, a tile to
+        leave out.
         """
         turned = self.turn(points)
         margin = _margin(turned)
@@ -154,6 +162,8 @@ class Tiling:
             outside = np.maximum(np.maximum(self.low[nodes] - turned[rows], turned[rows] - self.high[nodes]), 0)
             gaps = np.maximum(np.sqrt(np.einsum("ij,ij->i", outside, outside)) - margin[rows], 0)
             keep = admit(rows, nodes, gaps)
+            if skip is not None:
+                keep &= nodes != skip[rows] + self.size
             rows, nodes = rows[keep], nodes[keep]
             if len(rows) and nodes[0] >= self.size:
                 yield rows, nodes - self.size, gaps[keep]

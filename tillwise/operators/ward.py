@@ -9,7 +9,7 @@ A cluster is named by its lowest id. The *cost* of a merge is its squared height
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise import defaults
-from tillwise.functions.arrays import extended, first_per_group, to_lists, to_matrix, to_vector
+from tillwise.functions.arrays import each_batch, extended, first_per_group, to_matrix, to_vector, with_columns
 from tillwise.functions.geometry import Screen, squared_gaps, true_cells
 from tillwise.operators.components import connected_components, lowest_linked
 from tillwise.operators.ordering import number_rows
@@ -38,6 +38,9 @@ _MIN_TILES = 4
 # Outside clusters are shown to a tile if they may cost less than this many times its median merge.
 _HORIZON_FACTOR = 4
 
+# The threat that marks a tile's own clusters, and sorts them before all ghosts.
+_RESIDENT = -1.0
+
 # A row is a surviving cluster or, if it has a left_id, a cluster at the moment it was absorbed.
 _OUTCOME = "id bigint, weight bigint, point array<double>, cost double, left_id bigint, left_size bigint"
 _LEVELS = "right_id bigint, left_id bigint, depth int, height double, customers bigint, group_id bigint"
@@ -54,7 +57,7 @@ class WardTree:
     @classmethod
     def build(cls, points: Points, tile_rows: int = TILE_ROWS) -> "WardTree":
         leaves = points.distinct()
-        clusters = Points(leaves.rows.selectExpr("id", "weight", "point", "0D AS cost"), leaves.count, points.dimensions)
+        clusters = replace(leaves, rows=leaves.rows.selectExpr("id", "weight", "point", "0D AS cost"))
         outcomes, capacity = [small_table(points.rows.sparkSession, [], _OUTCOME)], tile_rows
         while clusters.count > 1:
             if len(outcomes) > _MAX_PASSES:
@@ -81,8 +84,8 @@ class WardTree:
             return self.points.rows.select("id", F.lit(1).alias("cluster"))
         below = connected_components(self.merges.where(F.col("height") <= cut).select("right_id", "left_id"))
         number = F.array_position(F.lit(names).cast("array<bigint>"), F.coalesce("component", "id")).cast("int")
-        by_point = self.leaves.rows.join(below.toDF("id", "component"), "id", "left").select("point", number.alias("cluster"))
-        return self.points.rows.join(by_point, "point").select("id", "cluster")
+        leaves = self.leaves.rows.join(below.toDF("id", "component"), "id", "left")
+        return self.points.share(leaves.select("point", number.alias("cluster")), self.leaves)
 
     def top_levels(
         self, depth: int = defaults.DENDROGRAM_DEPTH, group_height: float = defaults.DENDROGRAM_GROUP_HEIGHT
@@ -112,7 +115,7 @@ class WardTree:
     def _copy_merges(self) -> DataFrame:
         """Equal points join their lowest id one by one."""
         crowded = self.leaves.rows.where("weight > 1").selectExpr("point", "id AS left_id")
-        copies = self.points.rows.join(crowded, "point").where("id != left_id").selectExpr("id AS right_id", "left_id")
+        copies = self.points.share(crowded, self.leaves).where("id != left_id").withColumnRenamed("id", "right_id")
         numbered = number_rows(copies, ["right_id"], "left_size", by=["left_id"])
         return numbered.selectExpr("right_id", "left_id", "0D AS height", "left_size + 1 AS customers", "left_size")
 
@@ -148,14 +151,16 @@ def _merge_pass(clusters: Points, capacity: int, seed: int) -> DataFrame:
     horizons = tiling.roll_up(*map(to_vector, typical.columns), np.maximum, 0) * _HORIZON_FACTOR
     room = 2 * max(capacity, clusters.count // tiling.size)
 
-    def set_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at, sizes = to_matrix(batch["point"]), to_vector(batch["weight"])
-            home = tiling.locate(at)
-            yield batch.append_column("tile", pa.array(home)).append_column("threat", pa.array(np.full(len(at), -1.0)))
-            for rows, others, gaps in tiling.reach(at, lambda r, nodes, g: 2 * sizes[r] * g**2 < horizons[nodes]):
-                ghosts = batch.take(rows).append_column("tile", pa.array(others))
-                yield ghosts.append_column("threat", pa.array(2 * sizes[rows] * gaps**2)).filter(others != home[rows])
+    def set_out(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        at, sizes = to_matrix(batch["point"]), to_vector(batch["weight"])
+        home = tiling.locate(at)
+        yield with_columns(batch, tile=home, threat=np.full(len(at), _RESIDENT))
+
+        def is_threat(rows: np.ndarray, nodes: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+            return 2 * sizes[rows] * gaps**2 < horizons[nodes]
+
+        for rows, others, gaps in tiling.reach(at, is_threat, skip=home):
+            yield with_columns(batch.take(rows), tile=others, threat=2 * sizes[rows] * gaps**2)
 
     def merge(key: tuple, rows: pa.Table) -> pa.Table:
         tile, rows = key[0].as_py(), rows.sort_by("threat")
@@ -168,15 +173,15 @@ def _merge_pass(clusters: Points, capacity: int, seed: int) -> DataFrame:
             depth = tiling.depth_inside(at, tile)
             return 2 * np.minimum(sizes * depth**2, (depth + np.sqrt(horizon / 2)) ** 2 / (1 / sizes + 1))
 
-        ids, sizes = to_vector(rows["id"]), to_vector(rows["weight"])
-        return _merge_mutual(ids, sizes, to_matrix(rows["point"]), np.count_nonzero(threats < 0), unseen_cost)
+        ids, sizes, means = to_vector(rows["id"]), to_vector(rows["weight"]), to_matrix(rows["point"])
+        return _merge_mutual(ids, sizes, means, np.count_nonzero(threats == _RESIDENT), unseen_cost)
 
-    routed = clusters.rows.mapInArrow(set_out, extended(clusters.rows, "tile int, threat double"))
+    routed = clusters.rows.mapInArrow(each_batch(set_out), extended(clusters.rows, "tile int, threat double"))
     arrival = F.row_number().over(Window.partitionBy("tile").orderBy("threat"))
     admitted = (
         spread_tiles(routed, tiling.size, clusters.count)
         .withColumn("arrival", arrival)
-        .where((F.col("threat") < 0) | (F.col("arrival") <= room))
+        .where((F.col("threat") == _RESIDENT) | (F.col("arrival") <= room))
     )
     return admitted.groupBy("tile").applyInArrow(merge, _OUTCOME)
 
@@ -205,9 +210,8 @@ def _merge_mutual(
         means[left] += (means[right] - means[left]) * (sizes[right] / sizes[left])[:, None]
         own = own[alive[own]]
         stale = own[np.isin(partner[own], [left, right])]
-    outcome = {"id": ids, "weight": sizes, "point": to_lists(means), "cost": cost}
-    absorbed = {"left_id": pa.array(ids[partner], mask=alive), "left_size": pa.array(left_size, mask=alive)}
-    return pa.table(outcome | absorbed).slice(0, residents)
+    absorbed = {"left_id": np.ma.array(ids[partner], mask=alive), "left_size": np.ma.array(left_size, mask=alive)}
+    return with_columns(pa.table({"id": ids}), weight=sizes, point=means, cost=cost, **absorbed).slice(0, residents)
 
 
 def _cheapest(

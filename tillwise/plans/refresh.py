@@ -9,12 +9,13 @@ from tillwise import defaults
 from tillwise.functions.lines import is_before, is_dated
 from tillwise.operators import features
 from tillwise.operators.cleaning import clean_sales
-from tillwise.runtime import checkpoint_counted, run_together
+from tillwise.runtime import broadcast_if_small, checkpoint_counted, run_together
 from tillwise.schemas import CUSTOMER_MATRIX
 from tillwise.sources.files import read_marker, write_marker
 from tillwise.sources.stage_tables import MissingInputError
 from tillwise.sources.versioned import KeyedTable, VersionedTable
 
+_PURCHASE_KEYS = "customer_id bigint, is_invoice boolean, value string"
 _TOTALS = (
     "customer_id bigint, lines bigint, total_quantity bigint, total_spent double, avg_price double, "
     "price_scatter double, min_price double, max_price double, frequency bigint, unique_products bigint, "
@@ -33,7 +34,7 @@ class MatrixStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._cutoff_path = spark, f"{folder}/cutoff.txt"
         self._line_ids = VersionedTable(spark, f"{folder}/line_ids", "line_id bigint")
-        self._keys = VersionedTable(spark, f"{folder}/purchase_keys", "customer_id bigint, is_invoice boolean, value string")
+        self._keys = VersionedTable(spark, f"{folder}/purchase_keys", _PURCHASE_KEYS)
         self._totals = KeyedTable(VersionedTable(spark, f"{folder}/totals", _TOTALS), ("customer_id",))
         self._matrix = VersionedTable(spark, f"{folder}/matrix", CUSTOMER_MATRIX)
 
@@ -42,7 +43,9 @@ class MatrixStore:
         if self._matrix.versions():
             raise ValueError(f"There already is a matrix at {self._matrix.folder}.")
         write_marker(self._spark, self._cutoff_path, cutoff.isoformat())
-        self._absorb(clean_sales(lines).where(is_dated()).select(*_USED), 0)
+        sales = clean_sales(lines).where(is_dated())
+        self._keys.write(features.purchase_keys(sales.where(is_before(cutoff))).distinct(), 0)
+        self._totals.upsert(self._totals_of(sales, cutoff, 0), 0)
         self._publish(0)
 
     def apply(self, feed: DataFrame) -> int:
@@ -53,7 +56,7 @@ class MatrixStore:
         if count:
             run_together(
                 self._spark,
-                lambda: self._absorb(fresh, version),
+                lambda: self._absorb(fresh, count, version),
                 lambda: self._line_ids.write(fresh.select("line_id"), version),
             )
             self._publish(version)
@@ -70,21 +73,23 @@ class MatrixStore:
             raise MissingInputError(f"There is no matrix at {self._matrix.folder}. Create one first.")
         return versions
 
-    def _absorb(self, sales: DataFrame, version: int) -> None:
-        """Upsert the totals of the customers on these lines."""
+    def _absorb(self, sales: DataFrame, count: int, version: int) -> None:
+        """Upsert the totals of the customers on ``count`` new lines. Only their part of the state is shuffled."""
         cutoff = date.fromisoformat(read_marker(self._spark, self._cutoff_path))
+        touched = broadcast_if_small(sales.select("customer_id").distinct(), count)
+        known_keys = self._keys.read(before=version).join(touched, "customer_id", "left_semi")
+        known_totals = self._totals.read(before=version).join(touched, "customer_id", "left_semi")
+
         keys = features.purchase_keys(sales.where(is_before(cutoff))).distinct()
-        self._keys.write(keys.join(self._keys.read(before=version), keys.columns, "left_anti"), version)
-
-        facts = sales.unionByName(self._keys.read_versions([version]), allowMissingColumns=True)
-        totals = facts.groupBy("customer_id").agg(
-            *features.line_totals(is_before(cutoff)), *features.key_totals(), features.future_total(cutoff)
-        )
-        if version:
-            touched = sales.select("customer_id").distinct()
-            earlier = self._totals.read(before=version).join(touched, "customer_id", "left_semi")
-            totals = features.merge_totals(totals.unionByName(earlier), ["customer_id"])
-        self._totals.upsert(totals, version)
+        self._keys.write(keys.join(known_keys, keys.columns, "left_anti"), version)
+        parts = self._totals_of(sales, cutoff, version).unionByName(known_totals)
+        self._totals.upsert(features.merge_totals(parts, ["customer_id"]), version)
+
+    def _totals_of(self, sales: DataFrame, cutoff: date, version: int) -> DataFrame:
+        """The totals of some lines, counting the invoices and products that this version was the first to see."""
+        sums = sales.groupBy("customer_id").agg(*features.line_totals(is_before(cutoff)), features.future_total(cutoff))
+        counts = self._keys.read_versions([version]).groupBy("customer_id").agg(*features.key_totals())
+        return sums.join(counts, "customer_id", "left").fillna(0, counts.columns)
 
     def _publish(self, version: int) -> None:
         """Relabel everyone, since new lines move the median for customers without any, too."""

@@ -54,7 +54,8 @@ def _segment(matrix: DataFrame, points: Points, layout: Layout, k: int, radius:
 
     def ward() -> DataFrame:
         tree = WardTree.build(points)
-        return run_together(spark, lambda: tree.segments(k), lambda: layout.write_reports(spark, dendrogram=tree.top_levels))[0]
+        layout.write_reports(spark, dendrogram=tree.top_levels)
+        return tree.segments(k)
 
     methods = {
         "kmeans": lambda: kmeans(points, k),
@@ -63,7 +64,7 @@ def _segment(matrix: DataFrame, points: Points, layout: Layout, k: int, radius:
         "hier": ward,
     }
     for method, labels in zip(methods, run_together(spark, *methods.values())):
-        matrix = matrix.join(labels.selectExpr("id AS customer_id", f"cluster AS {SEGMENT_LABELS[method]}"), "customer_id")
+        matrix = matrix.join(labels.select("id", "cluster").toDF("customer_id", SEGMENT_LABELS[method]), "customer_id")
     write_stage_table(matrix, layout.segmented_customers)
 
     segmented = read_stage_table(spark, layout.segmented_customers, SEGMENTED_CUSTOMERS)
@@ -80,5 +81,8 @@ def _mine(sales: DataFrame, layout: Layout) -> None:
     itemsets = mine_top_products(sales)
     sides_as_text = {side: F.to_json(side) for side in ("antecedent", "consequent")}
     layout.write_reports(
-        sales.sparkSession, rule_counts=itemsets.sizes, top_rules=lambda: itemsets.top_rules().withColumns(sides_as_text)
+        sales.sparkSession,
+        rule_counts=itemsets.sizes,
+        basket_rules=lambda: itemsets.rules().withColumns(sides_as_text),
+        top_rules=lambda: itemsets.top_rules().withColumns(sides_as_text),
     )

@@ -25,7 +25,9 @@ def train_and_evaluate(spark: SparkSession, customers_path: str, output: str, se
     """
     layout = Layout(output)
     holdout = Holdout.of(read_input(spark, customers_path, SEGMENTED_CUSTOMERS), seed=seed)
-    regression, classified = run_together(spark, lambda: compare_regressors(holdout), lambda: compare_classifiers(holdout))
+    regression, classified = run_together(
+        spark, lambda: compare_regressors(holdout), lambda: compare_classifiers(holdout)
+    )
     log = write_through(regression.log.union(classified).hint("rebalance"))
 
     summary, *_ = run_together(
@@ -52,5 +54,9 @@ def _summarize(log: DataFrame, train_rows: int) -> DataFrame:
         log.sparkSession, lambda: roc_auc(log), lambda: r2_intervals(log), lambda: accuracy_intervals(log)
     )
     for_r2, for_accuracy = (table.select("model", "ci_low", "ci_high") for table in intervals)
-    scores = model_scores(log).join(areas.select("model", "auc"), "model", "left").join(for_r2.union(for_accuracy), "model")
-    return checkpoint(scores.select("model", "task", F.lit(train_rows).cast("long").alias("train_rows"), *scores.columns[2:]))
+    scores = model_scores(log)
+    return checkpoint(
+        scores.select("model", "task", F.lit(train_rows).cast("long").alias("train_rows"), *scores.columns[2:])
+        .join(areas.select("model", "auc"), "model", "left")
+        .join(for_r2.union(for_accuracy), "model")
+    )

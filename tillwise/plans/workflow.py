@@ -43,7 +43,7 @@ def run_stages(
     for stage in pending:
         for folder in inputs[stage]:
             if not is_complete(spark, folder):
-                raise MissingInputError(f"Stage {stage!r} needs a complete table at {folder}. Start at an earlier stage.")
+                raise MissingInputError(f"Stage {stage!r} needs a complete table at {folder}; start earlier.")
         write_marker(spark, layout.progress, json.dumps({"settings": settings, "running": stage}))
         jobs[stage]()
     write_marker(spark, layout.progress, json.dumps({"settings": settings, "running": None}))

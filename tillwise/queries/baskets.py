@@ -53,6 +53,15 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.estimated_top_products(read_sales(spark, data_dir))
 
 
+def top_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales lines of the top products, from which baskets are formed."""
+    sales = read_sales(spark, data_dir)
+    return baskets.Assortment.most_popular(sales).lines(sales)
+
+
+TOP_PRODUCT_LINES_SQL = f"SELECT * FROM ({SALES_SQL}) SEMI JOIN ({TOP_PRODUCTS_SQL}) USING (stock_code)"
+
+
 def basket_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units of each top product on each invoice."""
     sales = read_sales(spark, data_dir)
@@ -97,6 +106,16 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 ASSOCIATION_RULES_SQL = f"{_MINING_SQL} SELECT * EXCLUDE (market) FROM rules"
 
 
+def rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many itemsets and rules there are, also when there is no rule."""
+    return rules.mine_top_products(read_sales(spark, data_dir)).sizes()
+
+
+RULE_COUNTS_SQL = f"""
+    {_MINING_SQL} SELECT (SELECT count(*) FROM itemsets) AS itemset_count, count(*) AS rule_count FROM rules
+"""
+
+
 def top_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten rules of highest lift, and how many itemsets and rules there are."""
     return rules.mine_top_products(read_sales(spark, data_dir)).top_rules()

@@ -127,4 +127,5 @@ def forecast_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_classes(scored: DataFrame) -> DataFrame:
-    return scored.selectExpr("customer_id", "int(label) AS label", "score AS probability", "int(prediction) AS prediction")
+    columns = ("customer_id", "int(label) AS label", "score AS probability", "int(prediction) AS prediction")
+    return scored.selectExpr(*columns)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise import defaults
 from tillwise.operators import dbscan, kmeans, kmedoids, segments, ward
 from tillwise.operators.points import Points
+from tillwise.operators.sampling import sample_by_key
 from tillwise.operators.silhouette import Silhouettes
 from tillwise.queries.neighbors import ALL_DISTANCES_SQL, DISTANCE_SQL, Z_SCORES_SQL, read_points
 from tillwise.schemas import SEGMENT_FEATURES, SEGMENT_LABELS
@@ -82,6 +83,12 @@ def dendrogram_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ward.WardTree.build(read_points(spark, data_dir)).top_levels()
 
 
+def sample_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable uniform sample of 500 customers, few enough for a dendrogram that shows every leaf."""
+    customers = read_table(spark, data_dir, "customer_baseline")
+    return sample_by_key(customers, "customer_id", defaults.DENDROGRAM_SAMPLE, customers.count())
+
+
 def silhouette_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how well each given segmentation separates the customers."""
     return _with_method_names(_given_silhouettes(spark, data_dir).exact())
@@ -165,7 +172,8 @@ SEGMENT_AGREEMENT_SQL = f"""
 def assign_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """New customers placed into the existing k-means segments."""
     centers = segments.SegmentCenters.fit(read_table(spark, data_dir, "customer_segmented"))
-    return centers.assign(read_table(spark, data_dir, "customer_baseline")).select("customer_id", centers.label, "distance")
+    placed = centers.assign(read_table(spark, data_dir, "customer_baseline"))
+    return placed.select("customer_id", centers.label, "distance")
 
 
 _SCALED_GAPS_SQL = " + ".join(

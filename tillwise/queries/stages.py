@@ -8,7 +8,6 @@ from tillwise import defaults
 from tillwise.models.holdout import CLASS_TARGET, SPEND_TARGET
 from tillwise.plans.layout import Layout
 from tillwise.plans.prepare import control_totals, write_tables
-from tillwise.plans.segment import segment_and_mine
 from tillwise.plans.train import train_and_evaluate
 from tillwise.plans.workflow import run_stages, segmented_predictions
 from tillwise.queries.customers import CUSTOMER_MATRIX_SQL
@@ -69,14 +68,6 @@ CONTROL_TOTALS_SQL = f"""
 """
 
 
-def segment_and_mine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage two on the baseline customers and the ledger's clean lines; returns the labelled customers."""
-    output = new_workspace(spark, "segment")
-    sales_path = table_path(output, "clean_lines")
-    read_sales(spark, data_dir).write.parquet(sales_path)
-    return segment_and_mine(spark, table_path(data_dir, "customer_baseline"), sales_path, output)
-
-
 def train_and_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage three on the labelled customers; returns the scores of all seven models."""
     return train_and_evaluate(spark, table_path(data_dir, "customer_segmented"), new_workspace(spark, "train"))

@@ -9,7 +9,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -60,11 +60,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and, in the same job, count them or those that meet a condition."""
-    seen = Observation()
-    counter = F.count("*") if where is None else F.count_if(where)
-    saved = checkpoint(rows.observe(seen, counter.alias("rows")))
-    return saved, seen.get["rows"]
+    """Checkpoint ``rows``, and count them or those that meet a condition."""
+    saved = checkpoint(rows)
+    return saved, (saved if where is None else saved.where(where)).count()
 
 
 def write_through(rows: DataFrame) -> DataFrame:

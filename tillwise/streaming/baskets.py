@@ -11,7 +11,7 @@ from tillwise.operators.cleaning import clean_sales
 from tillwise.schemas import INVOICE_FEED
 from tillwise.sources.files import read_marker, write_marker
 from tillwise.sources.versioned import VersionedTable
-from tillwise.streaming.job import StreamJob
+from tillwise.streaming.job import StreamJob, first_occurrences
 
 
 class ProductPairsStream(StreamJob):
@@ -23,9 +23,10 @@ class ProductPairsStream(StreamJob):
 
     def start(self, assortment: Assortment) -> StreamingQuery:
         self._pin(assortment)
-        lines = assortment.lines(clean_sales(self.arrivals(INVOICE_FEED))).select("invoice", assortment.bit().alias("added"))
+        sales = assortment.lines(clean_sales(self.arrivals(INVOICE_FEED)))
+        lines = sales.select("invoice", assortment.bit().alias("added"))
         baskets = lines.groupBy("invoice").agg(F.bit_or("added").alias("basket"))
-        changes = baskets.unionByName(lines.dropDuplicates(), allowMissingColumns=True)
+        changes = baskets.unionByName(first_occurrences(lines, lines.columns), allowMissingColumns=True)
         return self.for_each_batch(changes, partial(self._save, assortment))
 
     def read(self) -> DataFrame:

@@ -9,7 +9,7 @@ from tillwise.operators.cleaning import clean_sales
 from tillwise.operators.features import feature_columns, key_totals, line_totals, purchase_keys
 from tillwise.schemas import CUSTOMER_FEATURES, INVOICE_LINES
 from tillwise.sources.versioned import KeyedTable, VersionedTable
-from tillwise.streaming.job import StreamJob
+from tillwise.streaming.job import StreamJob, first_occurrences
 
 
 class CustomerFeaturesStream(StreamJob):
@@ -21,7 +21,8 @@ class CustomerFeaturesStream(StreamJob):
 
     def start(self) -> StreamingQuery:
         sales = clean_sales(self.arrivals(INVOICE_LINES)).where(is_dated())
-        facts = sales.unionByName(purchase_keys(sales).dropDuplicates(), allowMissingColumns=True)
+        keys = purchase_keys(sales)
+        facts = sales.unionByName(first_occurrences(keys, keys.columns), allowMissingColumns=True)
         totals = facts.groupBy("customer_id").agg(*line_totals(), *key_totals())
         return self.for_each_batch(totals.select("customer_id", *feature_columns()), self._table.upsert)
 

@@ -1,12 +1,34 @@
-"""The folders and pace that every streaming job is given."""
+"""What the streaming jobs share: their folders and pace, and de-duplication that tolerates skew."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillwise.functions.arrays import in_chunks, with_columns
+
+_THINNED_ROWS = 200_000
+
+
+def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key, however late its repeats come.
+
+    Spark shuffles every row of a stream to its key's state. Repeats are therefore dropped within each task first,
+    so that a key on a third of all rows reaches the state as a handful.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, _THINNED_ROWS):
+            numbered = with_columns(chunk.select(keys), place=np.arange(chunk.num_rows))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("place", "min")])
+            yield from chunk.take(firsts["place_min"]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+
 
 @dataclass(frozen=True)
 class StreamJob:

@@ -14,19 +14,14 @@ from tillwise.runtime import cached
 from tillwise.schemas import FEED_SALES_LINES, INVOICE_FEED
 from tillwise.sources.exports import accepted_lines, parse_exports, rejected_records, stream_export_lines
 from tillwise.sources.versioned import KeyedTable, VersionedTable
-from tillwise.streaming.job import StreamJob
-
-
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """The valid lines of a feed, each ``line_id`` once. Cleaning comes first, so invalid lines take no state."""
-    return clean_sales(feed).dropDuplicates(["line_id"])
+from tillwise.streaming.job import StreamJob, first_occurrences
 
 
 class CleanLinesStream(StreamJob):
     """Appends every valid line of the feed to the sales table exactly once."""
 
     def start(self) -> StreamingQuery:
-        return self.append(first_deliveries(self.arrivals(INVOICE_FEED)))
+        return self.append(first_occurrences(clean_sales(self.arrivals(INVOICE_FEED)), ["line_id"]))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(FEED_SALES_LINES).parquet(self.table_folder)
@@ -36,7 +31,8 @@ class MonthlyRevenueStream(StreamJob):
     """Keeps the lines and revenue of each month current; a late line corrects its own month."""
 
     def start(self) -> StreamingQuery:
-        return self.for_each_batch(month_totals(first_deliveries(self.arrivals(INVOICE_FEED))), self._table.upsert)
+        amounts = clean_sales(self.arrivals(INVOICE_FEED)).select("line_id", "invoice_date", "line_total")
+        return self.for_each_batch(month_totals(first_occurrences(amounts, ["line_id"])), self._table.upsert)
 
     def read(self) -> DataFrame:
         return self._table.read()
