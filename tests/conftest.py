@@ -7,8 +7,13 @@ from tillwise.runtime import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("tillwise tests", settings | {"spark.driver.memory": "4g"})
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("tillwise tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

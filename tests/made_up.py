@@ -16,7 +16,7 @@ from tillwise.sources.exports import HEADER
 CUTOFF = datetime(2011, 6, 1)
 
 CODES = ["007", "7", "a", "A", "A ", "é", "\uffee", "\U0001f600", "it's", "", *(f"P{n}" for n in range(60))]
-TEXTS = [None, "", " ", " padded ", 'a "quoted", one', '"', "back\\slash\\", "two\nlines", "dos\r\nline", "cr\r", "#", "茶"]
+TEXTS = [None, "", " ", " padded ", 'a "quoted", one', '"', "back\\slash\\", "a\nb", "a\r\nb", "cr\r", "#", "茶"]
 
 # Deliberately corrupted records, made up for the tests, with the class into which each must fall.
 EXPORT_RECORDS = {
@@ -141,7 +141,9 @@ def point_clouds() -> dict[str, np.ndarray]:
         "crowded": np.vstack([blobs, chance.uniform(-3, 12, (40, 4)), np.tile(blobs[3], (240, 1)), [[900.0] * 4]]),
         "heavy tail": chance.lognormal(-1, 0.8, (600, 6)) * chance.lognormal(0, 1, (600, 1)),
         "lattice": chance.integers(0, 22, (400, 2)) * 0.5,
-        "chain": np.cumsum(chance.choice([0.1, 0.3, 0.9], (300, 1), p=[0.5, 0.47, 0.03]) + chance.random((300, 1)) / 99, 0),
+        "chain": np.cumsum(
+            chance.choice([0.1, 0.3, 0.9], (300, 1), p=[0.5, 0.47, 0.03]) + chance.random((300, 1)) / 99, axis=0
+        ),
         "three": np.array([[0.0, 1.0], [0.0, 1.0], [4.0, 4.0]]),
         "all equal": np.full((20, 3), 0.1),
     }

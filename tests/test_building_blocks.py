@@ -10,13 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import by_key
+from tests.helpers import as_points, by_key, read_pandas
 from tillwise.functions.exact import percent_to_tenths, ratio_at_least, ratio_sort_key, wide_product
 from tillwise.operators.ordering import number_rows
 from tillwise.operators.points import Shards
 from tillwise.operators.quantiles import exact_median
 from tillwise.operators.sampling import sample_rows
 from tillwise.operators.splits import with_folds, with_test_flag
+from tillwise.queries.segments import sample_customers
 from tillwise.runtime import run_together, small_table
 
 
@@ -29,7 +30,8 @@ def test_percentages_take_exact_halves_to_even(spark):
 
 def test_ratios_of_huge_counts_compare_exactly(spark):
     big = 10**12
-    table = small_table(spark, [(1, big, big), (0, big - 1, big + 1), (2, big, big + 1)], "place int, a bigint, b bigint")
+    rows = [(1, big, big), (0, big - 1, big + 1), (2, big, big + 1)]
+    table = small_table(spark, rows, "place int, a bigint, b bigint")
     ratio = wide_product("a", "b") * 3, wide_product(F.lit(big), F.lit(2 * big))
     assert [row.place for row in table.orderBy(ratio_sort_key(*ratio), F.desc("place")).collect()] == [0, 1, 2]
     assert [row.place for row in table.where(ratio_at_least(*ratio, 1.5)).collect()] == [1, 2]
@@ -78,6 +80,20 @@ def test_stratified_folds_are_even_within_each_class(spark):
     assert np.ptp(sizes.to_numpy(), axis=1).max() <= 1 and np.ptp(sizes.sum()) <= 1
 
 
+def test_results_reach_every_copy_of_a_crowded_point(spark):
+    line = np.where(np.arange(300) % 3 == 0, -1, np.arange(300) // 2)
+    points = as_points(spark, line[:, None])
+    distinct = points.distinct()
+    found = by_key(points.share(distinct.rows.select("point", "weight"), distinct, crowd_rows=10))
+    assert found.weight.tolist() == [np.sum(line == value) for value in line]
+
+
+def test_a_sample_by_key_has_its_exact_size(spark, folders):
+    sample = by_key(sample_customers(spark, folders["medium"]))
+    assert len(sample.merge(read_pandas(folders["medium"], "customer_baseline")).drop_duplicates()) == 500
+    assert sample_customers(spark, folders["awkward"]).count() == 90
+
+
 def test_a_pass_adds_up_many_shards_in_a_tree(spark):
     shards = Shards(spark.range(7).repartition(12), 12)
     assert shards.total(lambda chunk: np.array([[chunk.num_rows, np.sum(chunk["id"])]]), fan_in=3).tolist() == [[7, 21]]

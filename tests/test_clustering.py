@@ -23,8 +23,8 @@ CLOUDS = point_clouds()
 
 @pytest.fixture(scope="module")
 def clouds(folders) -> dict[str, np.ndarray]:
-    given = {name: textbook.segment_points(read_pandas(folders[name], "customer_baseline")) for name in ("small", "medium")}
-    return CLOUDS | given
+    given = {name: read_pandas(folders[name], "customer_baseline") for name in ("small", "medium")}
+    return CLOUDS | {name: textbook.segment_points(customers) for name, customers in given.items()}
 
 
 @pytest.mark.parametrize("name", ["medium", "small", "crowded", "heavy tail", "three", "all equal"])
@@ -145,7 +145,8 @@ def test_dendrogram_levels(spark, clouds, name):
 def test_approximate_ward_cuts_are_nested_and_nearly_as_tight(spark, clouds, name):
     cloud = clouds[name]
     found, merges = by_key(nested_segments(as_points(spark, cloud), max_cells=300)), textbook.ward(cloud)
-    assert found.groupby("cluster_4").cluster_3.nunique().max() == found.groupby("cluster_3").cluster_2.nunique().max() == 1
+    assert found.groupby("cluster_4").cluster_3.nunique().max() == 1
+    assert found.groupby("cluster_3").cluster_2.nunique().max() == 1
     for k in (2, 3, 4):
         labels = found[f"cluster_{k}"].to_numpy()
         assert set(labels) == set(range(1, min(k, len(np.unique(cloud, axis=0))) + 1))
@@ -164,14 +165,16 @@ def test_silhouette_of_each_cluster(spark, folders, tables):
             assert rows.silhouette.isna().all()
         else:
             scores = textbook.silhouettes(apart, labels)
-            np.testing.assert_allclose(rows.silhouette, [scores[labels == c].mean() for c in rows.cluster_id], atol=0.03)
+            means = [scores[labels == cluster].mean() for cluster in rows.cluster_id]
+            np.testing.assert_allclose(rows.silhouette, means, atol=0.03)
 
 
 def test_a_sampled_silhouette_gives_a_crowd_of_copies_its_full_weight(spark):
     cloud = CLOUDS["crowded"]
     rows = as_points(spark, cloud).rows.withColumn("labels", F.expr("array(int(point[0] > 3.5))"))
     estimate = Silhouettes(Points(rows, *cloud.shape)).estimated(scored=400).first().silhouette
-    assert estimate == pytest.approx(textbook.silhouettes(textbook.distances(cloud), cloud[:, 0] > 3.5).mean(), abs=0.02)
+    scores = textbook.silhouettes(textbook.distances(cloud), cloud[:, 0] > 3.5)
+    assert estimate == pytest.approx(scores.mean(), abs=0.02)
 
 
 @pytest.mark.parametrize(

@@ -13,7 +13,7 @@ from tillwise.sources.tables import read_table
 
 
 def log_of(spark, labels: list[int], scores: list[float]):
-    rows = [(row, "m", "classification", None, float(label), 0.0, score) for row, (label, score) in enumerate(zip(labels, scores))]
+    rows = [(row, "m", "classification", None, float(labels[row]), 0.0, score) for row, score in enumerate(scores)]
     return small_table(spark, rows, PREDICTION_LOG)
 
 

@@ -19,7 +19,8 @@ from tillwise.sources.tables import read_table, table_path
 
 
 def saved(folder: Path) -> pd.DataFrame:
-    return pd.concat([pd.read_csv(part, float_precision="round_trip") for part in folder.glob("*.csv")], ignore_index=True)
+    parts = [pd.read_csv(part, float_precision="round_trip") for part in folder.glob("*.csv")]
+    return pd.concat(parts, ignore_index=True)
 
 
 def fail(*_):

@@ -58,10 +58,11 @@ def test_ridge_equals_the_closed_form(spark, folders, tables):
 def test_lasso_search_scores_each_penalty_on_five_folds(spark, folders):
     points, labels, *_ = split_of(folders["small"])
     held_out = [np.arange(len(points)) % 5 == fold for fold in range(5)]
-    expected = [
-        np.mean([textbook.r2(labels[out], textbook.lasso(points[~out], labels[~out], points[out], alpha)) for out in held_out])
-        for alpha in defaults.LASSO_ALPHAS
-    ]
+
+    def fold_score(out: np.ndarray, alpha: float) -> float:
+        return textbook.r2(labels[out], textbook.lasso(points[~out], labels[~out], points[out], alpha))
+
+    expected = [np.mean([fold_score(out, alpha) for out in held_out]) for alpha in defaults.LASSO_ALPHAS]
     found = by_key(models.lasso_alpha_search(spark, folders["small"]))
     np.testing.assert_allclose(found.mean_r2, expected, atol=1e-5)
     assert np.flatnonzero(found.is_best).tolist() == [np.argmax(expected)]
@@ -70,7 +71,8 @@ def test_lasso_search_scores_each_penalty_on_five_folds(spark, folders):
 @pytest.mark.parametrize("tables", ["medium", "awkward"])
 def test_lasso_meets_its_optimality_conditions(spark, folders, tables):
     points, labels, *_ = split_of(folders[tables])
-    found = by_key(models.lasso_feature_selection(spark, folders[tables])).set_index("feature").loc[list(MODEL_FEATURES)]
+    found = by_key(models.lasso_feature_selection(spark, folders[tables]))
+    found = found.set_index("feature").loc[list(MODEL_FEATURES)]
     weights, alpha, kept = found.coefficient.to_numpy(), found.alpha.iloc[0], (found.status == "RETAINED").to_numpy()
     residuals = labels - points @ weights - found.intercept.iloc[0]
     pull = points.T @ residuals / len(labels)
@@ -123,7 +125,8 @@ def test_boosting_is_as_good_as_the_textbook_one_on_a_curved_surface(spark):
 
 def test_each_boosted_leaf_takes_a_tenth_of_the_residual_left_by_all_earlier_stages(spark):
     points, labels = curved_surface(900)
-    model = BoostedTrees.fit(examples_of(spark, points, labels, tested=0), stages=7, batch_stages=3, max_subtree_rows=400)
+    examples = examples_of(spark, points, labels, tested=0)
+    model = BoostedTrees.fit(examples, stages=7, batch_stages=3, max_subtree_rows=400)
     residuals, bins = labels - labels.mean(), model.binning.apply(points)
     assert len(model.trees.values) == 7
     for stage, values in enumerate(model.trees.values):
@@ -168,7 +171,8 @@ def test_svm_agrees_with_the_exact_machine_and_its_probabilities_are_calibrated(
 
 def test_network_is_as_accurate_as_the_exact_kernel_machine(spark, folders):
     points, labels, unseen, truth = split_of(folders["medium"], "high_value")
-    found, margins = by_key(models.mlp_high_value(spark, folders["medium"])), textbook.svm_margins(points, labels, unseen)
+    found = by_key(models.mlp_high_value(spark, folders["medium"]))
+    margins = textbook.svm_margins(points, labels, unseen)
     assert found.prediction.tolist() == (found.probability > 0.5).tolist()
     assert np.mean(found.prediction == truth) >= np.mean((margins > 0) == truth) - 0.03
     assert textbook.auc(truth, found.probability.to_numpy()) >= textbook.auc(truth, margins) - 0.03

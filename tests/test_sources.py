@@ -65,7 +65,8 @@ def test_only_the_first_line_of_a_file_is_its_header_however_the_file_is_split(s
 
 
 def test_a_stage_table_loses_nothing_and_is_replaced_not_doubled(spark, tmp_path):
-    schema, chance = StructType.fromDDL("first string, amount double, moment timestamp_ntz, last string"), random.Random(1)
+    schema = StructType.fromDDL("first string, amount double, moment timestamp_ntz, last string")
+    chance = random.Random(1)
     rows = [
         (text, chance.random() * 10.0 ** chance.randint(-300, 300), datetime(2011, 3, 27, 1, 30, 0, number), text)
         for number, text in enumerate(gibberish(3000, 'a,"\\ #\t\n\ré\x00\ufeff'))

@@ -130,7 +130,8 @@ def tree(points: np.ndarray, labels: np.ndarray, unseen: np.ndarray, depth: int,
     merits = np.cumsum(labels[order] - labels.mean(), axis=0)[:-1] ** 2 / (counts * counts[::-1]) * len(labels)
     place, feature = np.unravel_index(np.argmax(np.where(ordered[1:] > ordered[:-1], merits, -1)), merits.shape)
     gains[feature] += merits[place, feature]
-    low, goes_low = points[:, feature] <= ordered[place, feature], unseen[:, feature] <= ordered[place : place + 2, feature].mean()
+    low = points[:, feature] <= ordered[place, feature]
+    goes_low = unseen[:, feature] <= ordered[place : place + 2, feature].mean()
     predictions = np.empty(len(unseen))
     for side, goes in ((low, goes_low), (~low, ~goes_low)):
         predictions[goes] = tree(points[side], labels[side], unseen[goes], depth - 1, gains)

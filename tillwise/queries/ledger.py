@@ -12,8 +12,10 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_sales(read_table(spark, data_dir, "invoice_lines"))
 
 
-IS_SALE_SQL = """
-    customer_id IS NOT NULL AND NOT starts_with(invoice, 'C') AND quantity > 0 AND price > 0 AND NOT isnan(price)
+# Parquet statistics leave out NaN, from which DuckDB may wrongly conclude that isnan() is never true.
+_IS_NAN_SQL = "contains(price::VARCHAR, 'nan')"
+IS_SALE_SQL = f"""
+    customer_id IS NOT NULL AND NOT starts_with(invoice, 'C') AND quantity > 0 AND price > 0 AND NOT {_IS_NAN_SQL}
 """
 SALES_SQL = f"SELECT *, quantity * price AS line_total FROM invoice_lines WHERE {IS_SALE_SQL}"
 
@@ -28,7 +30,7 @@ PROFILE_RAW_COLUMNS_SQL = " UNION ALL ".join(
     SELECT '{field.name}' AS column_name, {place} AS column_no, '{field.dataType.simpleString()}' AS data_type,
            count(*) AS row_count, count(*) - count({field.name}) AS missing,
            100.0 * missing / nullif(row_count, 0) AS missing_percent
-    FROM (SELECT * REPLACE (if(isnan(price), NULL, price) AS price) FROM invoice_lines)
+    FROM (SELECT * REPLACE (if({_IS_NAN_SQL}, NULL, price) AS price) FROM invoice_lines)
     """
     for place, field in enumerate(INVOICE_LINES, start=1)
 )
