@@ -16,6 +16,7 @@ from tillwise.operators.ordering import number_rows
 from tillwise.operators.points import Shards
 from tillwise.operators.quantiles import exact_median
 from tillwise.operators.sampling import sample_rows
+from tillwise.operators.scaling import Scaler
 from tillwise.operators.splits import with_folds, with_test_flag
 from tillwise.queries.segments import sample_customers
 from tillwise.runtime import run_together, small_table
@@ -94,6 +95,13 @@ def test_a_sample_by_key_has_its_exact_size(spark, folders):
     assert sample_customers(spark, folders["awkward"]).count() == 90
 
 
+@pytest.mark.parametrize("value", [None, float("nan"), float("inf")])
+def test_a_feature_without_a_value_is_refused_by_name(spark, value):
+    table = small_table(spark, [(1.0, 2.0), (3.0, value)], "good double, bad double")
+    with pytest.raises(ValueError, match="feature bad"):
+        Scaler.fit(table, table.columns)
+
+
 def test_a_pass_adds_up_many_shards_in_a_tree(spark):
     shards = Shards(spark.range(7).repartition(12), 12)
     assert shards.total(lambda chunk: np.array([[chunk.num_rows, np.sum(chunk["id"])]]), fan_in=3).tolist() == [[7, 21]]

@@ -27,7 +27,7 @@ def clouds(folders) -> dict[str, np.ndarray]:
     return CLOUDS | {name: textbook.segment_points(customers) for name, customers in given.items()}
 
 
-@pytest.mark.parametrize("name", ["medium", "small", "crowded", "heavy tail", "three", "all equal"])
+@pytest.mark.parametrize("name", ["medium", "small", *CLOUDS])
 def test_kmeans_is_settled_and_as_tight_as_ten_textbook_runs(spark, clouds, name):
     cloud = clouds[name]
     found, k = by_key(kmeans(as_points(spark, cloud))), min(4, len(np.unique(cloud, axis=0)))
@@ -130,6 +130,13 @@ def test_ward_ties_go_to_the_lowest_ids_and_a_tied_cut_leaves_fewer_segments(spa
     assert by_key(tree.segments(7)).cluster.tolist() == [1, 2, 1, 3, 4, 4, 5, 5]
 
 
+def test_ward_gets_through_a_lattice_full_of_ties(spark):
+    cloud = CLOUDS["lattice"]
+    found = by_key(WardTree.build(as_points(spark, cloud), tile_rows=40).linkage())
+    assert found.right_id.tolist() == list(range(1, len(cloud))) and found.customers.max() == len(cloud)
+    assert (found.height**2).sum() / 2 == pytest.approx(cloud.var(axis=0).sum() * len(cloud))
+
+
 @pytest.mark.parametrize("name", ["small", "crowded", "three", "all equal"])
 def test_dendrogram_levels(spark, clouds, name):
     expected, inherited = [], {0: (0, None)}

@@ -37,7 +37,7 @@ def lines(spark):
     """The ledger, in a session whose time zone would move dates if any operator let it."""
     spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     yield small_table(spark, LEDGER, INVOICE_LINES)
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.unset("spark.sql.session.timeZone")
 
 
 def test_each_line_falls_at_the_first_rule_that_it_fails(lines):

@@ -26,7 +26,7 @@ def gibberish(count: int, alphabet: str) -> list[str]:
 def test_every_record_is_either_typed_or_quarantined_with_its_text(spark, tmp_path):
     (tmp_path / "export.csv").write_text("\r\n".join([HEADER, *EXPORT_RECORDS, ""]))
     lines = ingest_exports(spark, str(tmp_path / "export.csv"), str(tmp_path / "out"))
-    quarantine = spark.read.parquet(str(tmp_path / "out" / "table=quarantine")).collect()
+    quarantine = spark.read.parquet(str(tmp_path / "out/ingested/table=quarantine")).collect()
     assert {row.text: row.status for row in quarantine} == {k: v for k, v in EXPORT_RECORDS.items() if v != "accepted"}
     assert all(row.file.endswith("export.csv") for row in quarantine)
     expected = [

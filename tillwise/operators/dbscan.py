@@ -2,9 +2,10 @@
 
 In a dense mass the neighbor graph is nearly complete, so it is never built:
 
-1. A point is core if its few nearest neighbors weigh enough. For any other point they are all its neighbors.
+1. A point is core if its grid cell, whose diagonal is the radius, or else its few nearest neighbors weigh enough.
+   For any other point those are all its neighbors.
 2. Each tile joins its core points into *patches*.
-3. Patches that share a grid cell whose diagonal is the radius are connected without measuring anything.
+3. Patches that share a cell are connected without measuring anything.
 4. Points visit nearby tiles only to look for a heavier patch, so the dense mass stays where it is.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise import defaults
-from tillwise.functions.arrays import each_batch, extended, to_matrix, to_vector, with_columns
+from tillwise.functions.arrays import each_batch, extended, in_chunks, to_matrix, to_vector, with_columns
 from tillwise.functions.geometry import Screen, true_cells
 from tillwise.functions.vectors import grid_cell
 from tillwise.operators.components import connected_components
@@ -31,6 +32,8 @@ RADIUS_SLACK = 0.1
 
 # With fewer tiles than this, step 3 costs more than the visits that it saves.
 _MIN_TILES_FOR_CELLS = 32
+
+_TRIAGE_ROWS = 200_000
 _FRONTIER_ROWS = 64
 
 
@@ -48,14 +51,13 @@ def dbscan(
     if distinct.count == 0:
         return points.rows.select("id", F.lit(NOISE).alias("cluster"), F.lit(False).alias("is_core"))
     tiling = Tiling.of(distinct, tile_rows)
-    tiled = checkpoint(tiling.with_tile(distinct.rows))
+    tiled, doubtful = checkpoint_counted(_triage(distinct.rows, tiling, radius, min_points), F.col("in_doubt"))
 
-    nearest = NeighborSearch(min_points, radius).join_tiled(tiled.drop("weight"), tiled, tiling, distinct.count)
-    crowd = F.sum("neighbor_weight").over(Window.partitionBy("id"))
-    sparse, sparse_count = checkpoint_counted(
-        nearest.withColumn("crowd", crowd).where(F.col("crowd") < min_points).select("id", "neighbor_id")
-    )
-    sparse = broadcast_if_small(sparse, sparse_count)
+    queries = tiled.where("in_doubt").select("id", "point", "tile")
+    nearest = NeighborSearch(min_points, radius).join_tiled(queries, tiled.drop("in_doubt"), tiling, doubtful)
+    weighed = nearest.withColumn("crowd", F.sum("neighbor_weight").over(Window.partitionBy("id")))
+    non_core_neighbors = weighed.where(F.col("crowd") < min_points).select("id", "neighbor_id")
+    sparse = broadcast_if_small(*checkpoint_counted(non_core_neighbors))
 
     cores = spread_tiles(tiled.join(sparse, "id", "left_anti"), tiling.size, distinct.count)
     labelled = _label_cores(cores, tiling, radius, distinct.count)
@@ -89,6 +91,25 @@ def snapped_dbscan(
     return dbscan(snapped, radius * (1 + slack / 2), min_points).drop("is_core")
 
 
+def _triage(distinct: DataFrame, tiling: Tiling, radius: float, min_points: int) -> DataFrame:
+    """Add ``tile``, and ``in_doubt`` unless a task can see enough points in the same cell to know a core point."""
+    width = _cell_width(radius, len(tiling.axes))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, _TRIAGE_ROWS):
+            at = to_matrix(chunk["point"])
+            cells = np.unique(np.floor(at / width), axis=0, return_inverse=True)[1].ravel()
+            cellmates = np.bincount(cells, to_vector(chunk["weight"]))[cells]
+            yield from with_columns(chunk, tile=tiling.locate(at), in_doubt=cellmates < min_points).to_batches()
+
+    return distinct.mapInArrow(mark, extended(distinct, "tile int, in_doubt boolean"))
+
+
+def _cell_width(radius: float, dimensions: int) -> float:
+    """The width of a grid cell within which all points are neighbors."""
+    return radius / dimensions**0.5 * (1 - 1e-9)
+
+
 def _label_cores(cores: DataFrame, tiling: Tiling, radius: float, count: int) -> DataFrame:
     """Add the ``cluster`` number to at most ``count`` core points."""
     cores = _patches(cores, radius)
@@ -123,9 +144,8 @@ def _patches(cores: DataFrame, radius: float) -> DataFrame:
 
 
 def _cell_links(cores: DataFrame, radius: float, dimensions: int) -> DataFrame:
-    """Pairs of patches with points in the same cell, within which all points are neighbors."""
-    width = radius / dimensions**0.5 * (1 - 1e-9)
-    visits = cores.select(grid_cell(dimensions, width).alias("cell"), "patch").distinct()
+    """Pairs of patches with points in the same cell."""
+    visits = cores.select(grid_cell(dimensions, _cell_width(radius, dimensions)).alias("cell"), "patch").distinct()
     hubs = visits.groupBy("cell").agg(F.min("patch").alias("hub"))
     return visits.join(hubs, "cell").where("patch != hub").select("patch", "hub").distinct()
 

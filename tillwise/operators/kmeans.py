@@ -10,12 +10,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwise import defaults
 from tillwise.functions.arrays import each_batch, extended, to_matrix, with_columns
 from tillwise.functions.geometry import squared_gaps
-from tillwise.functions.vectors import distances_to, place_of_min
 from tillwise.operators.points import GridSummary, Points, Shards
 from tillwise.operators.silhouette import Silhouettes
 from tillwise.runtime import checkpoint, small_table
@@ -55,8 +53,13 @@ def kmeans(
     shards = points.sharded()
     summary = GridSummary.of(shards, points.dimensions, SUMMARY_CELLS)
     (best,) = _best_starts(shards, summary, [min(k, len(summary.cells))], starts, seed)
-    labelled = shards.rows.withColumn("gaps", distances_to(best.centers)).withColumn("cluster", place_of_min("gaps"))
-    return labelled.select("id", "cluster", distances_to(best.means)[F.col("cluster")].alias("distance"))
+
+    def assign(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        at = to_matrix(batch["point"])
+        labels = _nearest(at, best.centers).astype(np.int32)
+        yield with_columns(batch.select(["id"]), cluster=labels, distance=np.sqrt(squared_gaps(at, best.means[labels])))
+
+    return shards.rows.mapInArrow(each_batch(assign), "id bigint, cluster int, distance double")
 
 
 def kmeans_sweep(

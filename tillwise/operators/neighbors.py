@@ -23,8 +23,12 @@ COUNT_TILE_ROWS = 8192
 # The share of the search radius within which an approximate search still looks into other tiles.
 APPROXIMATE_REACH = 0.4
 
+# Queries are spread more finely once this share of the data are surplus copies of a point.
 _CROWDED_SHARE = 0.1
 
+# A bound that admits this many times k hosts is tightened before they are listed.
+_LOOSE_BOUND = 4
+
 
 @dataclass(frozen=True)
 class NeighborSearch:
@@ -99,14 +103,18 @@ class NeighborSearch:
 
     def _closest(self, guests: pa.Table, hosts: pa.Table) -> pa.Table:
         """Each guest's k nearest hosts within its bound."""
-        screen, bounds = Screen(to_matrix(hosts["point"])), to_vector(guests["bound"])
-        limits = np.minimum(bounds**2 * (1 + 1e-12), np.finfo(float).max)
+        at, screen = to_matrix(guests["point"]), Screen(to_matrix(hosts["point"]))
+        limits = np.minimum(to_vector(guests["bound"]) ** 2 * (1 + 1e-12), np.finfo(float).max)
         hits = []
         for run, block in self._screened(screen, guests, hosts):
-            rows, columns = true_cells(block <= limits[run, None])
+            within = block <= limits[run, None]
+            if np.count_nonzero(within) > _LOOSE_BOUND * self.k * len(block):
+                kth = np.partition(block, self.k - 1, axis=1)[:, self.k - 1]
+                within &= block <= (kth + screen.slack(at[run], kth))[:, None]
+            rows, columns = true_cells(within)
             hits.append((rows + run.start, columns))
         rows, columns = map(np.concatenate, zip(*hits))
-        distances = np.sqrt(squared_gaps(to_matrix(guests["point"])[rows], screen.points[columns]))
+        distances = np.sqrt(squared_gaps(at[rows], screen.points[columns]))
         best = first_per_group(rows, [distances, to_vector(hosts["id"])[columns]], self.k)
         best = best[distances[best] <= self.radius]
         own = guests.drop_columns(["point", "tile", "bound"]).take(rows[best])

@@ -4,7 +4,7 @@ A table of *points* has a unique ``id`` and a ``point``, an array of doubles. We
 ``weight``: the number of customers for whom the row stands.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import in_chunks, scrambled, to_lists, to_matrix, to_vector
+from tillwise.functions.arrays import in_chunks, scrambled, to_matrix, to_vector
 from tillwise.functions.vectors import grid_cell
 from tillwise.operators.scaling import Scaler
 from tillwise.runtime import checkpoint, checkpoint_counted, task_count
@@ -27,6 +27,7 @@ _MAX_CROWDS = 1000
 
 # Partial results are added up in groups of this many until no more than that are left to fetch.
 _FAN_IN = 32
+_PACKED = "shape array<bigint>, values binary"
 
 # Cell widths tried by the grid summary, as powers of two; densest where z-scores usually need them.
 _WIDTH_EXPONENTS = (-40, -20, -14, -10, -8, -6, -5, -4, -3, -2.5, -2, -1.5, -1, -0.5, 0, 0.5, 1, 2, 3, 5, 8, 12, 60)
@@ -66,11 +67,13 @@ class Points:
 
         The join is salted for the few ``distinct`` points with more copies than one task should get.
         """
-        customers, keys = self.rows.select("id", "point"), ["point"]
+        # Leading with a hash lets the join sort numbers instead of arrays.
+        customers, by_point = (side.withColumn("hash", F.xxhash64("point")) for side in (self.rows, by_point))
+        customers, keys = customers.select("id", "hash", "point"), ["hash", "point"]
         limit = max(crowd_rows, self.count // _MAX_CROWDS)
         crowds = distinct.rows.where(F.col("weight") > limit).select(F.xxhash64("point"), "weight")
         if self.count > limit and (sizes := dict(crowds.collect())):
-            salts = F.when(F.xxhash64("point").isin(*sizes), max(sizes.values()) // limit + 1).otherwise(1)
+            salts = F.when(F.col("hash").isin(*sizes), max(sizes.values()) // limit + 1).otherwise(1)
             customers = customers.withColumn("salt", F.pmod(F.hash("id"), salts))
             by_point = by_point.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
             keys.append("salt")
@@ -90,24 +93,15 @@ class Shards:
 
     def total(self, statistics: Callable[[pa.Table], np.ndarray], fan_in: int = _FAN_IN) -> np.ndarray:
         """One pass: the sum, over all chunks of rows, of an array whose shape does not depend on the rows."""
-        schema = "shape array<bigint>, values array<double>"
 
-        def packed(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            first = next(parts, None)
-            if first is not None:
-                total = sum(parts, first.astype(float))
-                yield pa.record_batch({"shape": [list(total.shape)], "values": to_lists(total.reshape(1, -1))})
+        def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _packed_sum(map(statistics, in_chunks(batches, MAX_SHARD_ROWS)))
 
-        def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            for batch in batches:
-                yield from map(np.reshape, to_matrix(batch["values"]), batch["shape"].to_pylist())
-
-        partial = self.rows.mapInArrow(lambda it: packed(map(statistics, in_chunks(it, MAX_SHARD_ROWS))), schema)
-        tasks = self.tasks
+        partial, tasks = self.rows.mapInArrow(of_rows, _PACKED), self.tasks
         while tasks > fan_in:
             tasks = -(-tasks // fan_in)
-            partial = partial.repartition(tasks).mapInArrow(lambda it: packed(unpacked(it)), schema)
-        return sum(unpacked(partial.toArrow().to_batches()))
+            partial = partial.repartition(tasks).mapInArrow(lambda batches: _packed_sum(_unpacked(batches)), _PACKED)
+        return sum(_unpacked(partial.toArrow().to_batches()))
 
 
 @dataclass(frozen=True)
@@ -132,6 +126,18 @@ class GridSummary:
         return cls(cell, to_vector(found["cell"]), to_matrix(found["mean"]), to_vector(found["weight"]))
 
 
+def _packed_sum(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    if (first := next(parts, None)) is not None:
+        total = sum(parts, first.astype(float))
+        yield pa.record_batch({"shape": [list(total.shape)], "values": [total.tobytes()]})
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield np.frombuffer(row["values"]).reshape(row["shape"])
+
+
 def _finest_width(shards: Shards, dimensions: int, max_cells: int) -> float:
     """Size up all grids in one pass: ``max_cells`` cells, hashed into as many slots, leave 1/e of them empty."""
     widths = 2.0 ** np.array(_WIDTH_EXPONENTS)

@@ -1,5 +1,6 @@
 """Z-scores, so that distances and penalties weigh all features alike."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,8 +22,14 @@ class Scaler:
         # A constant column is recognized by its range, because its computed deviation may be rounding noise.
         means = ", ".join(f"IF(min(`{n}`) < max(`{n}`), avg(`{n}`), nvl(min(`{n}`), 0D))" for n in features)
         deviations = ", ".join(f"IF(min(`{n}`) < max(`{n}`), stddev_pop(`{n}`), 1D)" for n in features)
-        found = rows.selectExpr(f"array({means})", f"array({deviations})", "count(*)").first()
-        return cls(tuple(features), tuple(found[0]), tuple(spread or 1.0 for spread in found[1]), found[2])
+        filled = ", ".join(f"count(`{n}`)" for n in features)
+        found = rows.selectExpr(
+            f"array({means}) AS means", f"array({deviations}) AS spreads", f"array({filled}) AS filled", "count(*) AS n"
+        ).first()
+        for name, mean, values in zip(features, found.means, found.filled):
+            if values < found.n or not math.isfinite(mean):
+                raise ValueError(f"The feature {name} holds null, NaN or infinite values.")
+        return cls(tuple(features), tuple(found.means), tuple(spread or 1.0 for spread in found.spreads), found.n)
 
     def columns(self) -> list[Column]:
         """The scaled features, each named ``z_<feature>``."""

@@ -210,6 +210,9 @@ def _merge_mutual(
         means[left] += (means[right] - means[left]) * (sizes[right] / sizes[left])[:, None]
         own = own[alive[own]]
         stale = own[np.isin(partner[own], [left, right])]
+        if not len(left) and residents == count and proved[own].all():
+            # Only rounding in a three-way tie can leave remembered partners without a mutual pair.
+            stale = own
     absorbed = {"left_id": np.ma.array(ids[partner], mask=alive), "left_size": np.ma.array(left_size, mask=alive)}
     return with_columns(pa.table({"id": ids}), weight=sizes, point=means, cost=cost, **absorbed).slice(0, residents)
 

@@ -14,10 +14,6 @@ from tillwise.sources.stage_tables import write_stage_table
 class Layout:
     root: str
 
-    @property
-    def ingested(self) -> str:
-        return f"{self.root}/ingested"
-
     @property
     def clean_lines(self) -> str:
         return f"{self.root}/clean_lines"

@@ -25,7 +25,7 @@ def prepare_customers(spark: SparkSession, source: str, output: str, cutoff: dat
     if is_parquet(source):
         lines = read_input(spark, source, INVOICE_LINES)
     else:
-        lines = ingest_exports(spark, source, layout.ingested).drop("file")
+        lines = ingest_exports(spark, source, output).drop("file")
     run_together(spark, lambda: list(write_tables(lines, layout, cutoff)), lambda: _describe(lines, layout, cutoff))
     matrix = read_stage_table(spark, layout.customer_matrix, CUSTOMER_MATRIX)
     layout.write_reports(spark, first_customers=lambda: profiling.first_customers(matrix))

@@ -16,22 +16,33 @@ from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 1_000_000
 
-SESSION_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SQL_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(name: str = "tillwise", settings: dict[str, str] | None = None) -> SparkSession:
-    """Get a session with the recommended settings. Master and sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
+    """Get a session with the recommended settings; the library also runs on any other.
+
+    Master and sizing come from ``spark-submit``, and SQL settings that it makes are left as they are.
+    """
+    spark = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in _SQL_DEFAULTS.items():
+        if not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

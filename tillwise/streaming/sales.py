@@ -1,7 +1,7 @@
 """Sales lines and revenue, kept current from an at-least-once feed or from arriving CSV exports.
 
 A line may be delivered again, or for the first time, after any delay. These jobs therefore set no watermark and
-remember every line id; on a large feed, run them with Spark's RocksDB state store.
+remember every valid line's id, which is why ``build_session`` keeps state in RocksDB rather than in memory.
 """
 
 from pyspark.sql import DataFrame
