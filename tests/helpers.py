@@ -41,7 +41,11 @@ def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) ->
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     expected = run_sql(sql, folder)
     assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(result.collect(), expected.fetchall())
+    try:
+        assert_same_rows(result.collect(), expected.fetchall())
+    except AssertionError as mismatch:
+        mismatch.add_note(f"on the tables in {folder}")
+        raise
 
 
 def by_key(result: DataFrame, *key: str) -> pd.DataFrame:

@@ -114,3 +114,16 @@ def test_a_refresh_that_stopped_halfway_is_invisible_and_can_be_repeated(spark,
     main(["refresh-matrix", table_path(folder, "invoice_feed"), str(tmp_path)])
     assert store.apply(read_table(spark, folder, "invoice_feed")) == 0
     assert_matches_sql(store.read(), customers.REFRESH_CUSTOMER_MATRIX_SQL, folder)
+
+
+def test_streams_with_side_inputs_start_from_the_command_line(spark, folders, tmp_path):
+    folder, scorer = folders["awkward"], str(tmp_path / "scorer.json")
+    for table in ("customer_baseline", "invoice_feed"):
+        read_table(spark, folder, table).write.parquet(str(tmp_path / table))
+    main(["fit-scorer", table_path(folder, "customer_segmented"), scorer])
+    main(["stream-customer-scores", scorer, str(tmp_path / "customer_baseline"), str(tmp_path / "scores")])
+    assert spark.read.parquet(str(tmp_path / "scores/table")).count() == 90
+
+    ledger_path = table_path(folder, "invoice_lines")
+    main(["stream-product-pairs", ledger_path, str(tmp_path / "invoice_feed"), str(tmp_path / "pairs")])
+    assert spark.read.parquet(str(tmp_path / "pairs/table")).count() > 0

@@ -11,11 +11,12 @@ from tillwise.models.forecast import CustomerScorer
 from tillwise.operators.baskets import Assortment
 from tillwise.operators.cleaning import clean_sales
 from tillwise.operators.profiling import first_customers
+from tillwise.plans.layout import Layout
 from tillwise.plans.prepare import prepare_customers
 from tillwise.plans.refresh import MatrixStore
 from tillwise.plans.segment import segment_and_mine
 from tillwise.plans.train import train_and_evaluate
-from tillwise.plans.workflow import STAGES, run_stages, segmented_predictions
+from tillwise.plans.workflow import STAGES, run_stages
 from tillwise.runtime import build_session
 from tillwise.schemas import INVOICE_FEED, INVOICE_LINES, SEGMENTED_CUSTOMERS
 from tillwise.sources.exports import validate_exports
@@ -69,7 +70,7 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """All three stages; a stopped run goes on where it was."""
     run_stages(spark, args.source, args.output, args.cutoff, args.start_at)
-    return segmented_predictions(spark, args.output)
+    return spark.read.csv(Layout(args.output).report("model_report"), header=True).orderBy("task", "model")
 
 
 def _create_matrix(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 def distances_to(centers: Sequence[Sequence[float]]) -> Column:
     """The array of Euclidean distances from the point to each of the centers."""
-    squares = [[f"pow(point[{axis}] - ({float(at)!r}D), 2)" for axis, at in enumerate(center)] for center in centers]
-    return F.array(*[F.expr(f"sqrt({' + '.join(terms)})") for terms in squares])
+
+    def distance(center: Sequence[float]) -> Column:
+        squares = [f"pow(point[{axis}] - ({float(value)!r}D), 2)" for axis, value in enumerate(center)]
+        return F.expr(f"sqrt({' + '.join(squares)})")
+
+    return F.array(*map(distance, centers))
 
 
 def place_of_min(values: str) -> Column:

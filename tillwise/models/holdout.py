@@ -87,9 +87,9 @@ def by_own_fit(predict: Callable[[np.ndarray, int], np.ndarray]) -> Column:
     """A column of ``predict(points, fit)``, each row being scored by the fit that its fold names."""
 
     def score(points: pa.Array, folds: pa.Array) -> pa.Array:
-        at, fits, values = to_matrix(points), to_vector(folds), np.empty(len(points))
+        coords, fits, values = to_matrix(points), to_vector(folds), np.empty(len(points))
         for fit in np.unique(fits):
-            values[fits == fit] = predict(at[fits == fit], fit)
+            values[fits == fit] = predict(coords[fits == fit], fit)
         return pa.array(values)
 
     return F.arrow_udf(score, "double")("point", "fold")

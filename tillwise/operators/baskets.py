@@ -106,10 +106,15 @@ class Assortment:
         flags = ", ".join(f"bit_get({products}, {place})" for place in range(len(self.codes)))
         return F.expr(f"array({flags})").cast("array<int>")
 
+    def tally(self, products: str, weight: str = "1") -> Column:
+        """Aggregate of one counter per product: the summed ``weight`` of the rows whose set holds it."""
+        counters = ", ".join(f"sum({weight} * bit_get({products}, {place}))" for place in range(len(self.codes)))
+        return F.expr(f"array({counters})").cast("array<bigint>")
+
     def each_product(self, rows: DataFrame, products: str, name: str) -> DataFrame:
-        """One row per member of the set expression ``products``, with that one-product set as ``name``."""
+        """One row per member of a set column, with that one-product set as ``name``."""
         bits = F.expr(f"array({', '.join(f'{1 << place}L' for place in range(len(self.codes)))})")
-        return rows.withColumn(name, F.explode(bits.cast("array<bigint>"))).where(f"({products}) & {name} != 0")
+        return rows.withColumn(name, F.explode(bits.cast("array<bigint>"))).where(f"{products} & {name} != 0")
 
     @cached_property
     def _code_array(self) -> Column:

@@ -67,10 +67,9 @@ def dbscan(
         .groupBy("id")
         .agg(F.min("cluster").alias("cluster"))
         .join(distinct.rows, "id")
+        .selectExpr("point", "cluster", "false AS is_core")
     )
-    by_point = labelled.selectExpr("point", "cluster", "true AS is_core").union(
-        borders.selectExpr("point", "cluster", "false")
-    )
+    by_point = labelled.selectExpr("point", "cluster", "true AS is_core").union(borders)
     return points.share(by_point, distinct).fillna({"cluster": NOISE, "is_core": False})
 
 
@@ -97,10 +96,10 @@ def _triage(distinct: DataFrame, tiling: Tiling, radius: float, min_points: int)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, _TRIAGE_ROWS):
-            at = to_matrix(chunk["point"])
-            cells = np.unique(np.floor(at / width), axis=0, return_inverse=True)[1].ravel()
+            coords = to_matrix(chunk["point"])
+            cells = np.unique(np.floor(coords / width), axis=0, return_inverse=True)[1].ravel()
             cellmates = np.bincount(cells, to_vector(chunk["weight"]))[cells]
-            yield from with_columns(chunk, tile=tiling.locate(at), in_doubt=cellmates < min_points).to_batches()
+            yield from with_columns(chunk, tile=tiling.locate(coords), in_doubt=cellmates < min_points).to_batches()
 
     return distinct.mapInArrow(mark, extended(distinct, "tile int, in_doubt boolean"))
 
@@ -117,9 +116,10 @@ def _label_cores(cores: DataFrame, tiling: Tiling, radius: float, count: int) ->
         cores = checkpoint(_renamed(cores, connected_components(_cell_links(cores, radius, len(tiling.axes)))))
     links = _tile_links(cores, tiling, radius, count).union(cores.select("patch", "patch")).distinct()
     patches, patch_count = checkpoint_counted(connected_components(links).toDF("patch", "component"))
-    numbers = number_rows(patches.where("patch = component").select("component"), ["component"], "number")
+    roots = patches.where("patch = component").select("component")
+    numbers = number_rows(roots, ["component"], "number", at_most=patch_count)
     clusters = patches.join(numbers, "component").selectExpr("patch", "int(number - 1) AS cluster")
-    return cores.join(broadcast_if_small(checkpoint(clusters), patch_count), "patch")
+    return cores.join(broadcast_if_small(clusters, patch_count), "patch")
 
 
 def _patches(cores: DataFrame, radius: float) -> DataFrame:
@@ -127,12 +127,12 @@ def _patches(cores: DataFrame, radius: float) -> DataFrame:
 
     def flood(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
-        at, patch = to_matrix(tile["point"]), to_vector(tile["id"]).copy()
-        unreached = np.arange(len(at))
+        coords, patch = to_matrix(tile["point"]), to_vector(tile["id"]).copy()
+        unreached = np.arange(len(coords))
         while len(unreached):
             start, frontier, unreached = unreached[0], unreached[:1], unreached[1:]
             while len(frontier) and len(unreached):
-                blocks = Screen(at[unreached]).near(at[frontier[-_FRONTIER_ROWS:]], radius)
+                blocks = Screen(coords[unreached]).near(coords[frontier[-_FRONTIER_ROWS:]], radius)
                 reached = np.any([inside.any(axis=0) for _, inside in blocks], axis=0)
                 patch[unreached[reached]] = patch[start]
                 frontier = np.concatenate([frontier[:-_FRONTIER_ROWS], unreached[reached]])

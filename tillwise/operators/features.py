@@ -207,12 +207,12 @@ def rolling_matrices(
     """The training table at several cutoffs, each labelled against its own median."""
     saved = checkpoint(rolling_customers(sales, cutoffs, months))
     counts = dict(saved.groupBy("cutoff").count().collect())
-    at = {day: F.col("cutoff") == day for day in cutoffs}
+    coords = {day: F.col("cutoff") == day for day in cutoffs}
     medians = run_together(
         sales.sparkSession,
-        *[partial(exact_median, saved.where(at[day]), "future_spent", counts.get(day, 0)) for day in at],
+        *[partial(exact_median, saved.where(coords[day]), "future_spent", counts.get(day, 0)) for day in coords],
     )
-    labels = [F.when(at[day], _exceeds(median)) for day, median in zip(at, medians)]
+    labels = [F.when(coords[day], _exceeds(median)) for day, median in zip(coords, medians)]
     return saved.withColumn("high_value", F.coalesce(*labels))
 
 

@@ -55,9 +55,10 @@ def kmeans(
     (best,) = _best_starts(shards, summary, [min(k, len(summary.cells))], starts, seed)
 
     def assign(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        at = to_matrix(batch["point"])
-        labels = _nearest(at, best.centers).astype(np.int32)
-        yield with_columns(batch.select(["id"]), cluster=labels, distance=np.sqrt(squared_gaps(at, best.means[labels])))
+        coords = to_matrix(batch["point"])
+        labels = _nearest(coords, best.centers).astype(np.int32)
+        distances = np.sqrt(squared_gaps(coords, best.means[labels]))
+        yield with_columns(batch.select(["id"]), cluster=labels, distance=distances)
 
     return shards.rows.mapInArrow(each_batch(assign), "id bigint, cluster int, distance double")
 
@@ -81,9 +82,9 @@ def kmeans_sweep(
     centers = [start.means for start in _best_starts(shards, summary, ks, starts, seed)]
 
     def assign(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        at = to_matrix(batch["point"])
-        labels = np.array([_nearest(at, found) for found in centers], np.int32)
-        errors = np.array([squared_gaps(at, found[own]) for found, own in zip(centers, labels)])
+        coords = to_matrix(batch["point"])
+        labels = np.array([_nearest(coords, found) for found in centers], np.int32)
+        errors = np.array([squared_gaps(coords, found[own]) for found, own in zip(centers, labels)])
         yield with_columns(batch, labels=labels.T, errors=errors.T)
 
     schema = extended(shards.rows, "labels array<int>, errors array<double>")
@@ -114,12 +115,12 @@ def _lloyd_pass(shards: Shards, runs: list[_Start], is_first: bool) -> list[_Sta
     steps = [(run.centers, run.means) for run in runs]
 
     def cluster_totals(chunk: pa.Table) -> np.ndarray:
-        at = to_matrix(chunk["point"])
-        amounts = np.vstack([np.ones(len(at)), np.einsum("ij,ij->i", at, at), at.T])
+        coords = to_matrix(chunk["point"])
+        amounts = np.vstack([np.ones(len(coords)), np.einsum("ij,ij->i", coords, coords), coords.T])
         totals = []
         for before, centers in steps:
-            labels = _nearest(at, centers)
-            totals.append(_sum_by_label(labels, [labels != _nearest(at, before), *amounts], len(centers)))
+            labels = _nearest(coords, centers)
+            totals.append(_sum_by_label(labels, [labels != _nearest(coords, before), *amounts], len(centers)))
         return np.vstack(totals)
 
     moving = []
@@ -135,27 +136,27 @@ def _lloyd_pass(shards: Shards, runs: list[_Start], is_first: bool) -> list[_Sta
 
 def _seed_centers(summary: GridSummary, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007) and Lloyd steps on the weighted cells."""
-    at, weights = summary.means, summary.weights.astype(float)
-    chosen = [random.choice(len(at), p=weights / weights.sum())]
-    nearest = squared_gaps(at, at[chosen[0]])
+    coords, weights = summary.means, summary.weights.astype(float)
+    chosen = [random.choice(len(coords), p=weights / weights.sum())]
+    nearest = squared_gaps(coords, coords[chosen[0]])
     while len(chosen) < k:
-        trials = random.choice(len(at), 2 + int(np.log(k)), p=weights * nearest / (weights @ nearest))
-        outcomes = np.minimum(nearest, squared_gaps(at[None], at[trials, None]))
+        trials = random.choice(len(coords), 2 + int(np.log(k)), p=weights * nearest / (weights @ nearest))
+        outcomes = np.minimum(nearest, squared_gaps(coords[None], coords[trials, None]))
         best = np.argmin(outcomes @ weights)
         chosen.append(trials[best])
         nearest = outcomes[best]
 
-    centers, amounts = at[chosen], np.vstack([weights, at.T * weights])
+    centers, amounts = coords[chosen], np.vstack([weights, coords.T * weights])
     for _ in range(MAX_PASSES):
-        totals = _sum_by_label(_nearest(at, centers), amounts, k)
+        totals = _sum_by_label(_nearest(coords, centers), amounts, k)
         centers, before = _means(totals[:, 1:], totals[:, 0], centers), centers
         if np.array_equal(centers, before):
             break
     return centers[np.argsort(centers.sum(axis=1))]
 
 
-def _nearest(at: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return np.argmax(at @ centers.T - np.einsum("ij,ij->i", centers, centers) / 2, axis=1)
+def _nearest(coords: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return np.argmax(coords @ centers.T - np.einsum("ij,ij->i", centers, centers) / 2, axis=1)
 
 
 def _sum_by_label(labels: np.ndarray, amounts: Sequence[np.ndarray], k: int) -> np.ndarray:

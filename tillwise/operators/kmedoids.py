@@ -42,6 +42,7 @@ def kmedoids(
     if distinct.count == 0:
         return points.rows.selectExpr("id", "0 AS cluster", "id AS medoid_id", "0D AS distance")
     shards = distinct.sharded()
+    # Dividing by the weight gives a point with many copies the chances of all of them.
     ticket, size = draw("id", seed=seed) / F.col("weight"), max(batch, k)
     sample = shards.rows.where(ticket < shortlist_share(size, distinct.count)).orderBy(ticket).limit(size).toArrow()
     medoids = _first_medoids(sample, points.count / sample.num_rows, k)
@@ -60,12 +61,13 @@ def kmedoids(
 
 def _first_medoids(sample: pa.Table, stands_for: float, k: int) -> pa.Table:
     """A starting point from the sample alone: add medoids greedily, then improve each in turn."""
-    at, weights = to_matrix(sample["point"]), np.maximum(to_vector(sample["weight"]), stands_for)
-    screen, chosen = Screen(at), []
+    coords, weights = to_matrix(sample["point"]), np.maximum(to_vector(sample["weight"]), stands_for)
+    screen, chosen = Screen(coords), []
     for _ in range(4 * k):
-        others = chosen[1:] if len(chosen) == min(k, len(at)) else chosen
-        fallbacks, costs = distance_matrix(at, at[others]).min(axis=1, initial=np.inf), np.zeros(len(at))
-        for rows, columns, distances in screen.distances(at):
+        others = chosen[1:] if len(chosen) == min(k, len(coords)) else chosen
+        fallbacks = distance_matrix(coords, coords[others]).min(axis=1, initial=np.inf)
+        costs = np.zeros(len(coords))
+        for rows, columns, distances in screen.distances(coords):
             costs[rows] += np.minimum(distances, fallbacks[columns], out=distances) @ weights[columns]
         costs[others] = np.inf
         chosen = [*others, int(np.argmin(costs))]
@@ -75,13 +77,14 @@ def _first_medoids(sample: pa.Table, stands_for: float, k: int) -> pa.Table:
 def _swap_until_proven(
     shards: Shards, medoids: pa.Table, candidates: pa.Table, weight: int, tolerance: float, seed: int
 ) -> pa.Table:
+    """Make worthwhile swaps until every point is ruled out. After a swap, all points are undecided again."""
     batch, undecided = candidates.num_rows, shards.rows
     centers = to_matrix(medoids["point"])
     head_starts = _HEAD_STARTS * distance_matrix(to_matrix(candidates["point"]), centers).min(axis=1).mean()
     while candidates.num_rows:
         # The first medoid goes along as a candidate: swapping it for itself prices the present solution.
-        at = np.vstack([centers[:1], to_matrix(candidates["point"])])
-        priced = _price_swaps(shards, centers, at, head_starts)
+        coords = np.vstack([centers[:1], to_matrix(candidates["point"])])
+        priced = _price_swaps(shards, centers, coords, head_starts)
         present, costs = priced[0, 0, 0], priced[:, :, 1:]
         if costs[0].min() < present * (1 - tolerance * _WORTHWHILE):
             leaving, entering = np.unravel_index(np.argmin(costs[0]), costs[0].shape)
@@ -90,7 +93,7 @@ def _swap_until_proven(
             centers, undecided = to_matrix(medoids["point"]), shards.rows
         else:
             radii = _safe_radii(costs.min(axis=1) - present * (1 - tolerance), head_starts, weight)
-            undecided, count = checkpoint_counted(_outside_balls(undecided, at[1:], radii))
+            undecided, count = checkpoint_counted(_outside_balls(undecided, coords[1:], radii))
             candidates = sample_by_key(undecided, "id", batch, count, seed).toArrow().cast(medoids.schema)
     return medoids
 
@@ -99,15 +102,17 @@ def _price_swaps(shards: Shards, medoids: np.ndarray, candidates: np.ndarray, he
     """The total distance, indexed by head start, by the medoid that leaves and by the candidate that enters."""
 
     def price(chunk: pa.Table) -> np.ndarray:
-        at, weights = to_matrix(chunk["point"]), to_vector(chunk["weight"]).astype(float)
-        to_medoids = np.column_stack([distance_matrix(at, medoids), np.full(len(at), np.inf)])
+        coords, weights = to_matrix(chunk["point"]), to_vector(chunk["weight"]).astype(float)
+        to_medoids = np.column_stack([distance_matrix(coords, medoids), np.full(len(coords), np.inf)])
         owner, fallbacks = to_medoids.argmin(axis=1), np.sort(to_medoids, axis=1)[:, :2]
         # What each cluster's members pay if their own medoid stays, and if it leaves.
         paid = np.zeros((2, len(head_starts), len(medoids), len(candidates)))
         for cluster in np.unique(owner):
             members = owner == cluster
-            caps, shares = (fallbacks[members].T[:, None] + head_starts[:, None]).copy(), weights[members]
-            for rows, columns, distances in Screen(at[members]).distances(candidates):
+            shares = weights[members]
+            # Raising a member's fallback by the head start, and taking it off the total, equals moving nearer.
+            caps = np.ascontiguousarray(fallbacks[members].T[:, None] + head_starts[:, None])
+            for rows, columns, distances in Screen(coords[members]).distances(candidates):
                 capped = np.empty_like(distances)
                 for case in np.ndindex(paid.shape[:2]):
                     np.minimum(distances, caps[case][columns], out=capped)

@@ -33,19 +33,28 @@ def held_out_rows(log: DataFrame, task: str) -> DataFrame:
     return log.where((F.col("task") == task) & F.isnull("fold"))
 
 
-def model_scores(log: DataFrame) -> DataFrame:
-    """Per model, its test score and the mean and population deviation of its fold scores.
+def fold_scores(log: DataFrame) -> DataFrame:
+    """Each model's ``score`` on each fold and, under a null fold, on its test rows.
 
-    A score is R2 for regression and accuracy for classification.
+    A score is R2 for regression and accuracy for classification; only regression has an ``rmse``.
     """
-    is_regression, is_test = F.col("task") == REGRESSION, F.isnull("fold")
-    parts = log.groupBy("model", "task", "fold").agg(
-        F.count("*").alias("rows"),
-        F.when(is_regression, r2()).otherwise(accuracy()).alias("score"),
-        F.when(is_regression, F.sqrt(mean_squared_error())).alias("rmse"),
+    is_regression = F.col("task") == REGRESSION
+    return (
+        log.where(F.col("task").isin(REGRESSION, CLASSIFICATION))
+        .groupBy("model", "task", "fold")
+        .agg(
+            F.count("*").alias("customers"),
+            F.when(is_regression, r2()).otherwise(accuracy()).alias("score"),
+            F.when(is_regression, F.sqrt(mean_squared_error())).alias("rmse"),
+        )
     )
-    return parts.groupBy("model", "task").agg(
-        F.sum(F.when(is_test, F.col("rows")).otherwise(0)).alias("test_rows"),
+
+
+def model_scores(log: DataFrame) -> DataFrame:
+    """Per model, its test score and the mean and population deviation of its fold scores."""
+    by_model, is_test = fold_scores(log).groupBy("model", "task"), F.isnull("fold")
+    return by_model.agg(
+        F.sum(F.when(is_test, F.col("customers")).otherwise(0)).alias("test_rows"),
         F.max(F.when(is_test, F.col("score"))).alias("test_score"),
         F.max(F.when(is_test, F.col("rmse"))).alias("test_rmse"),
         F.avg(F.when(~is_test, F.col("score"))).alias("cv_mean"),
@@ -65,6 +74,9 @@ def classification_metrics(log: DataFrame) -> DataFrame:
 
 def fold_accuracies(predictions: DataFrame) -> DataFrame:
     """One classifier's size, hits and accuracy on each fold."""
-    return predictions.where("fold IS NOT NULL").groupBy("fold").agg(
-        F.count("*").alias("customers"), F.expr("count_if(prediction = label) AS correct"), accuracy().alias("accuracy")
+    correct = F.count_if(F.col("prediction") == F.col("label"))
+    return (
+        predictions.where("fold IS NOT NULL")
+        .groupBy("fold")
+        .agg(F.count("*").alias("customers"), correct.alias("correct"), accuracy().alias("accuracy"))
     )

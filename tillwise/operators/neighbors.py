@@ -103,18 +103,18 @@ class NeighborSearch:
 
     def _closest(self, guests: pa.Table, hosts: pa.Table) -> pa.Table:
         """Each guest's k nearest hosts within its bound."""
-        at, screen = to_matrix(guests["point"]), Screen(to_matrix(hosts["point"]))
+        coords, screen = to_matrix(guests["point"]), Screen(to_matrix(hosts["point"]))
         limits = np.minimum(to_vector(guests["bound"]) ** 2 * (1 + 1e-12), np.finfo(float).max)
         hits = []
         for run, block in self._screened(screen, guests, hosts):
             within = block <= limits[run, None]
             if np.count_nonzero(within) > _LOOSE_BOUND * self.k * len(block):
                 kth = np.partition(block, self.k - 1, axis=1)[:, self.k - 1]
-                within &= block <= (kth + screen.slack(at[run], kth))[:, None]
+                within &= block <= (kth + screen.slack(coords[run], kth))[:, None]
             rows, columns = true_cells(within)
             hits.append((rows + run.start, columns))
         rows, columns = map(np.concatenate, zip(*hits))
-        distances = np.sqrt(squared_gaps(at[rows], screen.points[columns]))
+        distances = np.sqrt(squared_gaps(coords[rows], screen.points[columns]))
         best = first_per_group(rows, [distances, to_vector(hosts["id"])[columns]], self.k)
         best = best[distances[best] <= self.radius]
         own = guests.drop_columns(["point", "tile", "bound"]).take(rows[best])
@@ -178,15 +178,15 @@ def _rim_visits(residents: DataFrame, tiling: Tiling, box_weights: np.ndarray, r
     """
 
     def visits_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        at, home = to_matrix(batch["point"]), to_vector(batch["tile"])
-        enclosed = np.zeros(len(at), np.int64)
+        coords, home = to_matrix(batch["point"]), to_vector(batch["tile"])
+        enclosed = np.zeros(len(coords), np.int64)
 
         def is_on_rim(rows: np.ndarray, nodes: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-            whole = (tiling.farthest(at[rows], nodes) <= radius) & ~tiling.covers(nodes, home[rows])
+            whole = (tiling.farthest(coords[rows], nodes) <= radius) & ~tiling.covers(nodes, home[rows])
             np.add.at(enclosed, rows[whole], box_weights[nodes[whole]])
             return (gaps <= radius) & ~whole
 
-        for rows, tiles, _ in tiling.reach(at, is_on_rim, skip=home):
+        for rows, tiles, _ in tiling.reach(coords, is_on_rim, skip=home):
             yield with_columns(batch.take(rows), tile=tiles, enclosed=np.zeros_like(rows))
         yield with_columns(batch, enclosed=enclosed)
 

@@ -4,6 +4,7 @@ An ordered table is cut into consecutive *slices*. Windows run inside each slice
 the slice totals, which has one row per slice, supplies what comes before it.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,8 @@ from tillwise.runtime import checkpoint
 
 SLICE = "slice"
 
+_MAX_UNSLICED_ROWS = 10_000
+
 Order = Sequence[Column | str]
 
 
@@ -47,7 +50,14 @@ def running_sums(sliced: DataFrame, order: Order, by: Sequence[str] = (), **amou
     )
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number the rows from 1 along ``order``, overall or per group, however large a group is."""
+def number_rows(
+    rows: DataFrame, order: Order, name: str, by: Sequence[str] = (), at_most: float = math.inf
+) -> DataFrame:
+    """Number the rows from 1 along ``order``, overall or per group, however large a group is.
+
+    A caller who knows that there are ``at_most`` a few rows spares the slicing.
+    """
+    if at_most <= _MAX_UNSLICED_ROWS:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long"))
     sliced = slice_by_range(rows, [*by, *order])
     return running_sums(sliced, order, by, **{name: F.lit(1)}).drop(SLICE)

@@ -72,7 +72,8 @@ def _tally(baskets: DataFrame, min_support: float, wanted: pa.Table | None = Non
     share = as_fraction(min_support)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, _CHUNK_BASKETS):
+        # Twice the planned size, so that a slightly fuller task is not left with a small chunk at its end.
+        for chunk in in_chunks(batches, 2 * _CHUNK_BASKETS):
             codes = pc.unique(pc.list_flatten(chunk["items"])).sort()
             floor = max(1, math.ceil(chunk.num_rows * share))
             partners_of = None if wanted is None else _partner_lists(wanted, codes)

@@ -144,8 +144,8 @@ def _finest_width(shards: Shards, dimensions: int, max_cells: int) -> float:
     mixers = np.random.default_rng(0).integers(2**62, size=dimensions) * 2 + 1
 
     def hits(chunk: pa.Table) -> np.ndarray:
-        at = to_matrix(chunk["point"])
-        cells = (scrambled(np.floor(at / width).astype(np.int64) @ mixers) for width in widths)
+        coords = to_matrix(chunk["point"])
+        cells = (scrambled(np.floor(coords / width).astype(np.int64) @ mixers) for width in widths)
         return np.array([np.bincount(hashes % max_cells, minlength=max_cells) for hashes in cells])
 
     is_coarse_enough = (shards.total(hits) == 0).mean(axis=1) >= 1 / np.e

@@ -71,7 +71,7 @@ class Itemsets:
         holders = distinct.selectExpr(*by, "0L AS stem", "basket AS extensions", "weight", "0L AS all_baskets")
         levels = []
         while True:
-            extended = _frequent_extensions(holders, by, len(assortment.codes), min_support, min_baskets)
+            extended = _frequent_extensions(holders, by, assortment, min_support, min_baskets)
             level, growing = checkpoint_counted(extended, F.col("open") != 0)
             levels.append(level)
             if not growing:
@@ -199,16 +199,16 @@ def suggest_products(baskets: DataFrame, itemsets: Itemsets, min_lift: float = d
 
 
 def _frequent_extensions(
-    holders: DataFrame, by: Sequence[str], products: int, min_support: float, min_baskets: int
+    holders: DataFrame, by: Sequence[str], assortment: Assortment, min_support: float, min_baskets: int
 ) -> DataFrame:
     """Each frequent ``itemset`` that adds one of its holders' ``extensions`` to a ``stem``.
 
     A stem keeps one counter per product, so the pairs within a basket never become rows. ``open`` holds the later
     products that are frequent with the same stem; no other can extend the itemset to a frequent one.
     """
-    counters = ", ".join(f"sum(weight * bit_get(extensions, {place}))" for place in range(products))
     tallies = holders.groupBy(*by, "stem").agg(
-        F.expr(f"array({counters})").cast("array<bigint>").alias("tally"),
+        assortment.tally("extensions", "weight").alias("tally"),
+        # The empty stem's holders are all baskets; longer stems inherit that number.
         F.greatest(F.max("all_baskets"), F.sum("weight")).alias("all_baskets"),
     )
     support = as_fraction(min_support)

@@ -94,7 +94,8 @@ class Tiling:
 
     def with_tile(self, rows: DataFrame) -> DataFrame:
         """Add the ``tile`` in which each point resides."""
-        return rows.withColumn("tile", F.arrow_udf(lambda at: pa.array(self.locate(to_matrix(at))), "int")("point"))
+        tile_of = F.arrow_udf(lambda points: pa.array(self.locate(to_matrix(points))), "int")
+        return rows.withColumn("tile", tile_of("point"))
 
     def tightened(self, residents: DataFrame) -> tuple["Tiling", np.ndarray]:
         """The tiling with its boxes shrunk onto weighted residents, and the weight under each node."""

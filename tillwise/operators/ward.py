@@ -127,7 +127,7 @@ def nested_segments(points: Points, ks: Sequence[int] = (2, 3, 4), max_cells: in
         return points.rows.select("id", *[F.lit(1).alias(name) for name in names])
     summary = GridSummary.of(points.sharded(), points.dimensions, max_cells)
     count = len(summary.cells)
-    outcome = _merge_mutual(np.arange(count), summary.weights, summary.means, count, lambda at, _: np.inf)
+    outcome = _merge_mutual(np.arange(count), summary.weights, summary.means, count, lambda coords, _: np.inf)
     merges = outcome.drop_null().sort_by([("cost", "descending")])
     right, left = to_vector(merges["id"]), to_vector(merges["left_id"])
     cuts = [np.unique(lowest_linked(count, right[k - 1 :], left[k - 1 :]), return_inverse=True)[1] + 1 for k in ks]
@@ -152,14 +152,14 @@ def _merge_pass(clusters: Points, capacity: int, seed: int) -> DataFrame:
     room = 2 * max(capacity, clusters.count // tiling.size)
 
     def set_out(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        at, sizes = to_matrix(batch["point"]), to_vector(batch["weight"])
-        home = tiling.locate(at)
-        yield with_columns(batch, tile=home, threat=np.full(len(at), _RESIDENT))
+        coords, sizes = to_matrix(batch["point"]), to_vector(batch["weight"])
+        home = tiling.locate(coords)
+        yield with_columns(batch, tile=home, threat=np.full(len(coords), _RESIDENT))
 
         def is_threat(rows: np.ndarray, nodes: np.ndarray, gaps: np.ndarray) -> np.ndarray:
             return 2 * sizes[rows] * gaps**2 < horizons[nodes]
 
-        for rows, others, gaps in tiling.reach(at, is_threat, skip=home):
+        for rows, others, gaps in tiling.reach(coords, is_threat, skip=home):
             yield with_columns(batch.take(rows), tile=others, threat=2 * sizes[rows] * gaps**2)
 
     def merge(key: tuple, rows: pa.Table) -> pa.Table:
@@ -168,9 +168,9 @@ def _merge_pass(clusters: Points, capacity: int, seed: int) -> DataFrame:
         # If ghosts were turned away for lack of room, the horizon ends at the last one let in.
         horizon = horizons[tiling.size + tile] if len(threats) < room else max(threats[-1], 0)
 
-        def unseen_cost(at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        def unseen_cost(coords: np.ndarray, sizes: np.ndarray) -> np.ndarray:
             """A lower bound on the cost to any unseen cluster; the worst is a huge one or a single point."""
-            depth = tiling.depth_inside(at, tile)
+            depth = tiling.depth_inside(coords, tile)
             return 2 * np.minimum(sizes * depth**2, (depth + np.sqrt(horizon / 2)) ** 2 / (1 / sizes + 1))
 
         ids, sizes, means = to_vector(rows["id"]), to_vector(rows["weight"]), to_matrix(rows["point"])

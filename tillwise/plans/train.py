@@ -7,7 +7,7 @@ from tillwise import defaults
 from tillwise.models.contest import compare_classifiers, compare_regressors
 from tillwise.models.holdout import Holdout
 from tillwise.operators.bootstrap import accuracy_intervals, r2_intervals
-from tillwise.operators.metrics import classification_metrics, model_scores, regression_metrics
+from tillwise.operators.metrics import classification_metrics, fold_scores, model_scores, regression_metrics
 from tillwise.operators.profiling import rounded
 from tillwise.operators.roc import roc_auc, roc_curves
 from tillwise.plans.layout import Layout
@@ -39,6 +39,7 @@ def train_and_evaluate(spark: SparkSession, customers_path: str, output: str, se
             lasso_penalties=lambda: regression.penalty_search,
             lasso_coefficients=lambda: regression.lasso_selection,
             feature_importances=lambda: regression.importances,
+            fold_scores=lambda: rounded(fold_scores(log), REPORT_DECIMALS),
             roc_curves=lambda: roc_curves(log),
             regression_leaderboard=lambda: rounded(regression_metrics(log), REPORT_DECIMALS),
             classification_leaderboard=lambda: rounded(classification_metrics(log), REPORT_DECIMALS),

@@ -6,21 +6,36 @@ from tillwise.operators import bootstrap, metrics, roc
 from tillwise.sources.tables import read_table
 
 
+def fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model's score on each single fold and on its test rows, which shows a fold that misbehaves."""
+    return metrics.fold_scores(read_table(spark, data_dir, "prediction_log"))
+
+
+FOLD_SCORES_SQL = """
+    SELECT model, task, fold, count(*) AS customers,
+           CASE WHEN task = 'classification' THEN avg((prediction = label)::INT)
+                WHEN min(label) < max(label) THEN 1 - avg(error) / var_pop(label)
+                ELSE (avg(error) = 0)::INT END AS score,
+           if(task = 'regression', sqrt(avg(error)), NULL) AS rmse
+    FROM (SELECT *, pow(prediction - label, 2) AS error FROM prediction_log)
+    WHERE task IN ('regression', 'classification') GROUP BY model, task, fold
+"""
+_MODEL_SCORES_SQL = f"""
+    SELECT model, task, coalesce(max(customers) FILTER (fold IS NULL), 0) AS test_rows,
+           max(rmse) FILTER (fold IS NULL) AS test_rmse, max(score) FILTER (fold IS NULL) AS test_score,
+           avg(score) FILTER (fold IS NOT NULL) AS cv_mean, stddev_pop(score) FILTER (fold IS NOT NULL) AS cv_std
+    FROM ({FOLD_SCORES_SQL}) GROUP BY model, task
+"""
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regressor's test error, test fit and cross-validated fit."""
     return metrics.regression_metrics(read_table(spark, data_dir, "prediction_log"))
 
 
-REGRESSION_METRICS_SQL = """
-    WITH parts AS (
-        SELECT model, fold, count(*) AS n, avg(pow(prediction - label, 2)) AS error,
-               CASE WHEN min(label) < max(label) THEN 1 - error / var_pop(label) ELSE (error = 0)::INT END AS r2
-        FROM prediction_log WHERE task = 'regression' GROUP BY model, fold
-    )
-    SELECT model, coalesce(max(n) FILTER (fold IS NULL), 0) AS test_rows,
-           sqrt(max(error) FILTER (fold IS NULL)) AS test_rmse, max(r2) FILTER (fold IS NULL) AS test_r2,
-           avg(r2) FILTER (fold IS NOT NULL) AS cv_r2
-    FROM parts GROUP BY model
+REGRESSION_METRICS_SQL = f"""
+    SELECT model, test_rows, test_rmse, test_score AS test_r2, cv_mean AS cv_r2
+    FROM ({_MODEL_SCORES_SQL}) WHERE task = 'regression'
 """
 
 
@@ -29,15 +44,9 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_metrics(read_table(spark, data_dir, "prediction_log"))
 
 
-CLASSIFICATION_METRICS_SQL = """
-    WITH parts AS (
-        SELECT model, fold, count(*) AS n, avg((prediction = label)::INT) AS accuracy
-        FROM prediction_log WHERE task = 'classification' GROUP BY model, fold
-    )
-    SELECT model, coalesce(max(n) FILTER (fold IS NULL), 0) AS test_rows,
-           max(accuracy) FILTER (fold IS NULL) AS test_accuracy, avg(accuracy) FILTER (fold IS NOT NULL) AS cv_mean,
-           stddev_pop(accuracy) FILTER (fold IS NOT NULL) AS cv_std
-    FROM parts GROUP BY model
+CLASSIFICATION_METRICS_SQL = f"""
+    SELECT model, test_rows, test_score AS test_accuracy, cv_mean, cv_std
+    FROM ({_MODEL_SCORES_SQL}) WHERE task = 'classification'
 """
 
 _SCORED_SQL = "SELECT * FROM prediction_log WHERE task = 'classification' AND fold IS NULL AND score IS NOT NULL"

@@ -46,11 +46,18 @@ class ProductPairsStream(StreamJob):
 
     def _save(self, assortment: Assortment, changes: DataFrame, batch: int) -> None:
         grown = changes.groupBy("invoice").agg(F.bit_or("basket").alias("basket"), F.bit_or("added").alias("added"))
-        arrivals = assortment.each_product(grown, "added", "product")
         # A new product pairs with all older ones, and with the new ones below it so that no pair counts twice.
-        partners = assortment.each_product(arrivals, "(basket & ~added) | (added & (product - 1))", "partner")
-        completed = partners.groupBy(F.expr("product | partner").alias("pair")).agg(F.count("*").alias("baskets"))
+        partners = F.expr("(basket & ~added) | (added & (product - 1))")
         codes = assortment.names("pair")
-        named = completed.select(codes[0].alias("product_a"), codes[1].alias("product_b"), "baskets")
-        parts = named.unionByName(self._counts.latest(before=batch))
+        completed = (
+            assortment.each_product(grown, "added", "product")
+            .withColumn("partners", partners)
+            .groupBy("product")
+            .agg(assortment.tally("partners").alias("tally"))
+            .selectExpr("product", "posexplode(tally) AS (place, baskets)")
+            .where("baskets > 0")
+            .withColumn("pair", F.expr("product | shiftleft(1L, place)"))
+            .select(codes[0].alias("product_a"), codes[1].alias("product_b"), "baskets")
+        )
+        parts = completed.unionByName(self._counts.latest(before=batch))
         self._counts.write(parts.groupBy("product_a", "product_b").agg(F.sum("baskets").alias("baskets")), batch)

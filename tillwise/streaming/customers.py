@@ -35,7 +35,7 @@ class CustomerFeaturesStream(StreamJob):
 
 
 class CustomerScoresStream(StreamJob):
-    """Appends a segment and a spend prediction for each arriving customer, from a saved ``CustomerScorer``."""
+    """Appends a segment and a spend prediction for each arriving customer, from a saved scorer."""
 
     def start(self, scorer_path: str) -> StreamingQuery:
         return self.append(CustomerScorer.load(self.spark, scorer_path).score(self.arrivals(CUSTOMER_FEATURES)))
