@@ -12,6 +12,7 @@ from tests.helpers import assert_matches_sql, assert_same_rows, run_sql
 from tests.made_up import EXPORT_RECORDS
 from tillwise.cli import main
 from tillwise.plans import workflow
+from tillwise.plans.layout import Layout
 from tillwise.plans.refresh import MatrixStore
 from tillwise.queries import baskets, customers, ledger
 from tillwise.sources.exports import HEADER
@@ -34,7 +35,7 @@ def finished_run(spark, folders, tmp_path_factory) -> tuple[Path, list[str]]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
         patch.setattr(workflow, "segment_and_mine", fail)
         main(["run", source, str(output)])
-    return output, workflow.run_stages(spark, source, str(output))
+    return output, workflow.run_stages(spark, source, Layout(str(output)))
 
 
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(finished_run):
@@ -76,7 +77,8 @@ def test_stage_three_reports_what_its_saved_predictions_show(spark, finished_run
     output = finished_run[0]
     report, predictions = saved(output / "reports/model_report"), saved(output / "test_predictions")
     count = len(saved(output / "customer_matrix"))
-    assert len(report) == 7 and workflow.segmented_predictions(spark, str(output)).count() == len(predictions)
+    assert len(report) == 7
+    assert workflow.segmented_predictions(spark, Layout(str(output))).count() == len(predictions)
     for row in report.itertuples():
         own = predictions[predictions.model == row.model]
         assert row.test_rows == len(own) == -(-count // 5) == count - row.train_rows
@@ -96,10 +98,10 @@ def test_a_missing_input_stops_a_stage_with_a_clear_message(spark, tmp_path, cap
     assert "segmented_customers" in capsys.readouterr().err
 
 
-def test_stage_one_reads_raw_exports_at_any_cutoff(spark, tmp_path):
+def test_stage_one_reads_raw_exports_at_any_cutoff_and_can_save_parquet(spark, tmp_path):
     (tmp_path / "export.csv").write_text("\n".join([HEADER, *EXPORT_RECORDS]))
-    main(["prepare", str(tmp_path / "export.csv"), str(tmp_path / "out"), "--cutoff", "2011-08-01"])
-    matrix = saved(tmp_path / "out/customer_matrix")
+    main(["prepare", str(tmp_path / "export.csv"), str(tmp_path / "out"), "--cutoff", "2011-08-01", "--parquet"])
+    matrix = pd.read_parquet(tmp_path / "out/customer_matrix.parquet")
     assert matrix[["customer_id", "frequency", "total_spent", "future_spent"]].to_numpy().tolist() == [[7, 2, 6, 12.5]]
 
 

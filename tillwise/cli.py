@@ -1,5 +1,6 @@
 """The command line: ``python -m tillwise <command>``, or the same through ``spark-submit``."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -33,12 +34,26 @@ _STREAMS = {
     "product-pairs": ProductPairsStream,
     "customer-scores": CustomerScoresStream,
 }
+_PATHS = {
+    "exports": "folder of headed CSV exports",
+    "source": "folder of headed CSV exports, or a .parquet ledger",
+    "ledger": "raw invoice lines (.parquet)",
+    "feed": "invoice lines with line_id and sent_at (.parquet)",
+    "matrix": "customer matrix of stage one",
+    "sales": "clean lines of stage one",
+    "customers": "labelled customers of stage two",
+    "scorer": "file written by fit-scorer",
+    "inbox": "folder in which files arrive",
+    "output": "where the results go",
+}
 _SHOWN_ROWS = 10
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillwise").setLevel(logging.INFO)
     try:
         result = args.run(build_session(f"tillwise {args.command}"), args)
     except MissingInputError as error:
@@ -47,6 +62,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(_SHOWN_ROWS, truncate=False)
 
 
+def _layout(args: Namespace) -> Layout:
+    return Layout(args.output, args.parquet)
+
+
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check CSV exports without loading them."""
     return validate_exports(spark, args.exports, args.output)
@@ -54,23 +73,23 @@ def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _prepare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage one: profile and clean the raw lines, and build the customer matrix."""
-    return first_customers(prepare_customers(spark, args.source, args.output, args.cutoff))
+    return first_customers(prepare_customers(spark, args.source, _layout(args), args.cutoff))
 
 
 def _segment(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage two: segment the customers and mine basket rules."""
-    return first_customers(segment_and_mine(spark, args.matrix, args.sales, args.output, args.segments, args.radius))
+    return first_customers(segment_and_mine(spark, args.matrix, args.sales, _layout(args), args.segments, args.radius))
 
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage three: fit and evaluate the seven models."""
-    return train_and_evaluate(spark, args.customers, args.output, args.seed).orderBy("task", "model")
+    return train_and_evaluate(spark, args.customers, _layout(args), args.seed).orderBy("task", "model")
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """All three stages; a stopped run goes on where it was."""
-    run_stages(spark, args.source, args.output, args.cutoff, args.start_at)
-    return spark.read.csv(Layout(args.output).report("model_report"), header=True).orderBy("task", "model")
+    run_stages(spark, args.source, _layout(args), args.cutoff, args.start_at)
+    return spark.read.csv(_layout(args).report("model_report"), header=True).orderBy("task", "model")
 
 
 def _create_matrix(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -104,20 +123,6 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.read()
 
 
-_PATHS = {
-    "exports": "folder of headed CSV exports",
-    "source": "folder of headed CSV exports, or a .parquet ledger",
-    "ledger": "raw invoice lines (.parquet)",
-    "feed": "invoice lines with line_id and sent_at (.parquet)",
-    "matrix": "customer matrix of stage one",
-    "sales": "clean lines of stage one",
-    "customers": "labelled customers of stage two",
-    "scorer": "file written by fit-scorer",
-    "inbox": "folder in which files arrive",
-    "output": "where the results go",
-}
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillwise", description="Customer analytics for retail invoice ledgers.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -129,20 +134,24 @@ def _parser() -> ArgumentParser:
             command.add_argument(path, help=_PATHS[path])
         return command
 
-    cutoff = {"type": date.fromisoformat, "default": defaults.CUTOFF, "help": "first day of the spend to predict"}
     add("validate", _validate, "exports")
-    add("prepare", _prepare, "source").add_argument("--cutoff", **cutoff)
+    prepare = add("prepare", _prepare, "source")
     segment = add("segment", _segment, "matrix", "sales")
-    segment.add_argument("--segments", type=int, default=defaults.SEGMENTS, help="number of clusters")
-    segment.add_argument("--radius", type=float, default=defaults.DBSCAN_RADIUS, help="DBSCAN radius, in z-scores")
-    add("train", _train, "customers").add_argument("--seed", type=int, default=defaults.SEED)
+    train = add("train", _train, "customers")
     run = add("run", _run, "source")
-    run.add_argument("--cutoff", **cutoff)
-    run.add_argument("--start-at", choices=STAGES, help="first stage to run")
-    add("create-matrix", _create_matrix, "ledger").add_argument("--cutoff", **cutoff)
+    create = add("create-matrix", _create_matrix, "ledger")
     add("refresh-matrix", _refresh_matrix, "feed")
     add("fit-scorer", _fit_scorer, "customers")
 
+    segment.add_argument("--segments", type=int, default=defaults.SEGMENTS, help="number of clusters")
+    segment.add_argument("--radius", type=float, default=defaults.DBSCAN_RADIUS, help="DBSCAN radius, in z-scores")
+    train.add_argument("--seed", type=int, default=defaults.SEED, help="seed of the split, the folds and the models")
+    run.add_argument("--start-at", choices=STAGES, help="first stage to run")
+    for command in (prepare, run, create):
+        command.add_argument("--cutoff", type=date.fromisoformat, default=defaults.CUTOFF, help="first day to predict")
+    for command in (prepare, segment, train, run):
+        command.add_argument("--parquet", action="store_true", help="save the tables as Parquet instead of CSV")
+
     side_inputs = {ProductPairsStream: ["ledger"], CustomerScoresStream: ["scorer"]}
     for name, job in _STREAMS.items():
         stream = add(f"stream-{name}", _stream, *side_inputs.get(job, []), "inbox", summary=job.__doc__.splitlines()[0])

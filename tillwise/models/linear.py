@@ -4,6 +4,7 @@ Least squares sees the data only through sums of products. One scan gathers thos
 fold is then fitted and scored from a matrix that is as small as the number of features.
 """
 
+import logging
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -23,6 +24,8 @@ RETAINED_ABOVE = 1e-6
 
 _NEGLIGIBLE = 1e-13
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -110,6 +113,8 @@ def fit_lassos(problems: Sequence[tuple[Moments, float]]) -> list[LinearModel]:
             weights[:, axis] = (pull - np.clip(pull, -alphas, alphas)) / variances[:, axis]
         if np.abs(weights - before).max() < _NEGLIGIBLE:
             break
+    else:
+        _log.warning("Lasso weights still move by %.1e after %d sweeps", np.abs(weights - before).max(), MAX_SWEEPS)
     return [moments.with_intercept(found) for (moments, _), found in zip(problems, weights)]
 
 

@@ -4,6 +4,7 @@ The decision function is spanned by the kernels of a bounded set of landmarks (W
 fitted to all rows by Newton steps on a slightly smoothed hinge loss (Chapelle, 2007), one pass per step.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,8 @@ _FIRST_DAMPING = 0.3
 _CONVERGED = 5e-4
 _BLOCK_ROWS = 1024
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class KernelSvm:
@@ -62,6 +65,8 @@ class KernelSvm:
             trials = np.array([searches[place].trial for place in going])
             for place, totals in zip(going, _hinge_totals(shards, anchors, gamma, trials, fits[going], _KNEE)):
                 searches[place].advance(*totals)
+        else:
+            _log.warning("The support vector machine has not converged after %d steps", MAX_STEPS)
         return cls(anchors, gamma, np.array([search.best for search in searches]))
 
     def predictions(self, rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ MLlib fits one start at a time, which makes a sweep thousands of jobs long. Here
 bounded grid summary of all points, and then all of them share each Lloyd pass over the full table.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ _HOPELESS_LAG = 0.005
 
 _SWEEP = "k int, inertia double, silhouette double, centers array<array<double>>"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class _Start:
@@ -107,6 +110,8 @@ def _best_starts(shards: Shards, summary: GridSummary, ks: Sequence[int], starts
         moving = [run for run in moving if run.inertia <= best[len(run.centers)].inertia * (1 + _HOPELESS_LAG)]
         if not moving:
             break
+    else:
+        _log.warning("K-means has not settled after %d passes", MAX_PASSES)
     return [best[k] for k in ks]
 
 

@@ -8,6 +8,7 @@ A cluster is named by its lowest id. The *cost* of a merge is its squared height
 ``2ab / (a + b)`` times the squared distance between their means. Ties go to the lowest ids.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -45,6 +46,8 @@ _RESIDENT = -1.0
 _OUTCOME = "id bigint, weight bigint, point array<double>, cost double, left_id bigint, left_size bigint"
 _LEVELS = "right_id bigint, left_id bigint, depth int, height double, customers bigint, group_id bigint"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class WardTree:
@@ -65,6 +68,7 @@ class WardTree:
             outcome, left = checkpoint_counted(_merge_pass(clusters, capacity, len(outcomes)), F.isnull("left_id"))
             if left > (1 - _MIN_PROGRESS) * clusters.count:
                 capacity = min(2 * capacity, _MAX_TILE_GROWTH * tile_rows)
+            _log.info("Ward pass %d leaves %d of %d clusters", len(outcomes), left, clusters.count)
             outcomes.append(outcome)
             clusters = Points(outcome.where("left_id IS NULL").drop("left_id", "left_size"), left, points.dimensions)
         absorbed = reduce(DataFrame.union, outcomes).where("left_id IS NOT NULL")

@@ -12,23 +12,26 @@ from tillwise.sources.stage_tables import write_stage_table
 
 @dataclass(frozen=True)
 class Layout:
+    """Reports are headed CSV. So are the tables, unless ``parquet`` is set, which suits a large ledger better."""
+
     root: str
+    parquet: bool = False
 
     @property
     def clean_lines(self) -> str:
-        return f"{self.root}/clean_lines"
+        return self._table("clean_lines")
 
     @property
     def customer_matrix(self) -> str:
-        return f"{self.root}/customer_matrix"
+        return self._table("customer_matrix")
 
     @property
     def segmented_customers(self) -> str:
-        return f"{self.root}/segmented_customers"
+        return self._table("segmented_customers")
 
     @property
     def test_predictions(self) -> str:
-        return f"{self.root}/test_predictions"
+        return self._table("test_predictions")
 
     @property
     def progress(self) -> str:
@@ -44,3 +47,6 @@ class Layout:
             write_stage_table(reports[name](), self.report(name))
 
         run_together(spark, *[partial(write, name) for name in reports])
+
+    def _table(self, name: str) -> str:
+        return f"{self.root}/{name}.parquet" if self.parquet else f"{self.root}/{name}"

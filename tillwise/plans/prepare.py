@@ -13,21 +13,20 @@ from tillwise.plans.layout import Layout
 from tillwise.runtime import run_together
 from tillwise.schemas import CUSTOMER_MATRIX, INVOICE_LINES, SALES_LINES
 from tillwise.sources.exports import ingest_exports
-from tillwise.sources.stage_tables import is_parquet, read_input, read_stage_table, write_stage_table
+from tillwise.sources.stage_tables import is_parquet, read_input, write_output
 
 
-def prepare_customers(spark: SparkSession, source: str, output: str, cutoff: date = defaults.CUTOFF) -> DataFrame:
+def prepare_customers(spark: SparkSession, source: str, layout: Layout, cutoff: date = defaults.CUTOFF) -> DataFrame:
     """Run the stage and return the saved customer matrix.
 
     ``source`` is a folder of raw CSV exports, whose unreadable records go to a quarantine, or a Parquet ledger.
     """
-    layout = Layout(output)
     if is_parquet(source):
         lines = read_input(spark, source, INVOICE_LINES)
     else:
-        lines = ingest_exports(spark, source, output).drop("file")
+        lines = ingest_exports(spark, source, layout.root).drop("file")
     run_together(spark, lambda: list(write_tables(lines, layout, cutoff)), lambda: _describe(lines, layout, cutoff))
-    matrix = read_stage_table(spark, layout.customer_matrix, CUSTOMER_MATRIX)
+    matrix = read_input(spark, layout.customer_matrix, CUSTOMER_MATRIX)
     layout.write_reports(spark, first_customers=lambda: profiling.first_customers(matrix))
     return matrix
 
@@ -38,9 +37,9 @@ def write_tables(lines: DataFrame, layout: Layout, cutoff: date) -> Iterator[str
     Both derive from the raw lines alone, so a run never depends on what an interrupted one left behind.
     """
     sales = clean_sales(lines)
-    write_stage_table(sales, layout.clean_lines)
+    write_output(sales, layout.clean_lines)
     yield layout.clean_lines
-    write_stage_table(features.customer_matrix(sales, cutoff), layout.customer_matrix)
+    write_output(features.customer_matrix(sales, cutoff), layout.customer_matrix)
     yield layout.customer_matrix
 
 
@@ -55,8 +54,8 @@ def control_totals(spark: SparkSession, layout: Layout) -> DataFrame:
             F.coalesce(F.sum(amount), F.lit(0.0)).alias("control_total"),
         )
 
-    lines = read_stage_table(spark, layout.clean_lines, SALES_LINES)
-    matrix = read_stage_table(spark, layout.customer_matrix, CUSTOMER_MATRIX)
+    lines = read_input(spark, layout.clean_lines, SALES_LINES)
+    matrix = read_input(spark, layout.customer_matrix, CUSTOMER_MATRIX)
     return totals("clean_lines", lines, "line_total").union(totals("customer_matrix", matrix, "future_spent"))
 
 

@@ -16,14 +16,14 @@ from tillwise.operators.ward import WardTree
 from tillwise.plans.layout import Layout
 from tillwise.runtime import run_together
 from tillwise.schemas import CUSTOMER_MATRIX, SALES_LINES, SEGMENT_LABELS, SEGMENTED_CUSTOMERS
-from tillwise.sources.stage_tables import read_input, read_stage_table, write_stage_table
+from tillwise.sources.stage_tables import read_input, write_output
 
 
 def segment_and_mine(
     spark: SparkSession,
     matrix_path: str,
     sales_path: str,
-    output: str,
+    layout: Layout,
     k: int = defaults.SEGMENTS,
     radius: float = defaults.DBSCAN_RADIUS,
 ) -> DataFrame:
@@ -31,7 +31,6 @@ def segment_and_mine(
 
     The sweep and the distance curve are there to help a person choose ``k`` and ``radius``; they set neither.
     """
-    layout = Layout(output)
     matrix, sales = read_input(spark, matrix_path, CUSTOMER_MATRIX), read_input(spark, sales_path, SALES_LINES)
     scaled = Points.standardized(matrix)
     points = scaled.saved(scaled.rows)
@@ -65,9 +64,9 @@ def _segment(matrix: DataFrame, points: Points, layout: Layout, k: int, radius:
     }
     for method, labels in zip(methods, run_together(spark, *methods.values())):
         matrix = matrix.join(labels.select("id", "cluster").toDF("customer_id", SEGMENT_LABELS[method]), "customer_id")
-    write_stage_table(matrix, layout.segmented_customers)
+    write_output(matrix, layout.segmented_customers)
 
-    segmented = read_stage_table(spark, layout.segmented_customers, SEGMENTED_CUSTOMERS)
+    segmented = read_input(spark, layout.segmented_customers, SEGMENTED_CUSTOMERS)
     layout.write_reports(
         spark,
         cluster_profiles=lambda: rounded(segments.cluster_profiles(segmented), 2),

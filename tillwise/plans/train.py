@@ -13,17 +13,18 @@ from tillwise.operators.roc import roc_auc, roc_curves
 from tillwise.plans.layout import Layout
 from tillwise.runtime import checkpoint, run_together, write_through
 from tillwise.schemas import SEGMENTED_CUSTOMERS
-from tillwise.sources.stage_tables import read_input, write_stage_table
+from tillwise.sources.stage_tables import read_input, write_output
 
 REPORT_DECIMALS = 4
 
 
-def train_and_evaluate(spark: SparkSession, customers_path: str, output: str, seed: int = defaults.SEED) -> DataFrame:
+def train_and_evaluate(
+    spark: SparkSession, customers_path: str, layout: Layout, seed: int = defaults.SEED
+) -> DataFrame:
     """Run the stage and return one unrounded row of scores per model.
 
     Both targets share one split, and every figure is computed from the same log as the saved predictions.
     """
-    layout = Layout(output)
     holdout = Holdout.of(read_input(spark, customers_path, SEGMENTED_CUSTOMERS), seed=seed)
     regression, classified = run_together(
         spark, lambda: compare_regressors(holdout), lambda: compare_classifiers(holdout)
@@ -33,7 +34,7 @@ def train_and_evaluate(spark: SparkSession, customers_path: str, output: str, se
     summary, *_ = run_together(
         spark,
         lambda: _summarize(log, holdout.scaler.rows),
-        lambda: write_stage_table(log.where(F.isnull("fold")), layout.test_predictions),
+        lambda: write_output(log.where(F.isnull("fold")), layout.test_predictions),
         lambda: layout.write_reports(
             spark,
             lasso_penalties=lambda: regression.penalty_search,

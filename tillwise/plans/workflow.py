@@ -1,6 +1,7 @@
 """The three stages in order, linked only by their saved tables, and resumable after a stop."""
 
 import json
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,31 +13,33 @@ from tillwise.plans.segment import segment_and_mine
 from tillwise.plans.train import train_and_evaluate
 from tillwise.schemas import PREDICTION_LOG, SEGMENTED_CUSTOMERS
 from tillwise.sources.files import is_complete, read_marker, write_marker
-from tillwise.sources.stage_tables import MissingInputError, read_stage_table
+from tillwise.sources.stage_tables import MissingInputError, read_input
 
 STAGES = ("prepare", "segment", "train")
 
+_log = logging.getLogger(__name__)
+
 
 def run_stages(
-    spark: SparkSession, source: str, output: str, cutoff: date = defaults.CUTOFF, start_at: str | None = None
+    spark: SparkSession, source: str, layout: Layout, cutoff: date = defaults.CUTOFF, start_at: str | None = None
 ) -> list[str]:
     """Run the stages from ``start_at`` on, and return the names of those that ran.
 
-    Without ``start_at``, a stopped run of the same source and cutoff goes on after its last finished stage.
+    Without ``start_at``, a stopped run with the same settings goes on after its last finished stage.
     Any other run starts from the beginning.
     """
     if start_at not in (None, *STAGES):
         raise ValueError(f"There is no stage {start_at!r}; choose one of {', '.join(STAGES)}.")
-    layout, settings = Layout(output), {"source": source, "cutoff": cutoff.isoformat()}
+    settings = {"source": source, "cutoff": cutoff.isoformat(), "parquet": layout.parquet}
     inputs = {
         "prepare": [],
         "segment": [layout.customer_matrix, layout.clean_lines],
         "train": [layout.segmented_customers],
     }
     jobs = {
-        "prepare": lambda: prepare_customers(spark, source, output, cutoff),
-        "segment": lambda: segment_and_mine(spark, *inputs["segment"], output),
-        "train": lambda: train_and_evaluate(spark, *inputs["train"], output),
+        "prepare": lambda: prepare_customers(spark, source, layout, cutoff),
+        "segment": lambda: segment_and_mine(spark, *inputs["segment"], layout),
+        "train": lambda: train_and_evaluate(spark, *inputs["train"], layout),
     }
 
     pending = STAGES[STAGES.index(start_at or _unfinished_stage(spark, layout, settings) or STAGES[0]) :]
@@ -45,21 +48,21 @@ def run_stages(
             if not is_complete(spark, folder):
                 raise MissingInputError(f"Stage {stage!r} needs a complete table at {folder}; start earlier.")
         write_marker(spark, layout.progress, json.dumps({"settings": settings, "running": stage}))
+        _log.info("Running stage %s", stage)
         jobs[stage]()
     write_marker(spark, layout.progress, json.dumps({"settings": settings, "running": None}))
     return list(pending)
 
 
-def segmented_predictions(spark: SparkSession, output: str) -> DataFrame:
+def segmented_predictions(spark: SparkSession, layout: Layout) -> DataFrame:
     """The saved test predictions of a finished run, beside each customer's density and Ward segments."""
-    layout = Layout(output)
-    predictions = read_stage_table(spark, layout.test_predictions, PREDICTION_LOG)
-    customers = read_stage_table(spark, layout.segmented_customers, SEGMENTED_CUSTOMERS)
+    predictions = read_input(spark, layout.test_predictions, PREDICTION_LOG)
+    customers = read_input(spark, layout.segmented_customers, SEGMENTED_CUSTOMERS)
     columns = ("model", "customer_id", "dbscan_cluster", "hier_cluster", "label", "prediction", "score")
     return predictions.join(customers, "customer_id").select(*columns)
 
 
-def _unfinished_stage(spark: SparkSession, layout: Layout, settings: dict[str, str]) -> str | None:
+def _unfinished_stage(spark: SparkSession, layout: Layout, settings: dict[str, object]) -> str | None:
     try:
         progress = json.loads(read_marker(spark, layout.progress))
     except json.JSONDecodeError:

@@ -70,11 +70,12 @@ CONTROL_TOTALS_SQL = f"""
 
 def train_and_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage three on the labelled customers; returns the scores of all seven models."""
-    return train_and_evaluate(spark, table_path(data_dir, "customer_segmented"), new_workspace(spark, "train"))
+    layout = Layout(new_workspace(spark, "train"))
+    return train_and_evaluate(spark, table_path(data_dir, "customer_segmented"), layout)
 
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three stages on the raw ledger; returns the test predictions of all seven models."""
-    output = new_workspace(spark, "stages")
-    run_stages(spark, table_path(data_dir, "invoice_lines"), output)
-    return segmented_predictions(spark, output)
+    layout = Layout(new_workspace(spark, "stages"), parquet=True)
+    run_stages(spark, table_path(data_dir, "invoice_lines"), layout)
+    return segmented_predictions(spark, layout)

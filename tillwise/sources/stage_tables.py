@@ -1,4 +1,4 @@
-"""Headed CSV folders in which one stage hands a table to the next without loss."""
+"""Folders of headed CSV, or of Parquet, in which one stage hands a table to the next without loss."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -45,6 +45,14 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def write_output(rows: DataFrame, path: str) -> None:
+    """Replace a job's output: Parquet if the path ends in ``.parquet``, else a stage table."""
+    if is_parquet(path):
+        rows.write.mode("overwrite").parquet(path)
+    else:
+        write_stage_table(rows, path)
+
+
 def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load a job's input: Parquet if the path ends in ``.parquet``, else a stage table."""
     if not is_parquet(path):
