@@ -32,6 +32,9 @@ LEARNING_RATE = 1e-3
 _DECAYS = (0.9, 0.999)
 _WEIGHT_DECAY = 5e-7
 
+# Averaging n shards cuts the noise of a step by the root of n, so steps may be longer by as much, up to a limit.
+_MAX_RATE_GAIN = 3
+
 # Large shards take larger batches rather than more steps, so that they do not drift apart between averages.
 _MIN_BATCH_ROWS = 32
 _MAX_LOCAL_STEPS = 128
@@ -60,7 +63,9 @@ class Network:
         # A fit's state is its weights and Adam's two running moments.
         start = _initial_weights(sizes, np.random.default_rng(seed))
         states = np.tile([start, 0 * start, 0 * start], (len(fits), 1, 1))
-        best, history, stalls = states[:, 0].copy(), tuple([] for _ in fits), np.zeros(len(fits), int)
+        best = states[:, 0].copy()
+        history = tuple([] for _ in fits)
+        stalls = np.zeros(len(fits), int)
         for done in range(max_passes):
             active = np.flatnonzero(stalls <= PATIENCE)
             if not len(active):
@@ -93,6 +98,7 @@ def _train_pass(
     shards: Shards, sizes: tuple[int, ...], states: np.ndarray, fits: np.ndarray, done: int, seed: int
 ) -> list[tuple[float, np.ndarray]]:
     """For each fit, the validation accuracy of its state and its state after one more pass."""
+    rate = LEARNING_RATE * min(shards.tasks**0.5, _MAX_RATE_GAIN)
 
     def train(chunk: pa.Table) -> np.ndarray:
         points, labels = to_matrix(chunk["point"]), to_vector(chunk["label"])
@@ -102,7 +108,7 @@ def _train_pass(
             log_odds = _activations(_layers(sizes, state[0]), points[seen & held_back])[-1][:, 0]
             correct = (log_odds > 0) == labels[seen & held_back]
             order = np.random.default_rng([seed, done]).permutation(np.flatnonzero(seen & ~held_back))
-            _adam(sizes, state, points[order], labels[order], done)
+            _adam(sizes, state, points[order], labels[order], rate, done)
             outcomes.append(np.concatenate([[correct.sum(), len(correct), len(order)], state.ravel() * len(order)]))
         return np.array(outcomes)
 
@@ -113,9 +119,12 @@ def _train_pass(
     ]
 
 
-def _adam(sizes: tuple[int, ...], state: np.ndarray, points: np.ndarray, labels: np.ndarray, done: int) -> None:
-    """Advance ``state`` in place by one sweep of minibatch steps on the log loss."""
-    (weights, mean, square), gradient = state, np.empty(state.shape[1])
+def _adam(
+    sizes: tuple[int, ...], state: np.ndarray, points: np.ndarray, labels: np.ndarray, rate: float, done: int
+) -> None:
+    """Advance ``state``, which has had ``done`` sweeps, in place by another sweep of steps on the log loss."""
+    weights, mean, square = state
+    gradient = np.empty_like(weights)
     layers, slopes = _layers(sizes, weights), _layers(sizes, gradient)
     batch = max(_MIN_BATCH_ROWS, -(-len(points) // _MAX_LOCAL_STEPS))
     starts = range(0, len(points), batch)
@@ -127,8 +136,8 @@ def _adam(sizes: tuple[int, ...], state: np.ndarray, points: np.ndarray, labels:
             error = error @ matrix.T * (values > 0)
         mean += (1 - _DECAYS[0]) * (gradient - mean)
         square += (1 - _DECAYS[1]) * (gradient**2 - square)
-        rate = LEARNING_RATE * np.sqrt(1 - _DECAYS[1] ** step) / (1 - _DECAYS[0] ** step)
-        weights -= rate * mean / (np.sqrt(square) + 1e-8)
+        warm_up = np.sqrt(1 - _DECAYS[1] ** step) / (1 - _DECAYS[0] ** step)
+        weights -= rate * warm_up * mean / (np.sqrt(square) + 1e-8)
 
 
 def _layers(sizes: tuple[int, ...], flat: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -10,6 +10,7 @@ In a dense mass the neighbor graph is nearly complete, so it is never built:
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +87,7 @@ def snapped_dbscan(
     """
     width = radius * slack / 2 / points.dimensions**0.5
     center = F.transform(grid_cell(points.dimensions, width), lambda cell: (cell + 0.5) * width)
-    snapped = Points(points.rows.withColumn("point", center), points.count, points.dimensions)
+    snapped = replace(points, rows=points.rows.withColumn("point", center))
     return dbscan(snapped, radius * (1 + slack / 2), min_points).drop("is_core")
 
 

@@ -113,9 +113,8 @@ def future_spend(sales: DataFrame, cutoff: date = defaults.CUTOFF) -> DataFrame:
 def returning_customers(sales: DataFrame, cutoff: date = defaults.CUTOFF) -> DataFrame:
     """Features, ``future_spent`` and its logarithm for the customers who bought in both periods."""
     past = is_before(cutoff)
-    totals = sales.where(is_dated()).groupBy("customer_id").agg(
-        *line_totals(past), F.count_distinct(F.when(past, F.col("invoice"))).alias("frequency"), future_total(cutoff)
-    )
+    frequency = F.count_distinct(F.when(past, F.col("invoice"))).alias("frequency")
+    totals = sales.where(is_dated()).groupBy("customer_id").agg(*line_totals(past), frequency, future_total(cutoff))
     return returning_from_totals(totals.join(_product_counts(sales.where(past)), "customer_id"))
 
 

@@ -6,7 +6,7 @@ bounded grid summary of all points, and then all of them share each Lloyd pass o
 
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +93,7 @@ def kmeans_sweep(
     schema = extended(shards.rows, "labels array<int>, errors array<double>")
     labelled = checkpoint(shards.rows.mapInArrow(each_batch(assign), schema))
     inertias = labelled.selectExpr(*[f"sum(errors[{place}])" for place in range(len(ks))]).first()
-    scores = Silhouettes(Points(labelled, points.count, points.dimensions)).estimated(seed=seed).collect()
+    scores = Silhouettes(replace(points, rows=labelled)).estimated(seed=seed).collect()
     silhouettes = [row.silhouette for row in sorted(scores)]
     return small_table(spark, zip(ks, inertias, silhouettes, [found.tolist() for found in centers]), _SWEEP)
 
@@ -120,6 +120,7 @@ def _lloyd_pass(shards: Shards, runs: list[_Start], is_first: bool) -> list[_Sta
     steps = [(run.centers, run.means) for run in runs]
 
     def cluster_totals(chunk: pa.Table) -> np.ndarray:
+        """A row per cluster of each run: newcomers, members, and the sums of their squares and coordinates."""
         coords = to_matrix(chunk["point"])
         amounts = np.vstack([np.ones(len(coords)), np.einsum("ij,ij->i", coords, coords), coords.T])
         totals = []
@@ -128,9 +129,10 @@ def _lloyd_pass(shards: Shards, runs: list[_Start], is_first: bool) -> list[_Sta
             totals.append(_sum_by_label(labels, [labels != _nearest(coords, before), *amounts], len(centers)))
         return np.vstack(totals)
 
-    moving = []
-    for run, totals in zip(runs, np.split(shards.total(cluster_totals), np.cumsum([len(r.means) for r in runs]))):
-        (moved, sizes, squares), sums = totals.T[:3], totals[:, 3:]
+    moving, ends = [], np.cumsum([len(run.means) for run in runs])
+    for run, totals in zip(runs, np.split(shards.total(cluster_totals), ends)):
+        moved, sizes, squares = totals.T[:3]
+        sums = totals[:, 3:]
         run.centers, run.means = run.means, _means(sums, sizes, run.means)
         run.inertia = max(0.0, squares.sum() - (sums * run.means).sum())
         run.has_empty_cluster = not sizes.all()

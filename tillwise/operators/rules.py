@@ -23,6 +23,7 @@ from tillwise.runtime import broadcast_if_small, checkpoint, checkpoint_counted,
 _SIDES = ("antecedent", "consequent")
 _MEASURES = ("support", "confidence", "lift")
 
+# All subsets of ``itemset``: each of its products in turn doubles the list.
 _SUBSETS = """
     aggregate(
         filter(sequence(0, 62), place -> bit_get(itemset, place) = 1),
@@ -113,7 +114,7 @@ class Itemsets:
         sizes = self.sizes(min_lift).first().asDict()
         strength = {"strength": ratio_sort_key(*exact_lift())}
         rules = self.rule_counts(min_lift).withColumns(self.named_sides() | rule_measures() | strength)
-        return top_ranked(rules, [F.desc("strength"), "antecedent", "consequent", *self.by], limit).select(
+        return top_ranked(rules, [F.desc("strength"), *_SIDES, *self.by], limit).select(
             "rank",
             *self.by,
             *_SIDES,

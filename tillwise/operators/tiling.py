@@ -77,6 +77,7 @@ class Tiling:
         for node in range(1, size):
             inside = members.pop(node)
             if count := len(inside):
+                # The axis along which the middle is widest leaves the fewest points close to the cut.
                 ordered = np.sort(inside, axis=0)
                 split_axis[node] = np.argmax(ordered[count * 7 // 10] - ordered[count * 3 // 10])
                 split_at[node] = ordered[[max(count // 2 - 1, 0), count // 2], split_axis[node]].mean()
@@ -122,10 +123,12 @@ class Tiling:
         return nodes
 
     def turn(self, points: np.ndarray) -> np.ndarray:
+        """The points' coordinates along the tiling's axes."""
         # Not a matrix product, whose rounding may depend on the batch in which a point arrives.
         return sum(points[:, [axis]] * self.axes[axis] for axis in range(len(self.axes)))
 
     def locate(self, points: np.ndarray) -> np.ndarray:
+        """The tile of each point."""
         turned, rows, nodes = self.turn(points), np.arange(len(points)), np.ones(len(points), np.int32)
         for _ in range(self.size.bit_length() - 1):
             nodes = 2 * nodes + (turned[rows, self.split_axis[nodes]] >= self.split_at[nodes])

@@ -61,7 +61,8 @@ class WardTree:
     def build(cls, points: Points, tile_rows: int = TILE_ROWS) -> "WardTree":
         leaves = points.distinct()
         clusters = replace(leaves, rows=leaves.rows.selectExpr("id", "weight", "point", "0D AS cost"))
-        outcomes, capacity = [small_table(points.rows.sparkSession, [], _OUTCOME)], tile_rows
+        outcomes = [small_table(points.rows.sparkSession, [], _OUTCOME)]
+        capacity = tile_rows
         while clusters.count > 1:
             if len(outcomes) > _MAX_PASSES:
                 raise RuntimeError(f"{clusters.count} clusters are left after {_MAX_PASSES} passes; raise tile_rows.")
@@ -95,7 +96,9 @@ class WardTree:
         self, depth: int = defaults.DENDROGRAM_DEPTH, group_height: float = defaults.DENDROGRAM_GROUP_HEIGHT
     ) -> DataFrame:
         """The merges down to ``depth``, with the ``group_id`` of their topmost ancestor below ``group_height``."""
-        merges, rows, with_copies = checkpoint(self.merges), [], False
+        # Merges of equal points need a sort, so they are added only if the walk gets down to one.
+        merges, with_copies = checkpoint(self.merges), False
+        rows = []
         # A cluster is identified by its name and size; each maps to the group that it inherits.
         wanted = {(self.leaves.rows.agg(F.min("id")).first()[0], self.points.count): None}
         for level in range(depth + 1):
@@ -131,7 +134,7 @@ def nested_segments(points: Points, ks: Sequence[int] = (2, 3, 4), max_cells: in
         return points.rows.select("id", *[F.lit(1).alias(name) for name in names])
     summary = GridSummary.of(points.sharded(), points.dimensions, max_cells)
     count = len(summary.cells)
-    outcome = _merge_mutual(np.arange(count), summary.weights, summary.means, count, lambda coords, _: np.inf)
+    outcome = _merge_mutual(np.arange(count), summary.weights, summary.means, count, lambda *_: np.inf)
     merges = outcome.drop_null().sort_by([("cost", "descending")])
     right, left = to_vector(merges["id"]), to_vector(merges["left_id"])
     cuts = [np.unique(lowest_linked(count, right[k - 1 :], left[k - 1 :]), return_inverse=True)[1] + 1 for k in ks]
@@ -152,7 +155,8 @@ def _merge_pass(clusters: Points, capacity: int, seed: int) -> DataFrame:
     tiling = Tiling.fit(to_matrix(sample["point"]), tiles, axes)
     located = pa.table({"tile": tiling.locate(to_matrix(sample["point"])), "cost": sample["cost"]})
     typical = located.group_by("tile").aggregate([("cost", "approximate_median")])
-    horizons = tiling.roll_up(*map(to_vector, typical.columns), np.maximum, 0) * _HORIZON_FACTOR
+    medians = to_vector(typical["cost_approximate_median"])
+    horizons = tiling.roll_up(to_vector(typical["tile"]), medians * _HORIZON_FACTOR, np.maximum, 0)
     room = 2 * max(capacity, clusters.count // tiling.size)
 
     def set_out(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -199,8 +203,9 @@ def _merge_mutual(
 ) -> pa.Table:
     """Merge mutually nearest clusters among the first ``residents`` until no such merge can be proved."""
     sizes, means, count = sizes.copy(), means.copy(), len(ids)
-    alive, partner, cost = np.ones(count, bool), np.arange(count), np.zeros(count)
-    left_size = np.zeros(count, np.int64)
+    alive, left_size = np.ones(count, bool), np.zeros(count, np.int64)
+    # A resident's cheapest partner stays the same until one of the two merges, which makes it stale.
+    partner, cost = np.arange(count), np.zeros(count)
     own = stale = np.arange(residents)
     while len(stale) and alive.sum() > 1:
         partner[stale], cost[stale] = _cheapest(stale, np.flatnonzero(alive), ids, sizes, means)

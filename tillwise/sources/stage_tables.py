@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillwise.sources.files import exists
+from tillwise.sources.files import exists, replacing
 
 # Text may hold line breaks, so a file cannot be split among readers; this keeps each one task-sized.
 ROWS_PER_FILE = 1_000_000
@@ -27,8 +27,7 @@ class MissingInputError(ValueError):
 
 def write_stage_table(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with ``rows``. Everything but empty text, which turns null, survives a reload."""
-    writer = rows.write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.mode("overwrite").csv(folder)
+    replacing(rows).options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
 def read_stage_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -48,7 +47,7 @@ def is_parquet(path: str) -> bool:
 def write_output(rows: DataFrame, path: str) -> None:
     """Replace a job's output: Parquet if the path ends in ``.parquet``, else a stage table."""
     if is_parquet(path):
-        rows.write.mode("overwrite").parquet(path)
+        replacing(rows).parquet(path)
     else:
         write_stage_table(rows, path)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.runtime import small_table
-from tillwise.sources.files import complete_subfolders
+from tillwise.sources.files import complete_subfolders, replacing
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class VersionedTable:
         return sorted(number for number in numbers if before is None or number < before)
 
     def write(self, rows: DataFrame, version: int) -> None:
-        rows.write.mode("overwrite").parquet(self._path(version))
+        replacing(rows).parquet(self._path(version))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all versions, or of those below ``before``."""
