@@ -10,7 +10,7 @@ from tillwise import defaults
 from tillwise.operators import exploration, features, profiling
 from tillwise.operators.cleaning import clean_sales, cleaning_funnel
 from tillwise.plans.layout import Layout
-from tillwise.runtime import run_together
+from tillwise.runtime import at_full_width, run_together
 from tillwise.schemas import CUSTOMER_MATRIX, INVOICE_LINES, SALES_LINES
 from tillwise.sources.exports import ingest_exports
 from tillwise.sources.stage_tables import is_parquet, read_input, write_output
@@ -37,7 +37,7 @@ def write_tables(lines: DataFrame, layout: Layout, cutoff: date) -> Iterator[str
     Both derive from the raw lines alone, so a run never depends on what an interrupted one left behind.
     """
     sales = clean_sales(lines)
-    write_output(sales, layout.clean_lines)
+    write_output(at_full_width(sales), layout.clean_lines)
     yield layout.clean_lines
     write_output(features.customer_matrix(sales, cutoff), layout.customer_matrix)
     yield layout.customer_matrix

@@ -12,7 +12,7 @@ from tillwise.plans.train import train_and_evaluate
 from tillwise.plans.workflow import run_stages, segmented_predictions
 from tillwise.queries.customers import CUSTOMER_MATRIX_SQL
 from tillwise.queries.ledger import SALES_SQL, read_sales
-from tillwise.runtime import new_workspace
+from tillwise.runtime import at_full_width, new_workspace
 from tillwise.schemas import MODEL_FEATURES, SALES_LINES, SEGMENTED_CUSTOMERS
 from tillwise.sources.stage_tables import read_stage_table, write_stage_table
 from tillwise.sources.tables import read_table, table_path
@@ -23,7 +23,7 @@ OUTDATED_CUTOFF = date(2011, 1, 1)
 def write_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid sales lines, saved as headed CSV and read back."""
     folder = new_workspace(spark, "clean-lines")
-    write_stage_table(read_sales(spark, data_dir), folder)
+    write_stage_table(at_full_width(read_sales(spark, data_dir)), folder)
     return read_stage_table(spark, folder, SALES_LINES)
 
 

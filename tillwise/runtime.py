@@ -112,6 +112,12 @@ def task_count(spark: SparkSession, rows: int, min_rows: int, max_rows: int) ->
     return max(1, min(parallelism(spark), rows // min_rows), -(-rows // max_rows))
 
 
+def at_full_width(scan: DataFrame) -> DataFrame:
+    """Spread a scan of too few splits over all cores, ahead of costly work per row. Large inputs stay as they are."""
+    cores = parallelism(scan.sparkSession)
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def run_together(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
     """Submit independent chains of Spark jobs side by side, and return their results in order."""
     if len(calls) < 2:
