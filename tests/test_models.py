@@ -5,7 +5,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from tests import textbook
+from tests import made_up, textbook
 from tests.helpers import assert_same_rows, by_key, read_pandas, run_sql
 from tillwise import defaults
 from tillwise.models.boosting import BoostedTrees
@@ -220,8 +220,24 @@ def test_forecast_covers_new_and_lapsed_customers(spark, folders, tables):
     assert_same_rows(models.forecast_customer_spend(spark, folders[tables]).collect(), expected)
 
 
-def test_nothing_to_train_on(spark, folders):
-    assert models.forecast_customer_spend(spark, folders["empty"]).collect() == []
-    for query in (models.ridge_spend, models.random_forest_spend):
-        with pytest.raises(ValueError, match="training customers"):
-            query(spark, folders["empty"])
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.ridge_spend,
+        models.random_forest_spend,
+        models.gradient_boosting_spend,
+        models.svm_high_value,
+        models.svm_probability,
+        models.mlp_high_value,
+        models.forecast_customer_spend,
+    ],
+)
+def test_no_customers_give_no_predictions(spark, folders, query):
+    assert query(spark, folders["empty"]).collect() == []
+
+
+@pytest.mark.parametrize("query", [models.ridge_spend, models.random_forest_spend])
+def test_a_test_customer_with_nobody_to_train_on_is_an_error(spark, tmp_path, query):
+    made_up.write_table(tmp_path, "customer_segmented", made_up.customers(1, seed=0))
+    with pytest.raises(ValueError, match="training customers"):
+        query(spark, str(tmp_path))

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.helpers import data_dir
+from tests.helpers import assert_same_rows, data_dir
 from tillwise.queries import baskets, customers, evaluation, ledger, neighbors, segments, splits
 from tillwise.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, shared_folder, task_count
 from tillwise.sources.exports import HEADER, accepted_lines, parse_exports, read_export_lines
@@ -51,6 +51,14 @@ def test_pairwise_work_has_no_cross_join_and_no_single_task(spark, plan_of, quer
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize("query", [splits.kfold_assignment, evaluation.roc_curves, evaluation.bootstrap_r2_intervals])
+def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, folders, query):
+    result = query(spark, folders["medium"])
+    before, executor = result.collect(), spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_rows(result.collect(), before)
+
+
 def test_exports_are_parsed_once_and_without_a_shuffle(spark, plan_of, tmp_path):
     (tmp_path / "export.csv").write_text(HEADER)
     plan = plan_of(accepted_lines(parse_exports(read_export_lines(spark, str(tmp_path)))))

@@ -1,5 +1,7 @@
 """Spend regressors and high-value classifiers, fitted on the labelled customers or on the ledger."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.defaults import FOLDS
@@ -7,6 +9,7 @@ from tillwise.models import forecast
 from tillwise.models.boosting import BoostedTrees
 from tillwise.models.contest import compare_classifiers, compare_regressors
 from tillwise.models.forest import Forest
+from tillwise.models.holdout import Examples
 from tillwise.models.knn import knn_predictions
 from tillwise.models.linear import LinearFits
 from tillwise.models.mlp import Network
@@ -16,6 +19,11 @@ from tillwise.queries.ledger import read_sales
 from tillwise.queries.splits import STANDARDIZE_HOLDOUT_SQL, STRATIFIED_KFOLD_ASSIGNMENT_SQL, read_holdout
 from tillwise.schemas import MODEL_FEATURES
 
+_SPEND = ("label", "prediction")
+_TRUE_CLASS = "int(label) AS label"
+_PREDICTED_CLASS = "int(prediction) AS prediction"
+_PROBABILITY = "score AS probability"
+
 
 def lasso_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-fold score of each lasso penalty."""
@@ -30,14 +38,18 @@ def lasso_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test customers' log spend, predicted by ridge regression."""
-    fits = LinearFits(read_holdout(spark, data_dir).for_regression())
-    return fits.predictions(fits.ridge()).drop("fold")
+
+    def ridge(examples: Examples) -> DataFrame:
+        fits = LinearFits(examples)
+        return fits.predictions(fits.ridge())
+
+    return _test_rows(read_holdout(spark, data_dir).for_regression(), ridge, *_SPEND)
 
 
 def random_forest_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test customers' log spend, predicted by a random forest."""
     examples = read_holdout(spark, data_dir).for_regression()
-    return Forest.fit(examples).predictions(examples.test).drop("fold")
+    return _test_rows(examples, _fitted(Forest), *_SPEND)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +60,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def gradient_boosting_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test customers' log spend, predicted by boosted trees."""
     examples = read_holdout(spark, data_dir).for_regression()
-    return BoostedTrees.fit(examples).predictions(examples.test).drop("fold")
+    return _test_rows(examples, _fitted(BoostedTrees), *_SPEND)
 
 
 def regression_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,27 +71,30 @@ def regression_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def svm_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test customers, classified by a support vector machine with a radial kernel."""
     examples = read_holdout(spark, data_dir).for_classification()
-    scored = KernelSvm.fit(examples).predictions(examples.test)
-    return scored.selectExpr("customer_id", "int(label) AS label", "margin", "int(prediction) AS prediction")
+    return _test_rows(examples, _fitted(KernelSvm), _TRUE_CLASS, "margin", _PREDICTED_CLASS)
 
 
 def svm_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machine's test margins, as probabilities calibrated on out-of-fold margins."""
+
+    def calibrated_svm(examples: Examples) -> DataFrame:
+        return calibrated(KernelSvm.fit(examples).predictions(examples.unseen()))
+
     examples = read_holdout(spark, data_dir).for_classification(FOLDS)
-    scored = calibrated(KernelSvm.fit(examples).predictions(examples.unseen())).where("fold IS NULL")
-    return scored.selectExpr("customer_id", "int(label) AS label", "margin", "score AS probability")
+    return _test_rows(examples, calibrated_svm, _TRUE_CLASS, "margin", _PROBABILITY)
 
 
 def mlp_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test customers, classified by a small neural network."""
     examples = read_holdout(spark, data_dir).for_classification()
-    return _as_classes(Network.fit(examples).predictions(examples.test))
+    return _test_rows(examples, _fitted(Network), _TRUE_CLASS, _PROBABILITY, _PREDICTED_CLASS)
 
 
 def knn_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test customers, classified by the vote of their five nearest training customers."""
     examples = read_holdout(spark, data_dir).for_classification()
-    return _as_classes(knn_predictions(examples, examples.test))
+    voted = knn_predictions(examples, examples.test)
+    return voted.selectExpr("customer_id", _TRUE_CLASS, _PROBABILITY, _PREDICTED_CLASS)
 
 
 _MODEL_DISTANCE_SQL = f"sqrt({' + '.join(f'pow(a.z_{name} - b.z_{name}, 2)' for name in MODEL_FEATURES)})"
@@ -126,6 +141,14 @@ def forecast_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_spend(read_sales(spark, data_dir))
 
 
-def _as_classes(scored: DataFrame) -> DataFrame:
-    columns = ("customer_id", "int(label) AS label", "score AS probability", "int(prediction) AS prediction")
-    return scored.selectExpr(*columns)
+def _fitted(model: type[Forest | BoostedTrees | KernelSvm | Network]) -> Callable[[Examples], DataFrame]:
+    return lambda examples: model.fit(examples).predictions(examples.test)
+
+
+def _test_rows(examples: Examples, predict: Callable[[Examples], DataFrame], *columns: str) -> DataFrame:
+    """Some columns of the test customers' predictions. Without any customers nothing is fitted."""
+    if examples.train.count == 0 and examples.test.isEmpty():
+        scored = examples.test.selectExpr("id AS customer_id", "*", "0D AS prediction", "0D AS margin", "0D AS score")
+    else:
+        scored = predict(examples).where("fold IS NULL")
+    return scored.selectExpr("customer_id", *columns)

@@ -62,17 +62,21 @@ class KeyedTable:
     span: int = 16
 
     def upsert(self, changed: DataFrame, version: int) -> None:
+        """Save ``changed`` as a version. It is computed just once, so it may be a stateful stream's batch."""
         earlier = self.log.versions(before=version)
         if earlier and earlier[-1] // self.span < version // self.span:
-            changed = changed.unionByName(self.read(before=version).join(changed, list(self.key), "left_anti"))
+            changed = self._newest(self._live_rows(earlier).unionByName(changed.withColumn("version", F.lit(version))))
         self.log.write(changed, version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest row of each key, over all versions or those below ``before``."""
         versions = self.log.versions(before)
-        current = [number for number in versions if number // self.span == versions[-1] // self.span]
-        rows = self.log.read_versions(current)
-        if len(current) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-            rows = rows.withColumn("age", age).where("age = 1")
-        return rows.drop("version", "age")
+        rows = self._live_rows(versions)
+        return self._newest(rows) if len(versions) > 1 else rows.drop("version")
+
+    def _live_rows(self, versions: list[int]) -> DataFrame:
+        return self.log.read_versions([n for n in versions if n // self.span == versions[-1] // self.span])
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
+        return rows.withColumn("age", age).where("age = 1").drop("version", "age")
