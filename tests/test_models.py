@@ -11,6 +11,7 @@ from tillwise import defaults
 from tillwise.models.boosting import BoostedTrees
 from tillwise.models.forest import Forest
 from tillwise.models.holdout import FULL, Examples
+from tillwise.models.linear import Moments, fit_lassos
 from tillwise.models.mlp import PATIENCE, Network
 from tillwise.models.svm import KernelSvm
 from tillwise.operators.points import Points
@@ -81,6 +82,19 @@ def test_lasso_meets_its_optimality_conditions(spark, folders, tables):
     assert (found.retained_count == kept.sum()).all() and kept.tolist() == (np.abs(weights) > 1e-6).tolist()
 
 
+@pytest.mark.parametrize("alpha", [1e-4, 0.01, 0.5])
+def test_lasso_is_exact_when_one_huge_customer_makes_features_collinear(alpha):
+    chance = np.random.default_rng(3)
+    raw = np.vstack([chance.normal(size=(300, 5)), np.full(5, 3000)])
+    points, labels = textbook.z_scores(raw[:, [0, 1, 2, 3, 4, 4]]), raw[:, 0] - raw[:, 1] + chance.normal(size=301)
+    terms = np.column_stack([np.ones(301), points, labels])
+    (model,) = fit_lassos([(Moments(terms.T @ terms, labels.min(), labels.max()), alpha)])
+    weights = np.array(model.weights)
+    pull = points.T @ (labels - points @ weights - model.intercept) / 301
+    assert (np.abs(pull) <= alpha + 1e-9).all()
+    np.testing.assert_allclose(pull[weights != 0], alpha * np.sign(weights[weights != 0]), atol=1e-9)
+
+
 def test_forest_is_as_good_as_one_with_exact_splits(spark, folders):
     points, labels, unseen, truth = split_of(folders["medium"])
     predictions, importances = textbook.forest(points, labels, unseen, trees=100)

@@ -23,6 +23,7 @@ MAX_SWEEPS = 10_000
 RETAINED_ABOVE = 1e-6
 
 _NEGLIGIBLE = 1e-13
+_SWEEPS_PER_JUMP = 10
 
 _log = logging.getLogger(__name__)
 
@@ -105,19 +106,38 @@ def fit_lassos(problems: Sequence[tuple[Moments, float]]) -> list[LinearModel]:
     spread, trend = covariances[:, :-1, :-1], covariances[:, :-1, -1]
     variances = np.maximum(spread.diagonal(axis1=1, axis2=2), _NEGLIGIBLE)
     weights = np.zeros_like(trend)
-    for _ in range(MAX_SWEEPS):
+    for sweep in range(1, MAX_SWEEPS + 1):
+        if sweep % _SWEEPS_PER_JUMP == 0:
+            for problem in zip(spread, trend, alphas, weights):
+                _jump_to_minimum(*problem)
         before = weights.copy()
         for axis in range(weights.shape[1]):
             weights[:, axis] = 0
             pull = trend[:, axis] - np.vecdot(spread[:, axis], weights)
             weights[:, axis] = (pull - np.clip(pull, -alphas, alphas)) / variances[:, axis]
-        if np.abs(weights - before).max() < _NEGLIGIBLE:
+        if np.abs(weights - before).max() <= _NEGLIGIBLE * max(1.0, np.abs(weights).max()):
             break
     else:
         _log.warning("Lasso weights still move by %.1e after %d sweeps", np.abs(weights - before).max(), MAX_SWEEPS)
     return [moments.with_intercept(found) for (moments, _), found in zip(problems, weights)]
 
 
+def _jump_to_minimum(spread: np.ndarray, trend: np.ndarray, alpha: float, weights: np.ndarray) -> None:
+    """Solve for the non-zero weights outright, dropping any that reaches 0 on the way.
+
+    Changing one weight at a time crawls when features are nearly collinear, as one huge customer can make them.
+    """
+    while len(kept := np.flatnonzero(weights)):
+        own, present = spread[np.ix_(kept, kept)], weights[kept]
+        pull = trend[kept] - own @ present - alpha * np.sign(present)
+        move = np.linalg.solve(own + _NEGLIGIBLE * np.eye(len(kept)), pull)
+        shrinkage = -move / present
+        weights[kept] += move / max(1.0, shrinkage.max())
+        if shrinkage.max() <= 1:
+            return
+        weights[kept[shrinkage.argmax()]] = 0
+
+
 @dataclass(frozen=True)
 class PenaltySearch:
     """The mean cross-validated R2 of each lasso penalty."""
