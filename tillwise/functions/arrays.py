@@ -64,6 +64,17 @@ def runs(count: int, length: int) -> list[slice]:
     return [slice(start, min(start + length, count)) for start in range(0, count, length)]
 
 
+def offsets_of(sizes: np.ndarray) -> np.ndarray:
+    """Where each of consecutive groups of these sizes starts, followed by their total."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The whole numbers from each start on, as many as its size, end to end."""
+    offsets = offsets_of(sizes)
+    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+
+
 def first_per_group(groups: np.ndarray, order: list[np.ndarray], limit: int = 1) -> np.ndarray:
     """Positions of the first ``limit`` entries of each group, sorted by group and then by the ``order`` keys."""
     positions = np.lexsort([*reversed(order), groups])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import in_chunks, to_vector
+from tillwise.operators.skew import spread_join
 from tillwise.runtime import checkpoint_counted, write_through
 
 MAX_TASK_EDGES = 200_000
@@ -28,9 +29,9 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
         offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
         merged_into = write_through(offers.groupBy("node").agg(F.min("first")["node"].alias("component")))
         contractions.append(merged_into)
-        for end in "ab":
-            edges = edges.join(merged_into.toDF(end, "moved"), end).drop(end).withColumnRenamed("moved", end)
-        edges = write_through(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        half_moved = write_through(_move_first_end(edges, merged_into).distinct())
+        moved = _move_first_end(half_moved, merged_into).where("a != b")
+        edges = write_through(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         count = edges.count()
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,10 +43,15 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     if not contractions:
         return found
     for merged_into in reversed(contractions):
-        expanded = merged_into.join(found.toDF("component", "root"), "component", "left")
+        expanded = spread_join(merged_into, found.toDF("component", "root"), ["component"], "node", "left")
         found = write_through(expanded.select("node", F.coalesce("root", "component").alias("component")))
     lowest = found.groupBy("component").agg(F.min("node").alias("lowest"))
-    return found.join(lowest, "component").select("node", F.col("lowest").alias("component"))
+    return spread_join(found, lowest, ["component"], "node").select("node", F.col("lowest").alias("component"))
+
+
+def _move_first_end(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
+    """Replace each edge's first end by the node it merged into, and turn the edge round."""
+    return spread_join(edges, merged_into.toDF("a", "moved"), ["a"], "b").selectExpr("b AS a", "moved AS b")
 
 
 def lowest_linked(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -1,14 +1,15 @@
 """Session set-up, shared scratch space, checkpoints and concurrent job submission."""
 
+import pickle
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -87,11 +88,42 @@ def write_through(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings of the session for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free each query's shuffle files as it ends, instead of at some later garbage collection."""
+    return sql_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark a narrow table of ``count`` rows for broadcast if it is small; otherwise the join shuffles it."""
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
+def broadcast_object(spark: SparkSession, value: Any) -> Broadcast:
+    """Send an object of bounded size to each executor once, together with the code of its class."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a ``with`` block."""
@@ -107,6 +139,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many partitions the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, rows: int, min_rows: int, max_rows: int) -> int:
     """Tasks for ``rows`` rows: one per core if each gets ``min_rows``, and none with over ``max_rows``."""
     return max(1, min(parallelism(spark), rows // min_rows), -(-rows // max_rows))
