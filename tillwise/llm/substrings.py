@@ -22,13 +22,14 @@ from tillwise.llm.columns import carried, carrying, restored
 from tillwise.llm.parcels import PARCELS, by_bucket, pack
 from tillwise.llm.texts import computed_from, slabs, valid_text
 from tillwise.llm.words import SPANS, Words, from_spans, to_spans, window_hashes
-from tillwise.runtime import releasing_shuffles, shuffle_partitions, small_table, write_through
+from tillwise.runtime import broadcast_if_small, releasing_shuffles, shuffle_partitions, small_table, write_through
 
 WINDOW_WORDS = 50
 FIRST_WINDOW_WORDS = 13
 
 _SLAB_BYTES = 4 << 20
 _TEXT_BYTES_PER_BUCKET = 4 << 20
+_ROW_COST_IN_SPANS = 2
 
 # The hash of the text tells apart rows that share a key.
 _ROW = ["key", "text_hash"]
@@ -69,7 +70,7 @@ def remove_repeated_passages(
         cut = words.cut(*from_spans(spans, words))
         return {"n_words": words.counts, "n_removed": cut.removed, "removed_spans": cut.spans, "clean_text": cut.rest}
 
-    rows = carrying(docs, **_row_identity(key, text)).join(copies, _ROW, "left")
+    rows = carrying(docs, **_row_identity(key, text)).join(_broadcast_if_few(copies), _ROW, "left")
     schema = f"n_words bigint, n_removed bigint, removed_spans {SPANS}, clean_text string"
     return restored(rows, **computed_from(remove, schema, carried(text), "spans"))
 
@@ -107,7 +108,12 @@ def _narrowed(candidates: DataFrame, repeats: DataFrame, length: int) -> DataFra
     long_enough = F.filter("spans", lambda span: span["stop"] - span["start"] >= length)
     survivors = repeats.withColumn("spans", long_enough).where(F.size("spans") > 0)
     with releasing_shuffles(candidates.sparkSession):
-        return write_through(candidates.drop("spans").join(survivors, _ROW))
+        return write_through(candidates.drop("spans").join(_broadcast_if_few(survivors), _ROW))
+
+
+def _broadcast_if_few(found: DataFrame) -> DataFrame:
+    """Spare the texts a shuffle if the spans, counted first, are few enough to be sent to them instead."""
+    return broadcast_if_small(found, found.agg(F.sum(F.size("spans") + _ROW_COST_IN_SPANS)).first()[0] or 0)
 
 
 def _matched_stretches(candidates: DataFrame, length: int, at_least: int, decisive: bool) -> DataFrame:
