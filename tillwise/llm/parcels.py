@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.runtime import shuffle_partitions
 
-PARCELS = "bucket bigint, records binary"
+PARCELS = "bucket int, records binary"
 
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
@@ -18,7 +18,7 @@ def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     A parcel lists the first bytes of all its records, then the second ones and so on, which compresses far better.
     """
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets, rows = buckets[order].astype(np.int64), records.view(np.uint8).reshape(-1, records.itemsize).take(order, 0)
+    buckets, rows = buckets[order].astype(np.int32), records.view(np.uint8).reshape(-1, records.itemsize).take(order, 0)
     firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
     parcels = [rows[start:stop].T.tobytes() for start, stop in pairwise([*firsts.tolist(), len(rows)])]
     return pa.record_batch({"bucket": buckets[firsts], "records": pa.array(parcels, pa.binary())})
@@ -34,5 +34,5 @@ def by_bucket(
         rows = np.hstack([plane.reshape(record.itemsize, -1) for plane in planes]).T
         return pa.table(reduce(np.ascontiguousarray(rows).view(record).ravel()))
 
-    spread = parcels.repartition(shuffle_partitions(parcels.sparkSession), "bucket")
+    spread = parcels.repartitionById(shuffle_partitions(parcels.sparkSession), "bucket")
     return spread.groupBy("bucket").applyInArrow(unpack, schema)

@@ -28,7 +28,7 @@ WINDOW_WORDS = 50
 FIRST_WINDOW_WORDS = 13
 
 _SLAB_BYTES = 4 << 20
-_TEXT_BYTES_PER_BUCKET = 4 << 20
+_TEXT_BYTES_PER_BUCKET = 6 << 20
 _ROW_COST_IN_SPANS = 2
 
 # The hash of the text tells apart rows that share a key.
@@ -122,7 +122,7 @@ def _matched_stretches(candidates: DataFrame, length: int, at_least: int, decisi
     text_bytes = candidates.agg(F.sum(F.octet_length("text"))).first()[0]
     if not text_bytes:
         return small_table(spark, [], _FOUND)
-    buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET, 2 * shuffle_partitions(spark))
+    buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET, shuffle_partitions(spark))
     window = np.dtype([("hash", "V16" if decisive else "V4"), *_PLACE, ("status", "u1")])
 
     def scatter(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
