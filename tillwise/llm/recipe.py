@@ -1,15 +1,10 @@
 """The standard recipe: the settings and steps that the ready-made queries and the corpus pipeline share."""
 
 import os
-import zlib
 from collections.abc import Sequence
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import to_vector
 from tillwise.llm.mixing import Mixture, cyclic_weights
 from tillwise.llm.token_files import TokenStore
 from tillwise.llm.url_filter import ALLOW, BLOCK
@@ -54,15 +49,4 @@ def write_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> TokenStor
 
 def token_manifest(store: TokenStore) -> DataFrame:
     """What the files hold of each document: ``doc_id``, ``start``, ``n_tokens`` and the CRC-32 of its 32-bit ids."""
-
-    @F.arrow_udf("bigint")
-    def checksum(lists: pa.Array) -> pa.Array:
-        ids, bounds = to_vector(lists.values).astype("<i4", copy=False), pairwise(lists.offsets.to_pylist())
-        return pa.array([zlib.crc32(ids[start:stop]) for start, stop in bounds], pa.int64())
-
-    return store.documents().select(
-        F.col("key").alias("doc_id"),
-        "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        checksum("token_ids").alias("ids_crc32"),
-    )
+    return store.checksums().withColumnRenamed("key", "doc_id")

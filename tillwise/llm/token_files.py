@@ -8,7 +8,8 @@ file system and whatever executors are lost.
 - ``shards``: the ``shard_start`` of each shard in the stream. It is written last, and so marks the store as complete.
 """
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -96,15 +97,19 @@ class TokenStore:
     def documents(self) -> DataFrame:
         """Each document's ``key``, its ``start`` in the stream and its ``token_ids``, the end id included."""
 
-        def unpack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            for page in batch.to_pylist():
-                offsets = offsets_of(page["lengths"])
-                ids = pa.ListArray.from_arrays(offsets, pa.array(pfor.decode(page["blocks"]), pa.int32()))
-                keys = pa.array(page["keys"], pa.int64())
-                yield pa.record_batch({"key": keys, "start": page["start"] + offsets[:-1], "token_ids": ids})
+        def lists(ids: np.ndarray, offsets: np.ndarray) -> dict:
+            return {"token_ids": pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))}
 
-        pages = self._placed(self._table("pages", _PAGES))
-        return pages.mapInArrow(each_batch(unpack), "key bigint, start bigint, token_ids array<int>")
+        return self._per_document(lists, "token_ids array<int>")
+
+    def checksums(self) -> DataFrame:
+        """Each document's ``key``, ``start``, ``n_tokens`` and the CRC-32 of its ids, 32 bits each, little-endian."""
+
+        def digests(ids: np.ndarray, offsets: np.ndarray) -> dict:
+            documents = np.split(ids.astype("<u4", copy=False), offsets[1:-1])
+            return {"n_tokens": list(map(len, documents)), "ids_crc32": list(map(zlib.crc32, documents))}
+
+        return self._per_document(digests, "n_tokens bigint, ids_crc32 bigint")
 
     def stretch(self, start: int, stop: int) -> DataFrame:
         """The stream from ``start`` up to ``stop``, as the ``start`` and ``token_ids`` of each page's part of it.
@@ -124,6 +129,18 @@ class TokenStore:
         pages = pages.where(F.greatest("start", F.lit(start)) < F.least("stop", F.lit(stop))).select("start", "blocks")
         return pages.mapInArrow(each_batch(unpack), "start bigint, token_ids array<int>")
 
+    def _per_document(self, describe: Callable[[np.ndarray, np.ndarray], dict], schema: str) -> DataFrame:
+        """Unpack every page, and ``describe`` its documents from its ids and their offsets."""
+
+        def unpack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for page in batch.to_pylist():
+                offsets = offsets_of(page["lengths"])
+                places = {"key": pa.array(page["keys"], pa.int64()), "start": page["start"] + offsets[:-1]}
+                yield pa.record_batch(places | describe(pfor.decode(page["blocks"]), offsets))
+
+        pages = self._placed(self._table("pages", _PAGES))
+        return pages.mapInArrow(each_batch(unpack), f"key bigint, start bigint, {schema}")
+
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
