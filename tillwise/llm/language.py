@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import offsets_of, to_vector
 from tillwise.llm.sampling import bounded_sample
-from tillwise.llm.texts import computed_from, slabs, valid_text
+from tillwise.llm.texts import computed_from, limit_batches, slabs, valid_text
 from tillwise.runtime import broadcast_object, run_together
 
 UNDETERMINED = "und"
@@ -187,6 +187,7 @@ def _total(rows: DataFrame, size: int, tally: Callable[[pa.Array], np.ndarray])
         slots = np.flatnonzero(amounts)
         yield pa.record_batch({"slot": slots, "amount": amounts[slots].astype(np.int64)})
 
+    limit_batches(rows.sparkSession)
     partial = rows.select("text").mapInArrow(of_partition, "slot bigint, amount bigint")
     slots, amounts = partial.groupBy("slot").sum("amount").toArrow().columns
     return np.bincount(to_vector(slots), to_vector(amounts), size)

@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from tillwise.functions.arrays import each_batch, ranges, scrambled, to_vector
 from tillwise.llm.columns import carried, carrying, restored
 from tillwise.llm.parcels import PARCELS, by_bucket, pack
-from tillwise.llm.texts import computed_from, slabs, valid_text
+from tillwise.llm.texts import computed_from, limit_batches, slabs, valid_text
 from tillwise.llm.words import SPANS, Words, from_spans, to_spans, window_hashes
 from tillwise.runtime import broadcast_if_small, releasing_shuffles, shuffle_partitions, small_table, write_through
 
 WINDOW_WORDS = 50
 FIRST_WINDOW_WORDS = 13
 
-_SLAB_BYTES = 4 << 20
+_SLAB_BYTES = 6 << 20
 _TEXT_BYTES_PER_BUCKET = 6 << 20
 _ROW_COST_IN_SPANS = 2
 
@@ -119,6 +119,7 @@ def _broadcast_if_few(found: DataFrame) -> DataFrame:
 def _matched_stretches(candidates: DataFrame, length: int, at_least: int, decisive: bool) -> DataFrame:
     """One level: per row, the maximal ``spans`` all of whose windows are known to be ``at_least`` original or copy."""
     spark = candidates.sparkSession
+    limit_batches(spark)
     text_bytes = candidates.agg(F.sum(F.octet_length("text"))).first()[0]
     if not text_bytes:
         return small_table(spark, [], _FOUND)

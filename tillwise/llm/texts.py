@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from tillwise.functions.arrays import offsets_of, to_vector
 
 SLAB_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Every row counts for at least this much, so that a slab of empty texts is bounded too.
 _ROW_BYTES = 64
@@ -24,6 +27,15 @@ def valid_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session sets its own limit, have Spark hand Python batches of BATCH_BYTES from now on.
+
+    Spark's default is sixteen times that, and both sides keep several buffers of a batch's size outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def slabs(texts: pa.Array, max_bytes: int = SLAB_BYTES) -> list[slice]:
     """Consecutive runs of rows. Apart from its first text, each holds less than ``max_bytes``."""
     return runs_of_size(to_vector(pc.binary_length(texts).fill_null(0)) + _ROW_BYTES, max_bytes)
@@ -42,6 +54,7 @@ def computed_from(
 
     Only the named columns travel to Python, and texts arrive there as ``valid_text``.
     """
+    limit_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 

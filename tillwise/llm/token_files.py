@@ -22,13 +22,13 @@ from pyspark.sql.types import StructType
 
 from tillwise.functions.arrays import each_batch, offsets_of, to_vector
 from tillwise.llm import pfor
-from tillwise.llm.texts import runs_of_size, slabs, valid_text
+from tillwise.llm.texts import limit_batches, runs_of_size, slabs, valid_text
 from tillwise.llm.tokenizing import TextEncoder
 from tillwise.runtime import broadcast_if_small, broadcast_object, small_table
 
 PAGE_TOKENS = 1 << 17
 
-_SLAB_BYTES = 8 << 20
+_SLAB_BYTES = 6 << 20
 _PAGES = "shard int, start bigint, stop bigint, keys array<bigint>, lengths array<bigint>, blocks binary"
 _SHARDS = "shard int, shard_start bigint, shard_stop bigint"
 # Rows are large and already packed. Small row groups bound what a reader holds, and let it skip to a position.
@@ -63,6 +63,7 @@ class TokenStore:
         texts. A null or empty text is just the end id. ``tokenizer_file`` is read where the application starts.
         """
         spark = docs.sparkSession
+        limit_batches(spark)
         encoder = broadcast_object(spark, TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
         schema = to_arrow_schema(StructType.fromDDL(_PAGES))
 
