@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import each_batch, ranges, scrambled, to_vector
@@ -58,7 +58,8 @@ def remove_repeated_passages(
     """
     if min(window_words, first_window_words) < 1:
         raise ValueError("A window needs at least one word.")
-    candidates, length = _whole_documents(docs, key, text), min(first_window_words, window_words)
+    rows = _identified(docs, key, text)
+    candidates, length = _whole_documents(rows, text), min(first_window_words, window_words)
     while length < window_words:
         repeats = _matched_stretches(candidates, length, _ORIGINAL, decisive=False)
         length = min(2 * length, window_words)
@@ -70,7 +71,7 @@ def remove_repeated_passages(
         cut = words.cut(*from_spans(spans, words))
         return {"n_words": words.counts, "n_removed": cut.removed, "removed_spans": cut.spans, "clean_text": cut.rest}
 
-    rows = carrying(docs, **_row_identity(key, text)).join(_broadcast_if_few(copies), _ROW, "left")
+    rows = rows.join(_broadcast_if_few(copies), _ROW, "left")
     schema = f"n_words bigint, n_removed bigint, removed_spans {SPANS}, clean_text string"
     return restored(rows, **computed_from(remove, schema, carried(text), "spans"))
 
@@ -83,24 +84,30 @@ def longest_shared_windows(
     The longest shared passage is less than twice as long. This shows which ``window_words`` suit a corpus. It is 0 if
     no window of the first length is shared; odd rows count as in ``remove_repeated_passages``.
     """
-    candidates, length = _whole_documents(docs, key, text), first_window_words
+    rows = _identified(docs, key, text)
+    candidates, length = _whole_documents(rows, text), first_window_words
     survivors = small_table(docs.sparkSession, [], "key bigint, text_hash int, length int")
     while not (repeats := _matched_stretches(candidates, length, _ORIGINAL, decisive=True)).isEmpty():
         survivors = survivors.union(repeats.select(*_ROW, F.lit(length)))
         length *= 2
         candidates = _narrowed(candidates, repeats, length)
     longest = survivors.groupBy(*_ROW).agg(F.max("length").alias("length"))
-    rows = carrying(docs, **_row_identity(key, text)).join(longest, _ROW, "left")
+    rows = rows.join(longest, _ROW, "left")
     return restored(rows, shared_words=F.coalesce("length", F.lit(0)))
 
 
-def _row_identity(key: str, text: str) -> dict[str, Column]:
-    return {"key": F.col(key).cast("long"), "text_hash": F.hash(text)}
+def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The carried documents with the columns of _ROW.
+
+    Those travel with every window. If no key repeats, the hash is not needed and is left 0, which compresses away.
+    """
+    number = F.col(key).cast("long")
+    keys, distinct_keys = docs.agg(F.count(number), F.count_distinct(number)).first()
+    return carrying(docs, key=number, text_hash=F.hash(text) if distinct_keys < keys else F.lit(0))
 
 
-def _whole_documents(docs: DataFrame, key: str, text: str) -> DataFrame:
-    identity = [column.alias(name) for name, column in _row_identity(key, text).items()]
-    return docs.select(*identity, valid_text(text).alias("text")).where("key IS NOT NULL")
+def _whole_documents(rows: DataFrame, text: str) -> DataFrame:
+    return rows.where("key IS NOT NULL").select(*_ROW, valid_text(carried(text)).alias("text"))
 
 
 def _narrowed(candidates: DataFrame, repeats: DataFrame, length: int) -> DataFrame:
