@@ -36,3 +36,9 @@ def is_before(moment: date) -> Column:
 
 def month_end() -> Column:
     return F.last_day(F.col("invoice_date").cast("date")).alias("month_end")
+
+
+def line_count(weight: str | None, where: Column | None = None) -> Column:
+    """How many lines there are, or meet a condition. A row is one line, or as many as its ``weight`` column says."""
+    where = F.lit(True) if where is None else where
+    return F.coalesce(F.sum(F.when(where, F.col(weight))), F.lit(0)) if weight else F.count_if(where)

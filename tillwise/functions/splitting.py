@@ -25,13 +25,7 @@ class NodeRows:
         self._slots = np.zeros(len(records), np.intp)
 
     def histograms(self, slots: int) -> np.ndarray:
-        """Row counts and target sums, each by feature, bin and slot."""
-        found = np.empty((2, len(self._bins), BINS * slots))
-        for feature, bins in enumerate(self._bins):
-            cells = np.multiply(bins, slots, dtype=np.intp) + self._slots
-            found[0, feature] = np.bincount(cells, self._sizes, BINS * slots)
-            found[1, feature] = np.bincount(cells, self._sums, BINS * slots)
-        return found.reshape(2, len(self._bins), BINS, slots)
+        return histograms(self._bins, self._sizes, self._sums, self._slots, slots)
 
     def grow(self, root: int, levels: int, random: np.random.Generator) -> np.ndarray:
         """The splits of the whole subtree, level by level."""
@@ -54,6 +48,16 @@ class NodeRows:
         self._slots = ((2 * np.cumsum(is_split) - 2) * is_split).take(self._slots) + goes_right
 
 
+def histograms(bins: np.ndarray, sizes: np.ndarray, sums: np.ndarray, slot_of: np.ndarray, slots: int) -> np.ndarray:
+    """Row counts and target sums, each by feature, bin and slot. ``bins`` has one array row per feature."""
+    found = np.empty((2, len(bins), BINS * slots))
+    for feature, own in enumerate(bins):
+        cells = np.multiply(own, slots, dtype=np.intp) + slot_of
+        found[0, feature] = np.bincount(cells, sizes, BINS * slots)
+        found[1, feature] = np.bincount(cells, sums, BINS * slots)
+    return found.reshape(2, len(bins), BINS, slots)
+
+
 def best_splits(nodes: np.ndarray, histograms: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """For each node, the cut that lowers the squared error most. Turns ``histograms`` into running sums."""
     for cut in range(1, BINS):

@@ -88,7 +88,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, max
         raise ValueError(f"max_distance must lie between 0 and {_BITS // 2 - 1}.")
     spark = distinct.sparkSession
     # ``fixed`` marks the bits on which an entry is known to agree with the partners that it still looks for.
-    entries, fixed_masks = distinct.toDF("fingerprint").withColumn("fixed", F.lit(0).cast("long")), [0]
+    entries, fixed_masks = write_through(distinct.toDF("fingerprint").selectExpr("fingerprint", "0L AS fixed")), [0]
     edges = small_table(spark, [], "a bigint, b bigint")
     while fixed_masks:
         layout = [row for fixed in fixed_masks for row in _segments(fixed, max_distance // 2 + 1)]

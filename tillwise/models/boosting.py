@@ -1,34 +1,34 @@
-"""Gradient-boosted regression trees with few cluster-wide synchronizations.
+"""Gradient-boosted regression trees, in which every split is chosen from all rows and their current residuals.
 
-Textbook boosting waits for all executors once per tree level, 800 times for 200 stages of depth 4. Here the
-rows are dealt out among the trees of a *batch* of stages, as in stochastic boosting (Friedman, 2002), and these
-choose their splits side by side from the residuals at the start of the batch. Their leaf values are then fitted
-one stage after another, exactly and on all rows.
+Rows are binned once and packed into one record per shard. A pass gathers the histograms of one tree level, for all fits
+together, so boosting takes stages times depth passes however many rows there are.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwise import defaults
-from tillwise.functions.arrays import each_batch, scrambled, to_matrix, to_vector, with_columns
+from tillwise.functions.arrays import in_chunks, to_matrix, to_vector
+from tillwise.functions.splitting import BINS, best_splits, histograms
 from tillwise.models.holdout import Examples, as_predictions, by_own_fit
-from tillwise.models.trees import MAX_SUBTREE_ROWS, Binning, TreeGrower, Trees
-from tillwise.operators.points import Shards
+from tillwise.models.trees import Binning, Trees
+from tillwise.operators.points import MAX_SHARD_ROWS, Shards
 from tillwise.runtime import checkpoint
 
 STAGES = 200
 DEPTH = 4
 LEARNING_RATE = 0.1
-BATCH_STAGES = 20
 
-# Rows are divided among more of a batch's trees only while each still gets this many to choose splits from.
-_HAND_ROWS = 10_000
+# Residuals are saved after this many stages. In between, each pass subtracts the newer trees for itself.
+_STAGES_PER_SAVE = 8
+
+# The bytes of three arrays: bins by row and feature, each row's fold, and residuals by fit and row.
+_PACKED = "bins binary, folds binary, residuals binary"
 
 
 @dataclass(frozen=True)
@@ -45,26 +45,22 @@ class BoostedTrees:
         depth: int = DEPTH,
         learning_rate: float = LEARNING_RATE,
         seed: int = defaults.SEED,
-        batch_stages: int = BATCH_STAGES,
-        max_subtree_rows: int = MAX_SUBTREE_ROWS,
     ) -> "BoostedTrees":
-        """Boost from the mean label. With ``batch_stages=1`` every split sees up-to-date residuals."""
-        rows, random = examples.shards.rows, np.random.default_rng(seed)
+        """Boost from the mean label. The ``seed`` only decides between features that split equally well."""
+        rows, fits, random = examples.shards.rows, examples.fits, np.random.default_rng(seed)
         binning = Binning.fit(rows, examples.train.dimensions)
-        baselines = rows.selectExpr(*[f"nvl(avg(IF(fold != {fit}, label, NULL)), 0D)" for fit in examples.fits]).first()
-        residuals = F.array(*[F.col("label") - baseline for baseline in baselines]).alias("residuals")
-        shards = replace(examples.shards, rows=rows.select("id", "point", "fold", residuals))
-
-        batches = []
-        for done in range(0, stages, batch_stages):
-            if batches:
-                shards = replace(shards, rows=checkpoint(_subtract(shards.rows, binning, batches[-1])))
-            seeds = random.integers(2**63, size=min(batch_stages, stages - done))
-            hands = min(len(seeds), max(2, examples.train.count // _HAND_ROWS))
-            grower = TreeGrower(binning, _residuals, partial(_is_in_hand, seeds, hands), depth, max_subtree_rows)
-            grown = grower.grow(shards, np.repeat(examples.fits, len(seeds)), examples.train.count // hands)
-            batches.append(_fit_leaves(shards, binning, grown, learning_rate))
-        return cls(binning, np.array(baselines), Trees(*map(np.concatenate, zip(*map(astuple, batches)))))
+        means = rows.selectExpr(*[f"nvl(avg(IF(fold != {fit}, label, NULL)), 0D)" for fit in fits])
+        baselines = np.array(means.first())
+        shards = _repacked(examples.shards, partial(_first_residuals, binning, baselines))
+
+        grown, unsaved = [], []
+        for _ in range(stages):
+            if len(unsaved) == _STAGES_PER_SAVE:
+                shards, unsaved = _repacked(shards, partial(_current_residuals, unsaved)), []
+            grown.append(_grow_stage(shards, unsaved, Trees.unsplit(fits, depth, len(binning.edges)), random))
+            grown[-1].values[:] *= learning_rate
+            unsaved.append(grown[-1])
+        return cls(binning, baselines, Trees(*map(np.concatenate, zip(*map(astuple, grown)))))
 
     def predictions(self, rows: DataFrame) -> DataFrame:
         def predict(points: np.ndarray, fit: int) -> np.ndarray:
@@ -73,52 +69,47 @@ class BoostedTrees:
         return as_predictions(rows, by_own_fit(predict).alias("prediction"))
 
 
-def _is_in_hand(seeds: np.ndarray, hands: int, ids: np.ndarray, tree: int) -> np.ndarray:
-    """Every ``hands`` consecutive stages of a batch divide all rows among themselves."""
-    deal, hand = divmod(tree % len(seeds), hands)
-    return scrambled(ids, seeds[deal]) % hands == hand
-
+def _grow_stage(shards: Shards, unsaved: list[Trees], stage: Trees, random: np.random.Generator) -> Trees:
+    """Split the stage's trees, one per fit, level by level, and give each leaf its mean residual."""
+    for level in range(stage.depth):
+        nodes = np.arange(1 << level, 2 << level)
+        for tree, counted in enumerate(shards.total(partial(_level_histograms, unsaved, stage, level))):
+            splits = best_splits(nodes, counted, random)
+            stage.features[tree, nodes], stage.cuts[tree, nodes] = splits["feature"], splits["cut"]
+            np.add.at(stage.gains[tree], splits["feature"], splits["gain"])
+            stage.values[tree, : 2 << level] = np.nan_to_num(splits["means"].ravel())
+    return stage
 
-def _residuals(chunk: pa.Table, fit: int) -> np.ndarray:
-    return to_matrix(chunk["residuals"])[:, fit]
 
+def _level_histograms(unsaved: list[Trees], stage: Trees, level: int, chunk: pa.Table) -> np.ndarray:
+    total = 0
+    for bins, folds, residuals in _current_residuals(unsaved, chunk):
+        slots = [stage.nodes(tree, bins, level) - (1 << level) for tree in range(len(stage.fits))]
+        seen = (folds != stage.fits[:, None]).astype(float)
+        total += np.array([histograms(bins.T, *own, 1 << level) for own in zip(seen, seen * residuals, slots)])
+    return total
 
-def _fit_leaves(shards: Shards, binning: Binning, batch: Trees, learning_rate: float) -> Trees:
-    """Give each leaf the mean residual that the stages before it leave, times the learning rate.
 
-    What an earlier stage takes from a leaf depends only on how many rows the two trees' leaves share, so one pass
-    that counts these overlaps serves the whole batch.
-    """
-    fits, width = list(dict.fromkeys(batch.fits)), batch.width
-    leaves_per_fit = batch.values.size // len(fits)
+def _first_residuals(binning: Binning, baselines: np.ndarray, chunk: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    bins, folds = binning.apply(to_matrix(chunk["point"])), to_vector(chunk["fold"]).astype(np.int16)
+    yield bins, folds, to_vector(chunk["label"]) - baselines[:, None]
 
-    def overlaps(chunk: pa.Table) -> np.ndarray:
-        """Per fit and leaf: the rows shared with each leaf up to its own stage and, last, its residual sum."""
-        bins = binning.apply(to_matrix(chunk["point"]))
-        found = np.zeros((len(fits), leaves_per_fit, leaves_per_fit + 1))
-        for counts, fit in zip(found, fits):
-            seen = to_vector(chunk["fold"]) != fit
-            seen_bins, residuals = bins[seen], _residuals(chunk, fit)[seen]
-            leaves = [batch.leaves(tree, seen_bins) for tree in batch.of_fit(fit)]
-            for stage, own in enumerate(leaves):
-                shared = [np.bincount(own * width + other, minlength=width**2) for other in leaves[: stage + 1]]
-                block = counts[stage * width : (stage + 1) * width]
-                block[:, : (stage + 1) * width] = np.hstack([table.reshape(width, width) for table in shared])
-                block[:, -1] = np.bincount(own, residuals, width)
-        return found
 
-    totals, values = shards.total(overlaps), np.zeros((len(fits), leaves_per_fit))
-    for leaf in range(leaves_per_fit):
-        remaining = totals[:, leaf, -1] - np.vecdot(totals[:, leaf, :-1], values)
-        values[:, leaf] = learning_rate * remaining / np.maximum(totals[:, leaf, leaf], 1)
-    return replace(batch, values=values.reshape(-1, width))
+def _current_residuals(unsaved: list[Trees], chunk: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    for packed in chunk.to_pylist():
+        folds = np.frombuffer(packed["folds"], np.int16)
+        bins = np.frombuffer(packed["bins"], np.uint8).reshape(len(folds), -1)
+        residuals = np.frombuffer(packed["residuals"]).reshape(-1, len(folds)).copy()
+        for stage in unsaved:
+            for tree, own in enumerate(residuals):
+                own -= stage.values[tree].take(stage.leaves(tree, bins))
+        yield bins, folds, residuals
 
 
-def _subtract(rows: DataFrame, binning: Binning, batch: Trees) -> DataFrame:
-    def update(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        bins, residuals = binning.apply(to_matrix(part["point"])), to_matrix(part["residuals"]).copy()
-        for fit in np.unique(batch.fits):
-            residuals[:, fit] -= batch.total(batch.of_fit(fit), bins)
-        yield with_columns(part, residuals=residuals)
+def _repacked(shards: Shards, arrays_of: Callable[[pa.Table], Iterator[tuple[np.ndarray, ...]]]) -> Shards:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, MAX_SHARD_ROWS):
+            for arrays in arrays_of(chunk):
+                yield pa.record_batch([[array.tobytes()] for array in arrays], ["bins", "folds", "residuals"])
 
-    return rows.mapInArrow(each_batch(update), rows.schema)
+    return replace(shards, rows=checkpoint(shards.rows.mapInArrow(pack, _PACKED)))

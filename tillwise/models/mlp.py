@@ -27,18 +27,14 @@ VALIDATION_SHARE = 0.1
 PATIENCE = 10
 MIN_GAIN = 1e-4
 
-# Adam's customary step size and decay rates, and a light penalty on the weights.
-LEARNING_RATE = 1e-3
+# Three times Adam's customary step size, which averaging the shards makes up for.
+LEARNING_RATE = 3e-3
+BATCH_ROWS = 32
+
+# Adam's customary decay rates, and a light penalty on the weights.
 _DECAYS = (0.9, 0.999)
 _WEIGHT_DECAY = 5e-7
 
-# Averaging n shards cuts the noise of a step by the root of n, so steps may be longer by as much, up to a limit.
-_MAX_RATE_GAIN = 3
-
-# Large shards take larger batches rather than more steps, so that they do not drift apart between averages.
-_MIN_BATCH_ROWS = 32
-_MAX_LOCAL_STEPS = 128
-
 
 @dataclass(frozen=True)
 class Network:
@@ -55,7 +51,10 @@ class Network:
         hidden: Sequence[int] = HIDDEN_UNITS,
         max_passes: int = MAX_PASSES,
         seed: int = defaults.SEED,
+        learning_rate: float = LEARNING_RATE,
+        batch_rows: int = BATCH_ROWS,
     ) -> "Network":
+        """Train one network per fit. The examples and the arguments fix the result; the cluster's size does not."""
         sizes, fits = (examples.train.dimensions, *hidden, 1), examples.fits
         flagged = with_test_flag(examples.shards.rows, "id", VALIDATION_SHARE, seed)
         shards = replace(examples.shards, rows=flagged.withColumnRenamed("is_test", "is_held_back"))
@@ -70,7 +69,7 @@ class Network:
             active = np.flatnonzero(stalls <= PATIENCE)
             if not len(active):
                 break
-            outcomes = _train_pass(shards, sizes, states[active], fits[active], done, seed)
+            outcomes = _train_pass(shards, sizes, states[active], fits[active], done, seed, learning_rate, batch_rows)
             for fit, (accuracy, trained) in zip(active, outcomes):
                 record = max(history[fit], default=-1.0)
                 if accuracy > record:
@@ -95,10 +94,16 @@ class Network:
 
 
 def _train_pass(
-    shards: Shards, sizes: tuple[int, ...], states: np.ndarray, fits: np.ndarray, done: int, seed: int
+    shards: Shards,
+    sizes: tuple[int, ...],
+    states: np.ndarray,
+    fits: np.ndarray,
+    done: int,
+    seed: int,
+    rate: float,
+    batch: int,
 ) -> list[tuple[float, np.ndarray]]:
     """For each fit, the validation accuracy of its state and its state after one more pass."""
-    rate = LEARNING_RATE * min(shards.tasks**0.5, _MAX_RATE_GAIN)
 
     def train(chunk: pa.Table) -> np.ndarray:
         points, labels = to_matrix(chunk["point"]), to_vector(chunk["label"])
@@ -108,7 +113,7 @@ def _train_pass(
             log_odds = _activations(_layers(sizes, state[0]), points[seen & held_back])[-1][:, 0]
             correct = (log_odds > 0) == labels[seen & held_back]
             order = np.random.default_rng([seed, done]).permutation(np.flatnonzero(seen & ~held_back))
-            _adam(sizes, state, points[order], labels[order], rate, done)
+            _adam(sizes, state, points[order], labels[order], rate, batch, done)
             outcomes.append(np.concatenate([[correct.sum(), len(correct), len(order)], state.ravel() * len(order)]))
         return np.array(outcomes)
 
@@ -120,13 +125,12 @@ def _train_pass(
 
 
 def _adam(
-    sizes: tuple[int, ...], state: np.ndarray, points: np.ndarray, labels: np.ndarray, rate: float, done: int
+    sizes: Sequence[int], state: np.ndarray, points: np.ndarray, labels: np.ndarray, rate: float, batch: int, done: int
 ) -> None:
     """Advance ``state``, which has had ``done`` sweeps, in place by another sweep of steps on the log loss."""
     weights, mean, square = state
     gradient = np.empty_like(weights)
     layers, slopes = _layers(sizes, weights), _layers(sizes, gradient)
-    batch = max(_MIN_BATCH_ROWS, -(-len(points) // _MAX_LOCAL_STEPS))
     starts = range(0, len(points), batch)
     for step, start in enumerate(starts, start=done * len(starts) + 1):
         *inputs, output = _activations(layers, points[start : start + batch])

@@ -61,6 +61,14 @@ class Trees:
     values: np.ndarray
     gains: np.ndarray
 
+    @classmethod
+    def unsplit(cls, fits: np.ndarray, depth: int, dimensions: int) -> "Trees":
+        """A tree for each entry of ``fits``, ready to be filled in."""
+        if not 1 <= depth <= MAX_DEPTH:
+            raise ValueError(f"The depth of a tree must lie between 1 and {MAX_DEPTH}.")
+        shape, gains = (len(fits), 2**depth), np.zeros((len(fits), dimensions))
+        return cls(fits, np.zeros(shape, np.int16), np.full(shape, BINS, np.uint8), np.zeros(shape), gains)
+
     @property
     def width(self) -> int:
         """The number of leaves of each tree."""
@@ -108,16 +116,7 @@ class TreeGrower:
 
         A tree without any rows has NaN values.
         """
-        if not 1 <= self.depth <= MAX_DEPTH:
-            raise ValueError(f"The depth of a tree must lie between 1 and {MAX_DEPTH}.")
-        count, width = len(fits), 2**self.depth
-        trees = Trees(
-            fits,
-            features=np.zeros((count, width), np.int16),
-            cuts=np.full((count, width), BINS, np.uint8),
-            values=np.empty((count, 0)),
-            gains=np.zeros((count, len(self.binning.edges))),
-        )
+        trees, count, width = Trees.unsplit(fits, self.depth, len(self.binning.edges)), len(fits), 2**self.depth
         means = np.full((count, 2 * width), np.nan)
 
         frontier = {tree: {1: root_rows} for tree in range(count)}

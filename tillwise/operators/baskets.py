@@ -4,6 +4,7 @@ A basket is one 64-bit number with a bit per product. Building it is a plain ``b
 pre-aggregates, so an invoice of any length costs eight bytes.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -22,6 +23,8 @@ MAX_PRODUCTS = 63
 # With this many tracked codes, a sketched count is off by at most 0.022% of all lines.
 _SKETCHED_CODES = 10_000
 
+_log = logging.getLogger(__name__)
+
 
 def top_products(sales: DataFrame, limit: int = defaults.TOP_PRODUCTS) -> DataFrame:
     """The stock codes with most lines (not units or invoices); ties go to the lower code."""
@@ -37,6 +40,7 @@ def estimated_top_products(sales: DataFrame, limit: int = defaults.TOP_PRODUCTS)
     sketch = F.expr(f"approx_top_k(stock_code, {limit}, {max(limit, _SKETCHED_CODES)})")
     found = _with_product(sales).agg(sketch).first()[0]
     if len(found) < limit:
+        _log.warning("The sketch singled out only %d of %d products; counting all exactly", len(found), limit)
         return top_products(sales, limit).select("rank", "stock_code", F.col("line_count").alias("estimated_lines"))
     ranked = enumerate(sorted(found, key=lambda product: (-product["count"], product["item"])), start=1)
     rows = [(rank, *product) for rank, product in ranked]

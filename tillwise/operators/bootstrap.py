@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwise import defaults
 from tillwise.functions.arrays import runs, to_lists, to_vector
 from tillwise.operators.metrics import CLASSIFICATION, REGRESSION, accuracy, held_out_rows, r2, r_squared
-from tillwise.runtime import task_count
+from tillwise.runtime import block_count
 
 BLOCK_ROWS = 1_000_000
 
@@ -31,10 +31,10 @@ def r2_intervals(
     """Each regressor's test R2 with its percentile interval.
 
     Rows are dealt into bounded blocks. A multinomial draw says how many rows each resample takes from each
-    block; the block then draws them and reports only their sums.
+    block; the block then draws them and reports only their sums. The rows and the seed alone fix all draws.
     """
     tested = held_out_rows(log, REGRESSION).select("model", "customer_id", "label", "prediction")
-    blocks = task_count(log.sparkSession, tested.count(), _MIN_BLOCK_ROWS, block_rows)
+    blocks = block_count(tested.count(), _MIN_BLOCK_ROWS, block_rows)
     dealt = tested.withColumn("block", F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).cast("int"))
     rows = dealt.repartitionById(blocks, "block").groupBy("model", "block")
     quotas = _quotas(dealt, resamples, seed).repartitionById(blocks, "block").groupBy("model", "block")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.exact import percent_to_tenths
-from tillwise.functions.lines import has_customer, is_cancellation, is_sale
+from tillwise.functions.lines import has_customer, is_cancellation, is_sale, line_count
 
 
 def clean_sales(lines: DataFrame) -> DataFrame:
@@ -15,13 +15,13 @@ def clean_sales(lines: DataFrame) -> DataFrame:
     return lines.where(is_sale()).withColumn("line_total", F.col("quantity") * F.col("price"))
 
 
-def cleaning_funnel(lines: DataFrame) -> DataFrame:
+def cleaning_funnel(lines: DataFrame, weight: str | None = None) -> DataFrame:
     """One row that counts each raw line under the first cleaning rule that removes it, or as valid."""
     counts = lines.agg(
-        F.count("*").alias("raw_lines"),
-        F.count_if(~has_customer()).alias("missing_customer"),
-        F.count_if(has_customer() & is_cancellation()).alias("cancelled_lines"),
-        F.count_if(is_sale()).alias("valid_lines"),
+        line_count(weight).alias("raw_lines"),
+        line_count(weight, ~has_customer()).alias("missing_customer"),
+        line_count(weight, has_customer() & is_cancellation()).alias("cancelled_lines"),
+        line_count(weight, is_sale()).alias("valid_lines"),
     )
     return counts.select(
         "raw_lines",

@@ -25,6 +25,7 @@ from tillwise.operators.components import connected_components
 from tillwise.operators.neighbors import SEARCH_TILE_ROWS, NeighborSearch
 from tillwise.operators.ordering import number_rows
 from tillwise.operators.points import Points
+from tillwise.operators.skew import spread_join
 from tillwise.operators.tiling import Tiling, spread_tiles, visit_tiles
 from tillwise.runtime import broadcast_if_small, checkpoint, checkpoint_counted
 from tillwise.schemas import NOISE
@@ -120,7 +121,7 @@ def _label_cores(cores: DataFrame, tiling: Tiling, radius: float, count: int) ->
     roots = patches.where("patch = component").select("component")
     numbers = number_rows(roots, ["component"], "number", at_most=patch_count)
     clusters = patches.join(numbers, "component").selectExpr("patch", "int(number - 1) AS cluster")
-    return cores.join(broadcast_if_small(clusters, patch_count), "patch")
+    return spread_join(cores, clusters, ["patch"], "id", table_rows=patch_count)
 
 
 def _patches(cores: DataFrame, radius: float) -> DataFrame:
@@ -152,14 +153,15 @@ def _cell_links(cores: DataFrame, radius: float, dimensions: int) -> DataFrame:
 
 
 def _renamed(cores: DataFrame, components: DataFrame) -> DataFrame:
-    names = broadcast_if_small(*checkpoint_counted(components.toDF("patch", "component")))
-    return cores.join(names, "patch", "left").selectExpr("id", "point", "tile", "nvl(component, patch) AS patch")
+    names, patches = checkpoint_counted(components.toDF("patch", "component"))
+    named = spread_join(cores, names, ["patch"], "id", "left", patches)
+    return named.selectExpr("id", "point", "tile", "nvl(component, patch) AS patch")
 
 
 def _tile_links(cores: DataFrame, tiling: Tiling, radius: float, count: int) -> DataFrame:
     """The pairs of patches that come within the radius of each other across a tile boundary."""
-    sizes = broadcast_if_small(*checkpoint_counted(cores.groupBy("patch").agg(F.count("*").alias("size"))))
-    sized = cores.join(sizes, "patch").select("id", "point", "patch", "size", "tile")
+    sizes, patches = checkpoint_counted(cores.groupBy("patch").agg(F.count("*").alias("size")))
+    sized = spread_join(cores, sizes, ["patch"], "id", "inner", patches).select("id", "point", "patch", "size", "tile")
     leaders = sized.groupBy("tile").agg(F.max(F.struct("size", "patch")).alias("top")).select("tile", "top.*").toArrow()
     leaders = leaders.sort_by([("size", "ascending"), ("patch", "ascending")])
     # Place 0 stands for a box without core points.

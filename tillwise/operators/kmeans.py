@@ -1,7 +1,7 @@
 """K-means with many starts, and for many cluster counts, in a handful of passes.
 
 MLlib fits one start at a time, which makes a sweep thousands of jobs long. Here every start is seeded on a
-bounded grid summary of all points, and then all of them share each Lloyd pass over the full table.
+bounded summary of all points, and then all of them share each Lloyd pass over the full table.
 """
 
 import logging
@@ -15,19 +15,16 @@ from pyspark.sql import DataFrame
 from tillwise import defaults
 from tillwise.functions.arrays import each_batch, extended, to_matrix, with_columns
 from tillwise.functions.geometry import squared_gaps
-from tillwise.operators.points import GridSummary, Points, Shards
-from tillwise.operators.silhouette import Silhouettes
+from tillwise.operators.points import Points, Shards
+from tillwise.operators.silhouette import TOLERANCE, Silhouettes
+from tillwise.operators.summary import CellSummary
 from tillwise.runtime import checkpoint, small_table
 
 MAX_PASSES = 300
-SUMMARY_CELLS = 4096
 
 # A start has settled once a pass moves no more than this share of the points to another cluster.
 _SETTLED_SHARE = 0.003
 
-# Starts have already converged on the summary, so one that trails the best inertia by this share is let go.
-_HOPELESS_LAG = 0.005
-
 _SWEEP = "k int, inertia double, silhouette double, centers array<array<double>>"
 
 _log = logging.getLogger(__name__)
@@ -40,7 +37,7 @@ class _Start:
     centers: np.ndarray
     means: np.ndarray
     inertia: float = np.inf
-    has_empty_cluster: bool = False
+    empty: Sequence[int] = ()
 
 
 def kmeans(
@@ -54,7 +51,7 @@ def kmeans(
     if points.count == 0:
         return points.rows.selectExpr("id", "0 AS cluster", "0D AS distance")
     shards = points.sharded()
-    summary = GridSummary.of(shards, points.dimensions, SUMMARY_CELLS)
+    summary = CellSummary.of(shards, points.dimensions, at_least=k)
     (best,) = _best_starts(shards, summary, [min(k, len(summary.cells))], starts, seed)
 
     def assign(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -71,13 +68,14 @@ def kmeans_sweep(
     ks: Sequence[int] = defaults.SWEEP_SEGMENTS,
     starts: int = defaults.KMEANS_STARTS,
     seed: int = defaults.SEED,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """The centers, exact inertia and estimated silhouette for each ``k`` below the number of distinct points."""
+    """For each ``k`` below the number of distinct points: centers, exact inertia, silhouette within ``tolerance``."""
     spark = points.rows.sparkSession
     if points.count == 0:
         return small_table(spark, [], _SWEEP)
     shards = points.sharded()
-    summary = GridSummary.of(shards, points.dimensions, SUMMARY_CELLS)
+    summary = CellSummary.of(shards, points.dimensions, at_least=max(ks, default=0) + 1)
     ks = [k for k in ks if k < len(summary.cells)]
     if not ks:
         return small_table(spark, [], _SWEEP)
@@ -93,55 +91,62 @@ def kmeans_sweep(
     schema = extended(shards.rows, "labels array<int>, errors array<double>")
     labelled = checkpoint(shards.rows.mapInArrow(each_batch(assign), schema))
     inertias = labelled.selectExpr(*[f"sum(errors[{place}])" for place in range(len(ks))]).first()
-    scores = Silhouettes(replace(points, rows=labelled)).estimated(seed=seed).collect()
+    scores = Silhouettes(replace(points, rows=labelled)).estimated(tolerance, seed).collect()
     silhouettes = [row.silhouette for row in sorted(scores)]
     return small_table(spark, zip(ks, inertias, silhouettes, [found.tolist() for found in centers]), _SWEEP)
 
 
-def _best_starts(shards: Shards, summary: GridSummary, ks: Sequence[int], starts: int, seed: int) -> list[_Start]:
+def _best_starts(shards: Shards, summary: CellSummary, ks: Sequence[int], starts: int, seed: int) -> list[_Start]:
     """For each k, the start with the lowest inertia on all points. Starts that coincide are run once."""
     seeded = [_seed_centers(summary, k, np.random.default_rng([seed, k, n])) for k in ks for n in range(starts)]
     runs = [_Start(centers, centers) for centers in {centers.tobytes(): centers for centers in seeded}.values()]
     moving = runs
     for step in range(MAX_PASSES):
-        moving = _lloyd_pass(shards, moving, is_first=step == 0)
-        worst_first = sorted(runs, key=lambda run: (run.has_empty_cluster, run.inertia), reverse=True)
-        best = {len(run.centers): run for run in worst_first}
-        moving = [run for run in moving if run.inertia <= best[len(run.centers)].inertia * (1 + _HOPELESS_LAG)]
-        if not moving:
+        if not (moving := _lloyd_pass(shards, summary, moving, is_first=step == 0)):
             break
     else:
         _log.warning("K-means has not settled after %d passes", MAX_PASSES)
+    worst_first = sorted(runs, key=lambda run: (len(run.empty), run.inertia), reverse=True)
+    best = {len(run.centers): run for run in worst_first}
     return [best[k] for k in ks]
 
 
-def _lloyd_pass(shards: Shards, runs: list[_Start], is_first: bool) -> list[_Start]:
+def _lloyd_pass(shards: Shards, summary: CellSummary, runs: list[_Start], is_first: bool) -> list[_Start]:
     """Move the centers of all runs to their means, and return the runs that have not settled."""
-    steps = [(run.centers, run.means) for run in runs]
+    steps = [(run.centers, _refilled(run, summary)) for run in runs]
 
     def cluster_totals(chunk: pa.Table) -> np.ndarray:
-        """A row per cluster of each run: newcomers, members, and the sums of their squares and coordinates."""
-        coords = to_matrix(chunk["point"])
-        amounts = np.vstack([np.ones(len(coords)), np.einsum("ij,ij->i", coords, coords), coords.T])
-        totals = []
+        """A row per cluster of each run: newcomers, members, and their squared and plain offsets from the center."""
+        coords, totals = to_matrix(chunk["point"]), []
         for before, centers in steps:
             labels = _nearest(coords, centers)
-            totals.append(_sum_by_label(labels, [labels != _nearest(coords, before), *amounts], len(centers)))
+            offsets, is_new = coords - centers[labels], labels != _nearest(coords, before)
+            totals.append(_sum_by_label(labels, [is_new, None, np.vecdot(offsets, offsets), *offsets.T], len(centers)))
         return np.vstack(totals)
 
     moving, ends = [], np.cumsum([len(run.means) for run in runs])
-    for run, totals in zip(runs, np.split(shards.total(cluster_totals), ends)):
-        moved, sizes, squares = totals.T[:3]
-        sums = totals[:, 3:]
-        run.centers, run.means = run.means, _means(sums, sizes, run.means)
-        run.inertia = max(0.0, squares.sum() - (sums * run.means).sum())
-        run.has_empty_cluster = not sizes.all()
-        if is_first or moved.sum() > _SETTLED_SHARE * sizes.sum():
+    for run, (_, centers), totals in zip(runs, steps, np.split(shards.total(cluster_totals), ends)):
+        (moved, sizes, squares), offsets = totals.T[:3], totals[:, 3:]
+        shifts = _means(offsets, sizes, np.zeros_like(centers))
+        run.centers, run.means, run.empty = centers, centers + shifts, np.flatnonzero(sizes == 0)
+        run.inertia = max(0.0, squares.sum() - (offsets * shifts).sum())
+        if is_first or len(run.empty) or moved.sum() > _SETTLED_SHARE * sizes.sum():
             moving.append(run)
     return moving
 
 
-def _seed_centers(summary: GridSummary, k: int, random: np.random.Generator) -> np.ndarray:
+def _refilled(run: _Start, summary: CellSummary) -> np.ndarray:
+    """The run's means, with each empty cluster started anew on the cell that the others serve worst."""
+    if not len(run.empty):
+        return run.means
+    centers = np.delete(run.means, run.empty, axis=0)
+    for _ in run.empty:
+        costs = summary.weights * squared_gaps(summary.means[:, None], centers[None]).min(axis=1)
+        centers = np.vstack([centers, summary.means[costs.argmax()]])
+    return centers[np.argsort(centers.sum(axis=1))]
+
+
+def _seed_centers(summary: CellSummary, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007) and Lloyd steps on the weighted cells."""
     coords, weights = summary.means, summary.weights.astype(float)
     chosen = [random.choice(len(coords), p=weights / weights.sum())]
@@ -163,10 +168,19 @@ def _seed_centers(summary: GridSummary, k: int, random: np.random.Generator) ->
 
 
 def _nearest(coords: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return np.argmax(coords @ centers.T - np.einsum("ij,ij->i", centers, centers) / 2, axis=1)
-
-
-def _sum_by_label(labels: np.ndarray, amounts: Sequence[np.ndarray], k: int) -> np.ndarray:
+    """Each point's nearest center. A matrix product decides, unless the lead is within its rounding error."""
+    scores = centers @ coords.T - np.vecdot(centers, centers)[:, None] / 2
+    best = scores.max(axis=0)
+    slack = 8 * coords.shape[1] * np.finfo(float).eps * (np.einsum("ij,ij->i", coords, coords) + np.abs(best))
+    is_close = scores >= best - slack
+    labels, unsure = is_close.argmax(axis=0), np.flatnonzero(is_close.sum(axis=0) > 1)
+    if len(unsure):
+        labels[unsure] = squared_gaps(coords[unsure, None], centers[None]).argmin(axis=1)
+    return labels
+
+
+def _sum_by_label(labels: np.ndarray, amounts: Sequence[np.ndarray | None], k: int) -> np.ndarray:
+    """A column of sums for each amount; None counts the rows."""
     return np.column_stack([np.bincount(labels, amount, k) for amount in amounts])
 
 

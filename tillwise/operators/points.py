@@ -1,4 +1,4 @@
-"""Customers as points, and the summaries and passes that the distance-based operators share.
+"""Customers as points, and the passes that the distance-based operators share.
 
 A table of *points* has a unique ``id`` and a ``point``, an array of doubles. Weighted points also have a
 ``weight``: the number of customers for whom the row stands.
@@ -6,16 +6,16 @@ A table of *points* has a unique ``id`` and a ``point``, an array of doubles. We
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import in_chunks, scrambled, to_matrix, to_vector
-from tillwise.functions.vectors import grid_cell
+from tillwise.functions.arrays import in_chunks
 from tillwise.operators.scaling import Scaler
-from tillwise.runtime import checkpoint, checkpoint_counted, task_count
+from tillwise.runtime import block_count, checkpoint, checkpoint_counted
 from tillwise.schemas import SEGMENT_FEATURES
 
 MIN_SHARD_ROWS = 256
@@ -29,8 +29,7 @@ _MAX_CROWDS = 1000
 _FAN_IN = 32
 _PACKED = "shape array<bigint>, values binary"
 
-# Cell widths tried by the grid summary, as powers of two; densest where z-scores usually need them.
-_WIDTH_EXPONENTS = (-40, -20, -14, -10, -8, -6, -5, -4, -3, -2.5, -2, -1.5, -1, -0.5, 0, 0.5, 1, 2, 3, 5, 8, 12, 60)
+Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -80,7 +79,8 @@ class Points:
         return customers.join(by_point, keys, "left").drop(*keys)
 
     def sharded(self) -> "Shards":
-        tasks = task_count(self.rows.sparkSession, self.count, MIN_SHARD_ROWS, MAX_SHARD_ROWS)
+        """Shards whose number and contents follow from the points alone, not from the size of the cluster."""
+        tasks = block_count(self.count, MIN_SHARD_ROWS, MAX_SHARD_ROWS)
         return Shards(checkpoint(self.rows.repartition(tasks, "id").sortWithinPartitions("id")), tasks)
 
 
@@ -91,44 +91,27 @@ class Shards:
     rows: DataFrame
     tasks: int
 
-    def total(self, statistics: Callable[[pa.Table], np.ndarray], fan_in: int = _FAN_IN) -> np.ndarray:
-        """One pass: the sum, over all chunks of rows, of an array whose shape does not depend on the rows."""
+    def total(
+        self, statistics: Callable[[pa.Table], np.ndarray], fan_in: int = _FAN_IN, combine: Combine = np.add
+    ) -> np.ndarray:
+        """One pass: ``combine``, by default add, over all chunks an array whose shape does not depend on the rows."""
 
         def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _packed_sum(map(statistics, in_chunks(batches, MAX_SHARD_ROWS)))
+            return _packed(map(statistics, in_chunks(batches, MAX_SHARD_ROWS)), combine)
+
+        def of_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _packed(_unpacked(batches), combine)
 
         partial, tasks = self.rows.mapInArrow(of_rows, _PACKED), self.tasks
         while tasks > fan_in:
             tasks = -(-tasks // fan_in)
-            partial = partial.repartition(tasks).mapInArrow(lambda batches: _packed_sum(_unpacked(batches)), _PACKED)
-        return sum(_unpacked(partial.toArrow().to_batches()))
-
-
-@dataclass(frozen=True)
-class GridSummary:
-    """All points reduced to a bounded number of grid cells, each with its weight and mean point.
-
-    Unlike a sample it keeps every far outlier, and outliers decide where squared-error clusters go.
-    """
-
-    cell_of_point: Column
-    cells: np.ndarray
-    means: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def of(cls, shards: Shards, dimensions: int, max_cells: int) -> "GridSummary":
-        """Summarize non-empty shards on the finest grid with about ``max_cells`` occupied cells or fewer."""
-        cell = F.xxhash64(grid_cell(dimensions, _finest_width(shards, dimensions, max_cells))).alias("cell")
-        mean = F.expr(f"array({', '.join(f'avg(point[{axis}])' for axis in range(dimensions))})")
-        cells = shards.rows.groupBy(cell).agg(mean.alias("mean"), F.count("*").alias("weight"))
-        found = cells.toArrow().sort_by("cell")
-        return cls(cell, to_vector(found["cell"]), to_matrix(found["mean"]), to_vector(found["weight"]))
+            partial = partial.repartition(tasks).mapInArrow(of_partials, _PACKED)
+        return reduce(combine, _unpacked(partial.toArrow().to_batches())).copy()
 
 
-def _packed_sum(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _packed(parts: Iterator[np.ndarray], combine: Combine) -> Iterator[pa.RecordBatch]:
     if (first := next(parts, None)) is not None:
-        total = sum(parts, first.astype(float))
+        total = reduce(combine, parts, first.astype(float))
         yield pa.record_batch({"shape": [list(total.shape)], "values": [total.tobytes()]})
 
 
@@ -136,17 +119,3 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         for row in batch.to_pylist():
             yield np.frombuffer(row["values"]).reshape(row["shape"])
-
-
-def _finest_width(shards: Shards, dimensions: int, max_cells: int) -> float:
-    """Size up all grids in one pass: ``max_cells`` cells, hashed into as many slots, leave 1/e of them empty."""
-    widths = 2.0 ** np.array(_WIDTH_EXPONENTS)
-    mixers = np.random.default_rng(0).integers(2**62, size=dimensions) * 2 + 1
-
-    def hits(chunk: pa.Table) -> np.ndarray:
-        coords = to_matrix(chunk["point"])
-        cells = (scrambled(np.floor(coords / width).astype(np.int64) @ mixers) for width in widths)
-        return np.array([np.bincount(hashes % max_cells, minlength=max_cells) for hashes in cells])
-
-    is_coarse_enough = (shards.total(hits) == 0).mean(axis=1) >= 1 / np.e
-    return float(widths[is_coarse_enough].min(initial=widths[-1]))

@@ -1,5 +1,6 @@
 """One-scan summaries that show what a ledger holds."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -7,22 +8,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from tillwise import defaults
-from tillwise.functions.lines import is_before, is_dated
-
-
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column, with its place, its type and how many values are null or NaN."""
-    columns = [
+from tillwise.functions.lines import CANCELLATION_PREFIX, is_before, is_cancellation, is_dated, line_count
+
+
+def coarse_lines(lines: DataFrame) -> DataFrame:
+    """A ledger in one scan and few rows, from which several reports follow as they would from the ledger itself.
+
+    Lines keep their country and day, which values they lack and which cleaning rule they break. Those that then agree
+    become one row, with their number as ``lines`` and their summed ``line_total``.
+    """
+    coarse = {
+        "invoice": F.when(is_cancellation(), CANCELLATION_PREFIX).otherwise(F.left("invoice", F.lit(0))),
+        "stock_code": F.left("stock_code", F.lit(0)),
+        "description": F.left("description", F.lit(0)),
+        "quantity": F.signum("quantity").cast("long"),
+        "invoice_date": F.col("invoice_date").cast("date").cast("timestamp_ntz"),
+        "price": F.signum("price"),
+        "customer_id": F.col("customer_id") * 0,
+    }
+    valued = lines.withColumn("line_total", F.col("quantity") * F.col("price")).withColumns(coarse)
+    return valued.groupBy(*lines.columns).agg(F.count("*").alias("lines"), F.sum("line_total").alias("line_total"))
+
+
+def profile_columns(rows: DataFrame, columns: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """For each of the ``columns``, by default all, its place, its type and how many values are null or NaN."""
+    profiles = [
         F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(place).alias("column_no"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count_if(_is_missing(field)).alias("missing"),
+            line_count(weight).alias("row_count"),
+            line_count(weight, _is_missing(field)).alias("missing"),
         )
-        for place, field in enumerate(rows.schema, start=1)
+        for place, field in enumerate(rows.select(*columns).schema if columns else rows.schema, start=1)
     ]
-    profile = rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    profile = rows.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
     return profile.withColumn("missing_percent", F.try_divide(F.col("missing") * 100.0, "row_count"))
 
 
@@ -33,10 +53,10 @@ def sales_summary(sales: DataFrame) -> DataFrame:
     )
 
 
-def period_ranges(sales: DataFrame, cutoff: date = defaults.CUTOFF) -> DataFrame:
+def period_ranges(sales: DataFrame, cutoff: date = defaults.CUTOFF, weight: str | None = None) -> DataFrame:
     """The dates and number of lines before the cutoff ('history') and from it on ('future')."""
     period = F.when(is_before(cutoff), "history").otherwise("future").alias("period")
-    return sales.where(is_dated()).groupBy(period).agg(*_date_range(), F.count("*").alias("line_count"))
+    return sales.where(is_dated()).groupBy(period).agg(*_date_range(), line_count(weight).alias("line_count"))
 
 
 def first_customers(customers: DataFrame, limit: int = defaults.PREVIEW_ROWS) -> DataFrame:

@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise import defaults
+from tillwise.runtime import checkpoint
+
+_BUCKETS = 1 << 18
 
 
 def draw(*keys: Column | str, seed: int = defaults.SEED) -> Column:
@@ -31,6 +34,9 @@ def sample_rows(rows: DataFrame, size: int, seed: int = defaults.SEED) -> DataFr
     Each copy of a repeated row is a candidate of its own. All candidates get an exponential waiting time and
     the earliest win. The times of a row's copies are generated in ascending order (Renyi's representation),
     so a row with a billion copies is never expanded beyond ``size``.
+
+    Copies are counted only for rows that could win. A first scan counts the rows of each hash bucket, and no row has
+    more copies than that, which rules out all but about ``2 * size`` buckets' worth of rows before the shuffle.
     """
     columns = rows.columns
     copies, copy = F.col("_copies"), F.col("_copy")
@@ -40,12 +46,16 @@ def sample_rows(rows: DataFrame, size: int, seed: int = defaults.SEED) -> DataFr
         uniform = draw(copy_no.cast("long"), *columns, *[F.isnull(name) for name in columns], seed=seed)
         return -F.log1p(-uniform) / (copies - copy_no)
 
-    share = shortlist_share(size, rows.count())
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*columns), F.lit(_BUCKETS)))
+    most_copies = checkpoint(bucketed.groupBy("_bucket").agg(F.count("*").alias("_copies")))
+    is_early = -F.expm1(-wait(F.lit(0))) <= shortlist_share(size, most_copies.agg(F.sum(copies)).first()[0] or 0)
     contenders = (
-        rows.groupBy(*columns)
+        bucketed.join(F.broadcast(most_copies), "_bucket")
+        .where(is_early)
+        .groupBy(*columns)
         .agg(F.count("*").alias("_copies"))
+        .where(is_early)
         .withColumn("_time", wait(F.lit(0)))
-        .where(-F.expm1(-F.col("_time")) <= share)
         .orderBy("_time", *columns)
         .limit(size)
     )

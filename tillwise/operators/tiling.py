@@ -18,7 +18,7 @@ from tillwise.functions.arrays import to_matrix, to_vector
 from tillwise.functions.vectors import dot
 from tillwise.operators.points import Points
 from tillwise.operators.sampling import draw
-from tillwise.runtime import small_table, task_count
+from tillwise.runtime import checkpoint, small_table, task_count
 
 # Caps the tiling at a few megabytes and its sample at two million points. Beyond it, tiles grow instead.
 MAX_TILES = 2**16
@@ -198,6 +198,7 @@ def visit_tiles(
     """
     groups, visits = tiling.size, travellers
     if travellers > max_visitors:
+        visitors = checkpoint(visitors)
         crowds = sorted(visitors.groupBy("tile").count().collect())
         copies = [-(-crowd // max_visitors) for _, crowd in crowds]
         plan = zip([tile for tile, _ in crowds], np.cumsum([0, *copies]).tolist(), copies)

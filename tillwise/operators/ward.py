@@ -23,12 +23,12 @@ from tillwise.functions.arrays import each_batch, extended, first_per_group, to_
 from tillwise.functions.geometry import Screen, squared_gaps, true_cells
 from tillwise.operators.components import connected_components, lowest_linked
 from tillwise.operators.ordering import number_rows
-from tillwise.operators.points import GridSummary, Points
+from tillwise.operators.points import Points
+from tillwise.operators.summary import SUMMARY_CELLS, CellSummary
 from tillwise.operators.tiling import Tiling, spread_tiles, tiling_sample
 from tillwise.runtime import checkpoint, checkpoint_counted, small_table
 
 TILE_ROWS = 8192
-SUMMARY_CELLS = 4096
 
 # Tiles are enlarged, up to a limit, after a pass that merges fewer than this share of the clusters.
 _MIN_PROGRESS = 0.1
@@ -128,11 +128,11 @@ class WardTree:
 
 
 def nested_segments(points: Points, ks: Sequence[int] = (2, 3, 4), max_cells: int = SUMMARY_CELLS) -> DataFrame:
-    """Approximate Ward cuts, ``cluster_<k>`` from 1, at linear cost: the leaves are the cells of a grid summary."""
+    """Approximate Ward cuts, ``cluster_<k>`` from 1, at linear cost: the leaves are the cells of a summary."""
     names = [f"cluster_{k}" for k in ks]
     if points.count == 0:
         return points.rows.select("id", *[F.lit(1).alias(name) for name in names])
-    summary = GridSummary.of(points.sharded(), points.dimensions, max_cells)
+    summary = CellSummary.of(points.sharded(), points.dimensions, max_cells, at_least=max(ks))
     count = len(summary.cells)
     outcome = _merge_mutual(np.arange(count), summary.weights, summary.means, count, lambda *_: np.inf)
     merges = outcome.drop_null().sort_by([("cost", "descending")])
@@ -140,7 +140,7 @@ def nested_segments(points: Points, ks: Sequence[int] = (2, 3, 4), max_cells: in
     cuts = [np.unique(lowest_linked(count, right[k - 1 :], left[k - 1 :]), return_inverse=True)[1] + 1 for k in ks]
     schema = ", ".join(["cell bigint", *(f"{name} int" for name in names)])
     labels = small_table(points.rows.sparkSession, zip(summary.cells, *cuts), schema)
-    return points.rows.select("id", summary.cell_of_point).join(F.broadcast(labels), "cell").drop("cell")
+    return points.rows.select("id", summary.cell_of_point()).join(F.broadcast(labels), "cell").drop("cell")
 
 
 def _merge_pass(clusters: Points, capacity: int, seed: int) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import defaults
+from tillwise.functions.lines import is_sale
 from tillwise.operators import exploration, features, profiling
 from tillwise.operators.cleaning import clean_sales, cleaning_funnel
 from tillwise.plans.layout import Layout
-from tillwise.runtime import at_full_width, run_together
+from tillwise.runtime import at_full_width, checkpoint, run_together
 from tillwise.schemas import CUSTOMER_MATRIX, INVOICE_LINES, SALES_LINES
 from tillwise.sources.exports import ingest_exports
 from tillwise.sources.stage_tables import is_parquet, read_input, write_output
@@ -60,16 +61,17 @@ def control_totals(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def _describe(lines: DataFrame, layout: Layout, cutoff: date) -> None:
-    sales = clean_sales(lines)
+    sales, coarse = clean_sales(lines), checkpoint(profiling.coarse_lines(lines))
+    coarse_sales = coarse.where(is_sale())
     layout.write_reports(
         lines.sparkSession,
-        column_profile=lambda: profiling.profile_columns(lines),
-        cleaning_funnel=lambda: cleaning_funnel(lines),
+        column_profile=lambda: profiling.profile_columns(coarse, lines.columns, "lines"),
+        cleaning_funnel=lambda: cleaning_funnel(coarse, "lines"),
         sales_summary=lambda: profiling.sales_summary(sales),
-        period_ranges=lambda: profiling.period_ranges(sales, cutoff),
+        period_ranges=lambda: profiling.period_ranges(coarse_sales, cutoff, "lines"),
         value_histogram=lambda: exploration.value_histogram(sales),
-        top_countries=lambda: exploration.top_countries(sales),
-        monthly_revenue=lambda: exploration.monthly_revenue(sales),
+        top_countries=lambda: exploration.top_countries(coarse_sales),
+        monthly_revenue=lambda: exploration.monthly_revenue(coarse_sales),
         price_quantity_sample=lambda: exploration.price_quantity_sample(sales),
         retention=lambda: profiling.rounded(features.retention_summary(sales, cutoff), 2),
     )

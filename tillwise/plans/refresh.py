@@ -9,7 +9,7 @@ from tillwise import defaults
 from tillwise.functions.lines import is_before, is_dated
 from tillwise.operators import features
 from tillwise.operators.cleaning import clean_sales
-from tillwise.runtime import broadcast_if_small, checkpoint_counted, run_together
+from tillwise.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint_counted, run_together
 from tillwise.schemas import CUSTOMER_MATRIX
 from tillwise.sources.files import read_marker, write_marker
 from tillwise.sources.stage_tables import MissingInputError
@@ -74,10 +74,13 @@ class MatrixStore:
         return versions
 
     def _absorb(self, sales: DataFrame, count: int, version: int) -> None:
-        """Upsert the totals of the customers on ``count`` new lines. Only their part of the state is shuffled."""
+        """Upsert the totals of the customers on ``count`` new lines."""
         cutoff = date.fromisoformat(read_marker(self._spark, self._cutoff_path))
         touched = broadcast_if_small(sales.select("customer_id").distinct(), count)
-        known_keys = self._keys.read(before=version).join(touched, "customer_id", "left_semi")
+        known_keys = self._keys.read(before=version)
+        # One customer may hold a large share of the keys, so they are narrowed only where that needs no shuffle.
+        if count <= MAX_BROADCAST_ROWS:
+            known_keys = known_keys.join(touched, "customer_id", "left_semi")
         known_totals = self._totals.read(before=version).join(touched, "customer_id", "left_semi")
 
         keys = features.purchase_keys(sales.where(is_before(cutoff))).distinct()

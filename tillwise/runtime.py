@@ -1,5 +1,6 @@
 """Session set-up, shared scratch space, checkpoints and concurrent job submission."""
 
+import math
 import pickle
 import tempfile
 import uuid
@@ -26,10 +27,6 @@ _STARTUP_SETTINGS = {
 _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -149,6 +146,14 @@ def task_count(spark: SparkSession, rows: int, min_rows: int, max_rows: int) ->
     return max(1, min(parallelism(spark), rows // min_rows), -(-rows // max_rows))
 
 
+def block_count(rows: int, min_rows: int, max_rows: int) -> int:
+    """Blocks for work whose result depends on how the rows are cut, and so must not follow the number of cores.
+
+    Their number and their size both grow with the root of the rows, until each has ``max_rows``.
+    """
+    return max(1, math.isqrt(rows // min_rows), -(-rows // max_rows))
+
+
 def at_full_width(scan: DataFrame) -> DataFrame:
     """Spread a scan of too few splits over all cores, ahead of costly work per row. Large inputs stay as they are."""
     cores = parallelism(scan.sparkSession)

@@ -29,6 +29,12 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getParent().getName() for status in system.globStatus(pattern) or []]
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has itself written in this run."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     system, location = _resolve(spark, path)
     stream = system.create(location, True)

@@ -1,18 +1,22 @@
 """Parquet tables that grow by numbered versions, so that a repeated or interrupted write does no harm.
 
 Each version is a folder of its own and counts only once its write has completed. Writing a version again
-replaces it, and no write touches an earlier one.
+replaces it. Superseded versions are removed after a while, but only by the table object that wrote them, so whatever
+an earlier run has left stays.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.runtime import small_table
-from tillwise.sources.files import complete_subfolders, replacing
+from tillwise.sources.files import complete_subfolders, remove_own_folder, replacing
+
+# How many superseded versions stay, for replays and for readers that are still at work.
+GRACE_VERSIONS = 8
 
 
 @dataclass(frozen=True)
@@ -22,6 +26,7 @@ class VersionedTable:
     spark: SparkSession
     folder: str
     schema: StructType | str
+    _written: set[int] = field(default_factory=set, init=False, compare=False)
 
     def versions(self, before: int | None = None) -> list[int]:
         numbers = (int(name.removeprefix("version=")) for name in complete_subfolders(self.spark, self.folder))
@@ -29,6 +34,18 @@ class VersionedTable:
 
     def write(self, rows: DataFrame, version: int) -> None:
         replacing(rows).parquet(self._path(version))
+        self._written.add(version)
+
+    def supersede(self, rows: DataFrame, version: int) -> None:
+        """Write the table's whole new contents, which make the earlier versions obsolete."""
+        self.write(rows, version)
+        self.expire(before=sorted(self._written)[-GRACE_VERSIONS - 1 :][0])
+
+    def expire(self, before: int) -> None:
+        """Remove the versions below ``before`` that this object has written."""
+        for version in sorted(number for number in self._written if number < before):
+            remove_own_folder(self.spark, self._path(version))
+            self._written.remove(version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all versions, or of those below ``before``."""
@@ -54,7 +71,7 @@ class KeyedTable:
     """A table with one row per key, in which an upsert costs as much as its changed rows.
 
     A version holds only the rows that changed. The first version of every ``span`` also carries all older
-    rows forward, so a reader never merges more than ``span`` folders.
+    rows forward, so a reader never merges more than ``span`` folders. Spans before the previous one expire.
     """
 
     log: VersionedTable
@@ -64,9 +81,12 @@ class KeyedTable:
     def upsert(self, changed: DataFrame, version: int) -> None:
         """Save ``changed`` as a version. It is computed just once, so it may be a stateful stream's batch."""
         earlier = self.log.versions(before=version)
-        if earlier and earlier[-1] // self.span < version // self.span:
+        opens_span = bool(earlier) and earlier[-1] // self.span < version // self.span
+        if opens_span:
             changed = self._newest(self._live_rows(earlier).unionByName(changed.withColumn("version", F.lit(version))))
         self.log.write(changed, version)
+        if opens_span:
+            self.log.expire(before=earlier[-1] // self.span * self.span)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest row of each key, over all versions or those below ``before``."""

@@ -1,6 +1,6 @@
 """Bought-together counts, kept current while invoices arrive line by line."""
 
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ class ProductPairsStream(StreamJob):
     def read(self) -> DataFrame:
         return self._counts.latest()
 
-    @property
+    @cached_property
     def _counts(self) -> VersionedTable:
         return VersionedTable(self.spark, self.table_folder, "product_a string, product_b string, baskets bigint")
 
@@ -60,4 +60,4 @@ class ProductPairsStream(StreamJob):
             .select(codes[0].alias("product_a"), codes[1].alias("product_b"), "baskets")
         )
         parts = completed.unionByName(self._counts.latest(before=batch))
-        self._counts.write(parts.groupBy("product_a", "product_b").agg(F.sum("baskets").alias("baskets")), batch)
+        self._counts.supersede(parts.groupBy("product_a", "product_b").agg(F.sum("baskets").alias("baskets")), batch)

@@ -1,33 +1,40 @@
 """What the streaming jobs share: their folders and pace, and de-duplication that tolerates skew."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillwise.functions.arrays import in_chunks, with_columns
+from tillwise.functions.arrays import to_vector
+from tillwise.runtime import sql_settings
 
-_THINNED_ROWS = 200_000
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key, however late its repeats come.
 
     Spark shuffles every row of a stream to its key's state. Repeats are therefore dropped within each task first,
-    so that a key on a third of all rows reaches the state as a handful.
+    so that a key on a third of all rows reaches the state once per Arrow batch. Only the keys go through Python.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, _THINNED_ROWS):
-            numbered = with_columns(chunk.select(keys), place=np.arange(chunk.num_rows))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("place", "min")])
-            yield from chunk.take(firsts["place_min"]).to_batches()
+    def is_first_in_batch(*columns: pa.Array) -> pa.Array:
+        places = np.arange(len(columns[0]))
+        numbered = pa.table([*columns, places], [*keys, "place"])
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("place", "min")])
+        return pa.array(np.isin(places, to_vector(firsts["place_min"])))
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    return stream.where(F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()(*keys)).dropDuplicates(keys)
 
 
 @dataclass(frozen=True)
@@ -55,12 +62,15 @@ class StreamJob:
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Append each row to the table exactly once, through the commit log of Spark's file sink."""
-        return self._writer(rows).format("parquet").start(self.table_folder)
+        return self._start(rows.writeStream.format("parquet").option("path", self.table_folder))
 
     def for_each_batch(self, rows: DataFrame, save: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each batch's new or changed rows to ``save``, which must be repeatable per batch number."""
-        return self._writer(rows).outputMode("update").foreachBatch(save).start()
-
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        writer = rows.writeStream.option("checkpointLocation", f"{self.output}/progress")
-        return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+        return self._start(rows.writeStream.outputMode("update").foreachBatch(save))
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start with state on disk, unless the session says otherwise. A stream keeps the settings it starts with."""
+        writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+        unset = {key: value for key, value in _STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
+        with sql_settings(self.spark, unset):
+            return writer.start(checkpointLocation=f"{self.output}/progress")

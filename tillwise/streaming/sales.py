@@ -1,9 +1,11 @@
 """Sales lines and revenue, kept current from an at-least-once feed or from arriving CSV exports.
 
 A line may be delivered again, or for the first time, after any delay. These jobs therefore set no watermark and
-remember every valid line's id, which is why ``build_session`` keeps state in RocksDB rather than in memory.
+remember every valid line's id, which is why they keep their state in RocksDB rather than in memory.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,7 +58,7 @@ class CountryRevenueStream(StreamJob):
     def quarantine(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.output}/quarantine", "file string, status string, text string")
 
-    @property
+    @cached_property
     def _totals(self) -> VersionedTable:
         return VersionedTable(self.spark, self.table_folder, "country string, line_count bigint, revenue double")
 
@@ -65,4 +67,4 @@ class CountryRevenueStream(StreamJob):
             self.quarantine.write(rejected_records(parsed), batch)
             parts = country_revenue(clean_sales(accepted_lines(parsed))).unionByName(self._totals.latest(before=batch))
             sums = [F.sum(name).alias(name) for name in ("line_count", "revenue")]
-            self._totals.write(parts.groupBy("country").agg(*sums), batch)
+            self._totals.supersede(parts.groupBy("country").agg(*sums), batch)
