@@ -1,24 +1,26 @@
 """Gradient-boosted regression trees, in which every split is chosen from all rows and their current residuals.
 
-Rows are binned once and packed into one record per shard. A pass gathers the histograms of one tree level, for all fits
-together, so boosting takes stages times depth passes however many rows there are.
+Rows are binned once and cached as one record per shard. A pass gathers the histograms of one tree level, for all fits
+together, so boosting takes stages times depth passes however many rows there are. With hundreds of short passes,
+planning a query for each would cost more than the counting, so the records are kept in an RDD, as in MLlib.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import astuple, dataclass, replace
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 
 from tillwise import defaults
 from tillwise.functions.arrays import in_chunks, to_matrix, to_vector
-from tillwise.functions.splitting import BINS, best_splits, histograms
+from tillwise.functions.splitting import best_splits, histograms
 from tillwise.models.holdout import Examples, as_predictions, by_own_fit
 from tillwise.models.trees import Binning, Trees
-from tillwise.operators.points import MAX_SHARD_ROWS, Shards
-from tillwise.runtime import checkpoint
+from tillwise.operators.points import FAN_IN, MAX_SHARD_ROWS
 
 STAGES = 200
 DEPTH = 4
@@ -27,8 +29,8 @@ LEARNING_RATE = 0.1
 # Residuals are saved after this many stages. In between, each pass subtracts the newer trees for itself.
 _STAGES_PER_SAVE = 8
 
-# The bytes of three arrays: bins by row and feature, each row's fold, and residuals by fit and row.
-_PACKED = "bins binary, folds binary, residuals binary"
+# Bins by row and feature, each row's fold, and residuals by fit and row.
+_Shard = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -51,16 +53,18 @@ class BoostedTrees:
         binning = Binning.fit(rows, examples.train.dimensions)
         means = rows.selectExpr(*[f"nvl(avg(IF(fold != {fit}, label, NULL)), 0D)" for fit in fits])
         baselines = np.array(means.first())
-        shards = _repacked(examples.shards, partial(_first_residuals, binning, baselines))
+        shards = _saved(_binned(rows, binning, baselines))
 
         grown, unsaved = [], []
         for _ in range(stages):
             if len(unsaved) == _STAGES_PER_SAVE:
-                shards, unsaved = _repacked(shards, partial(_current_residuals, unsaved)), []
+                outdated, shards, unsaved = shards, _saved(shards.map(partial(_after, unsaved))), []
+                outdated.unpersist()
             grown.append(_grow_stage(shards, unsaved, Trees.unsplit(fits, depth, len(binning.edges)), random))
             grown[-1].values[:] *= learning_rate
             unsaved.append(grown[-1])
-        return cls(binning, baselines, Trees(*map(np.concatenate, zip(*map(astuple, grown)))))
+        shards.unpersist()
+        return cls(binning, baselines, Trees.joined(grown))
 
     def predictions(self, rows: DataFrame) -> DataFrame:
         def predict(points: np.ndarray, fit: int) -> np.ndarray:
@@ -69,11 +73,13 @@ class BoostedTrees:
         return as_predictions(rows, by_own_fit(predict).alias("prediction"))
 
 
-def _grow_stage(shards: Shards, unsaved: list[Trees], stage: Trees, random: np.random.Generator) -> Trees:
+def _grow_stage(shards: RDD, unsaved: Sequence[Trees], stage: Trees, random: np.random.Generator) -> Trees:
     """Split the stage's trees, one per fit, level by level, and give each leaf its mean residual."""
+    merge_steps = max(1, math.ceil(math.log(shards.getNumPartitions(), FAN_IN)))
     for level in range(stage.depth):
         nodes = np.arange(1 << level, 2 << level)
-        for tree, counted in enumerate(shards.total(partial(_level_histograms, unsaved, stage, level))):
+        merged = shards.map(partial(_level_histograms, unsaved, stage, level)).treeReduce(np.add, merge_steps)
+        for tree, counted in enumerate(merged):
             splits = best_splits(nodes, counted, random)
             stage.features[tree, nodes], stage.cuts[tree, nodes] = splits["feature"], splits["cut"]
             np.add.at(stage.gains[tree], splits["feature"], splits["gain"])
@@ -81,35 +87,38 @@ def _grow_stage(shards: Shards, unsaved: list[Trees], stage: Trees, random: np.r
     return stage
 
 
-def _level_histograms(unsaved: list[Trees], stage: Trees, level: int, chunk: pa.Table) -> np.ndarray:
-    total = 0
-    for bins, folds, residuals in _current_residuals(unsaved, chunk):
-        slots = [stage.nodes(tree, bins, level) - (1 << level) for tree in range(len(stage.fits))]
-        seen = (folds != stage.fits[:, None]).astype(float)
-        total += np.array([histograms(bins.T, *own, 1 << level) for own in zip(seen, seen * residuals, slots)])
-    return total
+def _level_histograms(unsaved: Sequence[Trees], stage: Trees, level: int, shard: _Shard) -> np.ndarray:
+    bins, folds, residuals = _after(unsaved, shard)
+    slots = [stage.nodes(tree, bins, level) - (1 << level) for tree in range(len(stage.fits))]
+    seen = (folds != stage.fits[:, None]).astype(float)
+    return np.array([histograms(bins.T, *own, 1 << level) for own in zip(seen, seen * residuals, slots)])
 
 
-def _first_residuals(binning: Binning, baselines: np.ndarray, chunk: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-    bins, folds = binning.apply(to_matrix(chunk["point"])), to_vector(chunk["fold"]).astype(np.int16)
-    yield bins, folds, to_vector(chunk["label"]) - baselines[:, None]
+def _after(stages: Sequence[Trees], shard: _Shard) -> _Shard:
+    """The shard with the residuals that are left after some more stages."""
+    bins, folds, residuals = *shard[:2], shard[2].copy()
+    for stage in stages:
+        for tree, own in enumerate(residuals):
+            own -= stage.values[tree].take(stage.leaves(tree, bins))
+    return bins, folds, residuals
 
 
-def _current_residuals(unsaved: list[Trees], chunk: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-    for packed in chunk.to_pylist():
-        folds = np.frombuffer(packed["folds"], np.int16)
-        bins = np.frombuffer(packed["bins"], np.uint8).reshape(len(folds), -1)
-        residuals = np.frombuffer(packed["residuals"]).reshape(-1, len(folds)).copy()
-        for stage in unsaved:
-            for tree, own in enumerate(residuals):
-                own -= stage.values[tree].take(stage.leaves(tree, bins))
-        yield bins, folds, residuals
-
-
-def _repacked(shards: Shards, arrays_of: Callable[[pa.Table], Iterator[tuple[np.ndarray, ...]]]) -> Shards:
+def _binned(rows: DataFrame, binning: Binning, baselines: np.ndarray) -> RDD:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, MAX_SHARD_ROWS):
-            for arrays in arrays_of(chunk):
-                yield pa.record_batch([[array.tobytes()] for array in arrays], ["bins", "folds", "residuals"])
+            bins, folds = binning.apply(to_matrix(chunk["point"])), to_vector(chunk["fold"]).astype(np.int16)
+            arrays = {"bins": bins, "folds": folds, "labels": to_vector(chunk["label"])}
+            yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+
+    def unpack(packed: Row) -> _Shard:
+        folds, labels = np.frombuffer(packed.folds, np.int16), np.frombuffer(packed.labels)
+        return np.frombuffer(packed.bins, np.uint8).reshape(len(folds), -1), folds, labels - baselines[:, None]
+
+    return rows.mapInArrow(pack, "bins binary, folds binary, labels binary").rdd.map(unpack)
+
 
-    return replace(shards, rows=checkpoint(shards.rows.mapInArrow(pack, _PACKED)))
+def _saved(shards: RDD) -> RDD:
+    """Cache the shards, and checkpoint them so that a lost executor costs no more than reading them again."""
+    shards.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    shards.count()
+    return shards

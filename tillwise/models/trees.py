@@ -5,8 +5,8 @@ Once a node is small, its rows are shuffled to one task, which finishes the subt
 than a bounded number of rows, and a whole forest takes as many jobs as its large nodes have levels.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 from itertools import groupby
 
@@ -69,6 +69,10 @@ class Trees:
         shape, gains = (len(fits), 2**depth), np.zeros((len(fits), dimensions))
         return cls(fits, np.zeros(shape, np.int16), np.full(shape, BINS, np.uint8), np.zeros(shape), gains)
 
+    @classmethod
+    def joined(cls, parts: Sequence["Trees"]) -> "Trees":
+        return cls(*map(np.concatenate, zip(*map(astuple, parts))))
+
     @property
     def width(self) -> int:
         """The number of leaves of each tree."""
@@ -81,6 +85,9 @@ class Trees:
     def of_fit(self, fit: int) -> np.ndarray:
         return np.flatnonzero(self.fits == fit)
 
+    def only(self, fit: int) -> "Trees":
+        return Trees(*[array[self.of_fit(fit)] for array in astuple(self)])
+
     def nodes(self, tree: int, bins: np.ndarray, level: int) -> np.ndarray:
         """The node that each row has reached at a level."""
         features, cuts = self.features[tree], self.cuts[tree]

@@ -26,7 +26,7 @@ CROWD_ROWS = 20_000
 _MAX_CROWDS = 1000
 
 # Partial results are added up in groups of this many until no more than that are left to fetch.
-_FAN_IN = 32
+FAN_IN = 32
 _PACKED = "shape array<bigint>, values binary"
 
 Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -92,7 +92,7 @@ class Shards:
     tasks: int
 
     def total(
-        self, statistics: Callable[[pa.Table], np.ndarray], fan_in: int = _FAN_IN, combine: Combine = np.add
+        self, statistics: Callable[[pa.Table], np.ndarray], fan_in: int = FAN_IN, combine: Combine = np.add
     ) -> np.ndarray:
         """One pass: ``combine``, by default add, over all chunks an array whose shape does not depend on the rows."""
 

@@ -1,8 +1,8 @@
 """All points reduced to a bounded number of cells, each with its weight and mean point.
 
-Unlike a sample, the summary keeps every far outlier, and outliers decide where squared-error clusters go. Unlike a grid,
-it spends its cells where the scatter is: pass after pass, the cells with most scatter are cut at their means. So a
-tight mass is resolved however far away other points lie.
+Unlike a sample, the summary keeps every far outlier, and outliers decide where squared-error clusters go. Unlike a
+grid, it spends its cells where the scatter is: pass after pass, the cells with most scatter are cut at their means. So
+a tight mass is resolved however far away other points lie.
 """
 
 from dataclasses import dataclass
