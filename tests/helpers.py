@@ -3,6 +3,7 @@
 import math
 import os
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -22,6 +23,12 @@ def read_pandas(folder: str, table: str) -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/{table}.parquet")
 
 
+def saved(folder: Path) -> pd.DataFrame:
+    """A folder of headed CSV that a job has written."""
+    parts = [pd.read_csv(part, float_precision="round_trip") for part in folder.glob("*.csv")]
+    return pd.concat(parts, ignore_index=True)
+
+
 def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in TABLES:

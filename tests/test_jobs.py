@@ -8,9 +8,12 @@ import pandas as pd
 import pytest
 
 from tests import textbook
-from tests.helpers import assert_matches_sql, assert_same_rows, run_sql
+from tests.helpers import assert_matches_sql, assert_same_rows, run_sql, saved
 from tests.made_up import EXPORT_RECORDS
 from tillwise.cli import main
+from tillwise.functions.lines import is_sale
+from tillwise.operators import exploration, profiling
+from tillwise.operators.cleaning import cleaning_funnel
 from tillwise.plans import workflow
 from tillwise.plans.layout import Layout
 from tillwise.plans.refresh import MatrixStore
@@ -19,11 +22,6 @@ from tillwise.sources.exports import HEADER
 from tillwise.sources.tables import read_table, table_path
 
 
-def saved(folder: Path) -> pd.DataFrame:
-    parts = [pd.read_csv(part, float_precision="round_trip") for part in folder.glob("*.csv")]
-    return pd.concat(parts, ignore_index=True)
-
-
 def fail(*_):
     raise OSError("stopped on purpose")
 
@@ -57,6 +55,21 @@ def test_stage_one_saves_the_matrix_and_its_reports(finished_run, folders):
     assert len(saved(output / "reports/price_quantity_sample")) == 5000
 
 
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_one_coarse_aggregate_serves_five_reports(spark, folders, tables):
+    lines = read_table(spark, folders[tables], "invoice_lines")
+    coarse = profiling.coarse_lines(lines)
+    reports = {
+        ledger.PROFILE_RAW_COLUMNS_SQL: profiling.profile_columns(coarse, lines.columns, "lines"),
+        ledger.CLEANING_FUNNEL_SQL: cleaning_funnel(coarse, "lines"),
+        ledger.PERIOD_RANGES_SQL: profiling.period_ranges(coarse.where(is_sale()), weight="lines"),
+        ledger.TOP_COUNTRIES_SQL: exploration.top_countries(coarse.where(is_sale())),
+        ledger.MONTHLY_REVENUE_SQL: exploration.monthly_revenue(coarse.where(is_sale())),
+    }
+    for sql, report in reports.items():
+        assert_matches_sql(report, sql, folders[tables])
+
+
 def test_stage_two_labels_every_customer_and_mines_the_saved_lines(finished_run, folders):
     output = finished_run[0]
     segmented = saved(output / "segmented_customers").sort_values("customer_id")
@@ -86,6 +99,7 @@ def test_stage_three_reports_what_its_saved_predictions_show(spark, finished_run
         if row.task == "regression":
             assert row.test_score == pytest.approx(textbook.r2(own.label, own.prediction), abs=5e-5)
             assert np.isnan(row.auc) and own.score.isna().all()
+            assert row.test_score >= 0.3 or row.model in ("lasso", "ridge")
         else:
             assert row.test_score == pytest.approx(np.mean(own.label == own.prediction), abs=5e-5)
             assert row.auc == pytest.approx(textbook.auc(own.label.to_numpy(), own.score.to_numpy()), abs=5e-5)

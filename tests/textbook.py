@@ -82,7 +82,19 @@ def ward_cut(merges: list[tuple], k: int) -> np.ndarray:
 
 def silhouettes(apart: np.ndarray, labels: np.ndarray) -> np.ndarray:
     members = labels[:, None] == np.unique(labels)
-    sums, sizes = apart @ members, members.sum(axis=0)
+    return _silhouettes(apart @ members, members)
+
+
+def many_silhouettes(points: np.ndarray, labelings: list[np.ndarray]) -> list[np.ndarray]:
+    """The scores under each labeling, for more points than a matrix of all distances could hold."""
+    members, squares = [labels[:, None] == np.unique(labels) for labels in labelings], (points**2).sum(axis=1)
+    weights, blocks = np.hstack(members).astype(float), np.array_split(np.arange(len(points)), len(points) // 100)
+    sums = [np.sqrt(np.abs(squares[rows, None] + squares - 2 * points[rows] @ points.T)) @ weights for rows in blocks]
+    return list(map(_silhouettes, np.hsplit(np.vstack(sums), np.cumsum([own.shape[1] for own in members])), members))
+
+
+def _silhouettes(sums: np.ndarray, members: np.ndarray) -> np.ndarray:
+    sizes = members.sum(axis=0)
     others = members @ sizes - 1
     within, between = sums[members] / np.maximum(others, 1), np.where(members, np.inf, sums / sizes).min(axis=1)
     return np.where(others > 0, (between - within) / np.maximum(np.maximum(within, between), 1e-300), 0)
@@ -167,3 +179,48 @@ def svm_margins(points: np.ndarray, labels: np.ndarray, unseen: np.ndarray) -> n
         step = min(high[up] - duals[up], duals[down] - low[down], free_step)
         duals[[up, down]] += [step, -step]
         slopes -= step * (kernel[up] - kernel[down])
+
+
+def logistic(points: np.ndarray, labels: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+    """Class-1 probabilities of a logistic regression with C = 1, fitted by gradient steps."""
+    design, weights = np.column_stack([points, np.ones(len(points))]), np.zeros(points.shape[1] + 1)
+    step = 1 / (np.linalg.eigvalsh(design.T @ design).max() / 4 + 1)
+    for _ in range(5000):
+        weights -= step * (design.T @ (_sigmoid(design @ weights) - labels) + [*weights[:-1], 0])
+    return _sigmoid(unseen @ weights[:-1] + weights[-1])
+
+
+def knn_votes(points: np.ndarray, labels: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+    """The share of class 1 among the five nearest points; ties go to the earlier point."""
+    return labels[np.argsort(distances(unseen, points), axis=1, kind="stable")[:, :5]].mean(axis=1)
+
+
+def network(points: np.ndarray, labels: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+    """Class-1 probabilities of 64 and 32 rectified units, trained by Adam until a held-back tenth stops improving."""
+    chance, sizes, held = np.random.default_rng(0), (points.shape[1], 64, 32, 1), len(points) // 10
+    layers = [chance.uniform(-1, 1, (a + 1, b)) * np.sqrt(6 / (a + b)) for a, b in zip(sizes, sizes[1:])]
+    moments, step, accuracies, outputs = [np.zeros((2, *layer.shape)) for layer in layers], 0, [], []
+
+    def forward(values: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        inputs = []
+        for layer in layers:
+            inputs.append(np.column_stack([np.maximum(values, 0) if inputs else values, np.ones(len(values))]))
+            values = inputs[-1] @ layer
+        return inputs, _sigmoid(values[:, 0])
+
+    while not accuracies or len(accuracies) - np.argmax(accuracies) <= 11:
+        for batch in np.array_split(held + chance.permutation(len(points) - held), -(-len(points) // 200)):
+            (inputs, scores), step = forward(points[batch]), step + 1
+            error = (scores - labels[batch])[:, None] / len(batch)
+            for layer, values, (mean, square) in reversed(list(zip(layers, inputs, moments))):
+                slope, error = values.T @ error, (error @ layer.T * (values > 0))[:, :-1]
+                mean += 0.1 * (slope - mean)
+                square += 0.001 * (slope**2 - square)
+                layer -= 1e-3 * np.sqrt(1 - 0.999**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-8)
+        accuracies.append(np.mean((forward(points[:held])[1] > 0.5) == labels[:held]))
+        outputs.append(forward(unseen)[1])
+    return outputs[np.argmax(accuracies)]
+
+
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2

@@ -12,9 +12,11 @@ from tillwise.models.forecast import CustomerScorer
 from tillwise.operators.baskets import Assortment
 from tillwise.operators.cleaning import clean_sales
 from tillwise.operators.profiling import first_customers
+from tillwise.plans.deploy import choose_models, score_customers
 from tillwise.plans.layout import Layout
 from tillwise.plans.prepare import prepare_customers
 from tillwise.plans.refresh import MatrixStore
+from tillwise.plans.retain import predict_returns, return_report
 from tillwise.plans.segment import segment_and_mine
 from tillwise.plans.train import train_and_evaluate
 from tillwise.plans.workflow import STAGES, run_stages
@@ -42,6 +44,8 @@ _PATHS = {
     "matrix": "customer matrix of stage one",
     "sales": "clean lines of stage one",
     "customers": "labelled customers of stage two",
+    "models": "the models folder in the output of choose-models",
+    "features": "customers with the ten purchase features",
     "scorer": "file written by fit-scorer",
     "inbox": "folder in which files arrive",
     "output": "where the results go",
@@ -92,6 +96,21 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.csv(_layout(args).report("model_report"), header=True).orderBy("task", "model")
 
 
+def _choose_models(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save the spend regressor and the high-value classifier that do best in cross-validation."""
+    return choose_models(spark, args.customers, _layout(args), args.seed).orderBy("task", "model")
+
+
+def _score(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score customers with the models that choose-models has saved."""
+    return first_customers(score_customers(spark, args.models, args.features, _layout(args)))
+
+
+def _predict_returns(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Predict which customers buy again after the cutoff."""
+    return return_report(predict_returns(spark, args.ledger, _layout(args), args.cutoff, args.seed))
+
+
 def _create_matrix(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save a customer matrix that can later be refreshed."""
     store = MatrixStore(spark, args.output)
@@ -139,17 +158,21 @@ def _parser() -> ArgumentParser:
     segment = add("segment", _segment, "matrix", "sales")
     train = add("train", _train, "customers")
     run = add("run", _run, "source")
+    choose = add("choose-models", _choose_models, "customers")
+    score = add("score", _score, "models", "features")
+    returns = add("predict-returns", _predict_returns, "ledger")
     create = add("create-matrix", _create_matrix, "ledger")
     add("refresh-matrix", _refresh_matrix, "feed")
     add("fit-scorer", _fit_scorer, "customers")
 
     segment.add_argument("--segments", type=int, default=defaults.SEGMENTS, help="number of clusters")
     segment.add_argument("--radius", type=float, default=defaults.DBSCAN_RADIUS, help="DBSCAN radius, in z-scores")
-    train.add_argument("--seed", type=int, default=defaults.SEED, help="seed of the split, the folds and the models")
     run.add_argument("--start-at", choices=STAGES, help="first stage to run")
-    for command in (prepare, run, create):
+    for command in (train, choose, returns):
+        command.add_argument("--seed", type=int, default=defaults.SEED, help="seed of the split, folds and models")
+    for command in (prepare, run, create, returns):
         command.add_argument("--cutoff", type=date.fromisoformat, default=defaults.CUTOFF, help="first day to predict")
-    for command in (prepare, segment, train, run):
+    for command in (prepare, segment, train, run, choose, score, returns):
         command.add_argument("--parquet", action="store_true", help="save the tables as Parquet instead of CSV")
 
     side_inputs = {ProductPairsStream: ["ledger"], CustomerScoresStream: ["scorer"]}

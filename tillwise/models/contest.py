@@ -10,29 +10,35 @@ from pyspark.sql import functions as F
 from tillwise import defaults
 from tillwise.models.boosting import BoostedTrees
 from tillwise.models.forest import Forest
-from tillwise.models.holdout import Holdout
-from tillwise.models.knn import knn_predictions
-from tillwise.models.linear import LinearFits
+from tillwise.models.holdout import Holdout, Model
+from tillwise.models.knn import NearestVoters
+from tillwise.models.linear import LinearFits, LinearPredictor
 from tillwise.models.mlp import Network
-from tillwise.models.svm import KernelSvm, calibrated
+from tillwise.models.svm import CalibratedSvm
 from tillwise.operators.metrics import CLASSIFICATION, REGRESSION
 from tillwise.runtime import run_together
 from tillwise.schemas import PREDICTION_LOG
 
 
 @dataclass(frozen=True)
-class RegressionResults:
+class Results:
+    """The fitted models by name, and their test and out-of-fold predictions as a prediction log."""
+
+    models: Mapping[str, Model]
     log: DataFrame
+
+
+@dataclass(frozen=True)
+class RegressionResults(Results):
     penalty_search: DataFrame
     lasso_selection: DataFrame
     importances: DataFrame
 
 
 def compare_regressors(holdout: Holdout, folds: int = defaults.FOLDS) -> RegressionResults:
-    """Test and out-of-fold predictions of the four spend regressors, and what their fits reveal."""
+    """The four spend regressors, and what their fits reveal."""
     spark, features, seed = holdout.customers.sparkSession, holdout.scaler.features, holdout.seed
     examples = holdout.for_regression(folds)
-    unseen = examples.unseen()
     linear, forest, boosted = run_together(
         spark,
         lambda: LinearFits(examples),
@@ -40,37 +46,38 @@ def compare_regressors(holdout: Holdout, folds: int = defaults.FOLDS) -> Regress
         lambda: BoostedTrees.fit(examples, seed=seed),
     )
     search = linear.search_lasso()
-    predictions = {
-        "lasso": linear.predictions(linear.lasso(search.best_alpha)),
-        "ridge": linear.predictions(linear.ridge()),
-        "random_forest": forest.predictions(unseen),
-        "gradient_boosting": boosted.predictions(unseen),
+    models = {
+        "lasso": LinearPredictor.of(linear.lasso(search.best_alpha)),
+        "ridge": LinearPredictor.of(linear.ridge()),
+        "random_forest": forest,
+        "gradient_boosting": boosted,
     }
-    no_score = F.lit(None).cast("double")
     return RegressionResults(
-        _as_log(REGRESSION, {name: rows.withColumn("score", no_score) for name, rows in predictions.items()}),
+        models,
+        _as_log(REGRESSION, models, examples.unseen()),
         search.table(spark),
         linear.lasso_selection(search.best_alpha, features),
         forest.importances(spark, features),
     )
 
 
-def compare_classifiers(holdout: Holdout, folds: int = defaults.FOLDS) -> DataFrame:
-    """Test and out-of-fold predictions of the three high-value classifiers, as a prediction log."""
+def compare_classifiers(holdout: Holdout, folds: int = defaults.FOLDS) -> Results:
+    """The three high-value classifiers."""
     examples = holdout.for_classification(folds)
     unseen = examples.unseen()
-    svm, knn, mlp = run_together(
+    svm, mlp = run_together(
         unseen.sparkSession,
-        lambda: calibrated(KernelSvm.fit(examples, seed=holdout.seed).predictions(unseen)),
-        lambda: knn_predictions(examples, unseen),
-        lambda: Network.fit(examples, seed=holdout.seed).predictions(unseen),
+        lambda: CalibratedSvm.fit(examples, seed=holdout.seed),
+        lambda: Network.fit(examples, seed=holdout.seed),
     )
-    return _as_log(CLASSIFICATION, {"svm_rbf": svm, "knn": knn, "mlp": mlp})
+    models = {"svm_rbf": svm, "knn": NearestVoters.fit(examples), "mlp": mlp}
+    return Results(models, _as_log(CLASSIFICATION, models, unseen))
 
 
-def _as_log(task: str, predictions: Mapping[str, DataFrame]) -> DataFrame:
+def _as_log(task: str, models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
+    shared = {"task": F.lit(task)} | ({"score": F.lit(None).cast("double")} if task == REGRESSION else {})
     logs = [
-        rows.withColumns({"model": F.lit(name), "task": F.lit(task)}).select(*PREDICTION_LOG.names)
-        for name, rows in predictions.items()
+        model.predictions(rows).withColumns(shared | {"model": F.lit(name)}).select(*PREDICTION_LOG.names)
+        for name, model in models.items()
     ]
     return reduce(DataFrame.union, logs)

@@ -8,6 +8,7 @@ has never seen it, and test rows carry FULL.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,11 @@ SPEND_TARGET = "log_future_spent"
 CLASS_TARGET = "high_value"
 
 
+class Model(Protocol):
+    def predictions(self, rows: DataFrame) -> DataFrame:
+        """Score rows like those of ``Examples``, each by the fit that its fold names."""
+
+
 @dataclass(frozen=True)
 class Examples:
     """Training and test rows, each with ``id``, ``point``, ``label`` and ``fold``."""

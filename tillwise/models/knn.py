@@ -1,24 +1,37 @@
 """Classification by the vote of the nearest training customers."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.models.holdout import FULL, Examples, as_predictions
 from tillwise.operators.neighbors import NeighborSearch
+from tillwise.operators.points import Points
 
 VOTERS = 5
 
 
-def knn_predictions(examples: Examples, rows: DataFrame, voters: int = VOTERS) -> DataFrame:
-    """Each row's ``score``, the share of its voters in class 1, and its ``prediction`` by strict majority.
+@dataclass(frozen=True)
+class NearestVoters:
+    train: Points
+    has_folds: bool
+    voters: int
+
+    @classmethod
+    def fit(cls, examples: Examples, voters: int = VOTERS) -> "NearestVoters":
+        return cls(examples.train, examples.folds > 0, voters)
+
+    def predictions(self, rows: DataFrame) -> DataFrame:
+        """Each row's ``score``, the share of its voters in class 1, and its ``prediction`` by strict majority.
 
-    Voters never come from a row's own fold, so one search serves the test rows and all folds.
-    """
-    train = examples.train
-    search = NeighborSearch(voters, apart="fold" if examples.folds else None)
-    votes = search.join(train.saved(rows), train)
-    if train.count == 1:
-        # A lone training customer has no voters, and so no majority.
-        votes = votes.unionByName(rows.where(F.col("fold") != FULL), allowMissingColumns=True)
-    shares = votes.groupBy("id", "fold", "label").agg(F.coalesce(F.avg("neighbor_label"), F.lit(0.0)).alias("score"))
-    return as_predictions(shares, "score", (F.col("score") > 0.5).cast("double").alias("prediction"))
+        Voters never come from a row's own fold, so one search serves the test rows and all folds.
+        """
+        search = NeighborSearch(self.voters, apart="fold" if self.has_folds else None)
+        votes = search.join(self.train.saved(rows), self.train)
+        if self.train.count == 1:
+            # A lone training customer has no voters, and so no majority.
+            votes = votes.unionByName(rows.where(F.col("fold") != FULL), allowMissingColumns=True)
+        share = F.coalesce(F.avg("neighbor_label"), F.lit(0.0)).alias("score")
+        shares = votes.groupBy("id", "fold", "label").agg(share)
+        return as_predictions(shares, "score", (F.col("score") > 0.5).cast("double").alias("prediction"))

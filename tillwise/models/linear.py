@@ -37,6 +37,21 @@ class LinearModel:
         return dot(self.weights) + self.intercept
 
 
+@dataclass(frozen=True)
+class LinearPredictor:
+    """A linear model for each fit."""
+
+    by_fit: tuple[tuple[int, LinearModel], ...]
+
+    @classmethod
+    def of(cls, models: dict[int, LinearModel]) -> "LinearPredictor":
+        return cls(tuple(models.items()))
+
+    def predictions(self, rows: DataFrame) -> DataFrame:
+        cases = [F.when(F.col("fold") == fit, model.prediction()) for fit, model in self.by_fit]
+        return as_predictions(rows, F.coalesce(*cases).alias("prediction"))
+
+
 @dataclass(frozen=True)
 class Moments:
     """Sums of all products of (1, point, label) over some rows, and the range of their labels."""
@@ -181,8 +196,7 @@ class LinearFits:
         return PenaltySearch(tuple(alphas), tuple(map(float, scores)))
 
     def predictions(self, models: dict[int, LinearModel]) -> DataFrame:
-        cases = [F.when(F.col("fold") == fit, model.prediction()) for fit, model in models.items()]
-        return as_predictions(self._examples.unseen(), F.coalesce(*cases).alias("prediction"))
+        return LinearPredictor.of(models).predictions(self._examples.unseen())
 
     def lasso_selection(self, alpha: float, features: Sequence[str]) -> DataFrame:
         """Each feature's lasso coefficient on all training rows, and whether the lasso keeps the feature."""

@@ -82,13 +82,27 @@ class KernelSvm:
         return scored.withColumn("prediction", (F.col("margin") > 0).cast("double"))
 
 
-def calibrated(predictions: DataFrame) -> DataFrame:
-    """Add ``score``, a sigmoid of the margin that is fitted to the out-of-fold rows alone (Platt, 1999)."""
-    saved = checkpoint(predictions)
-    out_of_fold = saved.where("fold IS NOT NULL").select("label", array_to_vector(F.array("margin")).alias("features"))
-    sigmoid = LogisticRegression(family="binomial").fit(out_of_fold)
-    log_odds = F.col("margin") * float(sigmoid.coefficients[0]) + sigmoid.intercept
-    return saved.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+@dataclass(frozen=True)
+class CalibratedSvm:
+    """A machine with a sigmoid that turns its margins into probabilities (Platt, 1999)."""
+
+    machine: KernelSvm
+    slope: float
+    intercept: float
+
+    @classmethod
+    def fit(cls, examples: Examples, seed: int = defaults.SEED) -> "CalibratedSvm":
+        """The sigmoid is fitted to out-of-fold margins alone, so the examples must have folds."""
+        machine = KernelSvm.fit(examples, seed=seed)
+        margins = machine.predictions(examples.shards.rows)
+        out_of_fold = checkpoint(margins.select("label", array_to_vector(F.array("margin")).alias("features")))
+        sigmoid = LogisticRegression(family="binomial").fit(out_of_fold)
+        return cls(machine, float(sigmoid.coefficients[0]), sigmoid.intercept)
+
+    def predictions(self, rows: DataFrame) -> DataFrame:
+        """The machine's predictions, with the class-1 probability as ``score``."""
+        log_odds = F.col("margin") * self.slope + self.intercept
+        return self.machine.predictions(rows).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 class _NewtonSearch:

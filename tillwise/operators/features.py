@@ -112,10 +112,25 @@ def future_spend(sales: DataFrame, cutoff: date = defaults.CUTOFF) -> DataFrame:
 
 def returning_customers(sales: DataFrame, cutoff: date = defaults.CUTOFF) -> DataFrame:
     """Features, ``future_spent`` and its logarithm for the customers who bought in both periods."""
+    return returning_from_totals(_period_totals(sales, cutoff))
+
+
+def customer_histories(sales: DataFrame, cutoff: date = defaults.CUTOFF) -> DataFrame:
+    """Everyone who bought before the cutoff: features, days from the last and first purchase to it, and ``returned``."""
+    days_ago = F.when(is_before(cutoff), F.datediff(F.lit(cutoff), F.col("invoice_date").cast("date")))
+    days = {"days_since_last": F.min(days_ago), "days_since_first": F.max(days_ago)}
+    totals = _period_totals(sales, cutoff, *[total.alias(name) for name, total in days.items()])
+    returned = F.isnotnull("future_spent").cast("int").alias("returned")
+    return totals.where("lines > 0").select("customer_id", *feature_columns(), *days, returned)
+
+
+def _period_totals(sales: DataFrame, cutoff: date, *others: Column) -> DataFrame:
+    """Each customer's totals before the cutoff, the spend from it on, and other aggregates over all dated lines."""
     past = is_before(cutoff)
     frequency = F.count_distinct(F.when(past, F.col("invoice"))).alias("frequency")
-    totals = sales.where(is_dated()).groupBy("customer_id").agg(*line_totals(past), frequency, future_total(cutoff))
-    return returning_from_totals(totals.join(_product_counts(sales.where(past)), "customer_id"))
+    by_customer = sales.where(is_dated()).groupBy("customer_id")
+    totals = by_customer.agg(*line_totals(past), frequency, future_total(cutoff), *others)
+    return totals.join(_product_counts(sales.where(past)), "customer_id")
 
 
 def returning_from_totals(totals: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:

@@ -33,6 +33,18 @@ class Layout:
     def test_predictions(self) -> str:
         return self._table("test_predictions")
 
+    @property
+    def return_probabilities(self) -> str:
+        return self._table("return_probabilities")
+
+    @property
+    def customer_scores(self) -> str:
+        return self._table("customer_scores")
+
+    @property
+    def models(self) -> str:
+        return f"{self.root}/models"
+
     @property
     def progress(self) -> str:
         return f"{self.root}/progress.json"

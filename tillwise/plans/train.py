@@ -29,7 +29,7 @@ def train_and_evaluate(
     regression, classified = run_together(
         spark, lambda: compare_regressors(holdout), lambda: compare_classifiers(holdout)
     )
-    log = write_through(regression.log.union(classified).hint("rebalance"))
+    log = write_through(regression.log.union(classified.log).hint("rebalance"))
 
     summary, *_ = run_together(
         spark,

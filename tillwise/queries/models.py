@@ -10,10 +10,10 @@ from tillwise.models.boosting import BoostedTrees
 from tillwise.models.contest import compare_classifiers, compare_regressors
 from tillwise.models.forest import Forest
 from tillwise.models.holdout import Examples
-from tillwise.models.knn import knn_predictions
+from tillwise.models.knn import NearestVoters
 from tillwise.models.linear import LinearFits
 from tillwise.models.mlp import Network
-from tillwise.models.svm import KernelSvm, calibrated
+from tillwise.models.svm import CalibratedSvm, KernelSvm
 from tillwise.operators import metrics
 from tillwise.queries.ledger import read_sales
 from tillwise.queries.splits import STANDARDIZE_HOLDOUT_SQL, STRATIFIED_KFOLD_ASSIGNMENT_SQL, read_holdout
@@ -76,12 +76,8 @@ def svm_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machine's test margins, as probabilities calibrated on out-of-fold margins."""
-
-    def calibrated_svm(examples: Examples) -> DataFrame:
-        return calibrated(KernelSvm.fit(examples).predictions(examples.unseen()))
-
     examples = read_holdout(spark, data_dir).for_classification(FOLDS)
-    return _test_rows(examples, calibrated_svm, _TRUE_CLASS, "margin", _PROBABILITY)
+    return _test_rows(examples, _fitted(CalibratedSvm), _TRUE_CLASS, "margin", _PROBABILITY)
 
 
 def mlp_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +89,7 @@ def mlp_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test customers, classified by the vote of their five nearest training customers."""
     examples = read_holdout(spark, data_dir).for_classification()
-    voted = knn_predictions(examples, examples.test)
+    voted = NearestVoters.fit(examples).predictions(examples.test)
     return voted.selectExpr("customer_id", _TRUE_CLASS, _PROBABILITY, _PREDICTED_CLASS)
 
 
@@ -117,7 +113,7 @@ KNN_HIGH_VALUE_SQL = f"SELECT * EXCLUDE (fold) FROM ({_VOTES_SQL_TEMPLATE.format
 def knn_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest-neighbor classifier's accuracy on each stratified fold."""
     examples = read_holdout(spark, data_dir).for_classification(FOLDS)
-    return metrics.fold_accuracies(knn_predictions(examples, examples.train.rows))
+    return metrics.fold_accuracies(NearestVoters.fit(examples).predictions(examples.train.rows))
 
 
 KNN_CROSS_VALIDATION_SQL = f"""
@@ -128,7 +124,7 @@ KNN_CROSS_VALIDATION_SQL = f"""
 
 def classification_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three classifiers' test accuracy and cross-validated accuracy."""
-    return metrics.classification_metrics(compare_classifiers(read_holdout(spark, data_dir)))
+    return metrics.classification_metrics(compare_classifiers(read_holdout(spark, data_dir)).log)
 
 
 def backtest_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +137,7 @@ def forecast_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_spend(read_sales(spark, data_dir))
 
 
-def _fitted(model: type[Forest | BoostedTrees | KernelSvm | Network]) -> Callable[[Examples], DataFrame]:
+def _fitted(model: type) -> Callable[[Examples], DataFrame]:
     return lambda examples: model.fit(examples).predictions(examples.test)
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import defaults
 from tillwise.models.holdout import CLASS_TARGET, SPEND_TARGET
+from tillwise.plans.deploy import choose_models, score_customers
 from tillwise.plans.layout import Layout
 from tillwise.plans.prepare import control_totals, write_tables
+from tillwise.plans.retain import predict_returns
 from tillwise.plans.train import train_and_evaluate
 from tillwise.plans.workflow import run_stages, segmented_predictions
 from tillwise.queries.customers import CUSTOMER_MATRIX_SQL
@@ -79,3 +81,16 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = Layout(new_workspace(spark, "stages"), parquet=True)
     run_stages(spark, table_path(data_dir, "invoice_lines"), layout)
     return segmented_predictions(spark, layout)
+
+
+def deploy_best_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose and save the best two models on the labelled customers; returns their scores for another shop's."""
+    layout = Layout(new_workspace(spark, "deploy"), parquet=True)
+    choose_models(spark, table_path(data_dir, "customer_segmented"), layout)
+    return score_customers(spark, layout.models, table_path(data_dir, "customer_baseline"), layout)
+
+
+def predict_return_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retention job on the raw ledger; returns how likely each earlier customer is to buy again."""
+    layout = Layout(new_workspace(spark, "retain"), parquet=True)
+    return predict_returns(spark, table_path(data_dir, "invoice_lines"), layout)

@@ -1,6 +1,7 @@
 """Declared schemas of the tables that the jobs read and hand on, and the feature sets drawn from them."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -69,6 +70,21 @@ PREDICTION_LOG = StructType(
     )
 )
 
+CUSTOMER_SCORES = StructType(
+    _fields(
+        customer_id=_LONG,
+        kmeans_cluster=_INT,
+        spend_model=_TEXT,
+        predicted_log_spend=_DOUBLE,
+        value_model=_TEXT,
+        predicted_high_value=_INT,
+        probability=_DOUBLE,
+    )
+)
+RETURN_PROBABILITIES = StructType(
+    _fields(customer_id=_LONG, is_test=BooleanType(), returned=_INT, return_probability=_DOUBLE)
+)
+
 TABLES = {
     "invoice_lines": INVOICE_LINES,
     "invoice_feed": INVOICE_FEED,
