@@ -18,7 +18,8 @@ from tillwise.functions.exact import as_fraction, ratio_at_least, ratio_sort_key
 from tillwise.functions.lines import is_before
 from tillwise.operators.baskets import Assortment
 from tillwise.operators.ordering import top_ranked
-from tillwise.runtime import broadcast_if_small, checkpoint, checkpoint_counted, run_together
+from tillwise.operators.skew import spread_join
+from tillwise.runtime import checkpoint, checkpoint_counted, run_together
 
 _SIDES = ("antecedent", "consequent")
 _MEASURES = ("support", "confidence", "lift")
@@ -77,8 +78,9 @@ class Itemsets:
             levels.append(level)
             if not growing:
                 break
-            stems = broadcast_if_small(level.where("open != 0").withColumnRenamed("itemset", "stem"), growing)
-            holders = _holders(distinct, stems, "stem", assortment, by).selectExpr("*", "basket & open AS extensions")
+            stems = level.where("open != 0").withColumnRenamed("itemset", "stem")
+            holders = _holders(distinct, stems, growing, "stem", assortment, by)
+            holders = holders.selectExpr("*", "basket & open AS extensions")
         counts = reduce(DataFrame.unionByName, levels).select(*by, "itemset", "baskets", "all_baskets")
         return cls(assortment, counts, tuple(by))
 
@@ -162,7 +164,7 @@ def rule_stability(
         lambda: checkpoint_counted(itemsets.counts.select("itemset")),
         lambda: checkpoint(_merge_equal(assortment.baskets(sales.where(~is_before(cutoff))))),
     )
-    holders = _holders(future, broadcast_if_small(sets, set_count), "itemset", assortment)
+    holders = _holders(future, sets, set_count, "itemset", assortment)
     recounted, future_baskets = run_together(
         sales.sparkSession,
         lambda: checkpoint(holders.groupBy("itemset").agg(F.sum("weight"))),
@@ -190,8 +192,7 @@ def suggest_products(baskets: DataFrame, itemsets: Itemsets, min_lift: float = d
         ratio_sort_key(*exact_lift()).alias("strength"),
         rule_measures()["lift"].alias("lift"),
     )
-    offers = broadcast_if_small(*checkpoint_counted(rules))
-    matches = _holders(baskets, offers, "antecedent", assortment, itemsets.by)
+    matches = _holders(baskets, *checkpoint_counted(rules), "antecedent", assortment, itemsets.by)
     lacking = matches.withColumn("lacks", F.expr("consequent & ~basket")).where("lacks != 0")
     # The lowest bit is the lowest code; negating it lets one ``max`` prefer high lift and then low codes.
     best = F.max(F.struct("strength", F.expr("-(lacks & -lacks) AS negated"), "lift")).alias("best")
@@ -235,9 +236,10 @@ def _merge_equal(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _holders(
-    baskets: DataFrame, sets: DataFrame, column: str, assortment: Assortment, by: Sequence[str] = ()
+    baskets: DataFrame, sets: DataFrame, count: int, column: str, assortment: Assortment, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Join each basket to the sets that it contains, by an equi-join on a set's lowest product."""
+    """Join each basket to those of ``count`` sets that it contains, by an equi-join on a set's lowest product."""
     anchored = sets.withColumn("product", F.expr(f"{column} & -{column}"))
     holdings = assortment.each_product(baskets, "basket", "product")
-    return holdings.join(anchored, [*by, "product"]).where(f"basket & {column} = {column}")
+    joined = spread_join(holdings, anchored, [*by, "product"], F.xxhash64(*holdings.columns), table_rows=count)
+    return joined.where(f"basket & {column} = {column}")
