@@ -14,7 +14,7 @@ from tests.made_up import EXPORT_RECORDS
 from tillwise.runtime import small_table
 from tillwise.sources.exports import HEADER, ingest_exports, validate_exports
 from tillwise.sources.stage_tables import MissingInputError, read_input, read_stage_table, write_stage_table
-from tillwise.sources.versioned import KeyedTable, VersionedTable
+from tillwise.sources.versioned import GRACE_VERSIONS, KeyedTable, VersionedTable
 
 
 def gibberish(count: int, alphabet: str) -> list[str]:
@@ -54,12 +54,14 @@ def test_only_the_first_line_of_a_file_is_its_header_however_the_file_is_split(s
     (inbox / "long.csv").write_text("\n".join([HEADER, *[record] * 60_000]))
     (inbox / "headless.csv").write_text("\n".join([record] * 3))
     (inbox / "late.csv").write_text("\n".join(["", HEADER, record]))
+    (inbox / "marked.csv").write_text(f"{HEADER}\n{record}", encoding="utf-8-sig")
     (inbox / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{record}\n".encode()))
     report = validate_exports(spark, str(inbox), str(tmp_path / "out"))
     assert {row.file.rsplit("/", 1)[1]: row[1:] for row in report.collect()} == {
         "long.csv": (True, 60_000, 0, 0, 0, 60_000),
         "headless.csv": (False, 2, 0, 0, 0, 2),
         "late.csv": (False, 2, 0, 0, 1, 1),
+        "marked.csv": (True, 1, 0, 0, 0, 1),
         "packed.csv.gz": (True, 1, 0, 0, 0, 1),
     }
 
@@ -101,3 +103,17 @@ def test_upserts_survive_replays_gaps_and_unfinished_writes(spark, tmp_path):
     (tmp_path / "version=7").mkdir()
     (tmp_path / "version=7" / "part-0.parquet").write_text("a write that never finished")
     assert table.read().count() == len(expected)
+
+
+def test_forty_batches_leave_a_bounded_number_of_versions_and_those_of_earlier_runs(spark, tmp_path):
+    schema = "key int, value int"
+    VersionedTable(spark, str(tmp_path / "whole"), schema).write(small_table(spark, [(0, 0)], schema), 0)
+    whole = VersionedTable(spark, str(tmp_path / "whole"), schema)
+    keyed = KeyedTable(VersionedTable(spark, str(tmp_path / "keyed"), schema), ("key",), span=8)
+    for version in range(1, 41):
+        rows = small_table(spark, [(version, version)], schema)
+        whole.supersede(rows, version)
+        keyed.upsert(rows, version)
+        assert len(list((tmp_path / "keyed").iterdir())) <= 2 * keyed.span
+    assert whole.versions() == [0, *range(40 - GRACE_VERSIONS, 41)] and whole.latest().collect() == [(40, 40)]
+    assert sorted(keyed.read().collect()) == [(version, version) for version in range(1, 41)]

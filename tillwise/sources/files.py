@@ -1,5 +1,7 @@
 """Folder listings and small marker files, on whichever file system a path names."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
@@ -29,10 +31,11 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getParent().getName() for status in system.globStatus(pattern) or []]
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that the caller has itself written in this run."""
-    system, location = _resolve(spark, folder)
-    system.delete(location, True)
+def write_removable(rows: DataFrame, folder: str) -> Callable[[], object]:
+    """Write a Parquet folder, and return a function that removes what was written. Nothing else can be removed."""
+    replacing(rows).parquet(folder)
+    system, written = _resolve(rows.sparkSession, folder)
+    return lambda: system.delete(written, True)
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:

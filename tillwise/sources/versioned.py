@@ -5,7 +5,7 @@ replaces it. Superseded versions are removed after a while, but only by the tabl
 an earlier run has left stays.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.runtime import small_table
-from tillwise.sources.files import complete_subfolders, remove_own_folder, replacing
+from tillwise.sources.files import complete_subfolders, write_removable
 
 # How many superseded versions stay, for replays and for readers that are still at work.
 GRACE_VERSIONS = 8
@@ -26,15 +26,14 @@ class VersionedTable:
     spark: SparkSession
     folder: str
     schema: StructType | str
-    _written: set[int] = field(default_factory=set, init=False, compare=False)
+    _written: dict[int, Callable[[], object]] = field(default_factory=dict, init=False, compare=False)
 
     def versions(self, before: int | None = None) -> list[int]:
         numbers = (int(name.removeprefix("version=")) for name in complete_subfolders(self.spark, self.folder))
         return sorted(number for number in numbers if before is None or number < before)
 
     def write(self, rows: DataFrame, version: int) -> None:
-        replacing(rows).parquet(self._path(version))
-        self._written.add(version)
+        self._written[version] = write_removable(rows, self._path(version))
 
     def supersede(self, rows: DataFrame, version: int) -> None:
         """Write the table's whole new contents, which make the earlier versions obsolete."""
@@ -44,8 +43,8 @@ class VersionedTable:
     def expire(self, before: int) -> None:
         """Remove the versions below ``before`` that this object has written."""
         for version in sorted(number for number in self._written if number < before):
-            remove_own_folder(self.spark, self._path(version))
-            self._written.remove(version)
+            remove = self._written.pop(version)
+            remove()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all versions, or of those below ``before``."""
