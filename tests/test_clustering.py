@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import textbook
-from tests.helpers import as_points, assert_same_rows, by_key, read_pandas
+from tests.helpers import as_points, assert_same_rows, by_key, data_dir, read_pandas
 from tests.made_up import point_clouds
 from tillwise.operators.components import connected_components
 from tillwise.operators.dbscan import dbscan, snapped_dbscan
@@ -15,8 +15,8 @@ from tillwise.operators.points import Points
 from tillwise.operators.silhouette import Silhouettes
 from tillwise.operators.ward import WardTree, nested_segments
 from tillwise.queries import segments
-from tillwise.runtime import small_table
-from tillwise.schemas import SEGMENT_LABELS
+from tillwise.runtime import run_together, small_table
+from tillwise.schemas import SEGMENT_FEATURES, SEGMENT_LABELS
 
 CLOUDS = point_clouds()
 
@@ -50,6 +50,39 @@ def test_sweep_reports_the_inertia_and_silhouette_of_its_centers(spark, clouds):
         assert row.silhouette == pytest.approx(textbook.silhouettes(apart, to_centers.argmin(axis=1)).mean(), abs=0.02)
 
 
+@pytest.mark.parametrize("deviations", [1e5, 1e7, 1e8, 1e9, 1e10])
+def test_one_extreme_customer_does_not_blur_all_others(spark, deviations):
+    raw = read_pandas(data_dir("sf0.1"), "customer_baseline")[list(SEGMENT_FEATURES)].to_numpy(float, copy=True)
+    raw[0] = deviations * raw.std(axis=0)
+    cloud = textbook.z_scores(raw)
+    points = as_points(spark, cloud)
+    methods = (kmeans, kmeans_sweep, nested_segments, lambda points: WardTree.build(points).segments(4))
+    means, sweep, nested, exact = run_together(spark, *[lambda run=run: by_key(run(points)) for run in methods])
+
+    assert means.cluster.nunique() == nested.cluster_4.nunique() == 4 and sweep.k.tolist() == list(range(2, 11))
+    assert textbook.scatter(cloud, means.cluster) <= 1.1 * textbook.best_inertia(cloud, 4)
+    assert sweep.inertia.iloc[-1] <= 1.15 * textbook.best_inertia(cloud, 10)
+    assert textbook.scatter(cloud, nested.cluster_4) <= 1.3 * textbook.scatter(cloud, exact.cluster)
+
+
+def test_sampled_silhouettes_of_many_customers_are_within_their_tolerance(spark):
+    folder = data_dir("sf0.1")
+    cloud = textbook.segment_points(read_pandas(folder, "customer_baseline"))
+    sweep = segments.kmeans_sweep(spark, folder).collect()
+    labels = [textbook.distances(cloud, np.array(row.centers)).argmin(axis=1) for row in sweep]
+    exact = textbook.many_silhouettes(cloud, labels)
+    np.testing.assert_allclose([row.silhouette for row in sweep], np.mean(exact, axis=1), atol=0.02)
+
+    customers = read_pandas(folder, "customer_segmented").sort_values("customer_id")
+    labels = [customers[column].to_numpy() for column in SEGMENT_LABELS.values()]
+    exact = textbook.many_silhouettes(textbook.segment_points(customers), labels)
+    found = by_key(segments.approx_silhouette(spark, folder), "cluster_id")
+    assert min(len(cloud), found.customers.max()) > 10_000
+    for method, own, scores in zip(SEGMENT_LABELS, labels, exact):
+        means = [scores[own == cluster].mean() for cluster in np.unique(own)]
+        np.testing.assert_allclose(found.silhouette[found.method == method], means, atol=0.02)
+
+
 def test_sweep_stops_below_the_number_of_distinct_points(spark):
     assert [row.k for row in kmeans_sweep(as_points(spark, np.tile(np.eye(4), (5, 1)))).collect()] == [2, 3]
     assert kmeans_sweep(as_points(spark, CLOUDS["three"])).collect() == []
@@ -179,7 +212,7 @@ def test_silhouette_of_each_cluster(spark, folders, tables):
 def test_a_sampled_silhouette_gives_a_crowd_of_copies_its_full_weight(spark):
     cloud = CLOUDS["crowded"]
     rows = as_points(spark, cloud).rows.withColumn("labels", F.expr("array(int(point[0] > 3.5))"))
-    estimate = Silhouettes(Points(rows, *cloud.shape)).estimated(scored=400).first().silhouette
+    estimate = Silhouettes(Points(rows, *cloud.shape)).estimated(tolerance=0.06).first().silhouette
     scores = textbook.silhouettes(textbook.distances(cloud), cloud[:, 0] > 3.5)
     assert estimate == pytest.approx(scores.mean(), abs=0.02)
 

@@ -1,24 +1,27 @@
 """Regressors and classifiers, against exact solutions and by held-out accuracy."""
 
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from tests import made_up, textbook
-from tests.helpers import assert_same_rows, by_key, read_pandas, run_sql
+from tests.helpers import assert_same_rows, by_key, data_dir, read_pandas, run_sql
 from tillwise import defaults
+from tillwise.functions.splitting import BINS
 from tillwise.models.boosting import BoostedTrees
 from tillwise.models.forest import Forest
 from tillwise.models.holdout import FULL, Examples
 from tillwise.models.linear import Moments, fit_lassos
+from tillwise.models.logistic import LogisticModel
 from tillwise.models.mlp import PATIENCE, Network
 from tillwise.models.svm import KernelSvm
 from tillwise.operators.points import Points
 from tillwise.operators.splits import with_test_flag
 from tillwise.queries import customers, models
 from tillwise.queries.ledger import SALES_SQL
-from tillwise.runtime import small_table
+from tillwise.runtime import run_together, small_table
 from tillwise.schemas import MODEL_FEATURES, PURCHASE_FEATURES
 
 
@@ -123,38 +126,98 @@ def test_constant_labels_split_no_tree(spark):
     np.testing.assert_allclose(by_key(forest.predictions(examples.test)).prediction, 0.1)
 
 
-def test_boosting_is_as_good_as_the_textbook_one_on_customers(spark, folders):
+@pytest.fixture(scope="module")
+def boosted(spark, folders) -> dict:
+    """Results of all 200 stages. Such a fit mostly waits for short jobs, so they run side by side."""
+    curved = examples_of(spark, *curved_surface(2500), tested=500)
+    runs = {
+        "medium": lambda: models.gradient_boosting_spend(spark, folders["medium"]),
+        "large": lambda: models.gradient_boosting_spend(spark, data_dir("sf0.1")),
+        "curved": lambda: BoostedTrees.fit(curved).predictions(curved.test),
+        "leaderboard": lambda: models.regression_leaderboard(spark, folders["medium"]),
+    }
+    return dict(zip(runs, map(by_key, run_together(spark, *runs.values()))))
+
+
+def test_boosting_is_as_good_as_the_textbook_one_on_customers(boosted, folders):
     points, labels, unseen, truth = split_of(folders["medium"])
-    found = by_key(models.gradient_boosting_spend(spark, folders["medium"]))
+    found = boosted["medium"]
     assert textbook.r2(truth, found.prediction) >= textbook.r2(truth, textbook.boosting(points, labels, unseen)) - 0.02
 
 
-def test_boosting_is_as_good_as_the_textbook_one_on_a_curved_surface(spark):
+def test_boosting_is_as_good_as_the_textbook_one_on_a_curved_surface(boosted):
     points, labels = curved_surface(2500)
-    examples = examples_of(spark, points, labels, tested=500)
-    found = by_key(BoostedTrees.fit(examples).predictions(examples.test))
     expected = textbook.boosting(points[500:], labels[500:], points[:500])
-    assert textbook.r2(labels[:500], found.prediction) >= textbook.r2(labels[:500], expected) - 0.02
+    assert textbook.r2(labels[:500], boosted["curved"].prediction) >= textbook.r2(labels[:500], expected) - 0.02
+
+
+def test_boosting_beats_ridge_on_many_customers(boosted):
+    points, labels, unseen, truth = split_of(data_dir("sf0.1"))
+    assert len(points) >= 10_000
+    assert textbook.r2(truth, boosted["large"].prediction) > textbook.r2(truth, textbook.ridge(points, labels, unseen))
 
 
-def test_each_boosted_leaf_takes_a_tenth_of_the_residual_left_by_all_earlier_stages(spark):
-    points, labels = curved_surface(900)
+def test_every_boosted_split_and_leaf_is_the_best_for_all_rows_and_current_residuals(spark):
+    points, labels = curved_surface(5000)
     examples = examples_of(spark, points, labels, tested=0)
-    model = BoostedTrees.fit(examples, stages=7, batch_stages=3, max_subtree_rows=400)
-    residuals, bins = labels - labels.mean(), model.binning.apply(points)
-    assert len(model.trees.values) == 7
-    for stage, values in enumerate(model.trees.values):
-        leaves = model.trees.leaves(stage, bins)
+    model = BoostedTrees.fit(examples, stages=11)
+    residuals, bins, trees = labels - labels.mean(), model.binning.apply(points), model.trees
+    assert len(trees.values) == 11 and examples.shards.tasks > 1
+    for stage, values in enumerate(trees.values):
+        for node in range(1, trees.width):
+            inside = trees.nodes(stage, bins, node.bit_length() - 1) == node
+            if inside.any():
+                goes_left = bins[inside, :, None] <= np.arange(BINS)
+                sums, sizes = np.tensordot(residuals[inside] - residuals[inside].mean(), goes_left, 1), goes_left.sum(0)
+                gains = sums**2 / np.maximum(sizes * (inside.sum() - sizes), 1)
+                assert gains[trees.features[stage, node], trees.cuts[stage, node]] == pytest.approx(gains.max())
+        leaves = trees.leaves(stage, bins)
         for leaf in set(leaves):
             assert values[leaf] == pytest.approx(0.1 * residuals[leaves == leaf].mean())
         residuals = residuals - values[leaves]
 
 
+def test_regression_leaderboard_agrees_with_textbook_fits_on_test_rows_and_folds(spark, boosted, folders):
+    points, labels, unseen, truth = split_of(folders["medium"])
+    alpha = models.lasso_alpha_search(spark, folders["medium"]).where("is_best").first().alpha
+    held_out, found = np.arange(len(points)) % 5 == np.arange(5)[:, None], boosted["leaderboard"].set_index("model")
+    rivals = {
+        "gradient_boosting": (textbook.boosting, 0.05),
+        "lasso": (partial(textbook.lasso, alpha=alpha), 1e-5),
+        "random_forest": (lambda *rows: textbook.forest(*rows, trees=40)[0], 0.05),
+        "ridge": (textbook.ridge, 1e-9),
+    }
+    assert list(found.index) == list(rivals) and (found.test_rows == len(truth)).all()
+    np.testing.assert_allclose(found.test_rmse**2, (1 - found.test_r2) * truth.var())
+    for name, (fit, slack) in rivals.items():
+        folds = [textbook.r2(labels[out], fit(points[~out], labels[~out], points[out])) for out in held_out]
+        assert found.test_r2[name] == pytest.approx(textbook.r2(truth, fit(points, labels, unseen)), abs=slack)
+        assert found.cv_r2[name] == pytest.approx(np.mean(folds), abs=slack)
+
+
+def test_classification_leaderboard_agrees_with_textbook_fits_on_test_rows_and_folds(spark, folders):
+    points, labels, unseen, truth = split_of(folders["medium"], "high_value")
+    by_id = np.argsort(split_of(folders["medium"], "customer_id")[1])
+    held_out = np.argsort(np.argsort(labels, kind="stable"))[by_id] % 5 == np.arange(5)[:, None]
+    points, labels = points[by_id], labels[by_id]
+    found = by_key(models.classification_leaderboard(spark, folders["medium"])).set_index("model")
+    rivals = {
+        "knn": (textbook.knn_votes, 0.5, 1e-9),
+        "mlp": (textbook.network, 0.5, 0.04),
+        "svm_rbf": (textbook.svm_margins, 0, 0.02),
+    }
+    assert list(found.index) == list(rivals) and (found.test_rows == len(truth)).all()
+    for name, (fit, bar, slack) in rivals.items():
+        folds = [np.mean((fit(points[~out], labels[~out], points[out]) > bar) == labels[out]) for out in held_out]
+        expected = [np.mean((fit(points, labels, unseen) > bar) == truth), np.mean(folds), np.std(folds)]
+        assert found.loc[name, ["test_accuracy", "cv_mean", "cv_std"]].tolist() == pytest.approx(expected, abs=slack)
+
+
 @pytest.mark.parametrize(
     "fit",
     [
         pytest.param(lambda examples: Forest.fit(examples, trees=5), id="forest"),
-        pytest.param(lambda examples: BoostedTrees.fit(examples, stages=6, batch_stages=3), id="boosting"),
+        pytest.param(lambda examples: BoostedTrees.fit(examples, stages=6), id="boosting"),
         pytest.param(lambda examples: KernelSvm.fit(examples, landmarks=40), id="svm"),
         pytest.param(lambda examples: Network.fit(examples, max_passes=4), id="network"),
     ],
@@ -183,13 +246,23 @@ def test_svm_agrees_with_the_exact_machine_and_its_probabilities_are_calibrated(
     assert np.mean((scored.probability - truth) ** 2) <= best_error + 0.01
 
 
-def test_network_is_as_accurate_as_the_exact_kernel_machine(spark, folders):
+def test_network_is_as_accurate_as_a_textbook_one_and_as_the_exact_kernel_machine(spark, folders):
     points, labels, unseen, truth = split_of(folders["medium"], "high_value")
     found = by_key(models.mlp_high_value(spark, folders["medium"]))
-    margins = textbook.svm_margins(points, labels, unseen)
     assert found.prediction.tolist() == (found.probability > 0.5).tolist()
-    assert np.mean(found.prediction == truth) >= np.mean((margins > 0) == truth) - 0.03
-    assert textbook.auc(truth, found.probability.to_numpy()) >= textbook.auc(truth, margins) - 0.03
+    for margins in (textbook.network(points, labels, unseen) - 0.5, textbook.svm_margins(points, labels, unseen)):
+        assert np.mean(found.prediction == truth) >= np.mean((margins > 0) == truth) - 0.03
+        assert textbook.auc(truth, found.probability.to_numpy()) >= textbook.auc(truth, margins) - 0.03
+
+
+@pytest.mark.parametrize("classes", ["overlapping", "separable", "single"])
+def test_logistic_regression_ends_at_its_optimum_despite_a_far_outlier(spark, classes):
+    points = np.vstack([rings(1500)[0], [[400.0, -90.0]]])
+    noise = np.random.default_rng(4).logistic(size=len(points))
+    labels = points[:, 0] > {"overlapping": noise, "separable": 0, "single": -np.inf}[classes]
+    model = LogisticModel.fit(examples_of(spark, points, labels, tested=0)).log_odds
+    design, weights = np.column_stack([points, np.ones(len(points))]), np.array([*model.weights, model.intercept])
+    np.testing.assert_allclose(design.T @ (labels - (1 + np.tanh(design @ weights / 2)) / 2), weights, atol=1e-6)
 
 
 @pytest.mark.parametrize("model", [KernelSvm, Network])

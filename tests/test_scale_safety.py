@@ -4,10 +4,12 @@ import re
 from unittest.mock import Mock
 
 import pytest
+from pyspark import SparkContext
 
 from tests.helpers import assert_same_rows, data_dir
-from tillwise.queries import baskets, customers, evaluation, ledger, neighbors, segments, splits
-from tillwise.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, shared_folder, task_count
+from tillwise.operators import skew
+from tillwise.queries import baskets, customers, evaluation, ledger, models, neighbors, segments, splits
+from tillwise.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, shared_folder, sql_settings, task_count
 from tillwise.sources.exports import HEADER, accepted_lines, parse_exports, read_export_lines
 
 
@@ -59,6 +61,31 @@ def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, folders, q
     assert_same_rows(result.collect(), before)
 
 
+@pytest.mark.parametrize("query", [evaluation.bootstrap_r2_intervals, models.mlp_high_value, segments.kmeans_segments])
+def test_seeded_results_do_not_depend_on_the_size_of_the_cluster(spark, folders, monkeypatch, query):
+    results = []
+    for cores in (2, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        settings = {"spark.sql.shuffle.partitions": str(cores), "spark.sql.leafNodeDefaultParallelism": str(cores)}
+        with sql_settings(spark, settings):
+            results.append(query(spark, folders["medium"]).collect())
+    assert_same_rows(*results)
+
+
+@pytest.mark.parametrize("query", [baskets.rules_by_country, baskets.basket_suggestions, segments.dbscan_segments])
+def test_salted_joins_give_what_broadcast_ones_do(spark, folders, monkeypatch, query):
+    broadcast = query(spark, folders["small"]).collect()
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
+    assert_same_rows(query(spark, folders["small"]).collect(), broadcast)
+
+
+def test_sampled_lines_are_thinned_before_any_shuffle(spark, folders, plan_of):
+    steps = plan_of(ledger.sample_price_quantity(spark, folders["medium"]), "simple").splitlines()
+    scan = next(place for place, step in enumerate(steps) if "FileScan" in step)
+    shuffle = max(place for place, step in enumerate(steps[:scan]) if "Exchange hashpartitioning" in step)
+    assert any("EXPM1" in step.upper() for step in steps[shuffle:scan])
+
+
 def test_exports_are_parsed_once_and_without_a_shuffle(spark, plan_of, tmp_path):
     (tmp_path / "export.csv").write_text(HEADER)
     plan = plan_of(accepted_lines(parse_exports(read_export_lines(spark, str(tmp_path)))))
