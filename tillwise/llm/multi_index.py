@@ -18,13 +18,15 @@ from tillwise.functions.arrays import each_batch, first_per_group, offsets_of, r
 from tillwise.llm.codebooks import Codebooks
 from tillwise.operators.ordering import top_ranked
 from tillwise.operators.skew import spread_join
-from tillwise.runtime import broadcast_object, small_table, write_through
+from tillwise.runtime import broadcast_object, small_table, task_count, write_through
 
 MAX_CENTROIDS = 1024
 SHARD_ROWS = 8192
 LANE_QUERIES = 2048
 
 _ROWS_PER_CELL = 16
+_MIN_SHARD_ROWS = 1024
+_MIN_WALK_QUERIES = 64
 _QUERIES_AT_ONCE = 512
 _PAIRS_AT_ONCE = 8192
 _FOUND = "query_id bigint, id bigint, score double"
@@ -95,13 +97,17 @@ class MultiIndex:
         How many entries a query reranks is measured first: up to ``max_trial_queries`` are answered by brute force
         over all entries, and the walk is made long enough to reach the share ``recall`` of their true neighbors.
         """
+        spark, indexed = queries.sparkSession, int(self.cell_sizes.sum())
         queries = write_through(usable_vectors(queries, key, vector).where(F.size("vector") == self.dimensions))
         if not (count := queries.count()):
-            return _best(small_table(queries.sparkSession, [], _FOUND), k)
+            return _best(small_table(spark, [], _FOUND), k)
         wanted = max(k + 1, self._entries_needed(_sample(queries, count, max_trial_queries), k, recall))
-        visits = write_through(self._visits(queries, wanted, shard_rows))
+        shards = task_count(spark, indexed, _MIN_SHARD_ROWS, shard_rows)
+        shard_rows = -(-indexed // shards)
+        # A walk costs far more than its query's bytes suggest, so the splits of a scan would be too coarse for it.
+        walkers = queries.repartition(task_count(spark, count, _MIN_WALK_QUERIES, lane_queries), "id")
+        visits = write_through(self._visits(walkers, wanted, shard_rows))
 
-        shards = self.cell_sizes.sum() // shard_rows + 1
         lanes = visits.groupBy("shard").agg(F.ceil(F.count("*") / lane_queries).alias("lanes"))
         visits, entries = (
             spread_join(side, lanes, ["shard"], "id", table_rows=shards) for side in (visits, self._sharded(shard_rows))
