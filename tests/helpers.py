@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.points import Points
 from tillwise.runtime import small_table
-from tillwise.schemas import TABLES
 
 
 def data_dir(name: str) -> str:
@@ -31,9 +30,8 @@ def saved(folder: Path) -> pd.DataFrame:
 
 def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in TABLES:
-        if os.path.exists(path := f"{folder}/{table}.parquet"):
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{path}'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection.execute(sql)
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up, textbook
-from tests.helpers import assert_matches_sql, assert_same_rows, by_key, read_pandas, run_sql, saved
+from tests.helpers import assert_matches_sql, assert_same_rows, by_key, run_sql, saved
 from tillwise.cli import main
 from tillwise.models.boosting import BoostedTrees
 from tillwise.models.deployment import Deployment
@@ -40,7 +40,7 @@ def test_the_winners_of_cross_validation_score_other_customers_in_a_later_run(sp
     scores = spark.read.parquet(str(tmp_path / "scored/customer_scores.parquet"))
     segments = f"SELECT customer_id, kmeans_cluster FROM ({ASSIGN_TO_SEGMENTS_SQL})"
     assert_matches_sql(scores.select("customer_id", "kmeans_cluster"), segments, folder)
-    found, truth = by_key(scores), read_pandas(folder, "customer_baseline").sort_values("customer_id", ignore_index=True)
+    found, truth = by_key(scores), by_key(read_table(spark, folder, "customer_baseline"))
     assert (found.spend_model == winners["regression"]).all() and (found.value_model == winners["classification"]).all()
     assert textbook.r2(truth.log_future_spent, found.predicted_log_spend) >= 0.45
     assert np.mean(found.predicted_high_value == truth.high_value) >= 0.65
@@ -67,7 +67,7 @@ def test_every_kind_of_model_scores_the_same_after_saving(spark, folders, tmp_pa
 
 def test_a_tie_goes_to_the_first_name_whatever_the_test_rows_say(spark):
     hits = {"a": (0.0, 1.0), "b": (1.0, 0.0), "c": (1.0, 1.0)}
-    log = [(1, name, "classification", fold, 1.0, hit, hit) for name in hits for fold, hit in zip((0, None), hits[name])]
+    log = [(1, key, "classification", fold, 1.0, hit, hit) for key in hits for fold, hit in zip((0, None), hits[key])]
     assert by_key(mark_winners(small_table(spark, log, PREDICTION_LOG))).is_winner.tolist() == [False, True, False]
 
 

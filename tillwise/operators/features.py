@@ -116,7 +116,7 @@ def returning_customers(sales: DataFrame, cutoff: date = defaults.CUTOFF) -> Dat
 
 
 def customer_histories(sales: DataFrame, cutoff: date = defaults.CUTOFF) -> DataFrame:
-    """Everyone who bought before the cutoff: features, days from the last and first purchase to it, and ``returned``."""
+    """Everyone who bought before the cutoff: features, days since the last and first purchase, and ``returned``."""
     days_ago = F.when(is_before(cutoff), F.datediff(F.lit(cutoff), F.col("invoice_date").cast("date")))
     days = {"days_since_last": F.min(days_ago), "days_since_first": F.max(days_ago)}
     totals = _period_totals(sales, cutoff, *[total.alias(name) for name, total in days.items()])

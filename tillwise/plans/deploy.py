@@ -43,7 +43,7 @@ def choose_models(spark: SparkSession, customers_path: str, layout: Layout, seed
 
 
 def mark_winners(log: DataFrame) -> DataFrame:
-    """Each model's fold scores, and per task the highest mean as winner; in a tie, the first name. Test rows are out."""
+    """Each model's scores on the folds alone. Per task the highest mean wins, and in a tie the first name."""
     scores = model_scores(log.where("fold IS NOT NULL")).select("model", "task", "cv_mean", "cv_std")
     best_first = Window.partitionBy("task").orderBy(F.round("cv_mean", _TIE_DECIMALS).desc(), "model")
     return scores.withColumn("is_winner", F.row_number().over(best_first) == 1)
