@@ -9,6 +9,8 @@ from tillwise.functions.arrays import runs
 # Distance matrices are produced in pieces of this side squared, which stay in the processor's cache.
 PIECE_SIDE = 256
 
+_CENTER_POINTS = 64
+
 
 def squared_gaps(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared distances between corresponding rows, from coordinate differences; exactly 0 for equal points."""
@@ -24,7 +26,8 @@ class Screen:
 
     def __init__(self, points: np.ndarray):
         self.points = points
-        self._center = points.mean(axis=0)
+        # Digits are lost with distance from the center, and one far outlier would drag a mean away from all others.
+        self._center = np.median(points[:: len(points) // _CENTER_POINTS + 1], axis=0)
         self._error = 4 * (points.shape[1] + 4) * np.finfo(float).eps
         shifted = points - self._center
         norms = np.einsum("ij,ij->i", shifted, shifted) * (1 - self._error)
