@@ -1,8 +1,12 @@
 """From raw documents to packed training tokens, in five stages that hand their documents on as Parquet.
 
-Every stage takes the session, the documents that its predecessor kept and the data folder.
+Every stage takes the session, the documents that its predecessor kept and the data folder. To run them all:
+
+    spark-submit corpus_pipeline.py <data folder> <new token store>
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.llm import recipe
@@ -10,7 +14,7 @@ from tillwise.llm.decontamination import drop_contaminated
 from tillwise.llm.language import LanguageModel
 from tillwise.llm.simhash import drop_near_duplicates
 from tillwise.llm.tables import read_table
-from tillwise.runtime import releasing_shuffles, write_through
+from tillwise.runtime import build_session, releasing_shuffles, sql_settings, write_through
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with releasing_shuffles(spark):
             docs = write_through(result)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training tokens.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("store", help="folder for the token store, which must not exist yet")
+    args, spark = parser.parse_args(argv), build_session("tillwise corpus pipeline")
+    with sql_settings(spark, {recipe.TOKEN_STORE_SETTING: args.store}):
+        run(spark, args.data).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

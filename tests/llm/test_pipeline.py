@@ -33,3 +33,9 @@ def test_a_run_leaves_a_store_where_the_session_asks(spark, corpora, tmp_path):
 
 def test_an_empty_corpus_gives_no_rows(spark, corpora):
     assert corpus_pipeline.run(spark, corpora["empty"]).collect() == []
+
+
+def test_the_command_line_writes_a_store_and_reports_its_size(spark, corpora, tmp_path, capsys):
+    corpus_pipeline.main([corpora["odd"], f"{tmp_path}/tokens"])
+    documents = TokenStore(spark, f"{tmp_path}/tokens").documents().count()
+    assert documents > 0 and f" {documents}|" in capsys.readouterr().out
