@@ -1,13 +1,15 @@
 import random
+import re
 
 import pytest
 
 from tests.helpers import assert_same_rows
 from tests.llm.brute_force import classes, close_pairs, simhash
 from tests.llm.made_up import documents, read_rows, with_clashing_columns
+from tillwise import runtime
 from tillwise.llm import queries
 from tillwise.llm.simhash import drop_near_duplicates, link_fingerprints
-from tillwise.runtime import small_table
+from tillwise.runtime import small_table, sql_settings, write_through
 
 
 def expected_classes(docs: list[tuple]) -> list[tuple]:
@@ -48,3 +50,17 @@ def test_exactly_one_row_of_each_class_stays(odd_docs):
     leaders = {root: leader for _, _, leader, root in expected_classes(documents())}
     assert kept.dtypes == docs.dtypes and len(leaders) < len(documents()) - 8
     assert_same_rows([row[:1] for row in kept.collect()], zip(leaders.values()))
+
+
+@pytest.mark.parametrize(("max_broadcast_rows", "text_shuffles"), [(1000, 0), (0, 1)])
+def test_distinct_rows_are_shuffled_once_at_most(spark, monkeypatch, capsys, max_broadcast_rows, text_shuffles):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    leaders = [(1, "a b c"), (2, None), (None, "x y z"), (1, "p q r")]
+    others = [(None, "a b c"), (3, "A  b c"), (4, ""), (None, None)]
+    docs = write_through(small_table(spark, others + leaders, "doc_id bigint, text string"))
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(docs)
+        kept.explain("formatted")
+        assert_same_rows(kept.collect(), leaders)
+    shuffled = re.findall(r"\) Exchange\nInput.*(?:input_row|text)#", capsys.readouterr().out)
+    assert len(shuffled) == text_shuffles

@@ -59,6 +59,24 @@ def test_radius_counts_include_the_boundary_and_all_copies(spark, name):
     assert found.neighbors.tolist() == (textbook.distances(CLOUDS[name]) <= 2.5).sum(axis=1).tolist()
 
 
+@pytest.mark.parametrize("name", ["crowded", "heavy tail"])
+def test_radius_counts_stay_exact_when_tiles_are_cut_into_boxes(spark, name):
+    found = by_key(radius_counts(as_points(spark, CLOUDS[name]), 2.5, box_rows=4))
+    assert found.neighbors.tolist() == (textbook.distances(CLOUDS[name]) <= 2.5).sum(axis=1).tolist()
+
+
+@pytest.mark.parametrize("radius", [0, 1, 2.5, 1e12])
+@pytest.mark.parametrize("name", CLOUDS)
+def test_a_box_is_skipped_only_if_it_lies_wholly_inside_or_outside_the_ball(name, radius):
+    cloud = np.asarray(CLOUDS[name], float)
+    is_near, seen = textbook.distances(cloud) <= radius, []
+    for members, enclosing, cutting in Tiling.fit(cloud, 1).sub_boxes(cloud, cloud, radius, 3):
+        assert is_near[enclosing][:, members].all()
+        assert not np.delete(is_near, np.concatenate([enclosing, cutting]), axis=0)[:, members].any()
+        seen += members.tolist()
+    assert sorted(seen) == list(range(len(cloud)))
+
+
 @pytest.mark.parametrize("name", ["crowded", "three", "all equal"])
 def test_distance_totals(spark, name):
     found, apart = by_key(distance_totals(as_points(spark, CLOUDS[name]), 100)), textbook.distances(CLOUDS[name])

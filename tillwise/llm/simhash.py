@@ -23,7 +23,7 @@ from tillwise.llm.texts import computed_from
 from tillwise.llm.words import LOWER_CASE, Words
 from tillwise.operators.components import connected_components, lowest_linked
 from tillwise.operators.skew import spread_join
-from tillwise.runtime import releasing_shuffles, shuffle_partitions, small_table, write_through
+from tillwise.runtime import broadcast_if_small, releasing_shuffles, shuffle_partitions, small_table, write_through
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -72,11 +72,18 @@ def drop_near_duplicates(
 
     It is the row with the smallest key, null last. Equal keys are told apart by a hash of the text, and of rows that
     agree in both, any one stays.
+
+    Unless there are such rows, the texts are shuffled at most once, and not at all if the rows to drop, counted first,
+    are few enough to be broadcast.
     """
     identity = _identity(key, text)
-    _, leaders = _classes(docs, identity, fingerprint(text, shingle_words), max_distance)
-    once = carrying(docs, leader=identity).dropDuplicates(["leader"])
-    return restored(once.join(leaders, "leader", "left_semi"))
+    members, leaders = _classes(docs, identity, fingerprint(text, shingle_words), max_distance)
+    copies = members.groupBy("identity").count()
+    surplus = write_through(copies.select("identity").join(leaders, F.col("identity") == F.col("leader"), "left_anti"))
+    rows = carrying(docs, identity=identity)
+    if not copies.where(F.col("count") > 1).isEmpty():
+        rows = rows.dropDuplicates(["identity"])
+    return restored(rows.join(broadcast_if_small(surplus, surplus.count()), "identity", "left_anti"))
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET) -> DataFrame:

@@ -18,7 +18,8 @@ from tillwise.operators.tiling import MAX_VISITORS, Tiling, spread_tiles, visit_
 from tillwise.runtime import checkpoint, parallelism, small_table
 
 SEARCH_TILE_ROWS = 2048
-COUNT_TILE_ROWS = 8192
+COUNT_TILE_ROWS = 16_384
+COUNT_BOX_ROWS = 384
 
 # The share of the search radius within which an approximate search still looks into other tiles.
 APPROXIMATE_REACH = 0.4
@@ -140,11 +141,13 @@ def radius_counts(
     radius: float = defaults.DBSCAN_RADIUS,
     tile_rows: int = COUNT_TILE_ROWS,
     max_visitors: int = MAX_VISITORS,
+    box_rows: int = COUNT_BOX_ROWS,
 ) -> DataFrame:
     """For each ``id``, the number of ``neighbors`` at distance ``radius`` or less, itself included.
 
     Pairs are counted and never listed. A box that lies wholly within the radius adds its weight without a
-    visit, so only the tiles on the rim of a point's ball are searched.
+    visit, so only the tiles on the rim of a point's ball are searched. Inside a tile the same holds for boxes of
+    about ``box_rows`` points, and only the pairs in those on the rim are measured.
     """
     distinct = points.distinct()
     if distinct.count == 0:
@@ -154,11 +157,11 @@ def radius_counts(
     tiling, box_weights = loose.tightened(residents)
 
     def count(guests: pa.Table, hosts: pa.Table) -> pa.Table:
-        copies, found = to_vector(hosts["weight"]) - 1, to_vector(guests["enclosed"]).copy()
-        repeated = np.flatnonzero(copies)
-        for run, inside in Screen(to_matrix(hosts["point"])).near(to_matrix(guests["point"]), radius):
-            found[run] += np.bitwise_count(np.packbits(inside, axis=1)).sum(axis=1, dtype=np.int64)
-            found[run] += inside[:, repeated] @ copies[repeated]
+        centers, coords = to_matrix(guests["point"]), to_matrix(hosts["point"])
+        weights, found = to_vector(hosts["weight"]), to_vector(guests["enclosed"]).copy()
+        for members, enclosing, cutting in tiling.sub_boxes(centers, coords, radius, box_rows):
+            found[enclosing] += weights[members].sum()
+            found[cutting] += _weight_within(centers.take(cutting, axis=0), coords[members], weights[members], radius)
         return pa.table({"id": guests["id"], "neighbors": found})
 
     visitors = _rim_visits(residents.select("id", "point", "tile"), tiling, box_weights, radius)
@@ -171,6 +174,15 @@ def radius_counts(
     return points.share(totals.join(distinct.rows, "id").select("point", "neighbors"), distinct)
 
 
+def _weight_within(centers: np.ndarray, points: np.ndarray, weights: np.ndarray, radius: float) -> np.ndarray:
+    """For each center, the weight of the points in its ball, by measuring every pair."""
+    found, repeated = np.zeros(len(centers), np.int64), np.flatnonzero(weights > 1)
+    for run, inside in Screen(points).near(centers, radius):
+        found[run] = np.bitwise_count(np.packbits(inside, axis=1)).sum(axis=1, dtype=np.int64)
+        found[run] += inside[:, repeated] @ (weights[repeated] - 1)
+    return found
+
+
 def _rim_visits(residents: DataFrame, tiling: Tiling, box_weights: np.ndarray, radius: float) -> DataFrame:
     """Each point's visits to the tiles that its ball cuts.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.functions.arrays import to_matrix, to_vector
+from tillwise.functions.arrays import positions_by_value, runs, to_matrix, to_vector
 from tillwise.functions.vectors import dot
 from tillwise.operators.points import Points
 from tillwise.operators.sampling import draw
@@ -35,6 +35,9 @@ _MARGIN = 1e-11
 # Bounds the (point, tile) pairs that are in memory at once while routing.
 _ROUTED_PAIRS = 2**22
 
+# Guests are held against boxes in runs that stay in the processor's cache.
+_GUEST_RUN = 2**13
+
 Admit = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -176,6 +179,28 @@ class Tiling:
             elif len(rows):
                 pending.append((np.tile(rows, 2), np.concatenate([2 * nodes, 2 * nodes + 1])))
 
+    def sub_boxes(
+        self, guests: np.ndarray, hosts: np.ndarray, radius: float, box_rows: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Cut one tile's hosts into boxes of about ``box_rows`` at most.
+
+        For each box: the rows of its hosts, of the guests whose ball encloses it, and of those whose ball may cut it.
+        """
+        finer = Tiling.fit(hosts, -(-len(hosts) // box_rows), self.axes)
+        placed, turned = self.turn(hosts), np.asfortranarray(self.turn(guests))
+        margin = _margin(turned)
+        inner, outer = np.maximum(radius - margin, 0) ** 2, (radius + margin) ** 2
+        nearest, farthest = np.empty((2, len(guests)))
+        for members in filter(len, positions_by_value(finer.locate(hosts), finer.size)):
+            low, high = placed[members].min(axis=0), placed[members].max(axis=0)
+            for run in runs(len(guests), _GUEST_RUN):
+                below, above = low - turned[run], turned[run] - high
+                corner, outside = np.minimum(below, above), np.maximum(below, above).clip(min=0)
+                farthest[run] = np.einsum("ij,ij->i", corner, corner)
+                nearest[run] = np.einsum("ij,ij->i", outside, outside)
+            encloses = farthest < inner
+            yield members, np.flatnonzero(encloses), np.flatnonzero((nearest <= outer) & ~encloses)
+
 
 def spread_tiles(rows: DataFrame, tiles: int, count: int) -> DataFrame:
     """Deal the tiles of ``count`` rows evenly to tasks. Their work is far greater than their bytes suggest."""
