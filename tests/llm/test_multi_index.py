@@ -48,6 +48,20 @@ def test_a_crowd_of_equal_vectors_over_many_shards_and_lanes(spark):
     assert sorted(found) == sorted(index.search(asked, 10, max_trial_queries=60).collect())
 
 
+def test_surplus_copies_are_not_reranked_and_every_copy_still_gets_its_exact_answer(spark):
+    vectors = [[3.0, 4.0]] * 40 + [[1.0, 0.0]] * 4 + [[0.0, -1.0]]
+    rows = small_table(spark, enumerate(vectors), VECTORS)
+    index = MultiIndex.build(rows)
+    assert sorted(row.id for row in index.contenders(3).entries.collect()) == [0, 1, 2, 3, *range(40, 45)]
+    assert recall_of(index.search(rows, 3, recall=1).collect(), dict(enumerate(vectors)), [*range(45)], 3) == 1
+
+
+def test_copies_in_the_sample_use_up_no_centroids():
+    sample = np.random.default_rng(0).normal(size=(600, 8))
+    sample[::3] = sample[0]
+    assert Codebooks.fit(sample, 12).cell_count == 12 * 12
+
+
 @pytest.mark.parametrize("vectors", [[[2.0]], [[1.0], [-2.0], [3.0], [3.0]]])
 def test_few_entries_are_all_returned(spark, vectors):
     rows = small_table(spark, enumerate(vectors), VECTORS)

@@ -22,8 +22,9 @@ class Codebooks:
 
     @classmethod
     def fit(cls, sample: np.ndarray, size: int) -> "Codebooks":
-        """Up to ``size`` centroids for each half of sample vectors that come in random order."""
-        return cls(*(_kmeans(half, size) for half in np.array_split(sample.astype(float), 2, axis=1)))
+        """Up to ``size`` centroids for each half of sample vectors that come in random order. Copies count once."""
+        distinct = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
+        return cls(*(_kmeans(half, size) for half in np.array_split(distinct.astype(float), 2, axis=1)))
 
     @property
     def cell_count(self) -> int:

@@ -3,11 +3,14 @@
 The inverted lists lie end to end and are cut into *shards* of even size, so a crowded cell spans several. Each query
 walks the cells in order of distance and visits only the shards that hold them. A shard with many visitors is copied
 into several *lanes*. Thus every task reranks a bounded number of entries for a bounded number of queries.
+
+Ties go to the smaller id, so of a mass of equal vectors only the first few can ever be returned. A search reranks just
+those, and its work does not grow with the square of the copies.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +77,18 @@ class MultiIndex:
             return pa.array(codebooks.cells_of(to_matrix(vectors)), pa.int32())
 
         entries = write_through(vectors.withColumn("cell", cell("vector")))
-        cells, sizes = map(to_vector, entries.groupBy("cell").count().toArrow().columns)
-        return cls(entries, dimensions, codebooks, np.bincount(cells, sizes, codebooks.cell_count).astype(np.int64))
+        return cls(entries, dimensions, codebooks, _cell_sizes(entries, codebooks))
+
+    def contenders(self, k: int) -> "MultiIndex":
+        """The index without the copies that can be among no query's best ``k``.
+
+        Each vector keeps its ``k + 1`` smallest ids, since one of them may be the query's own.
+        """
+        hashed = self.entries.withColumn("hash", F.xxhash64("vector"))
+        if hashed.groupBy("hash").count().where(F.col("count") > k + 1).isEmpty():
+            return self
+        entries = write_through(top_ranked(hashed, ["id"], k + 1, ["hash", "cell", "vector"]).drop("hash", "rank"))
+        return replace(self, entries=entries, cell_sizes=_cell_sizes(entries, self.codebooks))
 
     def search(
         self,
@@ -97,21 +110,21 @@ class MultiIndex:
         How many entries a query reranks is measured first: up to ``max_trial_queries`` are answered by brute force
         over all entries, and the walk is made long enough to reach the share ``recall`` of their true neighbors.
         """
-        spark, indexed = queries.sparkSession, int(self.cell_sizes.sum())
+        spark = queries.sparkSession
         queries = write_through(usable_vectors(queries, key, vector).where(F.size("vector") == self.dimensions))
         if not (count := queries.count()):
             return _best(small_table(spark, [], _FOUND), k)
-        wanted = max(k + 1, self._entries_needed(_sample(queries, count, max_trial_queries), k, recall))
+        index = self.contenders(k)
+        indexed = int(index.cell_sizes.sum())
+        wanted = max(k + 1, index._entries_needed(_sample(queries, count, max_trial_queries), k, recall))
         shards = task_count(spark, indexed, _MIN_SHARD_ROWS, shard_rows)
         shard_rows = -(-indexed // shards)
         # A walk costs far more than its query's bytes suggest, so the splits of a scan would be too coarse for it.
         walkers = queries.repartition(task_count(spark, count, _MIN_WALK_QUERIES, lane_queries), "id")
-        visits = write_through(self._visits(walkers, wanted, shard_rows))
+        visits, entries = write_through(index._visits(walkers, wanted, shard_rows)), index._sharded(shard_rows)
 
         lanes = visits.groupBy("shard").agg(F.ceil(F.count("*") / lane_queries).alias("lanes"))
-        visits, entries = (
-            spread_join(side, lanes, ["shard"], "id", table_rows=shards) for side in (visits, self._sharded(shard_rows))
-        )
+        visits, entries = (spread_join(side, lanes, ["shard"], "id", table_rows=shards) for side in (visits, entries))
         visits = visits.withColumn("lane", F.pmod(F.xxhash64("id"), "lanes")).drop("lanes")
         entries = entries.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))).drop("lanes")
         lanes = visits.groupBy("shard", "lane").cogroup(entries.groupBy("shard", "lane"))
@@ -166,6 +179,11 @@ class MultiIndex:
         return queries.mapInArrow(walk, f"id bigint, vector {vector_type}, shard bigint, cells array<int>")
 
 
+def _cell_sizes(entries: DataFrame, codebooks: Codebooks) -> np.ndarray:
+    cells, sizes = map(to_vector, entries.groupBy("cell").count().toArrow().columns)
+    return np.bincount(cells, sizes, codebooks.cell_count).astype(np.int64)
+
+
 def _sample(vectors: DataFrame, count: int, limit: int) -> pa.Table:
     """At most ``limit`` of ``count`` vectors, drawn and ordered by a hash of their ids."""
     likely = vectors.where(F.pmod(F.xxhash64("id"), F.lit(count)) < 2 * limit + 64)
