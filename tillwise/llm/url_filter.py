@@ -8,7 +8,6 @@ address is blocked if its class holds one that a rule blocks, and allowed otherw
 import re
 import string
 from collections.abc import Iterator
-from contextlib import suppress
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -42,7 +41,8 @@ def path_of(url: Column) -> Column:
 def declared_aliases(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """A ``source`` and ``target`` for each canonical link and each refresh that redirects, in any page with a URL.
 
-    Relative targets are resolved against the page's address. Those that are no valid address are left out.
+    Relative targets are resolved against the page's first ``<base href>``, or else its address. Those that are no valid
+    address are left out.
     """
 
     def of_slab(sources: pa.Array, urls: pa.Array) -> dict[str, list[list[str]]]:
@@ -98,10 +98,18 @@ def _address(url: Column) -> Column:
 
 
 def _targets(page: str, url: str) -> Iterator[str]:
-    for tag, source in tags_and_text(page):
-        if tag in ("link", "meta") and (target := _declared_target(tag, attributes_of(source))):
-            with suppress(ValueError):
-                yield urljoin(url, target.strip().replace("&amp;", "&"))
+    tags = [(tag, attributes_of(source)) for tag, source in tags_and_text(page) if tag in ("base", "link", "meta")]
+    bases = (_resolved(url, attributes["href"]) for tag, attributes in tags if tag == "base" and "href" in attributes)
+    base = next(bases, None) or url
+    declared = (_declared_target(tag, attributes) for tag, attributes in tags if tag != "base")
+    return filter(None, (_resolved(base, target) for target in declared if target))
+
+
+def _resolved(base: str, written: str) -> str | None:
+    try:
+        return urljoin(base, written.strip().replace("&amp;", "&"))
+    except ValueError:
+        return None
 
 
 def _declared_target(tag: str, attributes: dict[str, str]) -> str | None:
