@@ -1,15 +1,18 @@
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pyarrow as pa
+import pytest
 
 from tests.helpers import assert_same_rows
 from tests.llm.brute_force import sql_rows
 from tests.llm.made_up import BENCHMARK, documents, prose, with_clashing_columns
-from tillwise.llm import queries
+from tillwise.llm import decontamination, queries
 from tillwise.llm.decontamination import BenchmarkIndex, drop_contaminated, find_contamination
 from tillwise.llm.tables import TABLES
 from tillwise.llm.words import LOWER_ALPHANUMERIC, Words
-from tillwise.runtime import small_table
+from tillwise.operators import skew
+from tillwise.runtime import small_table, write_through
 
 
 def test_the_query_matches_its_sql(spark, corpus):
@@ -39,6 +42,20 @@ def test_a_benchmark_too_large_to_broadcast_is_taken_in_parts(spark, odd_docs):
     assert_same_rows(in_parts.collect(), find_contamination(odd_docs, benchmark).collect())
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [1000, -1])
+def test_parts_hand_on_their_hits_without_saving_the_texts(spark, odd_docs, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    monkeypatch.setattr(decontamination, "write_through", save := Mock(wraps=write_through))
+    docs = with_clashing_columns(odd_docs.union(odd_docs), ["digest", "row_hash", "item_ids"])
+    benchmark = small_table(spark, BENCHMARK, TABLES["benchmark"])
+    in_parts = find_contamination(docs, benchmark, max_index_bytes=100)
+    assert_same_rows(in_parts.collect(), find_contamination(docs, benchmark).collect())
+    _, *hit_tables = (call.args[0].columns for call in save.call_args_list)
+    assert len(hit_tables) > 1 and all(columns == ["digest", "hit_spans", "item_ids"] for columns in hit_tables)
+    kept = drop_contaminated(docs, benchmark, max_index_bytes=100)
+    assert_same_rows(kept.collect(), drop_contaminated(docs, benchmark).collect())
+
+
 def test_an_empty_benchmark_hits_nothing(spark, odd_docs):
     assert drop_contaminated(odd_docs, small_table(spark, [], TABLES["benchmark"])).count() == len(documents())
 

@@ -1,11 +1,13 @@
 """Finding benchmark text in a corpus, by scanning every word window against a broadcast set of test n-grams.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. Windows are looked up by a
-rolling hash, and every hit is verified word by word. The corpus is never shuffled.
+rolling hash, and every hit is verified word by word. If the benchmark fits one broadcast, the corpus is read once and
+never shuffled.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from tillwise.llm.columns import carried, carrying, restored
 from tillwise.llm.texts import computed_from, valid_text
 from tillwise.llm.words import LOWER_ALPHANUMERIC, SPANS, Words, from_spans, window_hashes
 from tillwise.operators.ordering import running_sums, slice_by_range
+from tillwise.operators.skew import spread_join
 from tillwise.runtime import broadcast_object, write_through
 
 WINDOW_WORDS = 10
@@ -25,6 +28,8 @@ MAX_INDEX_BYTES = 8 << 20
 
 _FILTER_SHIFT = np.uint64(41)
 _ITEM_OVERHEAD_BYTES = 16
+_DIGEST_COST_IN_HITS = 4
+_HITS = ("hit_spans", "item_ids")
 
 
 def find_contamination(
@@ -46,7 +51,7 @@ def find_contamination(
     judged on its own. Benchmark rows with the same key are one item, and one with a null key hits but is not listed.
 
     No broadcast covers more than ``max_index_bytes`` of benchmark text and one item. A larger benchmark is taken in
-    parts, with one scan of the corpus for each.
+    parts, with one scan of the corpus for each. Only the hits are saved in between, never the texts.
     """
     rows, findings = _scanned(docs, text, _indexes(benchmark, item_key, item_text, window_words, max_index_bytes))
     return restored(rows, **findings, contaminated=findings["n_hit"] > 0)
@@ -127,7 +132,7 @@ class BenchmarkIndex:
         """Add this part's hits to those that earlier parts of the benchmark have found."""
         words = Words.of(texts, LOWER_ALPHANUMERIC)
         (word_hashes,) = words.hashes()
-        hits, items = [from_spans(known_spans, words)], [set(known) for known in known_items.to_pylist()]
+        hits, items = [from_spans(known_spans, words)], [set(known or ()) for known in known_items.to_pylist()]
         for window_set in self.window_sets:
             starts, windows = window_set.occurrences(words, word_hashes)
             hits.append((starts, starts + window_set.length))
@@ -167,14 +172,28 @@ def _indexes(benchmark: DataFrame, key: str, text: str, window_words: int, max_b
 def _scanned(docs: DataFrame, text: str, indexes: Iterator[BenchmarkIndex]) -> tuple[DataFrame, dict[str, Column]]:
     """The carried documents, and columns over them that hold the findings of all indexes."""
     rows = carrying(docs, hit_spans=F.array().cast(SPANS), item_ids=F.array().cast("array<string>"))
-    findings = _findings(rows, text, next(indexes))
+    findings, earlier = _findings(rows, text, next(indexes)), []
     for index in indexes:
-        rows = write_through(rows.withColumns({name: findings[name] for name in ("hit_spans", "item_ids")}))
+        hits = rows.select(_digest(carried(text)).alias("digest"), *[findings[name].alias(name) for name in _HITS])
+        earlier.append(write_through(hits.where(F.size("hit_spans") > 0).distinct()))
         findings = _findings(rows, text, index)
-    return rows, findings
+    return _with_hits(docs, text, reduce(DataFrame.union, earlier)) if earlier else rows, findings
+
+
+def _digest(text: Column | str) -> Column:
+    return F.sha2(valid_text(text), 256)
+
+
+def _with_hits(docs: DataFrame, text: str, hits: DataFrame) -> DataFrame:
+    """The carried documents with the _HITS of their texts, or null. ``hits`` has a row per ``digest`` and part."""
+    merged = write_through(hits.groupBy("digest").agg(*[F.flatten(F.collect_list(name)).alias(name) for name in _HITS]))
+    cost = merged.agg(F.sum(F.size("hit_spans") + F.size("item_ids") + _DIGEST_COST_IN_HITS)).first()[0] or 0
+    # Whatever else tells the copies of a text apart spreads them, should the hits be too many to broadcast.
+    rows = carrying(docs, digest=_digest(text), row_hash=F.xxhash64(F.struct("*").cast("string")))
+    return spread_join(rows, merged, ["digest"], "row_hash", "left", cost)
 
 
 def _findings(rows: DataFrame, text: str, index: BenchmarkIndex) -> dict[str, Column]:
     shared = broadcast_object(rows.sparkSession, index)
     schema = f"n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<string>, clean_text string"
-    return computed_from(lambda *columns: shared.value.scan(*columns), schema, carried(text), "hit_spans", "item_ids")
+    return computed_from(lambda *columns: shared.value.scan(*columns), schema, carried(text), *_HITS)
