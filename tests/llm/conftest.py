@@ -3,6 +3,7 @@ import pytest
 from tests.helpers import data_dir
 from tests.llm import made_up
 from tillwise.llm.tables import read_table
+from tillwise.runtime import sql_settings
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,13 @@ def corpus(request, corpora) -> str:
     return corpora[request.param]
 
 
+@pytest.fixture
+def plain_shuffles(spark):
+    """Joins run as they would on large tables: Spark neither broadcasts by itself nor merges or splits partitions."""
+    with sql_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture
 def odd_docs(spark, corpora):
     return read_table(spark, corpora["odd"], "documents")

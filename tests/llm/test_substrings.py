@@ -2,10 +2,12 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tests.llm.brute_force import sql_rows, words_of
 from tests.llm.made_up import prose, read_rows, with_clashing_columns
+from tillwise import runtime
 from tillwise.llm import queries
 from tillwise.llm.substrings import longest_shared_windows, remove_repeated_passages
 from tillwise.runtime import small_table
@@ -56,6 +58,14 @@ def test_a_passage_of_exactly_one_window_goes_and_a_shorter_one_stays(spark):
     assert found[7].clean_text == "<7\t\n7>" and found[7].removed_spans == [(1, 51)]
 
 
+def test_rows_without_a_key_do_not_meet_in_one_task(spark, monkeypatch, plain_shuffles):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    docs = [(1, prose(1, 60)), (2, prose(1, 60)), *[(None, f"text {number}") for number in range(400)]]
+    found = remove_repeated_passages(small_table(spark, docs, "doc_id long, text string"))
+    per_task = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("n_removed")).collect()
+    assert max(rows for _, rows, _ in per_task) < 150 and sum(removed for *_, removed in per_task) == 60
+
+
 def test_doubling_goes_on_until_nothing_survives(spark):
     docs = [(1, prose(1, 99)), (2, prose(1, 90)), (3, prose(1, 25)), (4, prose(2, 99)), (5, None), (None, prose(1, 99))]
     found = longest_shared_windows(small_table(spark, docs, "doc_id long, text string"), first_window_words=20)

@@ -99,11 +99,12 @@ def longest_shared_windows(
 def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
     """The carried documents with the columns of _ROW.
 
-    Those travel with every window. If no key repeats, the hash is not needed and is left 0, which compresses away.
+    Those travel with every window. If every row has a key of its own, the hash is left 0, which compresses away.
+    Otherwise it also keeps the rows without a key from meeting in one task of a join.
     """
     number = F.col(key).cast("long")
-    keys, distinct_keys = docs.agg(F.count(number), F.count_distinct(number)).first()
-    return carrying(docs, key=number, text_hash=F.hash(text) if distinct_keys < keys else F.lit(0))
+    count, distinct_keys = docs.agg(F.count("*"), F.count_distinct(number)).first()
+    return carrying(docs, key=number, text_hash=F.hash(text) if distinct_keys < count else F.lit(0))
 
 
 def _whole_documents(rows: DataFrame, text: str) -> DataFrame:
