@@ -2,13 +2,14 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tests.llm.brute_force import classes, close_pairs, simhash
 from tests.llm.made_up import documents, read_rows, with_clashing_columns
 from tillwise import runtime
 from tillwise.llm import queries
-from tillwise.llm.simhash import drop_near_duplicates, link_fingerprints
+from tillwise.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_classes
 from tillwise.runtime import small_table, sql_settings, write_through
 
 
@@ -44,6 +45,13 @@ def test_no_link_is_lost_in_crowded_buckets(spark, max_distance, max_bucket):
     assert classes(values, edges) == classes(values, close_pairs(values, max_distance))
 
 
+def test_a_mass_of_identical_rows_does_not_meet_in_one_task(spark, plain_shuffles):
+    docs = spark.range(40_000, numPartitions=1).selectExpr("7L AS doc_id", "'one text' AS text")
+    per_task = near_duplicate_classes(docs).groupBy(F.spark_partition_id(), "component_id").count().collect()
+    sizes = [row["count"] for row in per_task if row.component_id == 7]
+    assert sum(sizes) == 40_000 and max(sizes) < 20_000
+
+
 def test_exactly_one_row_of_each_class_stays(odd_docs):
     docs = with_clashing_columns(odd_docs, ["fingerprint", "identity"])
     kept = drop_near_duplicates(docs.union(docs))

@@ -31,6 +31,7 @@ MAX_BUCKET = 2048
 
 _BITS = 64
 _HASH_SEED = 42
+_SALT_RUN_BITS = 10
 _SIGNATURE = ["mask", "masked"]
 
 
@@ -57,7 +58,7 @@ def near_duplicate_classes(
     of such rows alone has a null ``component_id``.
     """
     members, leaders = _classes(docs, _identity(key, text), fingerprint(text, shingle_words), max_distance)
-    labelled = spread_join(members, leaders, ["component"], "identity")
+    labelled = spread_join(members, leaders, ["component"], "salt")
     return labelled.select(F.col("identity.key").alias(key), "fingerprint", F.col("leader.key").alias("component_id"))
 
 
@@ -118,13 +119,17 @@ def _identity(key: str, text: str) -> Column:
 
 
 def _classes(docs: DataFrame, identity: Column, bits: Column, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``identity``, ``fingerprint`` and ``component``, and each component's smallest identity."""
-    rows = write_through(docs.select(identity.alias("identity"), bits.alias("fingerprint")))
+    """Each row's ``identity``, ``fingerprint``, ``salt`` and ``component``, and each component's smallest identity.
+
+    The salt changes with every run of rows, so it also spreads a mass of rows that agree in both key and text.
+    """
+    salt = F.shiftright(F.monotonically_increasing_id(), _SALT_RUN_BITS).alias("salt")
+    rows = write_through(docs.select(identity.alias("identity"), bits.alias("fingerprint"), salt))
     with releasing_shuffles(docs.sparkSession):
         edges = write_through(link_fingerprints(rows.select("fingerprint").distinct(), max_distance))
     roots = write_through(connected_components(edges).toDF("fingerprint", "root"))
-    linked = spread_join(rows, roots, ["fingerprint"], "identity", "left")
-    members = write_through(linked.selectExpr("identity", "fingerprint", "coalesce(root, fingerprint) AS component"))
+    linked = spread_join(rows, roots, ["fingerprint"], "salt", "left")
+    members = write_through(linked.selectExpr(*rows.columns, "coalesce(root, fingerprint) AS component"))
     return members, members.groupBy("component").agg(F.min("identity").alias("leader"))
 
 
