@@ -3,11 +3,13 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import defaults
+from tillwise.convergence import ConvergenceWarning, requiring_convergence
 from tillwise.models.forecast import CustomerScorer
 from tillwise.operators.baskets import Assortment
 from tillwise.operators.cleaning import clean_sales
@@ -59,8 +61,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
     try:
-        result = args.run(build_session(f"tillwise {args.command}"), args)
-    except MissingInputError as error:
+        with requiring_convergence() if args.strict else nullcontext():
+            result = args.run(build_session(f"tillwise {args.command}"), args)
+    except (MissingInputError, ConvergenceWarning) as error:
         parser.exit(2, f"tillwise: {error}\n")
     if result is not None:
         result.show(_SHOWN_ROWS, truncate=False)
@@ -144,6 +147,7 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillwise", description="Customer analytics for retail invoice ledgers.")
+    parser.set_defaults(strict=False)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add(name: str, run: Callable, *paths: str, summary: str | None = None) -> ArgumentParser:
@@ -170,6 +174,8 @@ def _parser() -> ArgumentParser:
     run.add_argument("--start-at", choices=STAGES, help="first stage to run")
     for command in (train, choose, returns):
         command.add_argument("--seed", type=int, default=defaults.SEED, help="seed of the split, folds and models")
+    for command in (segment, train, run, choose):
+        command.add_argument("--strict", action="store_true", help="stop, not just warn, if a fit does not converge")
     for command in (prepare, run, create, returns):
         command.add_argument("--cutoff", type=date.fromisoformat, default=defaults.CUTOFF, help="first day to predict")
     for command in (prepare, segment, train, run, choose, score, returns):

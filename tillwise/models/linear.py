@@ -4,7 +4,7 @@ Least squares sees the data only through sums of products. One scan gathers thos
 fold is then fitted and scored from a matrix that is as small as the number of features.
 """
 
-import logging
+import warnings
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import defaults
+from tillwise.convergence import ConvergenceWarning
 from tillwise.functions.vectors import dot
 from tillwise.models.holdout import FULL, Examples, as_predictions
 from tillwise.runtime import small_table
@@ -25,8 +26,6 @@ RETAINED_ABOVE = 1e-6
 _NEGLIGIBLE = 1e-13
 _SWEEPS_PER_JUMP = 10
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -133,7 +132,8 @@ def fit_lassos(problems: Sequence[tuple[Moments, float]]) -> list[LinearModel]:
         if np.abs(weights - before).max() <= _NEGLIGIBLE * max(1.0, np.abs(weights).max()):
             break
     else:
-        _log.warning("Lasso weights still move by %.1e after %d sweeps", np.abs(weights - before).max(), MAX_SWEEPS)
+        moved = np.abs(weights - before).max()
+        warnings.warn(f"Lasso weights still move by {moved:.1e} after {MAX_SWEEPS} sweeps.", ConvergenceWarning)
     return [moments.with_intercept(found) for (moments, _), found in zip(problems, weights)]
 
 

@@ -4,7 +4,7 @@ The decision function is spanned by the kernels of a bounded set of landmarks (W
 fitted to all rows by Newton steps on a slightly smoothed hinge loss (Chapelle, 2007), one pass per step.
 """
 
-import logging
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import defaults
+from tillwise.convergence import ConvergenceWarning
 from tillwise.functions.arrays import to_matrix, to_vector
 from tillwise.functions.geometry import Screen, squared_gaps
 from tillwise.models.holdout import Examples, as_predictions, by_own_fit
@@ -33,8 +34,6 @@ _FIRST_DAMPING = 0.3
 _CONVERGED = 5e-4
 _BLOCK_ROWS = 1024
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class KernelSvm:
@@ -66,7 +65,7 @@ class KernelSvm:
             for place, totals in zip(going, _hinge_totals(shards, anchors, gamma, trials, fits[going], _KNEE)):
                 searches[place].advance(*totals)
         else:
-            _log.warning("The support vector machine has not converged after %d steps", MAX_STEPS)
+            warnings.warn(f"The support vector machine has not converged after {MAX_STEPS} steps.", ConvergenceWarning)
         return cls(anchors, gamma, np.array([search.best for search in searches]))
 
     def predictions(self, rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ MLlib fits one start at a time, which makes a sweep thousands of jobs long. Here
 bounded summary of all points, and then all of them share each Lloyd pass over the full table.
 """
 
-import logging
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillwise import defaults
+from tillwise.convergence import ConvergenceWarning
 from tillwise.functions.arrays import each_batch, extended, to_matrix, with_columns
 from tillwise.functions.geometry import squared_gaps
 from tillwise.operators.points import Points, Shards
@@ -27,8 +28,6 @@ _SETTLED_SHARE = 0.003
 
 _SWEEP = "k int, inertia double, silhouette double, centers array<array<double>>"
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass
 class _Start:
@@ -105,7 +104,7 @@ def _best_starts(shards: Shards, summary: CellSummary, ks: Sequence[int], starts
         if not (moving := _lloyd_pass(shards, summary, moving, is_first=step == 0)):
             break
     else:
-        _log.warning("K-means has not settled after %d passes", MAX_PASSES)
+        warnings.warn(f"K-means has not settled after {MAX_PASSES} passes.", ConvergenceWarning)
     worst_first = sorted(runs, key=lambda run: (len(run.empty), run.inertia), reverse=True)
     best = {len(run.centers): run for run in worst_first}
     return [best[k] for k in ks]
