@@ -2,14 +2,16 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, data_dir
 from tests.llm.brute_force import sql_rows, words_of
 from tests.llm.made_up import prose, read_rows, with_clashing_columns
 from tillwise import runtime
 from tillwise.llm import queries
 from tillwise.llm.substrings import longest_shared_windows, remove_repeated_passages
+from tillwise.llm.tables import read_table
 from tillwise.runtime import small_table
 
 
@@ -27,6 +29,12 @@ def kept_words(docs: list[tuple], length: int) -> list[list[str]]:
     return kept
 
 
+def read_apart(spark, *parts: list[tuple]) -> DataFrame:
+    """Documents in a partition for each part, so that no slab holds rows of two parts."""
+    rows = spark.sparkContext.parallelize(parts, len(parts)).flatMap(list)
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
 def test_the_query_equals_brute_force_and_its_sql(spark, corpus):
     docs = read_rows(corpus, "documents", "doc_id", "text")
     expected = [
@@ -58,6 +66,31 @@ def test_a_passage_of_exactly_one_window_goes_and_a_shorter_one_stays(spark):
     assert found[7].clean_text == "<7\t\n7>" and found[7].removed_spans == [(1, 51)]
 
 
+def test_a_corpus_of_several_full_slabs_equals_brute_force(spark):
+    docs = read_rows(data_dir("sf0.1"), "documents", "doc_id", "text")
+    found = remove_repeated_passages(read_table(spark, data_dir("sf0.1"), "documents"))
+    clean = dict(found.select("doc_id", "clean_text").collect())
+    assert len(clean) == len(docs)
+    assert [key for (key, _), kept in zip(docs, kept_words(docs, 50)) if words_of(clean[key]) != kept] == []
+
+
+def test_short_hashes_that_collide_in_a_slab_lose_no_repeat(spark):
+    # Some of the 380,000 windows of the first slab agree in 32 bits by chance. Their copies lie in different slabs.
+    dice, count = random.Random(1), 10_000
+    texts = [" ".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=50)) for _ in range(count)]
+    copies = [*enumerate(texts, count)]
+    found = remove_repeated_passages(read_apart(spark, [*enumerate(texts)], *(copies[n::7] for n in range(7))))
+    removed = found.groupBy(F.col("doc_id") >= count, "n_removed").count().collect()
+    assert sorted(map(tuple, removed)) == [(False, 0, count), (True, 50, count)]
+
+
+def test_a_settled_copy_counts_for_every_row_of_the_smaller_key(spark):
+    passage = prose(1, 50)
+    excerpt = " ".join(words_of(passage)[18:31])
+    found = remove_repeated_passages(read_apart(spark, [(1, excerpt), (2, passage)], [(1, passage)]))
+    assert sorted(map(tuple, found.select("doc_id", "n_removed").collect())) == [(1, 0), (1, 0), (2, 50)]
+
+
 def test_rows_without_a_key_do_not_meet_in_one_task(spark, monkeypatch, plain_shuffles):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
     docs = [(1, prose(1, 60)), (2, prose(1, 60)), *[(None, f"text {number}") for number in range(400)]]

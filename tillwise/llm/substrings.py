@@ -6,8 +6,8 @@ candidate survives or the wanted length is reached.
 
 Each level hashes windows into buckets of bounded size. Equal windows of one slab are settled where they are read, and
 only those of its first document are sent on for comparison, so a passage that most documents share does not crowd its
-bucket. Levels that merely narrow the search compare short hashes, whose collisions the next level weeds out. Levels
-that decide compare 128 bits.
+bucket. Levels that merely narrow the search settle on 64 bits and send on 32, whose collisions only add candidates that
+the next level weeds out. Levels that decide compare 128 bits.
 """
 
 from collections.abc import Iterator
@@ -138,13 +138,14 @@ def _matched_stretches(candidates: DataFrame, length: int, at_least: int, decisi
         batch = _without_repeated_rows(batch)
         for slab in slabs(batch["text"], _SLAB_BYTES):
             windows, hashes = _windows(batch[slab], length, window)
-            _compare(windows)
+            # A settled window leaves its bucket, so one with the same full hash must stay there to stand for it.
+            _compare(windows, windows["hash"] if decisive else hashes)
             is_settled = windows["status"] == _COPY
             hashes[is_settled] = _row_hashes(windows[is_settled])
             yield pack(windows, hashes % np.uint64(buckets))
 
     def match(windows: np.ndarray) -> pa.RecordBatch:
-        _compare(windows)
+        _compare(windows, windows["hash"])
         places = windows[windows["status"] >= at_least][[name for name, _ in _PLACE]].astype(_PLACE)
         return pack(places, _row_hashes(places) % buckets)
 
@@ -183,17 +184,18 @@ def _windows(rows: pa.RecordBatch, length: int, window: np.dtype) -> tuple[np.nd
     return windows, lanes[0]
 
 
-def _compare(windows: np.ndarray) -> None:
-    """Raise the status of the windows whose hash also occurs under another key."""
-    hashes, keys = np.ascontiguousarray(windows["hash"]), np.ascontiguousarray(windows["key"])
-    kind = pa.uint32() if hashes.itemsize == 4 else pa.binary(hashes.itemsize)
+def _compare(windows: np.ndarray, hashes: np.ndarray) -> None:
+    """Raise the status of the windows whose entry in ``hashes`` also occurs under another key."""
+    hashes, keys = np.ascontiguousarray(hashes), np.ascontiguousarray(windows["key"])
+    kind = {4: pa.uint32(), 8: pa.uint64()}.get(hashes.itemsize, pa.binary(hashes.itemsize))
     coded = pa.Array.from_buffers(kind, len(hashes), [None, pa.py_buffer(hashes.view(np.uint8))]).dictionary_encode()
     groups = to_vector(coded.indices).astype(np.intp)
     smallest = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
     np.minimum.at(smallest, groups, keys)
     is_copy = keys > smallest[groups]
     is_copied = np.zeros(len(smallest), np.uint8)
-    is_copied[groups[is_copy]] = _ORIGINAL
+    # An original also speaks for its settled copies, which other rows of its key never meet.
+    is_copied[groups[is_copy | (windows["status"] == _ORIGINAL)]] = _ORIGINAL
     windows["status"] = np.maximum(windows["status"], np.where(is_copy, np.uint8(_COPY), is_copied[groups]))
 
 
