@@ -37,6 +37,23 @@ LAYOUTS = {
     "a div for each block": (f"<div>{LINKS}</div><div>{BODY.replace('p>', 'div>')}</div><div>All rights</div>", TEXT),
     "table layout": (f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All rights</table>", TEXT),
     "wrapped in a form": (f"<body class='has-sidebar'><form>{LINKS}<article>{BODY}</article></form>", TEXT),
+    "wrapper named after the sidebar": (
+        f"<div class='content-sidebar-wrap'><article>{BODY}</article><div class=sidebar><p>{CHATTER}</div></div>",
+        TEXT,
+    ),
+    "article open for comments": (
+        f"<article class='post comments-open'>{BODY}<div class=share>Share</div></article>"
+        f"<div class=comments><article><p>{CHATTER * 20}</article></div><div>All rights</div>",
+        TEXT,
+    ),
+    "brief and wrapped twice": ("<div id=nav-wrap><div class=widget><article>Brief</article></div></div>", "Brief"),
+    "untitled wrapped article": (f"<div id=sidebar-wrap><article>{FIRST}</article></div><div>{CHATTER}</div>", FIRST),
+    "divs wrapped in a form": (f"<form><div>{LINKS}</div><div>{BODY}</div><div>All rights</div></form>", TEXT),
+    "untitled divs wrapped in a form": (f"<form><div>{FIRST}</div><div>{SECOND}</div></form>", f"{FIRST}\n{SECOND}"),
+    "marked body below the title": (f"<article>{BODY.replace('</h1>', '</h1><div class=widget>')}</article>", TEXT),
+    "long comment beside the article": (f"<article>{BODY}</article><div class=comment><p>{CHATTER * 99}</div>", TEXT),
+    "comments as articles": (f"<div>{BODY}</div><div id=comments><article><p>{CHATTER * 9}</article></div>", TEXT),
+    "only a notice": ("<div class=cookie>We use cookies</div><form><label>Mail</label></form>", ""),
     "inline markup and references": (
         "<ARTICLE><P title='a>b'>  un<b>bro</b>ken\n <a href=x>link</a> &lt;p&gt; &eacute;&#x1F600;&nbsp;1 < 2<br>Next"
         "<!-- <p>no --><script>document.write('</p>no')</script><ul><li>One<li>Two</ul></ARTICLE>",
@@ -81,6 +98,17 @@ def test_labels_change_the_weights(spark):
     assert MainTextExtractor.fit(labelled).extract(unseen).first().text == f"{FIRST}\nRead our other stories"
 
 
+@pytest.mark.parametrize("marked", ["<div class=notice>{}</div>", "<aside><p>{}</p></aside>", "<form>{}</form>"])
+def test_labels_bring_back_furniture(spark, marked):
+    page = f"<nav>{LINKS}</nav><article><p>{FIRST}</p>{marked}<div class=ad>Buy now</div><p>{SECOND}</p></article>"
+    rows = [(page.format(prose(n, 20)), f"{FIRST}\n{prose(n, 20)}\n{SECOND}") for n in range(10, 30)]
+    labelled = small_table(spark, rows, "html string, wanted string")
+    unseen = small_table(spark, [(page.format(CHATTER),)], "html string")
+    taught = MainTextExtractor.fit(labelled, main_text="wanted")
+    assert taught.extract(unseen).first().text == f"{FIRST}\n{CHATTER}\n{SECOND}"
+    assert MainTextExtractor.fit(labelled).extract(unseen).first().text == f"{FIRST}\n{SECOND}"
+
+
 @given(st.lists(st.integers(-5, 5), max_size=12))
 def test_the_scan_finds_the_best_region(scores):
     sums = [sum(scores[start:stop]) for start in range(len(scores) + 1) for stop in range(start, len(scores) + 1)]

@@ -2,7 +2,8 @@
 
 Words score positive and tags negative. How much is learned from labelled pages: a word gains the share of its kind that
 was main text, and a tag costs in proportion to the share of its kind that was not. One linear scan then finds the
-contiguous region with the highest sum.
+contiguous region with the highest sum. It steps over the kinds of furniture that are mostly not main text, so that an
+advert neither splits an article nor ends up in it.
 """
 
 from collections import Counter
@@ -19,6 +20,7 @@ from tillwise.llm.page_tokens import (
     BESIDE_ARTICLE,
     BESIDE_DENSEST,
     DENSEST,
+    FURNITURE,
     LINKED_WORD,
     TAG,
     WORD,
@@ -38,6 +40,7 @@ _PRIOR_SHARES = {
     DENSEST: {WORD: 0.97, LINKED_WORD: 0.3, TAG: 0.97},
     BESIDE_DENSEST: {WORD: 0.2, LINKED_WORD: 0.02, TAG: 0.2},
     BESIDE_ARTICLE: {WORD: 0.01, LINKED_WORD: 0.01, TAG: 0.01},
+    FURNITURE: {WORD: 0.01, LINKED_WORD: 0.01, TAG: 0.01},
 }
 _PRIOR_TOKENS = 20
 
@@ -91,17 +94,32 @@ class MainTextExtractor:
 
     def weight(self, kind: tuple[str, str, str]) -> float:
         """The score of one token of a kind: above 0 for a word and below 0 for a tag."""
-        zone, role, _ = kind
+        share = self._share(kind)
+        return _FULL_TAG_COST * (share - 1) if kind[1] == TAG else share
+
+    def _share(self, kind: tuple[str, str, str]) -> float:
+        zone, role, name = kind
         share = _PRIOR_SHARES[zone][role]
-        for key in ((zone, role), kind):
+        # Furniture is judged by the words under its own mark, since wanting comments says nothing about menus.
+        for key in [(zone, WORD, name)] if zone == FURNITURE else [(zone, role), kind]:
             share = (self.in_main_text[key] + _PRIOR_TOKENS * share) / (self.seen[key] + _PRIOR_TOKENS)
-        return _FULL_TAG_COST * (share - 1) if role == TAG else share
+        return share
 
     def _main_text(self, tokens: list[Token], weights: dict) -> str:
-        weights.update({kind: self.weight(kind) for kind in {token.kind for token in tokens} - weights.keys()})
+        for kind in {token.kind for token in tokens} - weights.keys():
+            weights[kind] = self.weight(kind) if kind[0] != FURNITURE or self._share(kind) > 0.5 else None
+        tokens = [token for token in tokens if weights[token.kind] is not None]
         return _text_of(tokens[best_region(weights[token.kind] * token.count for token in tokens)])
 
-    def _learn(self, tokens: list[Token], main_blocks: set[str]) -> None:
+    def _learn(self, page: list[Token], main_blocks: set[str]) -> None:
+        tokens = [token for token in page if token.kind[0] != FURNITURE]
+        # A breadcrumb that only repeats the title is not main text.
+        marked_blocks = main_blocks - {text for text, _ in blocks_of(tokens)}
+        for text, span in blocks_of(page):
+            for (zone, role, mark), count, _ in page[span]:
+                if zone == FURNITURE and role != TAG:
+                    self.seen[zone, WORD, mark] += count
+                    self.in_main_text[zone, WORD, mark] += count * (text in marked_blocks)
         main = _labelled_region(tokens, main_blocks)
         for index, (kind, count, _) in enumerate(tokens):
             for key in (kind[:2], kind):

@@ -1,7 +1,8 @@
 """A web page as the sequence of tags and word runs that main-text extraction scores.
 
 Each token has a *kind*, for which a weight is learned: what the token is, and in which zone of the page it lies.
-Furniture, that is whatever the markup itself declares to be a menu, advert, form and so on, yields no words.
+Furniture, that is whatever the markup itself declares to be a menu, advert, form and so on, is a zone of its own, with
+a weight for each *mark*: the element or class word that declares it. A wrapper of the main text is not furniture.
 """
 
 import re
@@ -15,6 +16,7 @@ TAG, WORD, LINKED_WORD = "tag", "word", "linked word"
 
 # Inside and outside the page's declared article, or, if it declares none, the element that holds most of its prose.
 ARTICLE, BESIDE_ARTICLE, DENSEST, BESIDE_DENSEST = "article", "beside article", "densest", "beside densest"
+FURNITURE = "furniture"
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -44,23 +46,25 @@ _MAX_WORDS_BELOW_TITLE = 25
 # A container without blocks may just be a paragraph, so this share of its words also counts for the one around it.
 _PARAGRAPH_SHARE = 0.75
 
+# Some sites wrap the whole page in a form, or in an element named after the sidebar next to the content.
+_WRAPPER_MARKS = _FURNITURE_WORDS | {"<form>", "header"}
+# Marked prose takes the place of unmarked prose if it has this many times the words.
+_WRAPPER_LEAD = 4
+# So few marked words, without a title or an article, are a notice even if the page has nothing else.
+_MAX_NOTICE_WORDS = 25
+
 
 class Token(NamedTuple):
-    kind: tuple[str, str, str]  # zone; TAG, WORD or LINKED_WORD; the tag, or the block element around the words
+    kind: tuple[str, str, str]  # zone; TAG, WORD or LINKED_WORD; the tag, the block around the words, or the mark
     count: int
     text: str  # a tag is a line feed if it ends a block, and otherwise empty
 
 
 def page_tokens(page: str, trust_article: bool = True) -> list[Token]:
     """The tokens of a page. Without ``trust_article``, it is read as if its article were a plain ``div``."""
-    reader = _Reader(trust_article)
-    for tag, source in tags_and_text(page):
-        if not tag:
-            reader.add_text(source)
-        elif tag[0] == "/":
-            reader.close(tag[1:])
-        else:
-            reader.open(tag, source)
+    reader = _Reader(trust_article, set()).read(page)
+    if wrappers := reader.find_wrappers():
+        reader = _Reader(trust_article, wrappers).read(page)
     return reader.finish()
 
 
@@ -72,13 +76,23 @@ def blocks_of(tokens: list[Token]) -> list[tuple[str, slice]]:
     return [block for block in blocks if block[0]]
 
 
+@dataclass(slots=True)
+class _Furniture:
+    start: int
+    outer: "_Furniture | None"
+    may_wrap: bool
+    has_title: bool = False
+
+
 @dataclass(slots=True)
 class _Element:
     name: str
     start: int
     block: str
     container: "_Element | None"  # the nearest container around this element
-    is_furniture: bool = False
+    mark: str = ""  # its own, or else that of the furniture around it
+    furniture: "_Furniture | None" = None
+    is_in_article: bool = False
     stop: int = 0
     own_words: float = 0  # unlinked, and not in a container further in
     has_blocks: bool = False
@@ -88,19 +102,37 @@ class _Element:
 class _Reader:
     """Follows which elements are open, closing those that HTML lets authors leave open."""
 
-    def __init__(self, trust_article: bool) -> None:
+    def __init__(self, trust_article: bool, wrappers: set[int]) -> None:
+        self.wrappers = wrappers
         self.renamed = {} if trust_article else {"article": "div", "main": "div"}
         self.stack = [_Element("", 0, "div", None)]
         self.containers = [self.stack[0]]
+        self.marked_containers: list[_Element] = []
         self.open_names = Counter()
-        self.tokens: list[tuple[str, str, int, str]] = []
+        self.tokens: list[tuple[str, str, int, str, str]] = []
+
+    def read(self, page: str) -> "_Reader":
+        for tag, source in tags_and_text(page):
+            if not tag:
+                self.add_text(source)
+            elif tag[0] == "/":
+                self.close(tag[1:])
+            else:
+                self.open(tag, source)
+        for element in self.stack:
+            element.stop = len(self.tokens)
+        for found in self.containers + self.marked_containers:
+            if found.container and not found.has_blocks and found.furniture is found.container.furniture:
+                found.container.own_words += _PARAGRAPH_SHARE * found.own_words
+        self.article = self._largest("article") or self._largest("main")
+        return self
 
     def add_text(self, text: str) -> None:
-        element = self.stack[-1]
-        if not element.is_furniture:
-            words, is_linked = len(text.split()), self.open_names["a"] > 0
-            self.tokens.append((LINKED_WORD if is_linked else WORD, element.block, words, text))
-            self._container().own_words += 0 if is_linked else words
+        element, container = self.stack[-1], self._container()
+        words, is_linked = len(text.split()), self.open_names["a"] > 0
+        self.tokens.append((LINKED_WORD if is_linked else WORD, element.block, words, text, element.mark))
+        if not is_linked and element.furniture is container.furniture:
+            container.own_words += words
 
     def open(self, name: str, source: str) -> None:
         name = self.renamed.get(name, name)
@@ -110,22 +142,29 @@ class _Reader:
             self.close("a")
         while name in _ENDS and self.stack[-1].name in _ENDS[name].split():
             self.close(self.stack[-1].name)
-        parent = self.stack[-1]
-        if not parent.is_furniture:
-            self._add_tag(name, name)
-            self._container().has_blocks |= name in _BLOCKS
+        parent, container = self.stack[-1], self._container()
+        self._add_tag(name, name)
+        container.has_blocks |= name in _BLOCKS and parent.furniture is container.furniture
         if name in _VOID or source.endswith("/") and name not in _BLOCKS and name != "a":
             return
-        # Some sites wrap the whole page in a form, or in an element named after the sidebar next to the content.
-        reopens = name == "main" or name == "article" and self.open_names["form"] > 0
-        is_furniture = parent.is_furniture and not reopens or self._declares_furniture(name, source)
-        block = name if name in _BLOCKS else parent.block
-        element = _Element(name, len(self.tokens), block, self._container(), is_furniture)
-        element.container.has_title |= name == "h1" and not is_furniture
+        element = _Element(name, len(self.tokens), name if name in _BLOCKS else parent.block, container)
+        element.is_in_article = parent.is_in_article or name == "article"
+        if not (name == "main" or name == "article" and self.open_names["form"]):
+            element.mark, element.furniture = parent.mark, parent.furniture
+        if element.start not in self.wrappers and (mark := self._mark_of(name, source)):
+            outer = element.furniture
+            may_wrap = mark in _WRAPPER_MARKS and (not outer or outer.may_wrap)
+            element.mark, element.furniture = mark, _Furniture(element.start, outer, may_wrap)
+        if name == "h1":
+            container.has_title |= element.furniture is container.furniture
+            if element.furniture:
+                element.furniture.has_title = True
         self.stack.append(element)
         self.open_names[name] += 1
-        if name in _CONTAINERS and not is_furniture:
+        if name in _CONTAINERS and not element.furniture:
             self.containers.append(element)
+        elif name in _CONTAINERS and element.furniture.may_wrap:
+            self.marked_containers.append(element)
 
     def close(self, name: str) -> None:
         name = self.renamed.get(name, name)
@@ -134,68 +173,89 @@ class _Reader:
             element = self.stack.pop()
             element.stop = len(self.tokens)
             self.open_names[element.name] -= 1
-        if not self.stack[-1].is_furniture:
-            self._add_tag(f"/{name}", name)
+        self._add_tag(f"/{name}", name)
+
+    def find_wrappers(self) -> set[int]:
+        """The starts of the marked elements around the densest marked prose, if that outweighs the unmarked prose."""
+
+        def size(found: _Element) -> float:
+            signs = found.furniture.has_title + found.is_in_article
+            return found.own_words * _TITLE_BONUS**signs if signs or found.own_words > _MAX_NOTICE_WORDS else 0
+
+        rivals = list(filter(size, self.marked_containers))
+        in_titled_articles = [found for found in rivals if found.is_in_article and found.furniture.has_title]
+        rival = max(in_titled_articles or rivals, key=size, default=None)
+        if not rival:
+            return set()
+        core = [self.tokens[index] for index in self._core()]
+        words = sum(count for role, name, count, _, mark in core if role == WORD and name != "h1" and not mark)
+        has_title = any(name == "h1" and not mark for _, name, _, _, mark in core)
+        is_beside_article = self.article and not self.article.start < rival.start <= self.article.stop
+        if words and is_beside_article and not rival.furniture.has_title:
+            return set()
+        wrappers, furniture = set(), rival.furniture
+        while furniture and size(rival) > _WRAPPER_LEAD * words * _TITLE_BONUS**has_title:
+            wrappers.add(furniture.start)
+            furniture = furniture.outer
+        return wrappers
 
     def finish(self) -> list[Token]:
-        for element in self.stack:
-            element.stop = len(self.tokens)
-        if article := self._largest("article") or self._largest("main"):
-            core, inside, outside = range(article.start, article.stop), ARTICLE, BESIDE_ARTICLE
-        else:
-            densest = self._densest()
-            core, inside, outside = range(self._title_above(densest), densest.stop), DENSEST, BESIDE_DENSEST
+        core = self._core()
+        inside, outside = (ARTICLE, BESIDE_ARTICLE) if self.article else (DENSEST, BESIDE_DENSEST)
         return [
-            Token((inside if index in core else outside, role, name), count, text)
-            for index, (role, name, count, text) in enumerate(self.tokens)
+            Token((FURNITURE, role, mark) if mark else (inside if index in core else outside, role, name), count, text)
+            for index, (role, name, count, text, mark) in enumerate(self.tokens)
         ]
 
+    def _core(self) -> range:
+        if self.article:
+            return range(self.article.start, self.article.stop)
+        densest = max(self.containers, key=lambda found: found.own_words * _TITLE_BONUS**found.has_title)
+        return range(self._title_above(densest), densest.stop)
+
     def _add_tag(self, tag: str, name: str) -> None:
-        self.tokens.append((TAG, tag, 1, "\n" if name in _BLOCKS else ""))
+        self.tokens.append((TAG, tag, 1, "\n" if name in _BLOCKS else "", self.stack[-1].mark))
 
     def _container(self) -> _Element:
         element = self.stack[-1]
         return element if element.name in _CONTAINERS or not element.container else element.container
 
-    def _declares_furniture(self, name: str, source: str) -> bool:
+    def _mark_of(self, name: str, source: str) -> str:
+        """What declares the element to be furniture; empty if nothing does."""
         is_in_article = self.open_names["article"] or self.open_names["main"]
         if name in _FURNITURE_ELEMENTS or name == "header" and not is_in_article:
-            return True
+            return f"<{name}>"
         if not source or name in ("html", "body", "main"):
-            return False
+            return ""
         attributes = attributes_of(source)
         if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-            return True
+            return "hidden"
         for label in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
             words = {word.lower() for word in _CLASS_WORD.findall(label)}
             is_page_header = "header" in words and not is_in_article and not words & {"article", "entry", "post"}
             if (is_page_header or words & _FURNITURE_WORDS) and not words & _QUALIFIERS:
-                return True
-        return False
+                return min(words & _FURNITURE_WORDS, default="header")
+        return ""
 
     def _largest(self, name: str) -> _Element | None:
         """Of the elements of this name that hold words, the one with most."""
         words, titles = [0], [0]
-        for role, block, count, _ in self.tokens:
-            words.append(words[-1] + count * (role != TAG))
-            titles.append(titles[-1] + (block == "h1"))
+        for role, block, count, _, mark in self.tokens:
+            words.append(words[-1] + count * (role != TAG and not mark))
+            titles.append(titles[-1] + (block == "h1" and not mark))
 
         def size(found: _Element) -> int:
             return (words[found.stop] - words[found.start]) * _TITLE_BONUS ** (titles[found.stop] > titles[found.start])
 
         return max((found for found in self.containers if found.name == name and size(found)), key=size, default=None)
 
-    def _densest(self) -> _Element:
-        for found in self.containers:
-            if found.container and not found.has_blocks:
-                found.container.own_words += _PARAGRAPH_SHARE * found.own_words
-        return max(self.containers, key=lambda found: found.own_words * _TITLE_BONUS**found.has_title)
-
     def _title_above(self, element: _Element) -> int:
         """Where the element starts, or the title if only a few unlinked words lie between the two."""
         between = 0
         for index in reversed(range(0 if element.has_title else element.start)):
-            role, name, count, _ = self.tokens[index]
+            role, name, count, _, mark = self.tokens[index]
+            if mark:
+                continue
             if (role, name) == (TAG, "h1"):
                 return index
             if role != TAG and name != "h1":
