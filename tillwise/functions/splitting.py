@@ -2,8 +2,13 @@
 
 import numpy as np
 
+from tillwise.functions.arrays import runs
+
 BINS = 64
 
+# Rows are counted in runs of about this many, which stay in the processor's cache.
+RUN_ROWS = 30_000
+
 # A node's split, with the mean target and the number of rows on either side. A gain of 0 means no split.
 SPLIT = np.dtype(
     [("node", "i4"), ("feature", "i2"), ("cut", "u1"), ("gain", "f8"), ("means", "f8", 2), ("sizes", "i8", 2)]
@@ -12,17 +17,17 @@ SPLIT = np.dtype(
 
 def row_type(features: int) -> np.dtype:
     """A training row in the compact form in which it is shuffled."""
-    return np.dtype([("bins", "u1", (features,)), ("copies", "u1"), ("target", "f8")])
+    return np.dtype([("id", "i8"), ("fold", "i2"), ("bins", "u1", (features,)), ("label", "f8")])
 
 
 class NodeRows:
     """The rows under one node. A row's *slot* is the place of its descendant among those still open."""
 
-    def __init__(self, records: np.ndarray):
-        self._bins = np.ascontiguousarray(records["bins"].T)
-        self._sizes = records["copies"].astype(float)
-        self._sums = self._sizes * records["target"]
-        self._slots = np.zeros(len(records), np.intp)
+    def __init__(self, bins: np.ndarray, copies: np.ndarray, targets: np.ndarray):
+        self._bins = bins
+        self._sizes = copies.astype(float)
+        self._sums = self._sizes * targets
+        self._slots = np.zeros(len(copies), np.intp)
 
     def histograms(self, slots: int) -> np.ndarray:
         return histograms(self._bins, self._sizes, self._sums, self._slots, slots)
@@ -50,11 +55,14 @@ class NodeRows:
 
 def histograms(bins: np.ndarray, sizes: np.ndarray, sums: np.ndarray, slot_of: np.ndarray, slots: int) -> np.ndarray:
     """Row counts and target sums, each by feature, bin and slot. ``bins`` has one array row per feature."""
-    found = np.empty((2, len(bins), BINS * slots))
-    for feature, own in enumerate(bins):
-        cells = np.multiply(own, slots, dtype=np.intp) + slot_of
-        found[0, feature] = np.bincount(cells, sizes, BINS * slots)
-        found[1, feature] = np.bincount(cells, sums, BINS * slots)
+    found = np.zeros((2, len(bins), BINS * slots))
+    narrow = np.min_scalar_type(BINS * slots)
+    for run in runs(len(sums), RUN_ROWS):
+        places = np.multiply(bins[:, run], slots, dtype=narrow) + slot_of[run].astype(narrow)
+        for feature, own in enumerate(places):
+            cells = own.astype(np.intp)
+            found[0, feature] += np.bincount(cells, sizes[run], BINS * slots)
+            found[1, feature] += np.bincount(cells, sums[run], BINS * slots)
     return found.reshape(2, len(bins), BINS, slots)
 
 

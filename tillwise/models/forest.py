@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import defaults
-from tillwise.functions.arrays import scrambled, to_vector
+from tillwise.functions.arrays import scrambled
 from tillwise.models.holdout import FULL, Examples, as_predictions, by_own_fit
-from tillwise.models.trees import MAX_SUBTREE_ROWS, Binning, TreeGrower, Trees
+from tillwise.models.trees import Binning, TreeGrower, Trees, subtree_rows
 from tillwise.runtime import small_table
 
 TREES = 200
@@ -33,19 +32,18 @@ class Forest:
         trees: int = TREES,
         depth: int = DEPTH,
         seed: int = defaults.SEED,
-        max_subtree_rows: int = MAX_SUBTREE_ROWS,
+        max_subtree_rows: int | None = None,
     ) -> "Forest":
         binning = Binning.fit(examples.shards.rows, examples.train.dimensions)
         seeds = np.random.default_rng(seed).integers(2**63, size=trees)
 
-        def labels(chunk: pa.Table, _: int) -> np.ndarray:
-            return to_vector(chunk["label"])
-
         def resample(ids: np.ndarray, tree: int) -> np.ndarray:
             bits = scrambled(ids, seeds[tree % trees])
             return sum((bits > np.uint32(share * 2**32)).view(np.uint8) for share in _COPIES_AT_MOST)
 
-        grower = TreeGrower(binning, labels, resample, depth, max_subtree_rows)
+        if max_subtree_rows is None:
+            max_subtree_rows = subtree_rows(examples.train.count)
+        grower = TreeGrower(binning, resample, depth, max_subtree_rows)
         return cls(binning, grower.grow(examples.shards, np.repeat(examples.fits, trees), examples.train.count))
 
     def predictions(self, rows: DataFrame) -> DataFrame:

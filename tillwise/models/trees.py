@@ -1,33 +1,56 @@
 """Squared-error trees, grown many at a time over sharded rows (after Panda et al., PLANET, 2009).
 
-While a node is large, every shard sends a histogram of its rows, and the merged histogram decides the split.
-Once a node is small, its rows are shuffled to one task, which finishes the subtree. No task ever holds more
-than a bounded number of rows, and a whole forest takes as many jobs as its large nodes have levels.
+While a node is large, every task sends a histogram of its rows, and the merged histogram decides the split.
+Small nodes are finished by the task that gets their rows. Trees cut the space in similar places, so small nodes that
+overlap are put into one *bundle*, and a row travels once per bundle instead of once per tree. No task ever holds more
+than a bounded number of rows, and a whole forest takes one job more than its large nodes have levels.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple, dataclass, replace
 from functools import partial
-from itertools import groupby
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillwise.functions.arrays import in_chunks, positions_by_value, to_matrix, to_vector
-from tillwise.functions.splitting import BINS, SPLIT, NodeRows, best_splits, row_type
+from tillwise.functions.arrays import in_chunks, runs, to_matrix, to_vector
+from tillwise.functions.splitting import BINS, RUN_ROWS, SPLIT, NodeRows, best_splits, histograms, row_type
 from tillwise.operators.points import MAX_SHARD_ROWS, Shards
-from tillwise.runtime import task_count
+from tillwise.operators.sampling import draw
+from tillwise.runtime import parallelism, task_count
 
 MAX_DEPTH = 14
-MAX_SUBTREE_ROWS = 100_000
+
+# A node is small if it has no more than this many rows or, up to the size of a shard, than this part of all rows.
+_SUBTREE_ROWS = 100_000
+_SUBTREE_PARTS = 8
+
+# A bundle has up to this many nodes, which together cover about this many times the rows of a small node at most.
+_BUNDLE_NODES = 128
+_BUNDLE_SPAN = 2
+
+# Overlaps are estimated on a sample. It only steers the bundles: the trees are the same for any bundling.
+_SAMPLE_PER_SUBTREE = 256
+_MAX_SAMPLE = 2**14
+
+# In the top levels, testing all rows against every node is faster than looking up each row's node.
+_SCANNED_LEVELS = 4
 
 _MIN_TASK_ROWS = 10_000
-_MAX_TASK_ROWS = 20_000_000
 _MESSAGES = "tree bigint, node bigint, payload binary"
 
-# For each tree, the number of rows in each of its open nodes.
-Frontier = dict[int, dict[int, int]]
+# The feature, the cut and the side (1 for right) of each split above a node.
+Path = tuple[tuple[int, int, int], ...]
+
+# The tree, the number and the path of some small nodes.
+Bundle = list[tuple[int, int, Path]]
+
+
+def subtree_rows(rows: int) -> int:
+    """The size of a small node. It grows with the table, so that the number of histograms to merge does not."""
+    return min(max(_SUBTREE_ROWS, rows // _SUBTREE_PARTS), MAX_SHARD_ROWS)
 
 
 @dataclass(frozen=True)
@@ -43,8 +66,9 @@ class Binning:
         return cls(np.array(rows.selectExpr(*sketches).first()))
 
     def apply(self, points: np.ndarray) -> np.ndarray:
+        """Bins by row and feature, laid out in memory feature by feature."""
         columns = [np.searchsorted(edges, values) for edges, values in zip(self.edges, points.T)]
-        return np.column_stack(columns).astype(np.uint8)
+        return np.array(columns, np.uint8).T
 
 
 @dataclass(frozen=True)
@@ -90,13 +114,24 @@ class Trees:
 
     def nodes(self, tree: int, bins: np.ndarray, level: int) -> np.ndarray:
         """The node that each row has reached at a level."""
-        features, cuts = self.features[tree], self.cuts[tree]
-        nodes = np.ones(len(bins), np.intp)
-        row_starts = np.arange(len(bins)) * bins.shape[1]
-        for _ in range(level):
-            nodes = 2 * nodes + (bins.take(row_starts + features.take(nodes)) > cuts.take(nodes))
+        features, cuts, columns = self.features[tree], self.cuts[tree], np.ascontiguousarray(bins.T)
+        nodes = np.ones(len(bins), np.uint8)
+        for above in range(min(level, _SCANNED_LEVELS)):
+            goes_right = np.zeros(len(bins), bool)
+            for node in range(1 << above, 2 << above):
+                goes_right |= (nodes == node) & (columns[features[node]] > cuts[node])
+            nodes += nodes + goes_right.view(np.uint8)
+        nodes = nodes.astype(np.intp)
+        if level > _SCANNED_LEVELS:
+            starts, rows = features.astype(np.intp) * len(bins), np.arange(len(bins))
+            for _ in range(_SCANNED_LEVELS, level):
+                nodes = 2 * nodes + (columns.take(starts.take(nodes) + rows) > cuts.take(nodes))
         return nodes
 
+    def path(self, tree: int, node: int) -> Path:
+        steps = [divmod(node >> up, 2) for up in range(node.bit_length() - 1)]
+        return tuple((self.features.item(tree, above), self.cuts.item(tree, above), side) for above, side in steps)
+
     def leaves(self, tree: int, bins: np.ndarray) -> np.ndarray:
         return self.nodes(tree, bins, self.depth) - self.width
 
@@ -107,90 +142,157 @@ class Trees:
 
 @dataclass(frozen=True)
 class TreeGrower:
-    """What a set of trees predicts, and from which rows.
-
-    ``targets(chunk, fit)`` gives the values to predict, and ``copies(ids, tree)`` how often each row counts.
-    """
+    """Grows trees that predict ``label``. ``copies(ids, tree)`` says how often each row counts."""
 
     binning: Binning
-    targets: Callable[[pa.Table, int], np.ndarray]
     copies: Callable[[np.ndarray, int], np.ndarray]
     depth: int
-    max_subtree_rows: int = MAX_SUBTREE_ROWS
+    max_subtree_rows: int
 
     def grow(self, shards: Shards, fits: np.ndarray, root_rows: int) -> Trees:
-        """One tree per entry of ``fits``, each from about ``root_rows`` of the rows that its fit may see.
+        """One tree per entry of ``fits``, each from those of the ``root_rows`` rows that its fit may see.
 
         A tree without any rows has NaN values.
         """
         trees, count, width = Trees.unsplit(fits, self.depth, len(self.binning.edges)), len(fits), 2**self.depth
         means = np.full((count, 2 * width), np.nan)
 
-        frontier = {tree: {1: root_rows} for tree in range(count)}
-        for level in range(self.depth):
-            opened = {}
-            for tree, node, splits in self._split_frontier(shards, trees, frontier, level):
+        def enter(decided: DataFrame) -> list[tuple[int, int, int]]:
+            """Enter the splits under some nodes, and return the tree, number and size of those nodes' children."""
+            children = []
+            for tree, node, payload in sorted(decided.collect()):
+                splits = np.frombuffer(payload, SPLIT)
                 trees.features[tree, splits["node"]] = splits["feature"]
                 trees.cuts[tree, splits["node"]] = splits["cut"]
                 means[tree, 2 * splits["node"][:, None] + [0, 1]] = splits["means"]
                 np.add.at(trees.gains[tree], splits["feature"], splits["gain"])
-                if frontier[tree][node] > self.max_subtree_rows and splits["gain"][0] > 0:
-                    opened.setdefault(tree, {}).update(zip((2 * node, 2 * node + 1), splits["sizes"][0].tolist()))
-            if not (frontier := opened):
+                if splits["gain"][0] > 0:
+                    children += [(tree, 2 * node + side, rows) for side, rows in enumerate(splits["sizes"][0])]
+            return children
+
+        opened, small = [(tree, 1, root_rows) for tree in range(count)], []
+        for level in range(self.depth):
+            large = {}
+            for tree, node, rows in opened:
+                if rows > self.max_subtree_rows:
+                    large.setdefault(tree, []).append(node)
+                else:
+                    small.append((tree, node, trees.path(tree, node)))
+            if not large:
                 break
+            opened = enter(self._split_large(shards.rows, root_rows, trees, large, level))
+        if small:
+            enter(self._finish_small(shards.rows, root_rows, fits, small))
 
         for node in range(2, width):
             means[:, 2 * node] = np.where(np.isnan(means[:, 2 * node]), means[:, node], means[:, 2 * node])
         return replace(trees, values=means[:, width:].copy())
 
-    def _split_frontier(
-        self, shards: Shards, trees: Trees, frontier: Frontier, level: int
-    ) -> Iterator[tuple[int, int, np.ndarray]]:
-        """One job. For each open node: its split if it is large, or all the splits of its subtree."""
+    def _split_large(
+        self, rows: DataFrame, count: int, trees: Trees, large: dict[int, list[int]], level: int
+    ) -> DataFrame:
+        """The splits of each tree's ``large`` nodes on one level."""
 
         def decide(messages: pa.Table) -> pa.Table:
             tree, node = messages["tree"][0].as_py(), messages["node"][0].as_py()
-            # Sorted, so that the order in which the shards' messages arrive cannot change any sum.
-            payload = b"".join(sorted(messages["payload"].to_pylist()))
-            features, random = len(self.binning.edges), np.random.default_rng([tree, node])
-            if frontier[tree][node] > self.max_subtree_rows:
-                histograms = np.frombuffer(payload).reshape(-1, 2, features, BINS, 1)
-                splits = best_splits(np.array([node]), histograms.sum(axis=0), random)
-            else:
-                splits = NodeRows(np.frombuffer(payload, row_type(features))).grow(node, self.depth - level, random)
+            parts = np.frombuffer(_joined(messages)).reshape(-1, 2, len(self.binning.edges), BINS, 1)
+            splits = best_splits(np.array([node]), parts.sum(axis=0), np.random.default_rng([tree, node]))
             return pa.table({"tree": [tree], "node": [node], "payload": [splits.tobytes()]})
 
-        load = sum(min(rows, self.max_subtree_rows) for nodes in frontier.values() for rows in nodes.values())
-        decided = (
-            shards.rows.mapInArrow(partial(self._report, trees, frontier, level), _MESSAGES)
-            .repartition(task_count(shards.rows.sparkSession, load, _MIN_TASK_ROWS, _MAX_TASK_ROWS), "tree", "node")
-            .groupBy("tree", "node")
-            .applyInArrow(decide, _MESSAGES)
-        )
-        for tree, node, payload in sorted(decided.collect()):
-            yield tree, node, np.frombuffer(payload, SPLIT)
+        tasks = task_count(rows.sparkSession, count, _MIN_TASK_ROWS, MAX_SHARD_ROWS)
+        reports = rows.coalesce(tasks).mapInArrow(partial(self._report, trees, large, level), _MESSAGES)
+        return reports.repartition(tasks, "tree", "node").groupBy("tree", "node").applyInArrow(decide, _MESSAGES)
 
     def _report(
-        self, trees: Trees, frontier: Frontier, level: int, batches: Iterator[pa.RecordBatch]
+        self, trees: Trees, large: dict[int, list[int]], level: int, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """A shard's message to each open node: a histogram for a large one, the rows themselves for a small one."""
-        for chunk in in_chunks(batches, MAX_SHARD_ROWS):
-            ids, folds = to_vector(chunk["id"]), to_vector(chunk["fold"])
-            bins = self.binning.apply(to_matrix(chunk["point"]))
-            records = np.empty(len(ids), row_type(bins.shape[1]))
-            records["bins"] = bins
-            for fit, own_trees in groupby(frontier, key=trees.fits.item):
-                records["target"] = self.targets(chunk, fit)
-                for tree in own_trees:
-                    records["copies"] = copies = self.copies(ids, tree) * (folds != fit)
-                    drawn = np.flatnonzero(copies > 0)
-                    reached = trees.nodes(tree, bins.take(drawn, axis=0), level).astype(np.uint16)
-                    members = positions_by_value(reached, 2 << level)
-                    payloads = [
-                        self._payload(records.take(drawn[members[node]]), rows) for node, rows in frontier[tree].items()
-                    ]
-                    nodes = list(frontier[tree])
-                    yield pa.record_batch({"tree": [tree] * len(nodes), "node": nodes, "payload": payloads})
-
-    def _payload(self, records: np.ndarray, node_rows: int) -> bytes:
-        return (NodeRows(records).histograms(1) if node_rows > self.max_subtree_rows else records).tobytes()
+        """A task's histogram of each large node."""
+        parts = (_columns(self._records(chunk)) for chunk in in_chunks(batches, RUN_ROWS))
+        for held in batched(parts, MAX_SHARD_ROWS // RUN_ROWS):
+            for tree, nodes in large.items():
+                slot_of, total = np.full(2 << level, -1), 0
+                slot_of[nodes] = np.arange(len(nodes))
+                for ids, folds, bins, labels in held:
+                    copies, slots = self.copies(ids, tree), slot_of.take(trees.nodes(tree, bins.T, level))
+                    drawn = np.flatnonzero((copies > 0) & (folds != trees.fits.item(tree)) & (slots >= 0))
+                    sizes = copies.take(drawn).astype(float)
+                    sums = sizes * labels.take(drawn)
+                    total += histograms(bins.take(drawn, axis=1), sizes, sums, slots.take(drawn), len(nodes))
+                payloads = [total[..., slot].tobytes() for slot in range(len(nodes))]
+                yield pa.record_batch({"tree": [tree] * len(nodes), "node": nodes, "payload": payloads})
+
+    def _finish_small(self, rows: DataFrame, count: int, fits: np.ndarray, small: Bundle) -> DataFrame:
+        """All the splits of the subtree under each small node."""
+        spark, layout = rows.sparkSession, row_type(len(self.binning.edges))
+        busy = max(1, min(parallelism(spark), count * len(fits) // _MIN_TASK_ROWS))
+        bundles = self._bundles(rows, count, small, min(_BUNDLE_NODES, -(-len(small) // busy)))
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for records in map(self._records, in_chunks(batches, RUN_ROWS)):
+                bins = np.ascontiguousarray(records["bins"].T)
+                for number, bundle in enumerate(bundles):
+                    needed = np.zeros(len(records), bool)
+                    for path in {path for _, _, path in bundle}:
+                        needed |= _follows(path, bins)
+                    payload = records.take(np.flatnonzero(needed)).tobytes()
+                    yield pa.record_batch({"bundle": pa.array([number], pa.int32()), "payload": [payload]})
+
+        def finish(messages: pa.Table) -> pa.Table:
+            records = np.frombuffer(_joined(messages), layout)
+            ids, folds, bins, labels = _columns(records.take(np.argsort(records["id"], kind="stable")))
+            decided = []
+            for tree, node, path in bundles[messages["bundle"][0].as_py()]:
+                inside = np.flatnonzero(_follows(path, bins) & (folds != fits.item(tree)))
+                copies = self.copies(ids.take(inside), tree)
+                counted = np.flatnonzero(copies > 0)
+                drawn = inside.take(counted)
+                own = NodeRows(bins.take(drawn, axis=1), copies.take(counted), labels.take(drawn))
+                splits = own.grow(node, self.depth - len(path), np.random.default_rng([tree, node]))
+                decided.append({"tree": tree, "node": node, "payload": splits.tobytes()})
+            return pa.Table.from_pylist(decided)
+
+        sent = rows.mapInArrow(send, "bundle int, payload binary").repartitionById(len(bundles), "bundle")
+        return sent.groupBy("bundle").applyInArrow(finish, _MESSAGES)
+
+    def _bundles(self, rows: DataFrame, count: int, small: Bundle, max_nodes: int) -> list[Bundle]:
+        """Sort the nodes by the sampled rows that they hold, which brings alike ones together, and cut that list."""
+        if count <= self.max_subtree_rows:
+            return [small[run] for run in runs(len(small), max_nodes)]
+        share = min(1.0, _SAMPLE_PER_SUBTREE / max(1, self.max_subtree_rows), _MAX_SAMPLE / count)
+        sample = rows.where(draw("id", seed=0) < share).select("id", "point").toArrow().sort_by("id")
+        bins = self.binning.apply(to_matrix(sample["point"]).reshape(sample.num_rows, len(self.binning.edges))).T
+        members = {path: np.flatnonzero(_follows(path, bins)).astype(np.uint16) for _, _, path in small}
+        bundles, covered, room = [], set(), _BUNDLE_SPAN * self.max_subtree_rows * share
+        for tree, node, path in sorted(small, key=lambda entry: members[entry[2]].tobytes()):
+            own = set(members[path].tolist())
+            if not bundles or len(bundles[-1]) == max_nodes or len(covered | own) > room:
+                bundles.append([])
+                covered = set()
+            bundles[-1].append((tree, node, path))
+            covered |= own
+        return bundles
+
+    def _records(self, chunk: pa.Table) -> np.ndarray:
+        records = np.empty(chunk.num_rows, row_type(len(self.binning.edges)))
+        records["bins"] = self.binning.apply(to_matrix(chunk["point"]))
+        for name in ("id", "fold", "label"):
+            records[name] = to_vector(chunk[name])
+        return records
+
+
+def _columns(records: np.ndarray) -> list[np.ndarray]:
+    """Ids, folds, bins by feature and row, and labels."""
+    return [np.ascontiguousarray(records[name].T) for name in ("id", "fold", "bins", "label")]
+
+
+def _follows(path: Path, bins: np.ndarray) -> np.ndarray:
+    """Which rows reach the end of the path. ``bins`` has one array row per feature."""
+    inside = np.ones(bins.shape[1], bool)
+    for feature, cut, side in path:
+        inside &= bins[feature] > cut if side else bins[feature] <= cut
+    return inside
+
+
+def _joined(messages: pa.Table) -> bytes:
+    # Sorted, so that the order in which the messages arrive cannot change any sum.
+    return b"".join(sorted(messages["payload"].to_pylist()))
