@@ -4,6 +4,7 @@ In each pass every shard runs Adam over its own rows from the shared weights, an
 (McMahan et al., 2017). The same pass scores the incoming weights on the rows held back for validation.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -35,6 +36,11 @@ BATCH_ROWS = 32
 _DECAYS = (0.9, 0.999)
 _WEIGHT_DECAY = 5e-7
 
+# The state of a dead unit decays towards subnormal numbers, which are very slow to compute with. So values this small
+# are set to 0 after every so many steps.
+_NEGLIGIBLE = 1e-100
+_STEPS_PER_FLUSH = 64
+
 
 @dataclass(frozen=True)
 class Network:
@@ -107,15 +113,15 @@ def _train_pass(
 
     def train(chunk: pa.Table) -> np.ndarray:
         points, labels = to_matrix(chunk["point"]), to_vector(chunk["label"])
-        held_back, outcomes = to_vector(chunk["is_held_back"]), []
-        for state, fit in zip(states.copy(), fits):
+        held_back, counts, orders = to_vector(chunk["is_held_back"]), [], []
+        for state, fit in zip(states, fits):
             seen = to_vector(chunk["fold"]) != fit
             log_odds = _activations(_layers(sizes, state[0]), points[seen & held_back])[-1][:, 0]
             correct = (log_odds > 0) == labels[seen & held_back]
-            order = np.random.default_rng([seed, done]).permutation(np.flatnonzero(seen & ~held_back))
-            _adam(sizes, state, points[order], labels[order], rate, batch, done)
-            outcomes.append(np.concatenate([[correct.sum(), len(correct), len(order)], state.ravel() * len(order)]))
-        return np.array(outcomes)
+            orders.append(np.random.default_rng([seed, done]).permutation(np.flatnonzero(seen & ~held_back)))
+            counts.append([correct.sum(), len(correct), len(orders[-1])])
+        swept = _sweep(sizes, states, points, labels, orders, rate, batch, done)
+        return np.array([np.concatenate([own, state.ravel() * own[2]]) for own, state in zip(counts, swept)])
 
     totals = shards.total(train)
     return [
@@ -124,31 +130,72 @@ def _train_pass(
     ]
 
 
+def _sweep(
+    sizes: tuple[int, ...],
+    states: np.ndarray,
+    points: np.ndarray,
+    labels: np.ndarray,
+    orders: Sequence[np.ndarray],
+    rate: float,
+    batch: int,
+    done: int,
+) -> np.ndarray:
+    """The states, which have had ``done`` sweeps, after each has gone through the rows of its order once more.
+
+    A step is so small that calling it costs more than computing it, so the fits step together while they all can.
+    """
+    stacked = states.swapaxes(0, 1).copy()
+    steps, shared = [done * -(-len(order) // batch) for order in orders], min(map(len, orders)) // batch
+    _adam(sizes, stacked, points, labels, np.array([order[: shared * batch] for order in orders]), rate, batch, steps)
+    for fit, order in enumerate(orders):
+        rest = order[None, shared * batch :]
+        _adam(sizes, stacked[:, fit : fit + 1], points, labels, rest, rate, batch, [steps[fit] + shared])
+    return stacked.swapaxes(0, 1)
+
+
 def _adam(
-    sizes: Sequence[int], state: np.ndarray, points: np.ndarray, labels: np.ndarray, rate: float, batch: int, done: int
+    sizes: tuple[int, ...],
+    state: np.ndarray,
+    points: np.ndarray,
+    labels: np.ndarray,
+    orders: np.ndarray,
+    rate: float,
+    batch: int,
+    steps: Sequence[int],
 ) -> None:
-    """Advance ``state``, which has had ``done`` sweeps, in place by another sweep of steps on the log loss."""
+    """Advance several fits in place by steps on the log loss. Each has had its number of ``steps`` before."""
     weights, mean, square = state
-    gradient = np.empty_like(weights)
+    gradient, scratch = np.empty((2, *weights.shape))
     layers, slopes = _layers(sizes, weights), _layers(sizes, gradient)
-    starts = range(0, len(points), batch)
-    for step, start in enumerate(starts, start=done * len(starts) + 1):
-        *inputs, output = _activations(layers, points[start : start + batch])
-        error = (_sigmoid(output) - labels[start : start + batch, None]) / len(output)
+    for taken, start in enumerate(range(0, orders.shape[1], batch), start=1):
+        rows = orders[:, start : start + batch]
+        *inputs, output = _activations(layers, points.take(rows, axis=0))
+        error = (_sigmoid(output) - labels.take(rows)[..., None]) / rows.shape[1]
         for (matrix, _), (matrix_slope, bias_slope), values in reversed(list(zip(layers, slopes, inputs))):
-            matrix_slope[:], bias_slope[:] = values.T @ error + _WEIGHT_DECAY * matrix, error.sum(axis=0)
-            error = error @ matrix.T * (values > 0)
-        mean += (1 - _DECAYS[0]) * (gradient - mean)
-        square += (1 - _DECAYS[1]) * (gradient**2 - square)
-        warm_up = np.sqrt(1 - _DECAYS[1] ** step) / (1 - _DECAYS[0] ** step)
-        weights -= rate * warm_up * mean / (np.sqrt(square) + 1e-8)
+            np.matmul(values.mT, error, out=matrix_slope)
+            matrix_slope += _WEIGHT_DECAY * matrix
+            error.sum(axis=1, keepdims=True, out=bias_slope)
+            if values is not inputs[0]:
+                error = error @ matrix.mT
+                error *= values > 0
+        mean += np.multiply(np.subtract(gradient, mean, out=scratch), 1 - _DECAYS[0], out=scratch)
+        np.square(gradient, out=scratch)
+        square += np.multiply(np.subtract(scratch, square, out=scratch), 1 - _DECAYS[1], out=scratch)
+        np.add(np.sqrt(square, out=scratch), 1e-8, out=scratch)
+        for fit, before in enumerate(steps):
+            warm_up = math.sqrt(1 - _DECAYS[1] ** (before + taken)) / (1 - _DECAYS[0] ** (before + taken))
+            np.multiply(mean[fit], rate * warm_up, out=gradient[fit])
+        weights -= np.divide(gradient, scratch, out=scratch)
+        if taken % _STEPS_PER_FLUSH == 0:
+            state[np.abs(state) < _NEGLIGIBLE] = 0
 
 
 def _layers(sizes: tuple[int, ...], flat: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Views of a flat row as each layer's matrix and bias."""
+    """Views of a flat row, or of a stack of them, as each layer's matrix and bias."""
     ends = np.cumsum([(inputs + 1) * outputs for inputs, outputs in pairwise(sizes)])
-    blocks = [block.reshape(-1, outputs) for block, outputs in zip(np.split(flat, ends[:-1]), sizes[1:])]
-    return [(block[:-1], block[-1]) for block in blocks]
+    parts = np.split(flat, ends[:-1], axis=-1)
+    blocks = [part.reshape(*flat.shape[:-1], -1, outputs) for part, outputs in zip(parts, sizes[1:])]
+    return [(block[..., :-1, :], block[..., -1:, :]) for block in blocks]
 
 
 def _activations(layers: list[tuple[np.ndarray, np.ndarray]], points: np.ndarray) -> list[np.ndarray]:
