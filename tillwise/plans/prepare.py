@@ -14,7 +14,7 @@ from tillwise.plans.layout import Layout
 from tillwise.runtime import at_full_width, checkpoint, run_together
 from tillwise.schemas import CUSTOMER_MATRIX, INVOICE_LINES, SALES_LINES
 from tillwise.sources.exports import ingest_exports
-from tillwise.sources.stage_tables import is_parquet, read_input, write_output
+from tillwise.sources.stage_tables import ROWS_PER_FILE, is_parquet, read_input, write_output
 
 
 def prepare_customers(spark: SparkSession, source: str, layout: Layout, cutoff: date = defaults.CUTOFF) -> DataFrame:
@@ -35,10 +35,11 @@ def prepare_customers(spark: SparkSession, source: str, layout: Layout, cutoff:
 def write_tables(lines: DataFrame, layout: Layout, cutoff: date) -> Iterator[str]:
     """Replace the stage's two tables one after the other, yielding each folder once it is complete.
 
-    Both derive from the raw lines alone, so a run never depends on what an interrupted one left behind.
+    Both derive from the raw lines alone, so a run never depends on what an interrupted one left behind. The clean
+    lines of a ledger that fills more than one file are compressed: as plain text they take many times its space.
     """
     sales = clean_sales(lines)
-    write_output(at_full_width(sales), layout.clean_lines)
+    write_output(at_full_width(sales), layout.clean_lines, compressed=lines.count() > ROWS_PER_FILE)
     yield layout.clean_lines
     write_output(features.customer_matrix(sales, cutoff), layout.customer_matrix)
     yield layout.customer_matrix
