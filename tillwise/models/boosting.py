@@ -1,11 +1,11 @@
 """Gradient-boosted regression trees, in which every split is chosen from all rows and their current residuals.
 
-Rows are binned once and cached as one record per shard. A pass gathers the histograms of one tree level, for all fits
-together, so boosting takes stages times depth passes however many rows there are. With hundreds of short passes,
-planning a query for each would cost more than the counting, so the records are kept in an RDD, as in MLlib.
+Rows are binned once and cached in packed runs. A pass gathers the histograms of one tree level, for all fits together,
+so boosting takes stages times depth passes however many rows there are. Of two sibling nodes only the smaller is
+counted; the other is what remains of their parent. With hundreds of short passes, planning a query for each would cost
+more than the counting, so the runs are kept in an RDD, as in MLlib, and in as few tasks as keep the cores busy.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, Row
 
 from tillwise import defaults
 from tillwise.functions.arrays import in_chunks, to_matrix, to_vector
-from tillwise.functions.splitting import best_splits, histograms
+from tillwise.functions.splitting import RUN_ROWS, best_splits, histograms
 from tillwise.models.holdout import Examples, as_predictions, by_own_fit
 from tillwise.models.trees import Binning, Trees
-from tillwise.operators.points import FAN_IN, MAX_SHARD_ROWS
+from tillwise.operators.points import FAN_IN
+from tillwise.runtime import task_count
 
 STAGES = 200
 DEPTH = 4
@@ -29,6 +30,10 @@ LEARNING_RATE = 0.1
 # Residuals are saved after this many stages. In between, each pass subtracts the newer trees for itself.
 _STAGES_PER_SAVE = 8
 
+# A task works through its rows run by run, so it can take more of them than it could hold.
+_MIN_TASK_ROWS = 10_000
+_MAX_TASK_ROWS = 4_000_000
+
 # Bins by row and feature, each row's fold, and residuals by fit and row.
 _Shard = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -53,7 +58,8 @@ class BoostedTrees:
         binning = Binning.fit(rows, examples.train.dimensions)
         means = rows.selectExpr(*[f"nvl(avg(IF(fold != {fit}, label, NULL)), 0D)" for fit in fits])
         baselines = np.array(means.first())
-        shards = _saved(_binned(rows, binning, baselines))
+        tasks = task_count(rows.sparkSession, examples.train.count, _MIN_TASK_ROWS, _MAX_TASK_ROWS)
+        shards = _saved(_binned(rows.coalesce(tasks), binning, baselines))
 
         grown, unsaved = [], []
         for _ in range(stages):
@@ -75,23 +81,53 @@ class BoostedTrees:
 
 def _grow_stage(shards: RDD, unsaved: Sequence[Trees], stage: Trees, random: np.random.Generator) -> Trees:
     """Split the stage's trees, one per fit, level by level, and give each leaf its mean residual."""
-    merge_steps = max(1, math.ceil(math.log(shards.getNumPartitions(), FAN_IN)))
+    merged, counted = None, np.ones((len(stage.fits), 1), bool)
     for level in range(stage.depth):
         nodes = np.arange(1 << level, 2 << level)
-        merged = shards.map(partial(_level_histograms, unsaved, stage, level)).treeReduce(np.add, merge_steps)
-        for tree, counted in enumerate(merged):
-            splits = best_splits(nodes, counted, random)
+        found = _added_up(shards.map(partial(_level_histograms, unsaved, stage, level, counted)), len(stage.fits))
+        merged = _with_siblings(found, merged, counted) if level else found
+        counted = np.zeros((len(stage.fits), 2 << level), bool)
+        for tree, own in enumerate(merged):
+            splits = best_splits(nodes, own.copy(), random)
             stage.features[tree, nodes], stage.cuts[tree, nodes] = splits["feature"], splits["cut"]
             np.add.at(stage.gains[tree], splits["feature"], splits["gain"])
             stage.values[tree, : 2 << level] = np.nan_to_num(splits["means"].ravel())
+            counted[tree, 2 * np.arange(len(nodes)) + splits["sizes"].argmin(axis=1)] = True
     return stage
 
 
-def _level_histograms(unsaved: Sequence[Trees], stage: Trees, level: int, shard: _Shard) -> np.ndarray:
+def _added_up(parts: RDD, fits: int) -> np.ndarray:
+    """The sum of the histograms. Executors merge them until those left to fetch are few."""
+    while (tasks := parts.getNumPartitions()) > max(1, FAN_IN // fits):
+        groups = -(-tasks // FAN_IN)
+        parts = parts.mapPartitionsWithIndex(partial(_by_group, groups)).reduceByKey(np.add, groups, int).values()
+    return parts.reduce(np.add)
+
+
+def _by_group(groups: int, task: int, parts: Iterator[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    return ((task % groups, part) for part in parts)
+
+
+def _level_histograms(
+    unsaved: Sequence[Trees], stage: Trees, level: int, counted: np.ndarray, shard: _Shard
+) -> np.ndarray:
+    """For each tree, the histograms of its ``counted`` nodes: the root, or one child of each parent."""
     bins, folds, residuals = _after(unsaved, shard)
-    slots = [stage.nodes(tree, bins, level) - (1 << level) for tree in range(len(stage.fits))]
-    seen = (folds != stage.fits[:, None]).astype(float)
-    return np.array([histograms(bins.T, *own, 1 << level) for own in zip(seen, seen * residuals, slots)])
+    found, parents = [], max(1, (1 << level) // 2)
+    for tree, fit in enumerate(stage.fits.tolist()):
+        slots = stage.nodes(tree, bins, level) - (1 << level)
+        rows = np.flatnonzero(counted[tree].take(slots) & (folds != fit))
+        sizes, sums = np.ones(len(rows)), residuals[tree].take(rows)
+        found.append(histograms(bins.T.take(rows, axis=1), sizes, sums, slots.take(rows) >> 1, parents))
+    return np.array(found)
+
+
+def _with_siblings(found: np.ndarray, parents: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """The histograms of a whole level, from those of its ``counted`` nodes and of the level above."""
+    rest = parents - found
+    # Rounding must leave no sum in an empty bin, where it would decide between equal cuts.
+    rest[:, 1] *= rest[:, 0] > 0
+    return np.where(counted[:, None, None, None], found.repeat(2, axis=-1), rest.repeat(2, axis=-1))
 
 
 def _after(stages: Sequence[Trees], shard: _Shard) -> _Shard:
@@ -105,14 +141,14 @@ def _after(stages: Sequence[Trees], shard: _Shard) -> _Shard:
 
 def _binned(rows: DataFrame, binning: Binning, baselines: np.ndarray) -> RDD:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, MAX_SHARD_ROWS):
+        for chunk in in_chunks(batches, 2 * RUN_ROWS):
             bins, folds = binning.apply(to_matrix(chunk["point"])), to_vector(chunk["fold"]).astype(np.int16)
-            arrays = {"bins": bins, "folds": folds, "labels": to_vector(chunk["label"])}
+            arrays = {"bins": bins.T, "folds": folds, "labels": to_vector(chunk["label"])}
             yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
 
     def unpack(packed: Row) -> _Shard:
         folds, labels = np.frombuffer(packed.folds, np.int16), np.frombuffer(packed.labels)
-        return np.frombuffer(packed.bins, np.uint8).reshape(len(folds), -1), folds, labels - baselines[:, None]
+        return np.frombuffer(packed.bins, np.uint8).reshape(-1, len(folds)).T, folds, labels - baselines[:, None]
 
     return rows.mapInArrow(pack, "bins binary, folds binary, labels binary").rdd.map(unpack)
 
