@@ -4,6 +4,7 @@ Rows are binned once and cached in packed runs. A pass gathers the histograms of
 so boosting takes stages times depth passes however many rows there are. Of two sibling nodes only the smaller is
 counted; the other is what remains of their parent. With hundreds of short passes, planning a query for each would cost
 more than the counting, so the runs are kept in an RDD, as in MLlib, and in as few tasks as keep the cores busy.
+Only the starting rows are checkpointed. Later residuals follow from them and the trees, and are merely cached.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillwise import defaults
 from tillwise.functions.arrays import in_chunks, to_matrix, to_vector
@@ -21,14 +22,17 @@ from tillwise.functions.splitting import RUN_ROWS, best_splits, histograms
 from tillwise.models.holdout import Examples, as_predictions, by_own_fit
 from tillwise.models.trees import Binning, Trees
 from tillwise.operators.points import FAN_IN
-from tillwise.runtime import task_count
+from tillwise.runtime import broadcast_object, task_count
 
 STAGES = 200
 DEPTH = 4
 LEARNING_RATE = 0.1
 
-# Residuals are saved after this many stages. In between, each pass subtracts the newer trees for itself.
-_STAGES_PER_SAVE = 8
+# Residuals are cached after this many stages. In between, each pass subtracts the newer trees for itself.
+_STAGES_PER_CACHE = 4
+
+# A cache derives from the one before or, after this many stages, from the checkpoint. A lost executor redoes one chain.
+_STAGES_PER_CHAIN = 6 * _STAGES_PER_CACHE
 
 # A task works through its rows run by run, so it can take more of them than it could hold.
 _MIN_TASK_ROWS = 10_000
@@ -59,16 +63,19 @@ class BoostedTrees:
         means = rows.selectExpr(*[f"nvl(avg(IF(fold != {fit}, label, NULL)), 0D)" for fit in fits])
         baselines = np.array(means.first())
         tasks = task_count(rows.sparkSession, examples.train.count, _MIN_TASK_ROWS, _MAX_TASK_ROWS)
-        shards = _saved(_binned(rows.coalesce(tasks), binning, baselines))
+        shards = start = _saved(_binned(rows.coalesce(tasks), binning, baselines))
 
         grown, unsaved = [], []
-        for _ in range(stages):
-            if len(unsaved) == _STAGES_PER_SAVE:
-                outdated, shards, unsaved = shards, _saved(shards.map(partial(_after, unsaved))), []
-                outdated.unpersist()
+        for done in range(stages):
+            before = shards
+            if len(unsaved) == _STAGES_PER_CACHE:
+                source, missing = (shards, unsaved) if done % _STAGES_PER_CHAIN else (start, grown)
+                shards, unsaved = _cached_after(rows.sparkSession, missing, source), []
             grown.append(_grow_stage(shards, unsaved, Trees.unsplit(fits, depth, len(binning.edges)), random))
             grown[-1].values[:] *= learning_rate
             unsaved.append(grown[-1])
+            if before is not shards:
+                before.unpersist()
         shards.unpersist()
         return cls(binning, baselines, Trees.joined(grown))
 
@@ -101,7 +108,9 @@ def _added_up(parts: RDD, fits: int) -> np.ndarray:
     while (tasks := parts.getNumPartitions()) > max(1, FAN_IN // fits):
         groups = -(-tasks // FAN_IN)
         parts = parts.mapPartitionsWithIndex(partial(_by_group, groups)).reduceByKey(np.add, groups, int).values()
-    return parts.reduce(np.add)
+    total = parts.reduce(np.add)
+    parts.cleanShuffleDependencies()
+    return total
 
 
 def _by_group(groups: int, task: int, parts: Iterator[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
@@ -139,6 +148,12 @@ def _after(stages: Sequence[Trees], shard: _Shard) -> _Shard:
     return bins, folds, residuals
 
 
+def _cached_after(spark: SparkSession, stages: Sequence[Trees], shards: RDD) -> RDD:
+    """The shards after some more stages. The next pass over them fills their cache."""
+    shared = broadcast_object(spark, stages)
+    return shards.map(lambda shard: _after(shared.value, shard)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _binned(rows: DataFrame, binning: Binning, baselines: np.ndarray) -> RDD:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, 2 * RUN_ROWS):
