@@ -59,3 +59,11 @@ def test_histograms_do_not_multiply_with_the_shards(spark, sent):
     for rows in (20_000, 45_000):
         Forest.fit(examples_of(spark, *curved_surface(rows), tested=0), 2, 1, max_subtree_rows=1000)
     assert len(sent) == 2 and sent[0].value == sent[1].value > 0
+
+
+def test_ten_times_the_trees_shuffle_less_than_twice_the_rows(spark, sent):
+    examples, shuffled = examples_of(spark, *curved_surface(4000), tested=0, folds=3), []
+    for count in (20, 200):
+        Forest.fit(examples, count, 3, max_subtree_rows=1500)
+        shuffled.append(sent[-1].value)
+    assert 0 < shuffled[1] < 2 * shuffled[0]

@@ -6,6 +6,7 @@ overlap are put into one *bundle*, and a row travels once per bundle instead of
 than a bounded number of rows, and a whole forest takes one job more than its large nodes have levels.
 """
 
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple, dataclass, replace
 from functools import partial
@@ -28,9 +29,13 @@ _SUBTREE_ROWS = 100_000
 _SUBTREE_PARTS = 8
 
 # A bundle has up to this many nodes, which together cover about this many times the rows of a small node at most.
-_BUNDLE_NODES = 128
+_BUNDLE_NODES = 1024
 _BUNDLE_SPAN = 2
 
+# Bundles of unlike nodes differ in work, so each core gets several. A node may join any of the latest ones with room.
+_BUNDLES_PER_CORE = 2
+_OPEN_BUNDLES = 64
+
 # Overlaps are estimated on a sample. It only steers the bundles: the trees are the same for any bundling.
 _SAMPLE_PER_SUBTREE = 256
 _MAX_SAMPLE = 2**14
@@ -225,7 +230,8 @@ class TreeGrower:
         """All the splits of the subtree under each small node."""
         spark, layout = rows.sparkSession, row_type(len(self.binning.edges))
         busy = max(1, min(parallelism(spark), count * len(fits) // _MIN_TASK_ROWS))
-        bundles = self._bundles(rows, count, small, min(_BUNDLE_NODES, -(-len(small) // busy)))
+        tasks = busy * _BUNDLES_PER_CORE if count > self.max_subtree_rows else busy
+        bundles = self._bundles(rows, count, small, min(_BUNDLE_NODES, -(-len(small) // tasks)))
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for records in map(self._records, in_chunks(batches, RUN_ROWS)):
@@ -255,22 +261,29 @@ class TreeGrower:
         return sent.groupBy("bundle").applyInArrow(finish, _MESSAGES)
 
     def _bundles(self, rows: DataFrame, count: int, small: Bundle, max_nodes: int) -> list[Bundle]:
-        """Sort the nodes by the sampled rows that they hold, which brings alike ones together, and cut that list."""
+        """Put each node into the bundle to which it adds the fewest sampled rows, taking alike nodes in a row."""
         if count <= self.max_subtree_rows:
             return [small[run] for run in runs(len(small), max_nodes)]
         share = min(1.0, _SAMPLE_PER_SUBTREE / max(1, self.max_subtree_rows), _MAX_SAMPLE / count)
         sample = rows.where(draw("id", seed=0) < share).select("id", "point").toArrow().sort_by("id")
         bins = self.binning.apply(to_matrix(sample["point"]).reshape(sample.num_rows, len(self.binning.edges))).T
-        members = {path: np.flatnonzero(_follows(path, bins)).astype(np.uint16) for _, _, path in small}
-        bundles, covered, room = [], set(), _BUNDLE_SPAN * self.max_subtree_rows * share
-        for tree, node, path in sorted(small, key=lambda entry: members[entry[2]].tobytes()):
-            own = set(members[path].tolist())
-            if not bundles or len(bundles[-1]) == max_nodes or len(covered | own) > room:
+        members = {path: int.from_bytes(np.packbits(_follows(path, bins)).tobytes()) for _, _, path in small}
+        bundles, covered, room = [], [], _BUNDLE_SPAN * self.max_subtree_rows * share
+        unfilled = deque(maxlen=_OPEN_BUNDLES)
+        for tree, node, path in sorted(small, key=lambda entry: members[entry[2]], reverse=True):
+            own = members[path]
+            fitting = [number for number in unfilled if (covered[number] | own).bit_count() <= room]
+            chosen = min(fitting, key=lambda number: (own & ~covered[number]).bit_count(), default=len(bundles))
+            if chosen == len(bundles):
                 bundles.append([])
-                covered = set()
-            bundles[-1].append((tree, node, path))
-            covered |= own
-        return bundles
+                covered.append(0)
+                unfilled.append(chosen)
+            bundles[chosen].append((tree, node, path))
+            covered[chosen] |= own
+            if len(bundles[chosen]) == max_nodes:
+                unfilled.remove(chosen)
+        # The longest tasks start first, so that none is left to finish alone.
+        return sorted(bundles, key=lambda bundle: -sum(members[path].bit_count() for _, _, path in bundle))
 
     def _records(self, chunk: pa.Table) -> np.ndarray:
         records = np.empty(chunk.num_rows, row_type(len(self.binning.edges)))
