@@ -1,9 +1,31 @@
 """The inner loop of the exact sums of distances."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from tests import textbook
+from tests.made_up import point_clouds
 from tillwise.functions import geometry
+from tillwise.functions.arrays import with_columns
+from tillwise.operators import distances
+
+ANGLES = np.arange(900)
+CLOUDS = point_clouds() | {"circle": np.column_stack([np.cos(ANGLES), np.sin(ANGLES)]), "alone": [[1.5, -2.0]]}
+
+
+@pytest.fixture
+def searched(monkeypatch) -> list[int]:
+    """The number of pairs in each product that is searched for its greatest value from now on."""
+    empty, sizes = np.empty, []
+
+    class Watched(np.ndarray):
+        def max(self, *arguments, **options):
+            sizes.append(self.size)
+            return np.asarray(self).max(*arguments, **options)
+
+    monkeypatch.setattr(np, "empty", lambda *arguments, **options: empty(*arguments, **options).view(Watched))
+    return sizes
 
 
 def test_exact_distances_come_in_pieces_that_start_on_a_cache_line():
@@ -15,3 +37,22 @@ def test_exact_distances_come_in_pieces_that_start_on_a_cache_line():
     np.testing.assert_allclose(found, textbook.distances(points), rtol=1e-11, atol=0)
     pieces = [next(geometry.Screen(points).distances(points))[-1] for _ in range(20)]
     assert all(piece.ctypes.data % 64 == 0 for piece in pieces)
+
+
+def test_few_pairs_are_searched_for_the_farthest_point(searched):
+    ids, points = np.arange(3000), np.random.default_rng(0).lognormal(size=(3000, 3))
+    labels = np.zeros((len(ids), 1), np.int32)
+    block = distances._Block.of(with_columns(pa.table({"id": ids, "weight": ids * 0 + 1}), point=points, labels=labels))
+    sums = distances._Sums(block, block, True)
+    distances._add_distances(sums, sums)
+    assert 0 < sum(searched) < len(ids) ** 2 / 5
+    expected = textbook.distances(points)
+    np.testing.assert_allclose(sums.farthest, expected.max(axis=1), rtol=1e-12)
+    np.testing.assert_allclose(sums.totals[0], expected.sum(axis=1), rtol=1e-12)
+
+
+@pytest.mark.parametrize("name", CLOUDS)
+def test_the_farthest_point_is_exact_for_any_shape(name):
+    cloud = np.asarray(CLOUDS[name], float)
+    expected = textbook.distances(cloud)[:, ::2].max(axis=1)
+    np.testing.assert_allclose(geometry.farthest_distances(cloud, cloud[::2]), expected, rtol=1e-12, atol=0)
