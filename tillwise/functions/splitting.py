@@ -2,13 +2,19 @@
 
 import numpy as np
 
-from tillwise.functions.arrays import runs
+from tillwise.functions.arrays import picked, runs
 
 BINS = 64
 
 # Rows are counted in runs of about this many, which stay in the processor's cache.
 RUN_ROWS = 30_000
 
+# With this many rows per node, subtracting histograms costs less than counting the larger of two siblings.
+_SIBLING_ROWS = 512
+
+# The histograms of so few nodes fit the cache whole, and are not worth going through slice by slice.
+_FEW_NODES = 16
+
 # A node's split, with the mean target and the number of rows on either side. A gain of 0 means no split.
 SPLIT = np.dtype(
     [("node", "i4"), ("feature", "i2"), ("cut", "u1"), ("gain", "f8"), ("means", "f8", 2), ("sizes", "i8", 2)]
@@ -24,7 +30,7 @@ class NodeRows:
     """The rows under one node. A row's *slot* is the place of its descendant among those still open."""
 
     def __init__(self, bins: np.ndarray, copies: np.ndarray, targets: np.ndarray):
-        self._bins = bins
+        self._bins = np.ascontiguousarray(bins)
         self._sizes = copies.astype(float)
         self._sums = self._sizes * targets
         self._slots = np.zeros(len(copies), np.intp)
@@ -34,49 +40,97 @@ class NodeRows:
 
     def grow(self, root: int, levels: int, random: np.random.Generator) -> np.ndarray:
         """The splits of the whole subtree, level by level."""
-        nodes, found = np.array([root]), []
+        nodes, found, parents = np.array([root]), [], None
         while len(nodes) and len(found) < levels:
             if found:
                 self._descend(found[-1])
-            found.append(best_splits(nodes, self.histograms(len(nodes)), random))
+            level = self.histograms(len(nodes)) if parents is None else self._below(parents, found[-1])
+            parents = level.copy() if len(self._slots) >= 2 * len(nodes) * _SIBLING_ROWS else None
+            found.append(best_splits(nodes, level, random))
             nodes = (2 * nodes[found[-1]["gain"] > 0, None] + [0, 1]).ravel()
         return np.concatenate(found)
 
-    def _descend(self, splits: np.ndarray) -> None:
+    def _below(self, parents: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        """The histograms of the level under ``parents``, for which only the smaller child of each is counted."""
         is_split = splits["gain"] > 0
-        count = len(self._slots)
-        tested = self._bins.take((splits["feature"].astype(np.intp) * count).take(self._slots) + np.arange(count))
-        goes_right = tested > splits["cut"].take(self._slots)
-        # Rows that have reached a leaf lose their weight and rest in slot 0, which is cheaper than removing them.
-        finished = np.flatnonzero(~is_split.take(self._slots))
-        self._sizes[finished] = self._sums[finished] = 0
-        self._slots = ((2 * np.cumsum(is_split) - 2) * is_split).take(self._slots) + goes_right
+        counted = smaller_children(splits[is_split])
+        rows = np.flatnonzero(picked(counted, self._slots))
+        bins, sizes, sums, slots = (picked(own, rows) for own in (self._bins, self._sizes, self._sums, self._slots))
+        found = histograms(bins, sizes, sums, slots >> 1, len(counted) // 2)
+        return with_siblings(found, parents.compress(is_split, axis=-1), counted)
 
-
-def histograms(bins: np.ndarray, sizes: np.ndarray, sums: np.ndarray, slot_of: np.ndarray, slots: int) -> np.ndarray:
-    """Row counts and target sums, each by feature, bin and slot. ``bins`` has one array row per feature."""
+    def _descend(self, splits: np.ndarray) -> None:
+        is_split, count = splits["gain"] > 0, len(self._slots)
+        starts, cuts = splits["feature"].astype(np.intp) * count, splits["cut"].copy()
+        lefts = (2 * np.cumsum(is_split) - 2) * is_split
+        # Rows that have reached a leaf lose their weight and rest in slot 0, which is cheaper than removing them.
+        if not is_split.all():
+            finished = np.flatnonzero(picked(~is_split, self._slots))
+            self._sizes[finished] = self._sums[finished] = 0
+        for run in runs(count, RUN_ROWS):
+            slots = self._slots[run]
+            tested = picked(self._bins.ravel(), picked(starts, slots) + np.arange(run.start, run.stop))
+            np.add(picked(lefts, slots), tested > picked(cuts, slots), out=slots)
+
+
+def histograms(
+    bins: np.ndarray, sizes: np.ndarray | None, sums: np.ndarray, slot_of: np.ndarray, slots: int
+) -> np.ndarray:
+    """Row counts and target sums, each by feature, bin and slot.
+
+    ``bins`` has one array row per feature. Without ``sizes`` every row counts once.
+    """
     found = np.zeros((2, len(bins), BINS * slots))
     narrow = np.min_scalar_type(BINS * slots)
     for run in runs(len(sums), RUN_ROWS):
         places = np.multiply(bins[:, run], slots, dtype=narrow) + slot_of[run].astype(narrow)
         for feature, own in enumerate(places):
             cells = own.astype(np.intp)
-            found[0, feature] += np.bincount(cells, sizes[run], BINS * slots)
+            found[0, feature] += np.bincount(cells, None if sizes is None else sizes[run], BINS * slots)
             found[1, feature] += np.bincount(cells, sums[run], BINS * slots)
     return found.reshape(2, len(bins), BINS, slots)
 
 
+def bin_sums(bins: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each array row of ``weights``, its sums by feature and bin. Two features share a sweep over the rows."""
+    found = np.empty((len(weights), len(bins), BINS))
+    for first in range(0, len(bins), 2):
+        second = min(first + 1, len(bins) - 1)
+        cells = (np.multiply(bins[first], BINS, dtype=np.uint16) + bins[second]).astype(np.intp)
+        joint = np.array([np.bincount(cells, own, BINS**2) for own in weights]).reshape(-1, BINS, BINS)
+        found[:, first], found[:, second] = joint.sum(axis=2), joint.sum(axis=1)
+    return found
+
+
+def smaller_children(splits: np.ndarray) -> np.ndarray:
+    """For the left and the right child of each split in turn, whether it is the one with fewer rows."""
+    return (splits["sizes"].argmin(axis=1)[:, None] == [0, 1]).ravel()
+
+
+def with_siblings(found: np.ndarray, parents: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """The histograms of a whole level, from those of its ``counted`` nodes and of the level above."""
+    rest = parents - found
+    # Rounding must leave no sum in an empty bin, where it would decide between equal cuts.
+    rest[1] *= rest[0] > 0
+    places = np.arange(len(counted)) // 2 + np.where(counted, 0, len(counted) // 2)
+    return picked(np.concatenate([found, rest], axis=-1), places)
+
+
 def best_splits(nodes: np.ndarray, histograms: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """For each node, the cut that lowers the squared error most. Turns ``histograms`` into running sums."""
-    for cut in range(1, BINS):
-        histograms[:, :, cut] += histograms[:, :, cut - 1]
+    if len(nodes) <= _FEW_NODES:
+        np.cumsum(histograms, axis=2, out=histograms)
+    else:
+        for cut in range(1, BINS):
+            histograms[:, :, cut] += histograms[:, :, cut - 1]
     left_sizes, left_sums = histograms
     size, total = left_sizes[0, -1], left_sums[0, -1]
     mean = total / np.maximum(size, 1)
 
     # A cut's merit is the variance that it explains; one with an empty side has none.
     merits = np.zeros_like(left_sums)
-    for merit, sizes, sums in zip(merits, left_sizes, left_sums):
+    for run in runs(len(merits), len(merits) if len(nodes) <= _FEW_NODES else 1):
+        merit, sizes, sums = merits[run], left_sizes[run], left_sums[run]
         balance = sizes * (size - sizes)
         np.divide(np.square(sums - sizes * mean), np.where(balance > 0, balance, np.inf), out=merit)
 

@@ -17,8 +17,8 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillwise import defaults
-from tillwise.functions.arrays import in_chunks, to_matrix, to_vector
-from tillwise.functions.splitting import RUN_ROWS, best_splits, histograms
+from tillwise.functions.arrays import in_chunks, picked, to_matrix, to_vector
+from tillwise.functions.splitting import RUN_ROWS, best_splits, bin_sums, histograms, smaller_children, with_siblings
 from tillwise.models.holdout import Examples, as_predictions, by_own_fit
 from tillwise.models.trees import Binning, Trees
 from tillwise.operators.points import FAN_IN
@@ -38,8 +38,8 @@ _STAGES_PER_CHAIN = 6 * _STAGES_PER_CACHE
 _MIN_TASK_ROWS = 10_000
 _MAX_TASK_ROWS = 4_000_000
 
-# Bins by row and feature, each row's fold, and residuals by fit and row.
-_Shard = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Bins by row and feature, each row's fold, row counts by fit, feature and bin, and residuals by fit and row.
+_Shard = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ class BoostedTrees:
         means = rows.selectExpr(*[f"nvl(avg(IF(fold != {fit}, label, NULL)), 0D)" for fit in fits])
         baselines = np.array(means.first())
         tasks = task_count(rows.sparkSession, examples.train.count, _MIN_TASK_ROWS, _MAX_TASK_ROWS)
-        shards = start = _saved(_binned(rows.coalesce(tasks), binning, baselines))
+        shards = start = _saved(_binned(rows.coalesce(tasks), binning, fits, baselines))
 
         grown, unsaved = [], []
         for done in range(stages):
@@ -92,14 +92,14 @@ def _grow_stage(shards: RDD, unsaved: Sequence[Trees], stage: Trees, random: np.
     for level in range(stage.depth):
         nodes = np.arange(1 << level, 2 << level)
         found = _added_up(shards.map(partial(_level_histograms, unsaved, stage, level, counted)), len(stage.fits))
-        merged = _with_siblings(found, merged, counted) if level else found
+        merged = list(map(with_siblings, found, merged, counted)) if level else found
         counted = np.zeros((len(stage.fits), 2 << level), bool)
         for tree, own in enumerate(merged):
             splits = best_splits(nodes, own.copy(), random)
             stage.features[tree, nodes], stage.cuts[tree, nodes] = splits["feature"], splits["cut"]
             np.add.at(stage.gains[tree], splits["feature"], splits["gain"])
             stage.values[tree, : 2 << level] = np.nan_to_num(splits["means"].ravel())
-            counted[tree, 2 * np.arange(len(nodes)) + splits["sizes"].argmin(axis=1)] = True
+            counted[tree] = smaller_children(splits)
     return stage
 
 
@@ -121,31 +121,27 @@ def _level_histograms(
     unsaved: Sequence[Trees], stage: Trees, level: int, counted: np.ndarray, shard: _Shard
 ) -> np.ndarray:
     """For each tree, the histograms of its ``counted`` nodes: the root, or one child of each parent."""
-    bins, folds, residuals = _after(unsaved, shard)
-    found, parents = [], max(1, (1 << level) // 2)
-    for tree, fit in enumerate(stage.fits.tolist()):
+    bins, folds, sizes, residuals = _after(unsaved, shard)
+    seen = folds != stage.fits.astype(folds.dtype)[:, None]
+    if level == 0:
+        return np.stack([sizes, bin_sums(bins.T, np.where(seen, residuals, 0))], axis=1)[..., None]
+    found, parents = [], 1 << (level - 1)
+    for tree, own in enumerate(residuals):
         slots = stage.nodes(tree, bins, level) - (1 << level)
-        rows = np.flatnonzero(counted[tree].take(slots) & (folds != fit))
-        sizes, sums = np.ones(len(rows)), residuals[tree].take(rows)
-        found.append(histograms(bins.T.take(rows, axis=1), sizes, sums, slots.take(rows) >> 1, parents))
+        rows = np.flatnonzero(picked(counted[tree], slots) & seen[tree])
+        found.append(histograms(picked(bins.T, rows), None, picked(own, rows), picked(slots, rows) >> 1, parents))
     return np.array(found)
 
 
-def _with_siblings(found: np.ndarray, parents: np.ndarray, counted: np.ndarray) -> np.ndarray:
-    """The histograms of a whole level, from those of its ``counted`` nodes and of the level above."""
-    rest = parents - found
-    # Rounding must leave no sum in an empty bin, where it would decide between equal cuts.
-    rest[:, 1] *= rest[:, 0] > 0
-    return np.where(counted[:, None, None, None], found.repeat(2, axis=-1), rest.repeat(2, axis=-1))
-
-
 def _after(stages: Sequence[Trees], shard: _Shard) -> _Shard:
     """The shard with the residuals that are left after some more stages."""
-    bins, folds, residuals = *shard[:2], shard[2].copy()
-    for stage in stages:
-        for tree, own in enumerate(residuals):
-            own -= stage.values[tree].take(stage.leaves(tree, bins))
-    return bins, folds, residuals
+    if not stages:
+        return shard
+    bins, residuals = shard[0], shard[-1].copy()
+    for tree, own in enumerate(residuals):
+        for stage in stages:
+            own -= picked(stage.values[tree], stage.leaves(tree, bins))
+    return *shard[:-1], residuals
 
 
 def _cached_after(spark: SparkSession, stages: Sequence[Trees], shards: RDD) -> RDD:
@@ -154,7 +150,7 @@ def _cached_after(spark: SparkSession, stages: Sequence[Trees], shards: RDD) ->
     return shards.map(lambda shard: _after(shared.value, shard)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _binned(rows: DataFrame, binning: Binning, baselines: np.ndarray) -> RDD:
+def _binned(rows: DataFrame, binning: Binning, fits: np.ndarray, baselines: np.ndarray) -> RDD:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, 2 * RUN_ROWS):
             bins, folds = binning.apply(to_matrix(chunk["point"])), to_vector(chunk["fold"]).astype(np.int16)
@@ -163,7 +159,8 @@ def _binned(rows: DataFrame, binning: Binning, baselines: np.ndarray) -> RDD:
 
     def unpack(packed: Row) -> _Shard:
         folds, labels = np.frombuffer(packed.folds, np.int16), np.frombuffer(packed.labels)
-        return np.frombuffer(packed.bins, np.uint8).reshape(-1, len(folds)).T, folds, labels - baselines[:, None]
+        bins = np.frombuffer(packed.bins, np.uint8).reshape(-1, len(folds))
+        return bins.T, folds, bin_sums(bins, folds != fits[:, None]), labels - baselines[:, None]
 
     return rows.mapInArrow(pack, "bins binary, folds binary, labels binary").rdd.map(unpack)
 

@@ -37,8 +37,8 @@ class Forest:
         binning = Binning.fit(examples.shards.rows, examples.train.dimensions)
         seeds = np.random.default_rng(seed).integers(2**63, size=trees)
 
-        def resample(ids: np.ndarray, tree: int) -> np.ndarray:
-            bits = scrambled(ids, seeds[tree % trees])
+        def resample(ids: np.ndarray, number: int) -> np.ndarray:
+            bits = scrambled(ids, seeds[number])
             return sum((bits > np.uint32(share * 2**32)).view(np.uint8) for share in _COPIES_AT_MOST)
 
         if max_subtree_rows is None:

@@ -10,13 +10,13 @@ from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple, dataclass, replace
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillwise.functions.arrays import in_chunks, runs, to_matrix, to_vector
+from tillwise.functions.arrays import in_chunks, picked, runs, to_matrix, to_vector
 from tillwise.functions.splitting import BINS, RUN_ROWS, SPLIT, NodeRows, best_splits, histograms, row_type
 from tillwise.operators.points import MAX_SHARD_ROWS, Shards
 from tillwise.operators.sampling import draw
@@ -120,17 +120,14 @@ class Trees:
     def nodes(self, tree: int, bins: np.ndarray, level: int) -> np.ndarray:
         """The node that each row has reached at a level."""
         features, cuts, columns = self.features[tree], self.cuts[tree], np.ascontiguousarray(bins.T)
-        nodes = np.ones(len(bins), np.uint8)
-        for above in range(min(level, _SCANNED_LEVELS)):
-            goes_right = np.zeros(len(bins), bool)
-            for node in range(1 << above, 2 << above):
-                goes_right |= (nodes == node) & (columns[features[node]] > cuts[node])
-            nodes += nodes + goes_right.view(np.uint8)
-        nodes = nodes.astype(np.intp)
-        if level > _SCANNED_LEVELS:
-            starts, rows = features.astype(np.intp) * len(bins), np.arange(len(bins))
-            for _ in range(_SCANNED_LEVELS, level):
-                nodes = 2 * nodes + (columns.take(starts.take(nodes) + rows) > cuts.take(nodes))
+        if level == 0:
+            return np.ones(len(bins), np.int16)
+        nodes = _scanned(columns, features, cuts, 1, min(level, _SCANNED_LEVELS))
+        if level <= _SCANNED_LEVELS:
+            return nodes.astype(np.int16)
+        nodes, starts, rows = nodes.astype(np.intp), features.astype(np.intp) * len(bins), np.arange(len(bins))
+        for _ in range(_SCANNED_LEVELS, level):
+            nodes = 2 * nodes + (picked(columns.ravel(), picked(starts, nodes) + rows) > picked(cuts, nodes))
         return nodes
 
     def path(self, tree: int, node: int) -> Path:
@@ -142,12 +139,12 @@ class Trees:
 
     def total(self, members: np.ndarray, bins: np.ndarray) -> np.ndarray:
         """The summed predictions of some of the trees."""
-        return sum((self.values[tree].take(self.leaves(tree, bins)) for tree in members), np.zeros(len(bins)))
+        return sum((picked(self.values[tree], self.leaves(tree, bins)) for tree in members), np.zeros(len(bins)))
 
 
 @dataclass(frozen=True)
 class TreeGrower:
-    """Grows trees that predict ``label``. ``copies(ids, tree)`` says how often each row counts."""
+    """Grows trees that predict ``label``. ``copies(ids, n)`` says how often each row counts in a fit's n-th tree."""
 
     binning: Binning
     copies: Callable[[np.ndarray, int], np.ndarray]
@@ -213,18 +210,16 @@ class TreeGrower:
     ) -> Iterator[pa.RecordBatch]:
         """A task's histogram of each large node."""
         parts = (_columns(self._records(chunk)) for chunk in in_chunks(batches, RUN_ROWS))
+        resample_of = partial(_place_in_fit, trees.fits)
         for held in batched(parts, MAX_SHARD_ROWS // RUN_ROWS):
-            for tree, nodes in large.items():
-                slot_of, total = np.full(2 << level, -1), 0
-                slot_of[nodes] = np.arange(len(nodes))
-                for ids, folds, bins, labels in held:
-                    copies, slots = self.copies(ids, tree), slot_of.take(trees.nodes(tree, bins.T, level))
-                    drawn = np.flatnonzero((copies > 0) & (folds != trees.fits.item(tree)) & (slots >= 0))
-                    sizes = copies.take(drawn).astype(float)
-                    sums = sizes * labels.take(drawn)
-                    total += histograms(bins.take(drawn, axis=1), sizes, sums, slots.take(drawn), len(nodes))
-                payloads = [total[..., slot].tobytes() for slot in range(len(nodes))]
-                yield pa.record_batch({"tree": [tree] * len(nodes), "node": nodes, "payload": payloads})
+            present = np.unique(np.concatenate([folds for _, folds, _, _ in held]))
+            held = [(ids, np.searchsorted(present, folds), bins, labels) for ids, folds, bins, labels in held]
+            for number, members in groupby(sorted(large, key=resample_of), resample_of):
+                resample = _Resample([(self.copies(ids, number), *others) for ids, *others in held], present)
+                for tree in members:
+                    nodes = large[tree]
+                    payloads = [own.tobytes() for own in resample.histograms(trees, tree, nodes, level)]
+                    yield pa.record_batch({"tree": [tree] * len(nodes), "node": nodes, "payload": payloads})
 
     def _finish_small(self, rows: DataFrame, count: int, fits: np.ndarray, small: Bundle) -> DataFrame:
         """All the splits of the subtree under each small node."""
@@ -240,7 +235,7 @@ class TreeGrower:
                     needed = np.zeros(len(records), bool)
                     for path in {path for _, _, path in bundle}:
                         needed |= _follows(path, bins)
-                    payload = records.take(np.flatnonzero(needed)).tobytes()
+                    payload = picked(records, np.flatnonzero(needed)).tobytes()
                     yield pa.record_batch({"bundle": pa.array([number], pa.int32()), "payload": [payload]})
 
         def finish(messages: pa.Table) -> pa.Table:
@@ -249,10 +244,10 @@ class TreeGrower:
             decided = []
             for tree, node, path in bundles[messages["bundle"][0].as_py()]:
                 inside = np.flatnonzero(_follows(path, bins) & (folds != fits.item(tree)))
-                copies = self.copies(ids.take(inside), tree)
+                copies = self.copies(picked(ids, inside), _place_in_fit(fits, tree))
                 counted = np.flatnonzero(copies > 0)
-                drawn = inside.take(counted)
-                own = NodeRows(bins.take(drawn, axis=1), copies.take(counted), labels.take(drawn))
+                drawn = picked(inside, counted)
+                own = NodeRows(picked(bins, drawn), picked(copies, counted), picked(labels, drawn))
                 splits = own.grow(node, self.depth - len(path), np.random.default_rng([tree, node]))
                 decided.append({"tree": tree, "node": node, "payload": splits.tobytes()})
             return pa.Table.from_pylist(decided)
@@ -293,6 +288,53 @@ class TreeGrower:
         return records
 
 
+class _Resample:
+    """A task's rows as one tree of each fit draws them.
+
+    Such trees tend to start with the same splits, so a node is counted fold by fold and serves all that have it.
+    """
+
+    def __init__(self, parts: Sequence[Sequence[np.ndarray]], folds: np.ndarray):
+        """Each part has its rows' copies, places in ``folds``, bins and labels."""
+        self._folds, self._parts, self._by_path = folds, [], {}
+        for part in parts:
+            drawn = np.flatnonzero(part[0] > 0)
+            copies, fold_of, bins, labels = (picked(own, drawn) for own in part)
+            self._parts.append((bins, copies.astype(float), copies * labels, fold_of))
+
+    def histograms(self, trees: Trees, tree: int, nodes: list[int], level: int) -> list[np.ndarray]:
+        """The histograms of some nodes on one level, over the folds that the tree's fit may see."""
+        paths = {node: frozenset(trees.path(tree, node)) for node in nodes}
+        if new := [node for node in nodes if paths[node] not in self._by_path]:
+            self._by_path.update(zip(map(paths.get, new), self._by_fold(trees, tree, new, level)))
+        return [self._by_path[paths[node]][..., self._folds != trees.fits[tree]].sum(axis=-1) for node in nodes]
+
+    def _by_fold(self, trees: Trees, tree: int, nodes: list[int], level: int) -> list[np.ndarray]:
+        folds = len(self._folds)
+        first_slots, total = np.full(2 << level, -folds), 0
+        first_slots[nodes] = folds * np.arange(len(nodes))
+        for bins, sizes, sums, fold_of in self._parts:
+            slots = picked(first_slots, trees.nodes(tree, bins.T, level)) + fold_of
+            if not (is_inside := slots >= 0).all():
+                inside = np.flatnonzero(is_inside)
+                bins, sizes, sums, slots = (picked(own, inside) for own in (bins, sizes, sums, slots))
+            total += histograms(bins, sizes, sums, slots, folds * len(nodes))
+        return np.split(total, len(nodes), axis=-1)
+
+
+def _place_in_fit(fits: np.ndarray, tree: int) -> int:
+    return np.count_nonzero(fits[:tree] == fits[tree])
+
+
+def _scanned(columns: np.ndarray, features: np.ndarray, cuts: np.ndarray, node: int, levels: int) -> np.ndarray:
+    """Where each row would be some levels below ``node``. Nodes to the right have the higher numbers."""
+    goes_right = (columns[features.item(node)] > cuts.item(node)).view(np.uint8)
+    if levels == 1:
+        return np.add(goes_right, 2 * node, out=goes_right)
+    goes_right *= _scanned(columns, features, cuts, 2 * node + 1, levels - 1)
+    return np.maximum(goes_right, _scanned(columns, features, cuts, 2 * node, levels - 1), out=goes_right)
+
+
 def _columns(records: np.ndarray) -> list[np.ndarray]:
     """Ids, folds, bins by feature and row, and labels."""
     return [np.ascontiguousarray(records[name].T) for name in ("id", "fold", "bins", "label")]
