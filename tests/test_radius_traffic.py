@@ -5,6 +5,7 @@ import pytest
 
 from tests import textbook
 from tests.helpers import as_points, assert_same_rows, by_key
+from tillwise import runtime
 from tillwise.operators import neighbors
 from tillwise.operators.points import Points
 from tillwise.operators.tiling import visit_tiles
@@ -31,6 +32,14 @@ def test_of_two_tiles_only_one_visits_the_other(spark, shipped):
     assert routes and not routes & {(tile, home) for home, tile in routes}
 
 
+def test_four_times_the_points_make_only_twice_the_tiles(spark, shipped, monkeypatch):
+    monkeypatch.setattr(runtime, "parallelism", lambda _: 1)
+    for count in (33_000, 132_000):
+        neighbors.radius_counts(Points(spark.range(count).selectExpr("id", "array(sqrt(id)) AS point"), count, 1))
+    few, many = (visits.select("home").distinct().count() for visits in shipped)
+    assert many == 2 * few
+
+
 @pytest.mark.parametrize("radius", [0, 0.3, 0.9, 5])
 def test_guests_and_hosts_both_count_every_copy(spark, radius):
     chance = np.random.default_rng(1)
