language_id: count n-grams text by text

Symptom: Language identification spends 386 CPU seconds per GB, most of it in Python.
Evidence: Python took 312 s per GB; a profile puts most of that in n-gram counting, above all in one comparison sort of three 32-bit keys per letter over a whole slab.
Fix: Each text's 16-bit features are sorted on their own, which NumPy does in linear time, in pieces small enough for their memory to be reused. Counts and scores are bit for bit the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 368 -> 293 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.03 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2304 -> 1151 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 36.27 -> 30.29 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 217 -> 191 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.90 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import offsets_of, to_vector
+from tillwise.functions.arrays import offsets_of, picked, to_vector
 from tillwise.llm.sampling import bounded_sample
 from tillwise.llm.texts import computed_from, limit_batches, slabs, valid_text
 from tillwise.runtime import broadcast_object, run_together
@@ -26,10 +26,13 @@ MAX_LANGUAGES = 256
 _FEATURE_BITS = 15
 _FEATURES = 1 << _FEATURE_BITS
 _MIXER = np.uint32(0x9E3779B1)
+_ASCII = 128
 _CLUSTERING_STEPS = 8
 _LENGTH_BANDS = 32
 # Cosines are summed as whole numbers of this many parts, so that the order of summing does not matter.
 _COSINE_PARTS = 1000
+# Counting takes many times the size of the text. For pieces this small, that memory is reused instead of mapped anew.
+_PIECE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -140,20 +143,10 @@ class _Grams:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Grams":
-        """Each letter gives three n-grams: alone, after its predecessor, and between both neighbors."""
-        sizes = to_vector(pc.utf8_length(texts)) + 1
-        points = np.frombuffer(" ".join(["", *texts.to_pylist(), " "]).encode("utf-32-le"), "<u4")
-        folded, is_letter = _alphabet(points)
-        symbols = folded.take(points)
-        owners = np.repeat(np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS, sizes)
-        inside = symbols[1:-1] != 0
-        hashes, keys = np.uint32(0), []
-        for neighbor in (symbols[1:-1], symbols[:-2], symbols[2:]):
-            hashes = (hashes + neighbor + np.uint32(1)) * _MIXER
-            keys.append((owners | hashes >> (32 - _FEATURE_BITS))[inside])
-        keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-        letters = np.add.reduceat(is_letter.take(points[1:-1]), offsets_of(sizes)[:-1], dtype=np.int64)
-        return cls(keys >> _FEATURE_BITS, keys & (_FEATURES - 1), counts, letters)
+        hashed = (_hashed_grams(texts[piece]) for piece in slabs(texts, _PIECE_BYTES))
+        counted = [(*_count_by_text(grams, bounds), letters) for grams, bounds, letters in hashed]
+        sizes, features, counts, letters = map(np.concatenate, zip(*counted))
+        return cls(np.repeat(np.arange(len(texts), dtype=np.uint32), sizes), features, counts, letters)
 
     @property
     def offsets(self) -> list[int]:
@@ -165,13 +158,48 @@ class _Grams:
 
     def unit_weights(self, idf: np.ndarray) -> np.ndarray:
         """Sublinear TF-IDF weights, scaled so that each text has length 1."""
-        weights = (1 + np.log(self.counts, dtype=np.float32)) * idf[self.features]
-        return (weights / np.sqrt(np.bincount(self.owners, weights**2))[self.owners]).astype(np.float32)
+        weights = (1 + np.log(self.counts, dtype=np.float32)) * picked(idf, self.features)
+        return (weights / picked(np.sqrt(np.bincount(self.owners, weights**2)), self.owners)).astype(np.float32)
+
+
+def _hashed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of all n-grams, the bounds of each text among them, and the number of its letters.
+
+    Each letter gives three n-grams: alone, after its predecessor, and between both neighbors.
+    """
+    starts = offsets_of(to_vector(pc.utf8_length(texts)) + 1)
+    points = np.frombuffer(" ".join(["", *texts.to_pylist(), " "]).encode("utf-32-le"), "<u4")
+    folded, is_letter = _alphabet(points)
+    letters = np.add.reduceat(picked(is_letter, points[1:-1]), starts[:-1], dtype=np.int64)
+    symbols = picked(folded, points)
+    inside = np.flatnonzero(symbols[1:-1] != 0)
+    hashes, grams = np.zeros(len(inside), np.uint32), np.empty((len(inside), 3), np.uint16)
+    for order, neighbor in enumerate((symbols[1:-1], symbols[:-2], symbols[2:])):
+        hashes += picked(neighbor, inside)
+        hashes += 1
+        hashes *= _MIXER
+        grams[:, order] = hashes >> (32 - _FEATURE_BITS)
+    return grams.ravel(), 3 * np.searchsorted(inside, starts), letters
+
+
+def _count_by_text(grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many distinct ``grams`` lie between consecutive ``bounds``, and their values and counts. Sorts in place.
+
+    Text by text the keys fit in 16 bits, for which NumPy's stable sort is a radix sort and takes linear time.
+    """
+    for start, stop in pairwise(bounds.tolist()):
+        grams[start:stop].sort(kind="stable")
+    is_first = np.ones(len(grams) + 1, bool)
+    is_first[1:-1] = grams[1:] != grams[:-1]
+    is_first[bounds] = True
+    firsts = np.flatnonzero(is_first)
+    return np.diff(np.searchsorted(firsts, bounds)), picked(grams, firsts[:-1]), np.diff(firsts)
 
 
 def _alphabet(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Tables by code point: the lower case of letters and combining marks (else 0), and which are letters."""
-    occurs = np.bincount(points)
+    occurs = np.bincount(points[points >= _ASCII], minlength=_ASCII)
+    occurs[:_ASCII] = 1
     folded, is_letter = np.zeros(len(occurs), np.uint32), np.zeros(len(occurs), bool)
     for point in np.flatnonzero(occurs).tolist():
         if (kind := unicodedata.category(chr(point))[0]) in "LM":
