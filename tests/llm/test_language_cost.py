@@ -3,11 +3,15 @@
 import tracemalloc
 import unicodedata
 from collections import Counter
+from types import SimpleNamespace
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.made_up import prose
-from tillwise.llm import language
+from tests.llm.made_up import documents, prose, with_clashing_columns
+from tillwise.llm import language, queries
+from tillwise.llm.language import LanguageModel
 
 
 def plain_grams(text: str) -> list[tuple[int, int]]:
@@ -38,3 +42,25 @@ def test_counting_a_slab_takes_only_a_few_times_its_size():
     finally:
         tracemalloc.stop()
     assert peak < 20 * texts.nbytes
+
+
+def test_each_document_is_scored_once(spark, corpora, monkeypatch):
+    scored, nearest = spark.sparkContext.accumulator(0), LanguageModel._nearest
+
+    def counting(model, grams):
+        scored.add(len(grams.letters))
+        return nearest(model, grams)
+
+    monkeypatch.setattr(LanguageModel, "_nearest", counting)
+    # A worker keeps a broadcast for later tasks, which would then add to the accumulator of the first.
+    monkeypatch.setattr(language, "broadcast_object", lambda _, model: SimpleNamespace(value=model))
+    assert len(queries.language_id(spark, corpora["odd"]).collect()) == scored.value == len(documents())
+
+
+@pytest.mark.parametrize("learn_from, strictness", [("doc_id % 4 != 2", 0.5), ("true", 1.02), ("lang IS NULL", 0.5)])
+def test_scoring_once_gives_the_verdicts_of_a_fitted_model_on_odd_rows(odd_docs, learn_from, strictness):
+    docs, keep = with_clashing_columns(odd_docs, ["band", "is_example"]), ["doc_id", "band"]
+    found = LanguageModel.fit_identify(docs, F.expr(learn_from), keep, strictness=strictness)
+    expected = LanguageModel.fit(docs.where(learn_from), strictness=strictness).identify(docs)
+    assert found.columns == [*keep, "lang_pred", "score", "rejected"]
+    assert sorted(found.collect(), key=str) == sorted(expected.select(found.columns).collect(), key=str)

language_id: score each document once

Symptom: Three quarters of the documents are scored twice, first to set the rejection thresholds and then for the result.
Evidence: On 0.51 GB the threshold pass took 31 of 116 task seconds, for cosines that the last pass computes again.
Fix: LanguageModel.fit_identify scores all texts once, saves the scores without the texts, and derives and applies the same thresholds there.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 368 -> 293 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.03 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2304 -> 1151 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 36.27 -> 30.29 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 217 -> 191 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.90 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -23,7 +23,7 @@ from tillwise.runtime import small_table
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them. One without an id is in neither part."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 4, 2)
-    found = LanguageModel.fit(docs.where(~held_out)).identify(docs)
+    found = LanguageModel.fit_identify(docs, ~held_out, keep=["doc_id"])
     return found.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "lang_pred", "score", "rejected")
 
 
