@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.made_up import documents, prose, with_clashing_columns
 from tillwise.llm import language, queries
 from tillwise.llm.language import LanguageModel
+from tillwise.runtime import small_table
 
 
 def plain_grams(text: str) -> list[tuple[int, int]]:
@@ -64,3 +65,12 @@ def test_scoring_once_gives_the_verdicts_of_a_fitted_model_on_odd_rows(odd_docs,
     expected = LanguageModel.fit(docs.where(learn_from), strictness=strictness).identify(docs)
     assert found.columns == [*keep, "lang_pred", "score", "rejected"]
     assert sorted(found.collect(), key=str) == sorted(expected.select(found.columns).collect(), key=str)
+
+
+def test_a_letter_is_sought_in_the_opening_first_but_found_anywhere(spark):
+    # The bytes that are not UTF-8 are corrupted on purpose.
+    texts = [b"ka", b"1 " * 500 + b"k", b"\xf0k", b"\xe2" * 31 + "漢".encode(), None, b"", b"1 " * 500, b"\xff\xc3"]
+    rows = small_table(spark, enumerate(texts), "id int, raw binary").selectExpr("id", "string(raw) text", "'aa' lang")
+    is_example = language._is_example("text", "lang")
+    assert "substring" in str(is_example)
+    assert sorted(row.id for row in rows.where(is_example).select("id").collect()) == [0, 1, 2, 3]

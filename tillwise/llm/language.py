language_id: look for a letter in the opening first

Symptom: Every scan validates and decodes each labelled text in full just to see whether it has a letter.
Evidence: On 0.51 GB the scan that only counts texts per language took 4.6 s of JVM CPU, nearly as much as one that ships them all to Python.
Fix: The first 32 characters are searched first, and the whole text only if they hold no letter. The same rows pass.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 368 -> 293 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.03 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2304 -> 1151 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 36.27 -> 30.29 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 217 -> 191 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.90 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -31,6 +31,7 @@ _MIXER = np.uint32(0x9E3779B1)
 _ASCII = 128
 _CLUSTERING_STEPS = 8
 _LENGTH_BANDS = 32
+_OPENING_CHARS = 32
 # Cosines are summed as whole numbers of this many parts, so that the order of summing does not matter.
 _COSINE_PARTS = 1000
 # Counting takes many times the size of the text. For pieces this small, that memory is reused instead of mapped anew.
@@ -61,8 +62,8 @@ class LanguageModel:
         languages. A text is later rejected if its cosine is below ``strictness`` times the squared mean cosine of the
         labelled texts of about its length. That is lenient with short texts, whose cosines are lower and scatter more.
         """
-        rows = labelled.select(valid_text(text).alias("text"), F.col(language).cast("string").alias("language"))
-        rows = rows.where(_is_example(F.col("text"), F.col("language")))
+        rows = labelled.where(_is_example(text, language))
+        rows = rows.select(valid_text(text).alias("text"), F.col(language).cast("string").alias("language"))
         sizes = dict(rows.groupBy("language").count().limit(MAX_LANGUAGES + 1).collect())
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"Column {language} holds over {MAX_LANGUAGES} different languages.")
@@ -101,8 +102,7 @@ class LanguageModel:
         the thresholds are then taken from them and applied to them.
         """
         lenient = cls.fit(docs.where(learn_from), text, language, strictness=0, **settings)
-        is_example = learn_from & _is_example(valid_text(text), F.col(language))
-        rows = carrying(docs, keep, text=F.col(text), is_example=is_example)
+        rows = carrying(docs, keep, text=F.col(text), is_example=learn_from & _is_example(text, language))
         scored = write_through(lenient.identify(rows, with_band=True).drop("text"))
 
         parts = F.sum(F.rint(scored.score * _COSINE_PARTS))
@@ -202,8 +202,10 @@ class _Grams:
         return (weights / picked(np.sqrt(np.bincount(self.owners, weights**2)), self.owners)).astype(np.float32)
 
 
-def _is_example(text: Column, language: Column) -> Column:
-    return language.isNotNull() & text.rlike(r"\p{L}")
+def _is_example(text: str, language: str) -> Column:
+    """Whether a row has a language and a letter. A search first decodes all that it is given, so it starts small."""
+    in_opening, anywhere = (valid_text(part).rlike(r"\p{L}") for part in (F.substring(text, 1, _OPENING_CHARS), text))
+    return F.col(language).isNotNull() & (in_opening | anywhere)
 
 
 def _hashed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
