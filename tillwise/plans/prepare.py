@@ -32,14 +32,15 @@ def prepare_customers(spark: SparkSession, source: str, layout: Layout, cutoff:
     return matrix
 
 
-def write_tables(lines: DataFrame, layout: Layout, cutoff: date) -> Iterator[str]:
+def write_tables(lines: DataFrame, layout: Layout, cutoff: date, count: int | None = None) -> Iterator[str]:
     """Replace the stage's two tables one after the other, yielding each folder once it is complete.
 
     Both derive from the raw lines alone, so a run never depends on what an interrupted one left behind. The clean
     lines of a ledger that fills more than one file are compressed: as plain text they take many times its space.
+    ``count``, the number of raw lines, spares one scan where the caller knows it.
     """
-    sales = clean_sales(lines)
-    write_output(at_full_width(sales), layout.clean_lines, compressed=lines.count() > ROWS_PER_FILE)
+    sales, count = clean_sales(lines), lines.count() if count is None else count
+    write_output(at_full_width(sales), layout.clean_lines, compressed=count > ROWS_PER_FILE)
     yield layout.clean_lines
     write_output(features.customer_matrix(sales, cutoff), layout.customer_matrix)
     yield layout.customer_matrix

@@ -54,9 +54,10 @@ RELOAD_STAGE_TABLE_SQL = f"""
 def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: control totals after an outdated run, a run stopped halfway and a full run."""
     lines, layout = read_table(spark, data_dir, "invoice_lines"), Layout(new_workspace(spark, "restart"))
-    list(write_tables(lines, layout, OUTDATED_CUTOFF))
-    next(write_tables(lines, layout, defaults.CUTOFF))
-    list(write_tables(lines, layout, defaults.CUTOFF))
+    count = lines.count()
+    list(write_tables(lines, layout, OUTDATED_CUTOFF, count))
+    next(write_tables(lines, layout, defaults.CUTOFF, count))
+    list(write_tables(lines, layout, defaults.CUTOFF, count))
     return control_totals(spark, layout)
 
 
